@@ -3,21 +3,23 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import logistic
 from holdfast.functions.sql import literal, named, quoted
 from holdfast.models.ensembles import TrainingRows
-from holdfast.operators.arrays import vector
+from holdfast.operators.arrays import summed
 
 MAX_ITERATIONS = 3000
 
+# Newton's method stops once a step would lower the objective by less than this share of it.
+_TOLERANCE = 1e-10
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -42,19 +44,41 @@ class LinearModel:
         return F.expr(logistic(output) if self.log_odds else output)
 
 
+def _log_loss(weights: tuple[float, float], solution: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The weighted log loss of a batch whose last column is the label, then its gradient and its Hessian, flat."""
+    labels, inputs = values[-1], np.vstack([values[:-1], np.ones(values.shape[1])])
+    weight, log_odds = np.where(labels == 1, weights[1], weights[0]), solution @ inputs
+    probability = np.exp(-np.logaddexp(0, -log_odds))
+    loss = weight @ (np.logaddexp(0, log_odds) - labels * log_odds)
+    hessian = (inputs * (weight * probability * (1 - probability))) @ inputs.T
+    return np.concatenate([[loss], inputs @ (weight * (probability - labels)), hessian.ravel()])
+
+
 def fit_logistic(training: TrainingRows) -> LinearModel:
-    """Minimise half the squared coefficients of the unscaled features plus the summed class-balanced log loss."""
-    negative, positive = map(literal, training.class_weights())
-    rows = training.rows.select(
-        array_to_vector(F.expr(vector(training.features))).alias("features"),
-        *named(label=f"double({training.label})", weight=f"if({training.label} = 1, {positive}, {negative})"),
-    )
-    # MLlib averages the loss over the weights, which add up to the row count.
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=1 / training.count, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-12
-    ).fit(rows)
-    coefficients = dict(zip(training.features, fitted.coefficients.toArray().tolist()))
-    return LinearModel(coefficients, fitted.intercept, dict.fromkeys(coefficients, 0.0), dict.fromkeys(coefficients, 1.0), True)
+    """Minimise half the squared coefficients of the unscaled features plus the summed class-balanced log loss.
+
+    Indicators are collinear and the penalty is weak, so MLlib's quasi-Newton solver takes hundreds of
+    passes over the rows. With this few features the full Hessian is cheap, and fewer than ten do.
+    """
+    weights, size = training.class_weights(), len(training.features) + 1
+    penalised = np.append(np.ones(size - 1), 0)
+    solution, step, lowest = np.zeros(size), np.zeros(size), math.inf
+    for _ in range(MAX_ITERATIONS):
+        tried = solution + step
+        sums = summed(training.rows, [*training.features, training.label], partial(_log_loss, weights, tried))
+        if (objective := sums[0] + penalised @ tried**2 / 2) > lowest:
+            step /= 2
+            continue
+        solution, lowest = tried, objective
+        gradient = sums[1 : size + 1] + penalised * solution
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(penalised)
+        scale = np.sqrt(hessian.diagonal())
+        step = -np.linalg.solve(hessian / np.outer(scale, scale), gradient / scale) / scale
+        if -gradient @ step < _TOLERANCE * objective:
+            break
+    *slopes, intercept = (solution + step).tolist()
+    means, scales = dict.fromkeys(training.features, 0.0), dict.fromkeys(training.features, 1.0)
+    return LinearModel(dict(zip(training.features, slopes)), intercept, means, scales, log_odds=True)
 
 
 def fit_least_squares(training: TrainingRows) -> LinearModel:

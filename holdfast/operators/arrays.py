@@ -1,9 +1,10 @@
 """Numeric columns on their way into a task: one array per row in Spark, one numpy matrix per batch."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import quoted
 
@@ -24,3 +25,14 @@ def to_vectors(values: np.ndarray) -> pa.ListArray:
     """A (column, row) matrix as a batch of vectors."""
     width, rows = values.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel())
+
+
+def summed(rows: DataFrame, columns: Sequence[str], statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of a fixed-size statistic of their (column, row) matrix. Spark adds the partitions up."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.ravel(sum(statistic(to_matrix(batch.column(0), len(columns))) for batch in batches)).astype(float)
+        yield pa.record_batch({"place": np.arange(len(total)), "total": total})
+
+    parts = rows.selectExpr(vector(columns)).mapInArrow(partial_sums, "place bigint, total double")
+    return parts.groupBy("place").sum("total").toArrow().sort_by("place").column(1).to_numpy()

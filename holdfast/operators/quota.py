@@ -10,7 +10,6 @@ replayed, as counts per instant and in legs of bounded size.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -45,7 +44,7 @@ def demand(calls: DataFrame, by: Sequence[str], window_s: int) -> DataFrame:
     return events.selectExpr("*", f"{level} AS demand").where("arrives").drop("slot", "arrives")
 
 
-def _replay(window: int, ticks: pd.DataFrame) -> pd.DataFrame:
+def _replay(ticks: pd.DataFrame, window: int) -> pd.DataFrame:
     """The accepted part of one leg's calls. Each step gives every unit of quota to the next call that may have it."""
     ticks = ticks.sort_values("instant")
     instants = ticks["instant"].to_numpy()
@@ -87,7 +86,7 @@ def _accepted_ticks(ticks: DataFrame, by: Sequence[str], window: int, instants_p
         before = slots.groupBy(*by, "stretch").agg(*named(slot="min(slot) - 1"))
         work = latest.join(before, keys).selectExpr("*", "false AS own")
         work = work.unionByName(ticks.join(slots, keys).selectExpr("*", "true AS own"))
-        replayed = work.groupBy(*by, "stretch").applyInPandas(partial(_replay, window), work.schema)
+        replayed = work.groupBy(*by, "stretch").applyInPandas(lambda leg: _replay(leg, window), work.schema)
         latest = checkpointed(replayed.where("own").drop("stretch", "own"))
         accepted = accepted.unionByName(latest)
     return accepted
