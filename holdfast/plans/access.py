@@ -25,7 +25,7 @@ SERVICE_POLICY = QuotaPolicy()
 
 def microseconds(timestamp: str) -> str:
     """A UTC wall-clock time as microseconds since the epoch, whatever the session's time zone."""
-    return f"timestampdiff(MICROSECOND, {_EPOCH}, {timestamp})"
+    return f"bigint(CAST({timestamp} - {_EPOCH} AS decimal(18,6)) * {quota.SECOND})"
 
 
 def budgeted(log: DataFrame, policy: QuotaPolicy, *also: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables of a data folder, each `<name>.parquet`, under their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from holdfast.schema import CHURN, REDUCED_FEATURES, SILVER_TYPES, bronze_types, ddl
 from holdfast.sources.files import total_bytes
@@ -40,10 +41,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return table
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those a week older than the newest."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Given as a pattern, the table may be one file as well as a folder of files.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")

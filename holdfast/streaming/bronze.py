@@ -13,6 +13,7 @@ from holdfast.session import concurrently
 from holdfast.sources.deliveries import records_of_files, records_of_table
 from holdfast.sources.files import FileEntry
 from holdfast.sources.storage import stored
+from holdfast.sources.tables import file_stream
 from holdfast.streaming.runner import run_batches
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -54,10 +55,11 @@ def load_folder(
     """Load the files that appear as `<landing>/<feed>/*.csv`. Spark's file stream passes over files of zero bytes."""
 
     def to_records(files: DataFrame) -> DataFrame:
-        return records_of_files(files.sparkSession, [FileEntry(*file) for file in files.collect()])
+        # A batch lists its files repeatedly if one of their names has a glob character, hence the set.
+        return records_of_files(files.sparkSession, sorted({FileEntry(*file) for file in files.collect()}))
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    return _load(reader.load(f"{landing}/*/*.csv").select("path", "length"), to_records, root, every)
+    files = file_stream(spark, _FILE_SCHEMA, files_per_batch).load(f"{landing}/*/*.csv", "binaryFile")
+    return _load(files.select("path", "length"), to_records, root, every)
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Helpers that the tests share."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from decimal import Decimal
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -74,3 +77,27 @@ def assert_same_rows(found: Rows, expected: Rows, tolerance: float = 1e-9) -> No
         assert ours.keys() == theirs.keys(), f"columns differ: {ours.keys() ^ theirs.keys()}"
         wrong = {name: (ours[name], theirs[name]) for name in ours if not _same(ours[name], theirs[name], tolerance)}
         assert not wrong, f"(found, expected) {wrong} in {ours}"
+
+
+def only(rows: Rows, columns: Iterable[str]) -> list[dict]:
+    """Some columns of the rows."""
+    columns = list(columns)
+    return [{name: row[name] for name in columns} for row in as_dicts(rows)]
+
+
+def unique(rows: Iterable[Mapping], key: str) -> list[Mapping]:
+    """One of each set of copies."""
+    return list({row[key]: row for row in rows}.values())
+
+
+def exports(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    """Bronze account rows, by default in the source order in which they are given."""
+    lineage = ({"row_id": index, "source_file": "a.csv", "source_line": index + 2} for index in count())
+    return frame(spark, "account_exports", (place | row for place, row in zip(lineage, rows)))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints for a frame."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
