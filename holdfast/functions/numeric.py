@@ -5,6 +5,9 @@ from itertools import pairwise
 
 from holdfast.functions.sql import first_match, literal
 
+# How reports say that a feature raises or lowers its target.
+RAISES, LOWERS = "augmente", "diminue"
+
 
 def finite(value: str) -> str:
     """A number as a double, with NaN and the infinities read as null."""
@@ -46,7 +49,7 @@ def logistic(log_odds: str) -> str:
 
 def direction(effect: str) -> str:
     """Whether a correlation or coefficient raises its target or lowers it."""
-    return f"if({effect} > 0, 'augmente', 'diminue')"
+    return f"if({effect} > 0, '{RAISES}', '{LOWERS}')"
 
 
 def in_decimals(formula: str, **doubles: str) -> str:

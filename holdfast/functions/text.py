@@ -26,7 +26,7 @@ def _stripped(text: str) -> str:
 
 def is_blank(text: str) -> str:
     """True for null, empty and all-white-space text."""
-    return f"({text} IS NULL OR {_stripped(text)} = '')"
+    return f"({text} IS NULL OR trim(LEADING {literal(WHITE_SPACE)} FROM {text}) = '')"
 
 
 def trimmed(text: str) -> str:
@@ -52,11 +52,12 @@ def plain_number_text(text: str) -> str:
 def number_text(text: str) -> str:
     """The plain number in text such as `7,5 h`: units are dropped and a comma is a decimal point.
 
-    Most values are bare digits around one separator, and those skip both regular expressions.
+    Most values are bare digits around one separator, and those skip both regular expressions. These sit
+    in a lambda so that Spark does not inline them, which for a dozen columns makes a method too large to JIT.
     """
     bare = f"btrim({text}, '0123456789') IN ('', '.', ',') AND {text} NOT IN ('', '.', ',')"
-    general = plain_number_text(f"replace(regexp_replace({text}, '[^0-9,.+-]+', ''), ',', '.')")
-    return f"if({bare}, replace({text}, ',', '.'), {general})"
+    general = plain_number_text("replace(regexp_replace(raw, '[^0-9,.+-]+', ''), ',', '.')")
+    return f"if({bare}, replace({text}, ',', '.'), transform(array({text}), raw -> {general})[0])"
 
 
 def number(text: str) -> str:

@@ -99,8 +99,8 @@ class Forest:
 
     def rules(self, features: int) -> Rules:
         """The rules for each tree, given the number of features."""
-        named = {"sqrt": math.sqrt(features), "log2": math.log2(features)}
-        candidates = named[self.split_features] if self.split_features in named else float(self.split_features) * features
+        formula = {"sqrt": math.sqrt, "log2": math.log2}.get(self.split_features)
+        candidates = formula(features) if formula else float(self.split_features) * features
         return Rules(
             draw_odds=_POISSON_ODDS if self.bootstrap else (0.0,),
             split_features=max(1, int(candidates)),
@@ -132,7 +132,8 @@ class Ensemble:
         """The model made of the first trees."""
         if self.start:
             return TreeModel(self.features, (self.start, *self.trees[:size]), self.log_odds)
-        return TreeModel(self.features, tuple(tree._replace(leaf=tree.leaf / size) for tree in self.trees[:size]), False)
+        shares = tuple(tree._replace(leaf=tree.leaf / size) for tree in self.trees[:size])
+        return TreeModel(self.features, shares, log_odds=False)
 
     def gain_shares(self, size: int) -> dict[str, float]:
         """Each feature's share of the split gain of the first trees."""
@@ -165,7 +166,8 @@ def _class_tallies(weights: tuple[float, float], labels: np.ndarray, _outputs: n
 
 def _harvest(binned: BinnedRows, grown: Sequence[Sapling]) -> tuple[tuple[Tree, ...], np.ndarray]:
     grown = sorted(grown, key=lambda sapling: sapling.seed)
-    return tuple(binned.in_feature_units(sapling.tree) for sapling in grown), np.array([sapling.gains for sapling in grown])
+    trees = tuple(binned.in_feature_units(sapling.tree) for sapling in grown)
+    return trees, np.array([sapling.gains for sapling in grown])
 
 
 def _next_wave(settings: Boosting, done: int, growing: int) -> range:
@@ -188,7 +190,8 @@ def fit_boosted(training: TrainingRows, members: Sequence[Boosting], *, classify
         for passes in count(1):
             saplings = []
             for member, settings in enumerate(members):
-                rules, wave = settings.rules(len(training.features)), _next_wave(settings, len(done[member]), len(growing[member]))
+                rules = settings.rules(len(training.features))
+                wave = _next_wave(settings, len(done[member]), len(growing[member]))
                 saplings += growing[member] + [binned.plant(member, (settings.seed, number), rules) for number in wave]
                 growing[member] = []
             if not saplings:
@@ -224,5 +227,6 @@ def fit_forests(training: TrainingRows, members: Sequence[Forest]) -> Iterator[E
 def _reopened(settings: Forest, sapling: Sapling, first_new: int) -> Sapling:
     """Open the new leaves that are mixed and large enough to split."""
     shares, rows = sapling.tree.leaf[first_new:], sapling.tree.cover[first_new:]
-    splittable = (np.abs(shares - 0.5) < 0.5 - 1e-9) & (rows >= max(settings.min_split_rows, 2 * settings.min_leaf_rows))
+    mixed = np.abs(shares - 0.5) < 0.5 - 1e-9
+    splittable = mixed & (rows >= max(settings.min_split_rows, 2 * settings.min_leaf_rows))
     return sapling._replace(open=first_new + np.flatnonzero(splittable))

@@ -1,7 +1,7 @@
 """The two baseline models: logistic regression and least squares."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations_with_replacement
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import logistic
-from holdfast.functions.sql import literal, named, quoted
+from holdfast.functions.sql import literal, quoted
 from holdfast.models.ensembles import TrainingRows
 from holdfast.operators.arrays import summed
 
@@ -40,7 +40,7 @@ class LinearModel:
         """The probability or value of a row that has the model's features as columns."""
         slopes = {name: coefficient / self.scales[name] for name, coefficient in self.coefficients.items()}
         at_zero = self.intercept - math.fsum(slope * self.means[name] for name, slope in slopes.items())
-        output = " + ".join([literal(at_zero), *(f"{literal(slope)} * {quoted(name)}" for name, slope in slopes.items())])
+        output = literal(at_zero) + "".join(f" + {literal(slope)} * {quoted(name)}" for name, slope in slopes.items())
         return F.expr(logistic(output) if self.log_odds else output)
 
 
@@ -82,7 +82,7 @@ def fit_logistic(training: TrainingRows) -> LinearModel:
 
 
 def fit_least_squares(training: TrainingRows) -> LinearModel:
-    """Least squares on standardized features, from one aggregation. Of equal fits it takes the smallest coefficients."""
+    """Least squares on standardized features, from one aggregation. Of equal fits it takes the smallest."""
     columns = [f"double({quoted(name)})" for name in (*training.features, training.label)]
     covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
     means, varies, upper = training.rows.selectExpr(
@@ -96,7 +96,9 @@ def fit_least_squares(training: TrainingRows) -> LinearModel:
     scales = np.where(varies, np.sqrt(covariance.diagonal()), 1.0)[:-1]
     correlation = covariance[:-1, :-1] / np.outer(scales, scales)
     solution = np.linalg.pinv(correlation, 1e-11, hermitian=True) @ (covariance[:-1, -1] / scales)
-    coefficients, centres, spreads = (
-        dict(zip(training.features, map(float, values))) for values in (np.where(varies[:-1], solution, 0), means, scales)
-    )
-    return LinearModel(coefficients, means[-1], centres, spreads, False)
+
+    def by_feature(values: Iterable[float]) -> dict[str, float]:
+        return dict(zip(training.features, map(float, values)))
+
+    coefficients = by_feature(np.where(varies[:-1], solution, 0))
+    return LinearModel(coefficients, means[-1], by_feature(means), by_feature(scales), log_odds=False)

@@ -6,7 +6,7 @@ second-order rule of gradient boosting, and for 0/1 labels it is the Gini rule o
 last statistic measures a node's size.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,21 +56,21 @@ def _draws(sapling: Sapling, keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(sapling.rules.draw_odds, ((keys * multiplier) >> np.uint64(11)) / 2**53, side="right")
 
 
-def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> np.ndarray:
+def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
     """Sum the statistics of blocks of (keys, bins, statistics) by open leaf, candidate feature and bin."""
     features, starts = _layout(sapling, bin_counts)
     slot_of = np.full(len(sapling.tree.feature), -1)
     slot_of[sapling.open] = np.arange(len(sapling.open))
-    histogram = None
+    histogram = np.zeros((len(blocks[0][-1]), bin_counts[features].sum()))
     for keys, bins, statistics in blocks:
-        if histogram is None:
-            histogram = np.zeros((len(statistics), bin_counts[features].sum()))
         slots, draws = slot_of[leaves_reached(sapling.tree, bins)], _draws(sapling, keys)
         rows = np.flatnonzero((slots >= 0) & (draws > 0))
         slots, drawn = slots[rows], statistics.take(rows, axis=1) * draws[rows]
         for feature, start in zip(features.T, starts.T):
-            own = bins.take((feature * len(keys))[slots] + rows) if sapling.rules.features_per_node else bins[feature[0]].take(rows)
-            cells = start[slots] + own
+            if sapling.rules.features_per_node:
+                cells = start[slots] + bins.take((feature * len(keys))[slots] + rows)
+            else:
+                cells = start[slots] + bins[feature[0]].take(rows)
             for sums, statistic in zip(histogram, drawn):
                 np.add.at(sums, cells, statistic)
     return histogram
@@ -101,6 +101,7 @@ def split_leaves(sapling: Sapling, bin_counts: np.ndarray, histogram: np.ndarray
     gain = _value_and_worth(left, rules)[1] + _value_and_worth(right, rules)[1] - worths[slot]
     gain[np.minimum(left[-1], right[-1]) < max(rules.min_leaf_size, 1e-6)] = 0
 
+    # Of gains that are equal up to rounding the first wins, so the order of summation never decides.
     best_gain = np.zeros(leaves)
     np.maximum.at(best_gain, slot, gain)
     worthwhile = np.where(best_gain > np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), best_gain, np.inf)

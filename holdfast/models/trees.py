@@ -34,8 +34,8 @@ def new_leaves(values: Sequence[float], covers: Sequence[float], first: int = 0)
     """Leaves that take the places from `first` on. A single one at place 0 is a constant tree."""
     count = len(values)
     places = np.arange(first, first + count, dtype=np.int32)
-    untested = np.full(count, LEAF, np.int32)
-    return Tree(untested, np.zeros(count), places, places, np.zeros(count, bool), np.asarray(values), np.asarray(covers))
+    untested, never = np.full(count, LEAF, np.int32), np.zeros(count, bool)
+    return Tree(untested, np.zeros(count), places, places, never, np.asarray(values), np.asarray(covers))
 
 
 def goes_left(tree: Tree, node: np.ndarray | int, value: np.ndarray) -> np.ndarray:

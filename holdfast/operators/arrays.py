@@ -28,7 +28,7 @@ def to_vectors(values: np.ndarray) -> pa.ListArray:
 
 
 def summed(rows: DataFrame, columns: Sequence[str], statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all batches of a fixed-size statistic of their (column, row) matrix. Spark adds the partitions up."""
+    """The sum, over all batches of rows, of a fixed-size statistic of their (column, row) matrix."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.ravel(sum(statistic(to_matrix(batch.column(0), len(columns))) for batch in batches)).astype(float)

@@ -33,20 +33,20 @@ _AREAS = {
 }
 
 
-def confusion(predictions: DataFrame, by: Sequence[str], threshold: str = "0.5D") -> DataFrame:
-    """Confusion counts and `RATES` per group. A row alerts if its score is at least the `threshold` expression."""
-    alert = f"predicted >= {threshold}"
+def confusion(predictions: DataFrame, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    """Confusion counts, `RATES` and `OBJECTIVES` per group. A row alerts if its score is at least the threshold."""
+    alert = f"predicted >= {literal(threshold)}"
     counts = named(
         tp=f"count_if({alert} AND actual = 1)",
         fp=f"count_if({alert} AND actual = 0)",
         fn=f"count_if(NOT {alert} AND actual = 1)",
         tn=f"count_if(NOT {alert} AND actual = 0)",
     )
-    return predictions.groupBy(*by).agg(*counts).selectExpr("*", *aliased(RATES))
+    return predictions.groupBy(*by).agg(*counts).selectExpr("*", *aliased(RATES | OBJECTIVES))
 
 
 def sweep(predictions: DataFrame, by: Sequence[str], thresholds_pct: Sequence[int] = THRESHOLDS_PCT) -> DataFrame:
-    """Confusion counts, precision, recall and `OBJECTIVES` at every threshold.
+    """`confusion` at every threshold.
 
     Rows are first counted by how many thresholds they reach, so only those counts are repeated per threshold.
     """
@@ -64,7 +64,7 @@ def sweep(predictions: DataFrame, by: Sequence[str], thresholds_pct: Sequence[in
         .selectExpr("*", f"posexplode(array({', '.join(map(str, thresholds_pct))})) AS (index, threshold_pct)")
         .groupBy(*by, "threshold_pct")
         .agg(*counts)
-        .selectExpr("*", *aliased({"precision": RATES["precision"], "recall": RATES["recall"], **OBJECTIVES}))
+        .selectExpr("*", *aliased(RATES | OBJECTIVES))
     )
 
 

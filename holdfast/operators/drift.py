@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import first_match, named
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import cumulated, quantile_edges
+from holdfast.session import concurrently
 from holdfast.sources.storage import checkpointed, local_frame
 
 SIGNIFICANCE = 0.05
@@ -27,7 +28,8 @@ def kolmogorov_tail(x: str) -> str:
     """The chance that Kolmogorov's distribution exceeds x, by whichever of its two series converges fast."""
     alternating = " ".join(f"{'+' if k % 2 else '-'} exp({-2 * k * k} * {x} * {x})" for k in range(1, 7))
     theta = " + ".join(f"exp(-pow({2 * k - 1} * pi() / {x}, 2) / 8)" for k in range(1, 5))
-    return first_match([(f"{x} = 0", "1D"), (f"{x} < 1", f"1 - sqrt(2 * pi()) / {x} * ({theta})")], f"2 * ({alternating})")
+    small = f"1 - sqrt(2 * pi()) / {x} * ({theta})"
+    return first_match([(f"{x} = 0", "1D"), (f"{x} < 1", small)], f"2 * ({alternating})")
 
 
 def _tested(distances: DataFrame) -> DataFrame:
@@ -65,87 +67,85 @@ def ks_tests(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) ->
     return _ks(_on_one_axis(baseline, current), current, by)
 
 
+def _first_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's lowest values: all of them if it is discrete, and otherwise one too many."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY value)"
+    return counts.selectExpr("*", f"{place} AS place").where(f"place <= {MAX_DISCRETE_VALUES + 1}").drop("place")
+
+
 def stability_profile(distribution: DataFrame) -> DataFrame:
     """All that the stability index needs to know of a `cumulated` baseline: one small row per column.
 
-    `grids` has the bins for every possible number of parts, `cuts` all their edges, and `discrete` the
-    count of each value if there are few.
+    `grids` has the bins for every possible number of parts, `cuts` all their edges, and `first_values`
+    the counts of the lowest values.
     """
     grid = "PARTITION BY column_name, parts"
+    # The outer edges open to infinity, but a lone edge separates two bins.
+    uppers = first_match(
+        [("lowest = highest", "array(edge, double('inf'))"), ("edge = highest", "array(double('inf'))")], "array(edge)"
+    )
     bins = (
         quantile_edges(distribution, ["column_name"], range(MIN_BINS, MAX_BINS + 1))
         .selectExpr("*", f"min(edge) OVER ({grid}) AS lowest", f"max(edge) OVER ({grid}) AS highest")
         .where("edge > lowest OR lowest = highest")
+        .selectExpr("column_name", "total_n", "parts", "at_most", f"explode({uppers}) AS upper")
         .selectExpr(
-            "column_name",
-            "total_n",
-            "parts",
-            "at_most",
-            """explode(CASE WHEN lowest = highest THEN array(edge, double('inf'))
-                WHEN edge = highest THEN array(double('inf')) ELSE array(edge) END) AS upper""",
+            "*",
+            f"lag(upper, 1, double('-inf')) OVER ({grid} ORDER BY upper) AS lower",
+            f"at_most - lag(at_most, 1, 0) OVER ({grid} ORDER BY upper) AS n",
         )
-        .selectExpr("*", f"at_most - lag(at_most, 1, 0) OVER ({grid} ORDER BY upper) AS n")
     )
-    first_values = distribution.selectExpr(
-        "column_name", "total_n", "value", "n", "row_number() OVER (PARTITION BY column_name ORDER BY value) AS place"
-    ).where(f"place <= {MAX_DISCRETE_VALUES + 1}")
-    values = "map_from_entries(collect_list(struct(value, n)) FILTER (WHERE value IS NOT NULL))"
-    profile = (
-        bins.unionByName(first_values, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            *named(
-                n_reference="max(total_n)",
-                grids="sort_array(collect_list(struct(parts, upper, n)) FILTER (WHERE parts IS NOT NULL))",
-                cuts="sort_array(collect_set(upper))",
-                discrete=f"if(max(place) <= {MAX_DISCRETE_VALUES}, {values}, NULL)",
-            )
-        )
+    first_values = _first_values(distribution.select("column_name", "value", "n"), ["column_name"])
+    summary = named(
+        n_reference="max(total_n)",
+        grids="sort_array(collect_list(struct(parts, lower, upper, n)) FILTER (WHERE parts IS NOT NULL))",
+        cuts="sort_array(collect_set(upper))",
+        first_values="map_from_entries(collect_list(struct(value, n)) FILTER (WHERE value IS NOT NULL))",
     )
-    return F.broadcast(local_frame(profile.sparkSession, profile.collect(), profile.schema))
+    profile = bins.unionByName(first_values, allowMissingColumns=True).groupBy("column_name").agg(*summary)
+    return local_frame(profile.sparkSession, profile.collect(), profile.schema)
 
 
-def coarsened(current: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Current value counts, with the values merged that no choice of bins can tell apart.
+def condensed(current: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All that the index needs of current value counts: a few dozen rows per sample and column.
 
-    Such counts are few, give the same index as the full ones, and can be added up across batches.
+    They count the values up to each of the profile's cuts, and once more the `exact` lowest values.
+    The rows of several batches of a sample can be added up.
     """
-    value = "if(discrete IS NULL, filter(cuts, cut -> cut >= value)[0], value)"
-    merged = current.join(profile, "column_name").selectExpr(*by, "column_name", f"{value} AS value", "n")
-    return merged.groupBy(*by, "column_name", "value").agg(*named(n="sum(n)"))
+    keys = [*by, "column_name"]
+    profiled = current.join(F.broadcast(profile), "column_name")
+    cut = "filter(cuts, cut -> cut >= value)[0]"
+    by_cut = profiled.selectExpr(*keys, f"{cut} AS value", "n").groupBy(*keys, "value").agg(*named(n="sum(n)"))
+    maybe_discrete = profiled.where(f"size(first_values) <= {MAX_DISCRETE_VALUES}").select(*by_cut.columns)
+    return by_cut.selectExpr("*", "false AS exact").union(_first_values(maybe_discrete, keys).selectExpr("*", "true"))
 
 
-def stability_indexes(coarse: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The population stability index of `coarsened` counts, with bins chosen per sample and column."""
+def stability_indexes(counts: DataFrame, profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The population stability index of `condensed` counts, with bins chosen per sample and column."""
     keys = [*by, "column_name"]
-    parts = f"greatest({MIN_BINS}, least({MAX_BINS}, least(n_reference, sum(n)) div {VALUES_PER_BIN}))"
-    distinct = "max(size(discrete)) + count_if(NOT map_contains_key(discrete, value))"
-    by_value = f"count(discrete) > 0 AND {distinct} <= {MAX_DISCRETE_VALUES}"
-    profiled = coarse.join(profile, "column_name")
-    # `parts` is null for a sample that gets one bin per value.
-    samples = profiled.groupBy(*keys, "n_reference").agg(*named(n_current="sum(n)", parts=f"if({by_value}, NULL, {parts})"))
-    samples = samples.drop("n_reference")
-
-    own_grid = "filter(grids, bin -> bin.parts = parts)"
-    observed = profiled.join(samples, keys).selectExpr(
-        *keys,
-        "n_current",
-        f"if(parts IS NULL, value, filter({own_grid}, bin -> bin.upper >= value)[0].upper) AS upper",
-        "0D AS expected",
-        "n / n_current AS observed",
-    )
-    baseline_bins = f"if(parts IS NULL, discrete, map_from_arrays({own_grid}.upper, {own_grid}.n))"
-    expected = (
-        samples.join(profile, "column_name")
-        .selectExpr(*keys, "n_current", "n_reference", f"explode({baseline_bins}) AS (upper, n)")
-        .selectExpr(*keys, "n_current", "upper", "n / n_reference AS expected", "0D AS observed")
+    samples = named(
+        n_current="sum(n) FILTER (WHERE NOT exact)",
+        by_cut="collect_list(struct(value, n)) FILTER (WHERE NOT exact)",
+        own_values="map_from_entries(collect_list(struct(value, n)) FILTER (WHERE exact))",
     )
+    values = "sort_array(array_union(map_keys(first_values), map_keys(own_values)))"
+    value_bins = f"transform({values}, v -> struct(first_values[v] AS expected, own_values[v] AS observed))"
+    parts = f"greatest({MIN_BINS}, least({MAX_BINS}, least(n_reference, n_current) div {VALUES_PER_BIN}))"
+    within = "aggregate(by_cut, 0L, (total, c) -> total + if(c.value > bin.lower AND c.value <= bin.upper, c.n, 0))"
+    grid = f"filter(grids, bin -> bin.parts = {parts})"
+    quantile_bins = f"transform({grid}, bin -> struct(bin.n AS expected, {within} AS observed))"
+    r, c = f"greatest(bin.expected / n_reference, {SHARE_FLOOR})", f"greatest(bin.observed / n_current, {SHARE_FLOOR})"
     return (
-        observed.unionByName(expected)
-        .groupBy(*keys, "n_current", "upper")
-        .agg(*named(r=f"greatest(sum(expected), {SHARE_FLOOR})", c=f"greatest(sum(observed), {SHARE_FLOOR})"))
-        .groupBy(*keys, "n_current")
-        .agg(*named(bins="int(count(*))", psi="sum((c - r) * ln(c / r))"))
+        counts.groupBy(*keys)
+        .agg(*samples)
+        .join(F.broadcast(profile), "column_name")
+        .selectExpr("*", f"if(size({values}) <= {MAX_DISCRETE_VALUES}, {value_bins}, {quantile_bins}) AS bins")
+        .selectExpr(
+            *keys,
+            "n_current",
+            "size(bins) AS bins",
+            f"aggregate(bins, 0D, (total, bin) -> total + ({c} - {r}) * ln({c} / {r})) AS psi",
+        )
         .selectExpr("*", f"{VERDICT} AS verdict")
     )
 
@@ -153,18 +153,19 @@ def stability_indexes(coarse: DataFrame, profile: DataFrame, by: Sequence[str] =
 def population_stability(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`n_current`, `bins`, `psi` and `verdict` per sample and column that has values on both sides."""
     profile = stability_profile(cumulated(baseline, ["column_name"]))
-    return stability_indexes(coarsened(current, profile, by), profile, by)
+    return stability_indexes(condensed(checkpointed(current), profile, by), profile, by)
 
 
 def drift_report(baseline: DataFrame, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both measures side by side, with each sample's columns ranked by descending `psi`."""
     current = checkpointed(current)
     axis = _on_one_axis(baseline, current)
-    profile = stability_profile(axis.where("n > 0"))
-    indexes = stability_indexes(coarsened(current, profile, by), profile, by).drop("bins", "n_current")
+    jobs = {"tests": lambda: _ks(axis, current, by), "profile": lambda: stability_profile(axis.where("n > 0"))}
+    tests, profile = concurrently(current.sparkSession, jobs).values()
+    indexes = stability_indexes(condensed(current, profile, by), profile, by).drop("bins", "n_current")
     sample = f"PARTITION BY {', '.join(by)}" if by else ""
     rank = f"row_number() OVER ({sample} ORDER BY round(psi, 9) DESC, column_name)"
-    return _ks(axis, current, by).join(indexes, [*by, "column_name"]).selectExpr("*", f"{rank} AS rank")
+    return tests.join(indexes, [*by, "column_name"]).selectExpr("*", f"{rank} AS rank")
 
 
 def approximate_ks(baselines: DataFrame, current: DataFrame, by: Sequence[str], points: int = 400) -> DataFrame:

@@ -69,7 +69,8 @@ def with_earlier_maximum(rows: DataFrame, by: Sequence[str], order: Order, measu
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
     """Add `position`, which numbers the whole table from 1 without gaps, at the cost of one sort."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    slices = checkpointed(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"))
+    numbered = ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id")
+    slices = checkpointed(numbered)
     shifts = (
         slices.groupBy("_slice")
         .agg(*named(size="count(*)", last_id="max(_id)"))

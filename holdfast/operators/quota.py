@@ -2,7 +2,7 @@
 
 Calls have the `by` columns that share a quota, `call_id`, `instant` (microseconds) and `quota`. Time
 is cut into slots one window long, so that a call's window touches only its own slot and the one
-before. Everything is partitioned by slot, never by caller alone.
+before. Calls are partitioned by slot, never by caller alone, and a very full slot is split further.
 
 Whether a call is accepted depends on which earlier ones were, and that much is sequential. But it
 matters only where two neighbouring slots hold more calls than the quota. Only those stretches are
@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.sources.storage import checkpointed
+from holdfast.sources.storage import checkpointed, staged
 
 SECOND = 1_000_000
-INSTANTS_PER_LEG = 2_000_000
+TASK_ROWS = 2_000_000
 
 # Order of the events of one instant: quota comes back, calls ask for it, accepted calls take it.
 _RELEASE, _CALL, _TAKE = range(3)
@@ -33,15 +33,18 @@ def _ticks(calls: DataFrame, by: Sequence[str], window: int) -> DataFrame:
     return calls.groupBy(*by, "quota", "instant").agg(*named(n="count(*)")).selectExpr("*", _slot(window))
 
 
+def _changes(ticks: DataFrame, by: Sequence[str], window: int) -> DataFrame:
+    """Each tick as two events: its calls enter the window, and leave it one slot later."""
+    both = f"stack(2, slot, instant, {_TAKE}, n, slot + 1, instant + {window}, {_RELEASE}, -n)"
+    return ticks.selectExpr(*by, "quota", f"{both} AS (slot, instant, kind, change)")
+
+
 def demand(calls: DataFrame, by: Sequence[str], window_s: int) -> DataFrame:
     """Per instant with `n` calls, the `demand`: all calls of the window that ends there, accepted or not."""
-    window = window_s * SECOND
-    slot = f"PARTITION BY {', '.join(by)}, slot"
-    events = _ticks(calls, by, window).selectExpr(
-        *by, "quota", "n", f"stack(2, slot, instant, true, slot + 1, instant + {window}, false) AS (slot, instant, arrives)"
-    )
-    level = f"sum(if(arrives, 0, n)) OVER ({slot}) + sum(if(arrives, n, -n)) OVER ({slot} ORDER BY instant)"
-    return events.selectExpr("*", f"{level} AS demand").where("arrives").drop("slot", "arrives")
+    window, slot = window_s * SECOND, f"PARTITION BY {', '.join(by)}, slot"
+    level = f"sum(change) OVER ({slot} ORDER BY instant) - sum(least(change, 0)) OVER ({slot})"
+    events = _changes(_ticks(calls, by, window), by, window)
+    return events.selectExpr(*by, "quota", "instant", "change AS n", f"{level} AS demand").where("n > 0")
 
 
 def _replay(ticks: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -60,58 +63,69 @@ def _replay(ticks: pd.DataFrame, window: int) -> pd.DataFrame:
     return ticks.iloc[where].assign(n=accepted)
 
 
-def _accepted_ticks(ticks: DataFrame, by: Sequence[str], window: int, instants_per_leg: int) -> DataFrame:
-    """How many calls are accepted at each instant."""
-    quota_holder = ", ".join(by)
+def _crowded_slots(ticks: DataFrame, by: Sequence[str], task_rows: int) -> DataFrame:
+    """The slots where a call may be refused, each with its `stretch`, its `leg` of that, and the `lanes` it needs."""
+    holder = f"PARTITION BY {', '.join(by)}"
     # These windows see one row per slot, so the calendar bounds them.
-    crowded = checkpointed(
+    return (
         ticks.groupBy(*by, "quota", "slot")
         .agg(*named(calls="sum(n)", instants="count(*)"))
-        .selectExpr("*", f"sum(calls) OVER (PARTITION BY {quota_holder} ORDER BY slot RANGE 1 PRECEDING) AS near")
+        .selectExpr("*", f"sum(calls) OVER ({holder} ORDER BY slot RANGE 1 PRECEDING) AS near")
         .where("near > quota")
-        .selectExpr("*", f"slot - row_number() OVER (PARTITION BY {quota_holder} ORDER BY slot) AS stretch")
-        .selectExpr("*", f"sum(instants) OVER (PARTITION BY {quota_holder}, stretch ORDER BY slot) - instants AS done")
+        .selectExpr("*", f"slot - row_number() OVER ({holder} ORDER BY slot) AS stretch")
+        .selectExpr("*", f"sum(instants) OVER ({holder}, stretch ORDER BY slot) - instants AS done")
         .selectExpr(
             *by,
             "slot",
             "stretch",
-            f"dense_rank() OVER (PARTITION BY {quota_holder}, stretch ORDER BY done div {instants_per_leg}) AS leg",
+            f"dense_rank() OVER ({holder}, stretch ORDER BY done div {task_rows}) AS leg",
+            f"ceil(calls / {task_rows}) AS lanes",
         )
     )
+
+
+def _accepted_ticks(ticks: DataFrame, crowded: DataFrame, by: Sequence[str], window: int, legs: int) -> DataFrame:
+    """How many calls are accepted at each instant."""
     keys = [*by, "slot"]
+    contested = ticks.join(crowded.drop("lanes"), keys).selectExpr("*", "true AS own")
+    if legs > 1:
+        contested = staged(contested.repartition(*by, "stretch", "leg"), "contested-calls", "leg")
     accepted = latest = ticks.join(crowded, keys, "left_anti")
-    for leg in range(1, (crowded.selectExpr("max(leg)").first()[0] or 0) + 1):
-        slots = crowded.where(f"leg = {leg}").select(*keys, "stretch")
+    for leg in range(1, legs + 1):
         # The calls accepted in the slot before a leg fit the quota, so replaying them first restores its state.
-        before = slots.groupBy(*by, "stretch").agg(*named(slot="min(slot) - 1"))
-        work = latest.join(before, keys).selectExpr("*", "false AS own")
-        work = work.unionByName(ticks.join(slots, keys).selectExpr("*", "true AS own"))
-        replayed = work.groupBy(*by, "stretch").applyInPandas(lambda leg: _replay(leg, window), work.schema)
+        before = crowded.where(f"leg = {leg}").groupBy(*by, "stretch").agg(*named(slot="min(slot) - 1", own="false"))
+        work = contested.where(f"leg = {leg}").drop("leg").unionByName(latest.join(before, keys))
+        replayed = work.groupBy(*by, "stretch").applyInPandas(lambda rows: _replay(rows, window), work.schema)
         latest = checkpointed(replayed.where("own").drop("stretch", "own"))
         accepted = accepted.unionByName(latest)
     return accepted
 
 
-def decide(calls: DataFrame, by: Sequence[str], window_s: int, instants_per_leg: int = INSTANTS_PER_LEG) -> DataFrame:
+def decide(calls: DataFrame, by: Sequence[str], window_s: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add `accepted`, `remaining` and `retry_after_s` to distinct calls, taken by `instant`, then `call_id`.
 
     A call is accepted if fewer than `quota` accepted calls lie less than a window before it.
     """
-    window = window_s * SECOND
-    calls = checkpointed(calls)
-    taken = _accepted_ticks(_ticks(calls, by, window), by, window, instants_per_leg).selectExpr(
-        *by,
-        f"stack(2, slot, instant, {_TAKE}, n, slot + 1, instant + {window}, {_RELEASE}, -n) AS (slot, instant, kind, change)",
-    )
-    events = calls.selectExpr("*", _slot(window), f"{_CALL} AS kind", "0L AS change").unionByName(taken, True)
-
-    slot = f"PARTITION BY {', '.join(by)}, slot"
-    forward = f"{slot} ORDER BY instant, kind, call_id"
-    held = f"sum(change) OVER ({forward} ROWS UNBOUNDED PRECEDING) - sum(least(change, 0)) OVER ({slot})"
-    ahead = f"row_number() OVER ({forward}) - rank() OVER ({slot} ORDER BY instant, kind)"
-    next_release = f"""coalesce(
-        min(if(kind = {_RELEASE}, instant, NULL)) OVER ({slot} ORDER BY instant DESC, kind DESC ROWS UNBOUNDED PRECEDING),
-        min(if(kind = {_TAKE}, instant + {window}, NULL)) OVER ({slot}))"""
+    window, calls = window_s * SECOND, checkpointed(calls)
+    ticks = _ticks(calls, by, window)
+    crowded = checkpointed(_crowded_slots(ticks, by, task_rows))
+    legs, lanes = crowded.selectExpr("coalesce(max(leg), 0)", "coalesce(max(lanes), 1)").first()
+    taken = _changes(_accepted_ticks(ticks, crowded, by, window, legs), by, window)
+    asked = calls.selectExpr("*", _slot(window), f"{_CALL} AS kind", "0L AS change")
+    events, keys = asked.unionByName(taken, allowMissingColumns=True), [*by, "slot"]
+    if lanes > 1:
+        # A slot's instants are dealt over lanes. Every lane gets the slot's changes, at most twice the quota.
+        own_lanes = f"if(kind = {_CALL}, array(pmod(xxhash64(instant), lanes)), sequence(0, lanes - 1))"
+        events = events.join(crowded.where("lanes > 1").select(*keys, "lanes"), keys, "left")
+        events, keys = events.selectExpr("*", f"explode_outer({own_lanes}) AS lane"), [*keys, "lane"]
+
+    part = f"PARTITION BY {', '.join(keys)}"
+    forward = f"{part} ORDER BY instant, kind, call_id ROWS UNBOUNDED PRECEDING"
+    backward = f"{part} ORDER BY instant DESC, kind DESC ROWS UNBOUNDED PRECEDING"
+    held = f"sum(change) OVER ({forward}) - sum(least(change, 0)) OVER ({part})"
+    ahead = f"row_number() OVER ({forward}) - rank() OVER ({part} ORDER BY instant, kind)"
+    next_release = f"""coalesce(min(if(kind = {_RELEASE}, instant, NULL)) OVER ({backward}),
+                                min(if(kind = {_TAKE}, instant + {window}, NULL)) OVER ({part}))"""
     return (
         events.selectExpr("*", f"quota - ({held}) - ({ahead}) AS free", f"{next_release} - instant AS wait")
         .where(f"kind = {_CALL}")

@@ -34,8 +34,8 @@ def target_summary(rows: DataFrame, target: str, by: Sequence[str]) -> DataFrame
     """The range, mean and exact quartiles of a target's non-null values per group, and whether it is skewed."""
     values = rows.selectExpr(*by, f"double({target}) AS value").where("value IS NOT NULL")
     distribution = cumulated(value_counts(values, by), by)
-    summary = quartiles(distribution, by, min_value="min(value)", max_value="max(value)", mean="sum(value * n) / sum(n)")
-    return summary.selectExpr(
+    also = {"min_value": "min(value)", "max_value": "max(value)", "mean": "sum(value * n) / sum(n)"}
+    return quartiles(distribution, by, **also).selectExpr(
         *by,
         *("n", "min_value", "q1", "median", "mean", "q3", "max_value"),
         "try_divide(mean, median) AS mean_to_median",

@@ -15,7 +15,8 @@ VOCABULARIES = {"plan": CATEGORY_CODES["plan"], "support_dedie": YES_NO}
 
 def clean_catalog(bronze: DataFrame) -> DataFrame:
     """One typed row per known plan code. Of a plan listed twice, the row loaded first wins whole."""
-    columns = {name: text.typed(name, kind) for name, kind in CATALOG_TYPES.items()} | cleaning.coded_columns(VOCABULARIES)
+    columns = {name: text.typed(name, kind) for name, kind in CATALOG_TYPES.items()}
+    columns |= cleaning.coded_columns(VOCABULARIES)
     known = bronze.selectExpr("row_id", *aliased(columns)).where("plan IS NOT NULL")
     return first_per_key(known, "plan", ["row_id"]).select(*CATALOG_TYPES)
 

@@ -68,7 +68,8 @@ def cleaned(exports: DataFrame, vocabularies: Vocabularies = CATEGORY_CODES) ->
     """Code and type the export columns in place and add `polarite_csm`. The key and other columns pass through."""
     converted = typed_columns([name for name in EXPORT_TYPES if name != KEY]) | coded_columns(vocabularies)
     kept = [name for name in exports.columns if name in SILVER_TYPES or name not in EXPORT_TYPES]
-    return with_polarity(exports).selectExpr(*aliased({name: converted.get(name, name) for name in kept}), "polarite_csm")
+    columns = {name: converted.get(name, name) for name in kept}
+    return with_polarity(exports).selectExpr(*aliased(columns), "polarite_csm")
 
 
 def rule_funnel(checked: DataFrame, business_rules: Mapping[str, str] = BUSINESS_RULES) -> DataFrame:

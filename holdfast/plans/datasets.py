@@ -14,6 +14,7 @@ from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelSlot, write_extracts, write_metadata
 from holdfast.sources.storage import local_frame, staged
 
+SETS = tuple(SET_ROLES)
 TASKS = {CHURN: "classification", LIFETIME_VALUE: "regression"}
 
 # The target, model level and features of each set of extracts.
@@ -42,7 +43,8 @@ class Dataset:
     @property
     def training(self) -> TrainingRows:
         """All that a fit gets to see."""
-        return TrainingRows(self.part("TRAIN"), KEY, self.target, self.features, self.sizes["TRAIN"], self.means["TRAIN"])
+        size, mean = self.sizes["TRAIN"], self.means["TRAIN"]
+        return TrainingRows(self.part("TRAIN"), KEY, self.target, self.features, size, mean)
 
 
 def check_features(features: Sequence[str]) -> tuple[str, ...]:
@@ -54,22 +56,24 @@ def check_features(features: Sequence[str]) -> tuple[str, ...]:
     return tuple(features)
 
 
-def _complete_rows(gold: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    return gold.selectExpr(KEY, target, *check_features(features), "jeu").where(f"jeu IN ({listed(SET_ROLES)})").dropna()
+def _complete_rows(gold: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> DataFrame:
+    rows = gold.selectExpr(KEY, target, *check_features(features), "jeu")
+    present = [f"{field.name} IS NOT NULL" for field in rows.schema if field.nullable]
+    return rows.where(" AND ".join([f"jeu IN ({listed(sets)})", *present]))
 
 
-def _measured(rows: DataFrame, target: str, features: Sequence[str]) -> Dataset:
-    sets = rows.groupBy("jeu").agg(*named(size="count(*)", mean=f"avg(double({target}))")).collect()
-    sizes, means = {row.jeu: row.size for row in sets}, {row.jeu: row.mean for row in sets}
-    if absent := [jeu for jeu in SET_ROLES if jeu not in sizes]:
+def _measured(rows: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> Dataset:
+    found = rows.groupBy("jeu").agg(*named(size="count(*)", mean=f"avg(double({target}))")).collect()
+    sizes, means = {row.jeu: row.size for row in found}, {row.jeu: row.mean for row in found}
+    if absent := [jeu for jeu in sets if jeu not in sizes]:
         raise ValueError(f"no usable rows for {target} in {', '.join(absent)}")
     return Dataset(rows, target, tuple(features), sizes, means)
 
 
-def prepare(gold: DataFrame, target: str, features: Sequence[str] = FEATURES) -> Dataset:
-    """Freeze the accounts that have a usable target and all features. Fails if TRAIN, VAL or TEST has none."""
+def prepare(gold: DataFrame, target: str, features: Sequence[str] = FEATURES, sets: Sequence[str] = SETS) -> Dataset:
+    """Freeze the accounts of some sets that have a usable target and all features. Fails if a set has none."""
     labelled = gold.where(f"{CHURN} IN (0, 1)") if target == CHURN else gold
-    return _measured(staged(_complete_rows(labelled, target, features), "dataset"), target, features)
+    return _measured(staged(_complete_rows(labelled, target, features, sets), "dataset"), target, features, sets)
 
 
 def write_training_extracts(gold: DataFrame, root: str, day: date | None = None) -> DataFrame:
@@ -78,7 +82,7 @@ def write_training_extracts(gold: DataFrame, root: str, day: date | None = None)
 
     def measure(name: str) -> Dataset:
         target, _, features = FEATURE_SETS[name]
-        return _measured(_complete_rows(gold, target, features), target, features)
+        return _measured(_complete_rows(gold, target, features, SETS), target, features, SETS)
 
     def write(name: str, dataset: Dataset) -> dict[str, dict]:
         slot = ModelSlot(root, TASKS[dataset.target], FEATURE_SETS[name][1], name)
@@ -94,4 +98,5 @@ def write_training_extracts(gold: DataFrame, root: str, day: date | None = None)
         for name, extracts in written.items()
         for role, extract in extracts.items()
     ]
-    return local_frame(spark, rows, "feature_set string, role string, row_count bigint, column_count int, header string")
+    schema = "feature_set string, role string, row_count bigint, column_count int, header string"
+    return local_frame(spark, rows, schema)

@@ -1,6 +1,7 @@
 """The gold layer: silver accounts with the derived features and indicators that models consume."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.encoding import indicators
 from holdfast.functions.numeric import band, hundredths, ratio_or
@@ -16,7 +17,7 @@ INACTIVE_FROM_DAYS = 30
 
 # Each derived feature relates a raw value to its context: idle days to age, features used to the plan.
 DERIVED = {
-    "inactivite_relative": hundredths(f"try_divide(derniere_connexion_jours, double(anciennete_mois) * {DAYS_PER_MONTH})"),
+    "inactivite_relative": hundredths(f"try_divide(derniere_connexion_jours, anciennete_mois * {DAYS_PER_MONTH}D)"),
     "inactif_30j": f"if(derniere_connexion_jours >= {INACTIVE_FROM_DAYS}, 1, 0)",
     "taux_fonctionnalites": hundredths("try_divide(fonctionnalites_utilisees, double(fonctionnalites_incluses))"),
     "niveau_anciennete": band("anciennete_mois", TENURE_EDGES, TENURE_LEVELS),
@@ -46,16 +47,16 @@ def encoded_categories(accounts: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(*named(declared="bool_or(declared)", account_count="sum(n)"))
     )
-    totals = seen.groupBy("column_name").agg(*named(total="sum(n)"))
+    totals = F.broadcast(seen.groupBy("column_name").agg(*named(total="sum(n)")))
     return counts.join(totals, "column_name", "left").selectExpr("* EXCEPT (total)", "account_count / total AS share")
 
 
 def derived_coverage(gold: DataFrame) -> DataFrame:
     """For how many gold accounts each derived column could be computed."""
     counts = gold.selectExpr("count(*) AS account_count", *aliased({name: f"count({name})" for name in DERIVED}))
-    return counts.unpivot("account_count", list(DERIVED), "column_name", "computed").selectExpr(
-        "column_name", "account_count", "computed", f"{ratio_or('100 * computed', 'account_count', 100)} AS coverage_pct"
-    )
+    coverage = ratio_or("100 * computed", "account_count", 100)
+    columns = counts.unpivot("account_count", list(DERIVED), "column_name", "computed")
+    return columns.selectExpr("column_name", "account_count", "computed", f"{coverage} AS coverage_pct")
 
 
 def build_gold(accounts: DataFrame, catalog: DataFrame, root: str) -> list[TableCount]:
@@ -67,6 +68,9 @@ def build_gold(accounts: DataFrame, catalog: DataFrame, root: str) -> list[Table
     }
     counts = concurrently(spark, tables)
     gold = read_layer_table(spark, root, "gold", "accounts", GOLD_TYPES)
-    reports = {"encoded_categories": lambda: encoded_categories(gold), "derived_coverage": lambda: derived_coverage(gold)}
+    reports = {
+        "encoded_categories": lambda: encoded_categories(gold),
+        "derived_coverage": lambda: derived_coverage(gold),
+    }
     store_reports(spark, f"{root}/reports/gold", reports)
     return list(counts.values())

@@ -32,7 +32,12 @@ def latest_baseline(extracts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def compare_csv_files(
-    spark: SparkSession, baseline_path: str, current_path: str, columns: Sequence[str] | None = None, *, multi_line: bool = False
+    spark: SparkSession,
+    baseline_path: str,
+    current_path: str,
+    columns: Sequence[str] | None = None,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The drift report of two CSV files, for the given columns or all those they share. Non-numbers are ignored."""
     baseline, current = (read_csv(spark, path, multi_line=multi_line) for path in (baseline_path, current_path))

@@ -91,7 +91,8 @@ def recomputed_features(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     rebuilt = {
         "taux_adoption_pct": hundredths("try_divide(utilisateurs_actifs, sieges_souscrits) * 100"),
         REVENUE: hundredths(f"sieges_souscrits * double({PRICE})"),
-        **{name: DERIVED[name] for name in ("inactivite_relative", "taux_fonctionnalites", "inactif_30j", "niveau_anciennete")},
+        **{name: DERIVED[name] for name in ("inactivite_relative", "taux_fonctionnalites")},
+        **{name: DERIVED[name] for name in ("inactif_30j", "niveau_anciennete")},
     }
     rows = (
         read_predictions(requests, inputs)

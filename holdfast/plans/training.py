@@ -7,15 +7,23 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numeric import clipped, direction
+from holdfast.functions.numeric import LOWERS, RAISES, clipped, direction
 from holdfast.functions.sql import literal
 from holdfast.models.ensembles import Boosting, Ensemble, Forest, fit_boosted, fit_forests
 from holdfast.models.linear import MAX_ITERATIONS, LinearModel, fit_least_squares, fit_logistic
 from holdfast.operators import classification, regression
 from holdfast.plans.datasets import TASKS, Dataset, prepare
-from holdfast.schema import CHURN, FEATURES, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, WEAK_CATEGORIES, features_without
+from holdfast.schema import (
+    CHURN,
+    FEATURES,
+    KEY,
+    LIFETIME_VALUE,
+    LINEAR_VALUE_FEATURES,
+    WEAK_CATEGORIES,
+    features_without,
+)
 from holdfast.session import concurrently
-from holdfast.sources.ledger import rounded
+from holdfast.sources.ledger import Run, rounded
 from holdfast.sources.model_store import Model, ModelSlot, save_model, write_extracts, write_metadata
 from holdfast.sources.storage import local_frame, stored
 
@@ -43,6 +51,13 @@ class Fit:
         """The fit made of an ensemble's first `settings.trees` trees."""
         return cls(ensemble.model(settings.trees), asdict(settings), ensemble.gain_shares(settings.trees))
 
+    def top_features(self, count: int = 10) -> list[dict[str, object]]:
+        """The features of largest weight. A coefficient also has a direction."""
+        top = [{"feature": name, "weight": weight} for name, weight in ranked_weights(self.weights)[:count]]
+        if isinstance(self.model, LinearModel):
+            return [entry | {"direction": RAISES if entry["weight"] > 0 else LOWERS} for entry in top]
+        return top
+
 
 @dataclass(frozen=True)
 class Trained:
@@ -60,6 +75,11 @@ class Trained:
         """The model's name in the ledger."""
         return f"{'churn' if self.dataset.target == CHURN else 'value'}-{self.slot.name}"
 
+    @property
+    def run(self) -> Run:
+        """The model's entry in the ledger."""
+        return Run(None, {**self.fit.settings, "threshold": self.threshold}, self.metrics)
+
 
 def ranked_weights(weights: Mapping[str, float]) -> list[tuple[str, float]]:
     """Features by descending absolute weight, ties by name."""
@@ -86,10 +106,11 @@ def _test_predictions(dataset: Dataset, model: Model, threshold: float | None) -
 
 def _test_metrics(predictions: DataFrame, target: str, threshold: float | None) -> dict[str, dict]:
     by = ["jeu"]
-    tested = predictions.withColumn("jeu", F.lit("TEST")).withColumnsRenamed({CHURN: "actual", "probability": "predicted"})
+    tested = predictions.withColumnsRenamed({CHURN: "actual", "probability": "predicted"})
+    tested = tested.withColumn("jeu", F.lit("TEST"))
     if target == CHURN:
         measures = {
-            "confusion": lambda: classification.confusion(tested, by, literal(threshold)).first(),
+            "confusion": lambda: classification.confusion(tested, by, threshold).first(),
             "ranking": lambda: classification.ranking(tested, by).first(),
         }
     else:
@@ -101,7 +122,9 @@ def _test_metrics(predictions: DataFrame, target: str, threshold: float | None)
     return {name: value for row in rows for name, value in row.asDict().items() if name not in by}
 
 
-def measure_and_save(dataset: Dataset, fit: Fit, root: str, level: str, name: str, threshold: float | None = None) -> Trained:
+def measure_and_save(
+    dataset: Dataset, fit: Fit, root: str, level: str, name: str, threshold: float | None = None
+) -> Trained:
     """Measure a fit on TEST and store it under `root`, with its predictions, extracts and a JSON report."""
     spark, slot = dataset.rows.sparkSession, ModelSlot(root, TASKS[dataset.target], level, name)
 
@@ -116,7 +139,6 @@ def measure_and_save(dataset: Dataset, fit: Fit, root: str, level: str, name: st
     }
     done = concurrently(spark, jobs)
     predictions, metrics = done["test"]
-    weights = ranked_weights(fit.weights)
     report = {
         "target": dataset.target,
         "threshold": threshold,
@@ -124,12 +146,13 @@ def measure_and_save(dataset: Dataset, fit: Fit, root: str, level: str, name: st
         "features": dataset.features,
         "sizes": dataset.sizes,
         "test_metrics": rounded(metrics),
-        "feature_weights": dict(weights),
+        "feature_weights": fit.weights,
+        "top_features": fit.top_features(),
         "datasets": done["extracts"],
     }
     write_metadata(spark, slot, report | done["model"])
     log.info("%s on TEST: %s", name, report["test_metrics"])
-    log.info("%s leans most on: %s", name, ", ".join(f"{feature} {weight:+.3g}" for feature, weight in weights[:10]))
+    log.info("%s leans most on: %s", name, report["top_features"])
     return Trained(fit, dataset, slot, threshold, predictions, metrics)
 
 
@@ -147,7 +170,9 @@ def train_churn_logistic(gold: DataFrame, root: str, *, threshold: float = 0.5)
     return measure_and_save(dataset, fit, root, "baseline", "logistic", threshold)
 
 
-def train_churn_boosted(gold: DataFrame, root: str, *, threshold: float = 0.5, settings: Boosting = DEFAULT_BOOSTING) -> Trained:
+def train_churn_boosted(
+    gold: DataFrame, root: str, *, threshold: float = 0.5, settings: Boosting = DEFAULT_BOOSTING
+) -> Trained:
     """Boosted trees for churn on all features."""
     dataset = prepare(gold, CHURN)
     return measure_and_save(dataset, boosted_fit(dataset, settings), root, "final", "boosted", threshold)
@@ -166,7 +191,9 @@ def train_churn_reduced(
     return measure_and_save(dataset, boosted_fit(dataset, settings), root, "final", "reduced", threshold)
 
 
-def train_churn_forest(gold: DataFrame, root: str, *, threshold: float = FOREST_THRESHOLD, settings: Forest = RETAINED_FOREST) -> Trained:
+def train_churn_forest(
+    gold: DataFrame, root: str, *, threshold: float = FOREST_THRESHOLD, settings: Forest = RETAINED_FOREST
+) -> Trained:
     """A class-balanced random forest for churn on all features."""
     dataset = prepare(gold, CHURN)
     [ensemble] = fit_forests(dataset.training, [settings])

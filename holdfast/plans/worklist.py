@@ -56,7 +56,8 @@ def worklist(
     order = [F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by), KEY]
     is_early = page is not None and page * page_size <= _TOP_K_ROWS
     ranked = _first(rows, order, page * page_size) if is_early else with_position(rows, order)
-    paged = ranked.selectExpr(*SHOWN_COLUMNS, "bigint(position) AS position", f"(position - 1) div {page_size} + 1 AS page")
+    numbering = "bigint(position) AS position", f"(position - 1) div {page_size} + 1 AS page"
+    paged = ranked.selectExpr(*SHOWN_COLUMNS, *numbering)
     return paged if page is None else paged.where(f"page = {page}")
 
 

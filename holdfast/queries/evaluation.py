@@ -14,7 +14,7 @@ def _churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each churn model's confusion matrix and the rates derived from it, at a threshold of 0.5."""
-    return classification.confusion(_churn_predictions(spark, data_dir), MODEL_AND_SET)
+    return classification.confusion(_churn_predictions(spark, data_dir), MODEL_AND_SET).drop(*classification.OBJECTIVES)
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,9 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score seventeen alert thresholds for each churn model under the three tuning objectives."""
-    return classification.sweep(_churn_predictions(spark, data_dir), MODEL_AND_SET)
+    columns = [*MODEL_AND_SET, "threshold_pct", "tp", "fp", "fn", "tn", "precision", "recall"]
+    swept = classification.sweep(_churn_predictions(spark, data_dir), MODEL_AND_SET)
+    return swept.select(*columns, *classification.OBJECTIVES)
 
 
 def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

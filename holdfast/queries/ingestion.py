@@ -29,7 +29,8 @@ def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into all-text bronze tables, and return the stored accounts feed."""
     root = new_folder(spark, "lake")
     bronze.load_bronze(delivered_records(spark, data_dir), root)
-    return bronze.read_bronze(spark, root, "accounts").selectExpr("source_file", "source_line", *FEED_COLUMNS["accounts"])
+    accounts = bronze.read_bronze(spark, root, "accounts")
+    return accounts.selectExpr("source_file", "source_line", *FEED_COLUMNS["accounts"])
 
 
 def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def silver_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store silver from the loaded exports: deduplicate, validate, split, type and fill gaps."""
     root = new_folder(spark, "lake")
-    silver.build_silver(read_table(spark, data_dir, "account_exports"), read_table(spark, data_dir, "plan_catalog"), root)
+    exports, prices = read_table(spark, data_dir, "account_exports"), read_table(spark, data_dir, "plan_catalog")
+    silver.build_silver(exports, prices, root)
     return medallion.read_silver(spark, root)
 
 

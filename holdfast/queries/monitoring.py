@@ -32,8 +32,9 @@ def psi_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ks_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the accounts against every saved training extract with an approximate Kolmogorov–Smirnov statistic."""
     files = ExtractFile._fields
-    baselines = numeric_cells(read_table(spark, data_dir, "saved_extracts").where(IS_TRAIN_FILE), ACCOUNT_COLUMNS, files)
-    return drift.approximate_ks(baselines, numeric_cells(read_table(spark, data_dir, "accounts"), ACCOUNT_COLUMNS), files)
+    extracts = read_table(spark, data_dir, "saved_extracts").where(IS_TRAIN_FILE)
+    current = numeric_cells(read_table(spark, data_dir, "accounts"), ACCOUNT_COLUMNS)
+    return drift.approximate_ks(numeric_cells(extracts, ACCOUNT_COLUMNS, files), current, files)
 
 
 def drift_between_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def drift_request_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each posted population, report every feature's drift from the latest training extract."""
-    posted, extracts = read_table(spark, data_dir, "drift_requests", spread=True), read_table(spark, data_dir, "saved_extracts")
+    posted = read_table(spark, data_dir, "drift_requests", spread=True)
+    extracts = read_table(spark, data_dir, "saved_extracts")
     return monitoring.answer_drift_requests(posted, extracts, new_folder(spark, "drift"))
 
 

@@ -44,7 +44,8 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recompute_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make hand-edited feature rows coherent again: bound the inputs, decode the plan, rebuild the derived features."""
-    return requests.recomputed_features(read_table(spark, data_dir, "score_requests", spread=True), price_list(spark, data_dir))
+    edited = read_table(spark, data_dir, "score_requests", spread=True)
+    return requests.recomputed_features(edited, price_list(spark, data_dir))
 
 
 def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features of each saved model by mean absolute Shapley contribution over the TEST accounts."""
-    return explain.global_contributions(gold_accounts(spark, data_dir).where("jeu = 'TEST'"), saved_models(spark, data_dir))
+    accounts = gold_accounts(spark, data_dir).where("jeu = 'TEST'")
+    return explain.global_contributions(accounts, saved_models(spark, data_dir))
 
 
 def account_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +68,5 @@ def account_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable accounts under a churn alert, to be called first."""
-    return worklist.alert_priorities(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "served_scores"))
+    accounts, served = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "served_scores")
+    return worklist.alert_priorities(accounts, served)

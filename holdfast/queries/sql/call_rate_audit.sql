@@ -6,6 +6,7 @@ WITH calls AS (
 SELECT caller, budget, count(*) AS calls, max(demand) AS peak_demand,
        first(called_at ORDER BY demand DESC, called_at) AS peak_at,
        count(*) FILTER (demand > if(budget = 'predict', 400, 60)) AS calls_over_limit
-FROM (SELECT *, count(*) OVER (PARTITION BY caller, budget ORDER BY epoch_us(called_at) RANGE 59999999 PRECEDING) AS demand
+FROM (SELECT *,
+             count(*) OVER (PARTITION BY caller, budget ORDER BY epoch_us(called_at) RANGE 59999999 PRECEDING) AS demand
       FROM calls)
 GROUP BY ALL

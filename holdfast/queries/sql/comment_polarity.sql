@@ -1,4 +1,6 @@
-WITH notes AS (SELECT row_id, strip_accents(lower(replace(commentaire_csm, chr(160), ' '))) AS note FROM {{export_text}})
+WITH notes AS (
+    SELECT row_id, strip_accents(lower(replace(commentaire_csm, chr(160), ' '))) AS note FROM {{export_text}}
+)
 SELECT row_id,
        CASE WHEN note IS NOT NULL THEN
            len([term FOR term IN ['insatisfait', 'mecontentement', 'risque', 'baisse', 'friction', 'limite', 'relance',

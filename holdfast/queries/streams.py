@@ -18,21 +18,23 @@ def stream_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a cleaned one-row-per-client table current as bronze rows arrive, late files included."""
     folder = new_folder(spark, "clean-accounts")
-    accounts.keep_clean_accounts(stream_table(spark, data_dir, "account_exports"), folder)
+    accounts.keep_clean_accounts(stream_table(spark, data_dir, "account_exports", spread=True), folder)
     return accounts.clean_accounts(spark, folder)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score churn and value requests as they arrive, answering each exactly once."""
     folder = new_folder(spark, "answers")
-    scores.answer_requests(stream_table(spark, data_dir, "score_requests"), saved_models(spark, data_dir), folder)
+    requests = stream_table(spark, data_dir, "score_requests", spread=True)
+    scores.answer_requests(requests, saved_models(spark, data_dir), folder)
     return scores.stored_answers(spark, folder).drop("missing")
 
 
 def stream_daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor, day by day, how the features of prediction requests drift from the latest training extract."""
     folder = new_folder(spark, "daily-drift")
-    drift.monitor_drift(stream_table(spark, data_dir, "score_requests"), read_table(spark, data_dir, "saved_extracts"), folder)
+    requests = stream_table(spark, data_dir, "score_requests", spread=True)
+    drift.monitor_drift(requests, read_table(spark, data_dir, "saved_extracts"), folder)
     return drift.daily_drift(spark, folder)
 
 

@@ -81,20 +81,20 @@ def train_and_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve the baseline churn model to convergence and rank its coefficients."""
-    model = fit_logistic(datasets.prepare(gold_accounts(spark, data_dir), CHURN).training)
+    model = fit_logistic(datasets.prepare(gold_accounts(spark, data_dir), CHURN, sets=["TRAIN"]).training)
     return training.coefficient_table(spark, model).drop("mean", "scale")
 
 
 def value_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardization statistics and comparable coefficients of the linear lifetime-value model."""
     accounts = with_indicators(read_table(spark, data_dir, "accounts"))
-    model = fit_least_squares(datasets.prepare(accounts, LIFETIME_VALUE, LINEAR_VALUE_FEATURES).training)
+    model = fit_least_squares(datasets.prepare(accounts, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, ["TRAIN"]).training)
     return training.coefficient_table(spark, model).drop("direction")
 
 
 def churn_feature_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the final churn model and rank its features by their share of split gain."""
-    dataset = datasets.prepare(gold_accounts(spark, data_dir), CHURN, REDUCED_FEATURES)
+    dataset = datasets.prepare(gold_accounts(spark, data_dir), CHURN, REDUCED_FEATURES, ["TRAIN"])
     shares = training.ranked_weights(training.boosted_fit(dataset, training.REDUCED_BOOSTING).weights)
     rows = [(feature, share, rank) for rank, (feature, share) in enumerate(shares, start=1)]
     return local_frame(spark, rows, "feature string, gain_share double, rank int")
@@ -102,7 +102,7 @@ def churn_feature_gains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the baseline churn model's prediction for each TEST account, feature by feature."""
-    dataset = datasets.prepare(gold_accounts(spark, data_dir), CHURN)
+    dataset = datasets.prepare(gold_accounts(spark, data_dir), CHURN, sets=["TRAIN", "TEST"])
     contributions = explain.linear_contributions(dataset.part("TEST"), KEY, fit_logistic(dataset.training))
     for row in explain.feature_ranking(contributions).orderBy("rank").collect():
         log.info("%2d. %s contributes %.4f on average", row.rank, row.feature, row.mean_abs_contribution)

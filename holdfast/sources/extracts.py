@@ -25,9 +25,8 @@ class ExtractFile(NamedTuple):
 
     def rows(self, extracts: DataFrame) -> DataFrame:
         """The file's rows. The filter reaches the scan."""
-        return extracts.where(
-            f"folder = {literal(self.folder)} AND saved_on = DATE '{self.saved_on}' AND file_name = {literal(self.file_name)}"
-        )
+        named = f"folder = {literal(self.folder)} AND file_name = {literal(self.file_name)}"
+        return extracts.where(f"{named} AND saved_on = DATE '{self.saved_on}'")
 
 
 def train_file(extracts: DataFrame, folder: str = FINAL_CHURN_MODELS, *, newest: bool = True) -> ExtractFile:

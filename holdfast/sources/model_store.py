@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import __version__
@@ -49,14 +48,15 @@ def write_extracts(rows: DataFrame, slot: ModelSlot) -> dict[str, dict]:
         path = slot.path(f"_{SET_ROLES[jeu]}.csv")
         write_csv(rows.where(f"jeu = '{jeu}'").drop("jeu"), path)
         stored = read_csv(spark, path, multi_line=True)
-        return {"file": path.rpartition("/")[2], "rows": stored.count(), "columns": len(stored.columns), "header": stored.columns}
+        header = stored.columns
+        return {"file": path.rpartition("/")[2], "rows": stored.count(), "columns": len(header), "header": header}
 
     return concurrently(spark, {role: partial(write, jeu) for jeu, role in SET_ROLES.items()})
 
 
 def write_metadata(spark: SparkSession, slot: ModelSlot, metadata: Mapping[str, object]) -> None:
     """Write the slot's JSON file. It goes last, so its presence says that the rest is complete."""
-    versions = {"holdfast": __version__, "python": platform.python_version(), "spark": spark.version, "numpy": np.__version__}
+    versions = {"holdfast": __version__, "python": platform.python_version(), "spark": spark.version}
     header = {"model": slot.name, "saved_at": datetime.now(UTC).isoformat(timespec="seconds"), "versions": versions}
     write_text(spark, slot.path(".json"), json.dumps({**header, **metadata}, indent=2))
 
@@ -85,7 +85,8 @@ def load_model(spark: SparkSession, slot: ModelSlot) -> Model:
 
 def latest_slot(spark: SparkSession, root: str, task: str, level: str, name: str = "*") -> ModelSlot:
     """The first complete model by name on the newest day that has one."""
-    found = [entry.path.removesuffix(".json").split("/")[-2:] for entry in matching(spark, f"{root}/models/{task}/{level}/*/{name}.json")]
+    files = matching(spark, f"{root}/models/{task}/{level}/*/{name}.json")
+    found = [file.path.removesuffix(".json").split("/")[-2:] for file in files]
     if not found:
         raise LookupError(f"no model is saved in {root}/models/{task}/{level}")
     day, first = max(found, key=lambda day_and_name: day_and_name[0])

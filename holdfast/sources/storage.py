@@ -42,9 +42,9 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, path: str) -> DataFrame:
+def stored(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` with a frame, and return it as read from there."""
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.parquet(path, mode="overwrite", partitionBy=partition_by or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -55,9 +55,9 @@ def write_counted(frame: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def staged(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like `checkpointed` but columnar, for wide rows that later steps read a few columns at a time."""
-    return stored(frame, new_folder(frame.sparkSession, purpose))
+def staged(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Like `checkpointed` but as a table, for later steps that read only some columns or partitions."""
+    return stored(frame, new_folder(frame.sparkSession, purpose), *partition_by)
 
 
 def store_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:

@@ -29,16 +29,21 @@ SCHEMAS = {
 }
 
 # A table below this size has too few row groups to occupy the cores, and is cheap to shuffle.
-SPREAD_BELOW_BYTES = 256 << 20
+SPREAD_BELOW_BYTES = 64 << 20
+
+
+def _spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    spark = table.sparkSession
+    if total_bytes(spark, path) >= SPREAD_BELOW_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read an input table. With `spread`, a small one is dealt over all cores ahead of costly per-row work."""
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if spread and total_bytes(spark, path) < SPREAD_BELOW_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-    return table
+    return _spread_if_small(table, path) if spread else table
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
@@ -47,7 +52,10 @@ def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, files_per_batch: int | None = None, spread: bool = False
+) -> DataFrame:
     """Read an input table as a stream of its files, oldest first."""
     # Given as a pattern, the table may be one file as well as a folder of files.
-    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = file_stream(spark, SCHEMAS[name], files_per_batch).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_if_small(stream, f"{data_dir}/{name}.parquet") if spread else stream

@@ -31,7 +31,8 @@ def _tree(nodes: pa.StructArray, features: pa.Array) -> Tree:
     feature = pc.index_in(nodes.field("feature"), features).fill_null(LEAF).to_numpy()
     places = np.arange(len(nodes), dtype=np.int32)
     left, right = (np.where(feature == LEAF, places, column(side, 0)) for side in ("left_child", "right_child"))
-    return Tree(feature, column("threshold", 0.0), left, right, column("missing_left", False), column("leaf", 0.0), column("cover", 0.0))
+    threshold, leaf, cover = (column(name, 0.0) for name in ("threshold", "leaf", "cover"))
+    return Tree(feature, threshold, left, right, column("missing_left", False), leaf, cover)
 
 
 def load_models(saved_trees: DataFrame, max_nodes: int = MAX_NODES) -> dict[ModelId, TreeModel]:
@@ -73,5 +74,6 @@ def tree_table(spark: SparkSession, model_id: ModelId, model: TreeModel) -> Data
     count = len(model.trees)
     offsets = np.cumsum([0, *(len(tree.feature) for tree in model.trees)], dtype=np.int32)
     nodes = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
-    columns = {"tree_id": np.arange(count), "task": [model_id.task] * count, "model": [model_id.model] * count, "nodes": nodes}
+    names = {column: [name] * count for column, name in model_id._asdict().items()}
+    columns = {"tree_id": np.arange(count), **names, "nodes": nodes}
     return spark.createDataFrame(pa.table(columns), SCHEMAS["saved_trees"])

@@ -15,7 +15,10 @@ _STORED_TYPES = _CLEAN_TYPES | {"source_file": "string", "source_line": "bigint"
 
 
 def _table(folder: str) -> KeyedTable:
-    return KeyedTable(f"{folder}/clients", ddl(_STORED_TYPES), lambda rows: cleaning.first_records(rows).drop("removed"))
+    def resolve(rows: DataFrame) -> DataFrame:
+        return cleaning.first_records(rows).drop("removed")
+
+    return KeyedTable(f"{folder}/clients", ddl(_STORED_TYPES), resolve)
 
 
 def keep_clean_accounts(bronze: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

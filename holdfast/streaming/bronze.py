@@ -1,12 +1,11 @@
 """Loading CSV deliveries into bronze as they arrive, each file exactly once."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.sql import listed, literal, named
+from holdfast.functions.sql import listed, named
 from holdfast.plans import bronze
 from holdfast.schema import FEED_COLUMNS
 from holdfast.session import concurrently
@@ -40,13 +39,9 @@ def load_batch(root: str, records: DataFrame, batch_id: int) -> None:
     concurrently(spark, {**{feed: partial(append, feed) for feed in FEED_COLUMNS}, "refusals": refusals})
 
 
-def _load(stream: DataFrame, to_records: Callable[[DataFrame], DataFrame], root: str, every: str | None) -> StreamingQuery:
-    return run_batches(stream, lambda batch, batch_id: load_batch(root, to_records(batch), batch_id), _folder(root), every)
-
-
 def load_deliveries(deliveries: DataFrame, root: str, *, every: str | None = None) -> StreamingQuery:
     """Load a stream that has one row per file: `feed`, `file_name` and `content`."""
-    return _load(deliveries, records_of_table, root, every)
+    return run_batches(records_of_table(deliveries), partial(load_batch, root), _folder(root), every)
 
 
 def load_folder(
@@ -54,21 +49,21 @@ def load_folder(
 ) -> StreamingQuery:
     """Load the files that appear as `<landing>/<feed>/*.csv`. Spark's file stream passes over files of zero bytes."""
 
-    def to_records(files: DataFrame) -> DataFrame:
+    def load(batch: DataFrame, batch_id: int) -> None:
         # A batch lists its files repeatedly if one of their names has a glob character, hence the set.
-        return records_of_files(files.sparkSession, sorted({FileEntry(*file) for file in files.collect()}))
+        files = sorted({FileEntry(*file) for file in batch.collect()})
+        load_batch(root, records_of_files(batch.sparkSession, files), batch_id)
 
-    files = file_stream(spark, _FILE_SCHEMA, files_per_batch).load(f"{landing}/*/*.csv", "binaryFile")
-    return _load(files.select("path", "length"), to_records, root, every)
+    arrivals = file_stream(spark, _FILE_SCHEMA, files_per_batch).load(f"{landing}/*/*.csv", "binaryFile")
+    return run_batches(arrivals.select("path", "length"), load, _folder(root), every)
 
 
 def loaded_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file that the stream has seen, with what the bronze tables really hold of it."""
-    tables = [
-        bronze.read_bronze(spark, root, feed).selectExpr(f"{literal(feed)} AS feed", "source_file AS file_name", "source_line")
-        for feed in FEED_COLUMNS
-    ]
-    held = reduce(DataFrame.union, tables).groupBy("file_name", "feed").agg(*named(n="count(*)", last_line="max(source_line)"))
+    lineage = "source_file AS file_name", "source_line"
+    tables = [bronze.read_bronze(spark, root, feed).selectExpr(f"'{feed}' AS feed", *lineage) for feed in FEED_COLUMNS]
+    files = reduce(DataFrame.union, tables).groupBy("file_name", "feed")
+    held = files.agg(*named(n="count(*)", last_line="max(source_line)"))
     return (
         spark.read.parquet(f"{_folder(root)}/files")
         .join(held, ["file_name", "feed"], "left")

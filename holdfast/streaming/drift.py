@@ -8,14 +8,14 @@ from holdfast.operators import drift
 from holdfast.operators.quantiles import cumulated
 from holdfast.plans.monitoring import latest_baseline, sample_counts
 from holdfast.plans.requests import feature_columns, read_predictions
-from holdfast.schema import REDUCED_FEATURES
+from holdfast.schema import REDUCED_FEATURES, ddl
 from holdfast.session import concurrently
 from holdfast.sources.files import matching
 from holdfast.sources.storage import local_frame, stored
 from holdfast.streaming.runner import run_batches
 from holdfast.streaming.sinks import DailyLog, days_of, replace_partitions
 
-_REPORT_SCHEMA = "column_name string, n_current bigint, psi double, verdict string, day date"
+_REPORT_TYPES = {"day": "date", "column_name": "string", "n_current": "bigint", "psi": "double", "verdict": "string"}
 
 
 def monitor_drift(requests: DataFrame, extracts: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
@@ -27,24 +27,25 @@ def monitor_drift(requests: DataFrame, extracts: DataFrame, folder: str, *, ever
     """
     spark, by = requests.sparkSession, ["day"]
     seen = DailyLog(f"{folder}/requests", "request_id bigint")
-    tallies = DailyLog(f"{folder}/counts", "column_name string, value double, n bigint")
+    tallies = DailyLog(f"{folder}/counts", "column_name string, value double, n bigint, exact boolean")
     if not matching(spark, f"{folder}/baseline/_SUCCESS"):
         baseline = cumulated(latest_baseline(extracts, REDUCED_FEATURES), ["column_name"])
         drift.stability_profile(baseline).write.parquet(f"{folder}/baseline", mode="overwrite")
-    profile = spark.read.parquet(f"{folder}/baseline").hint("broadcast")
+    profile = spark.read.parquet(f"{folder}/baseline")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         rows = read_predictions(batch, REDUCED_FEATURES).where("has_data")
         rows = rows.selectExpr("request_id", "day", *feature_columns(REDUCED_FEATURES)).distinct()
-        new = stored(seen.unseen(rows, "request_id", batch_id), f"{folder}/incoming")
-        counts = drift.coarsened(sample_counts(new, REDUCED_FEATURES, by), profile, by)
+        counted = seen.earlier_keys("request_id", batch, batch_id)
+        new = stored(rows.join(counted, "request_id", "left_anti"), f"{folder}/incoming")
+        counts = drift.condensed(sample_counts(new, REDUCED_FEATURES, by), profile, by)
         jobs = {
             "days": lambda: days_of(new),
             "ids": lambda: seen.append(new.select("request_id", "day"), batch_id),
             "counts": lambda: tallies.append(counts.repartition("day"), batch_id),
         }
         days = concurrently(spark, jobs)["days"]
-        totals = tallies.read(spark, days).groupBy("day", "column_name", "value").agg(*named(n="sum(n)"))
+        totals = tallies.read(spark, days).groupBy("day", "column_name", "value", "exact").agg(*named(n="sum(n)"))
         report = drift.stability_indexes(totals, profile, by).drop("bins")
         replace_partitions(report.repartition("day"), f"{folder}/report", "day")
 
@@ -53,6 +54,6 @@ def monitor_drift(requests: DataFrame, extracts: DataFrame, folder: str, *, ever
 
 def daily_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The report so far: `n_current`, `psi` and `verdict` per day and feature."""
-    exists = matching(spark, f"{folder}/report")
-    report = spark.read.schema(_REPORT_SCHEMA).parquet(f"{folder}/report") if exists else local_frame(spark, [], _REPORT_SCHEMA)
-    return report.select("day", "column_name", "n_current", "psi", "verdict")
+    if not matching(spark, f"{folder}/report"):
+        return local_frame(spark, [], ddl(_REPORT_TYPES))
+    return spark.read.schema(ddl(_REPORT_TYPES)).parquet(f"{folder}/report").select(*_REPORT_TYPES)

@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.operators import quota
 from holdfast.plans.access import BUDGET, SERVICE_POLICY, QuotaPolicy, budgeted, microseconds
 from holdfast.schema import ddl
-from holdfast.sources.files import matching, read_text, write_text
 from holdfast.sources.storage import stored
 from holdfast.streaming.runner import run_batches
-from holdfast.streaming.sinks import DailyLog
+from holdfast.streaming.sinks import DailyLog, last_batch, mark_batch
 
 MAX_DELAY_S = 600
 
@@ -35,46 +34,61 @@ def _verdicts_path(folder: str, batch_id: int) -> str:
     return f"{folder}/verdicts-{batch_id % 2}"
 
 
-def decide_batch(folder: str, policy: QuotaPolicy, max_delay_s: int, batch: DataFrame, batch_id: int) -> None:
-    """Decide one batch together with what the batch before it handed on."""
-    spark, decisions = batch.sparkSession, _decisions(folder)
-    # A call's horizon is the earliest instant that a call logged with it or later can have without being late.
-    own_horizon = f"{microseconds('logged_at')} - {max_delay_s * quota.SECOND}L AS horizon"
-    calls = decisions.unseen(budgeted(batch, policy, own_horizon, "date(called_at) AS day"), "call_id", batch_id)
-    calls = calls.selectExpr(*_CALL_COLUMNS, "false AS written")
-    if batch_id > 0:
-        earlier = spark.read.parquet(_verdicts_path(folder, batch_id - 1))
-        carried = earlier.where("carried").selectExpr(*_CALL_COLUMNS, "settled AS written")
-        # A call that comes out of log order, behind calls that are already decided, counts as late.
-        calls = calls.join(carried, "call_id", "left_anti").withColumn("reached", earlier.selectExpr("max(horizon)").scalar())
-        calls = calls.selectExpr("* EXCEPT (horizon, reached)", "greatest(horizon, reached) AS horizon").unionByName(carried)
-
-    calls = stored(calls, f"{folder}/incoming")
-    in_time = quota.decide(calls.where("instant >= horizon"), BUDGET, policy.window_s)
-    judged = in_time.selectExpr(*calls.columns, "if(accepted, 'accepted', 'refused') AS outcome", "remaining")
-    verdicts = stored(
-        judged.unionByName(calls.where("instant < horizon").selectExpr("*", "'late' AS outcome"), allowMissingColumns=True)
+def _with_carried(calls: DataFrame, earlier: DataFrame) -> DataFrame:
+    """New calls and those handed on. One that breaks log order, behind calls already decided, becomes late."""
+    carried = earlier.where("carried").selectExpr(*_CALL_COLUMNS, "settled AS written")
+    return (
+        calls.join(carried, "call_id", "left_anti")
+        .withColumn("reached", earlier.selectExpr("max(horizon)").scalar())
+        .selectExpr("* EXCEPT (horizon, reached)", "greatest(horizon, reached) AS horizon")
+        .unionByName(carried)
+    )
+
+
+def _verdicts(calls: DataFrame, window_s: int) -> DataFrame:
+    """Each call's outcome if the log ended here, whether that is `settled`, and whether the call is `carried` on."""
+    late = calls.where("instant < horizon").selectExpr("*", "'late' AS outcome")
+    still_counts = f"outcome = 'accepted' AND instant > reached - {window_s * quota.SECOND}L"
+    return (
+        quota.decide(calls.where("instant >= horizon"), BUDGET, window_s)
+        .selectExpr(*calls.columns, "if(accepted, 'accepted', 'refused') AS outcome", "remaining")
+        .unionByName(late, allowMissingColumns=True)
         .withColumn("reached", calls.selectExpr("max(horizon)").scalar())
         .selectExpr("*", "greatest(instant, horizon) < reached AS settled")
-        .selectExpr("*", f"NOT settled OR outcome = 'accepted' AND instant > reached - {policy.window_s * quota.SECOND}L AS carried"),
-        _verdicts_path(folder, batch_id),
+        .selectExpr("*", f"NOT settled OR ({still_counts}) AS carried")
     )
+
+
+def _decide_batch(folder: str, policy: QuotaPolicy, batch: DataFrame, batch_id: int) -> None:
+    spark, decisions = batch.sparkSession, _decisions(folder)
+    calls = budgeted(batch, policy, "horizon", "day", "false AS written")
+    calls = calls.join(decisions.earlier_keys("call_id", batch, batch_id), "call_id", "left_anti")
+    if batch_id > 0:
+        calls = _with_carried(calls, spark.read.parquet(_verdicts_path(folder, batch_id - 1)))
+    verdicts = stored(_verdicts(stored(calls, f"{folder}/incoming"), policy.window_s), _verdicts_path(folder, batch_id))
     decisions.append(verdicts.where("settled AND NOT written").select(*_DECISION_TYPES, "day"), batch_id)
-    write_text(spark, f"{folder}/_last_batch", str(batch_id))
+    mark_batch(spark, folder, batch_id)
 
 
 def decide_calls(
-    log: DataFrame, folder: str, *, policy: QuotaPolicy = SERVICE_POLICY, max_delay_s: int = MAX_DELAY_S, every: str | None = None
+    log: DataFrame,
+    folder: str,
+    *,
+    policy: QuotaPolicy = SERVICE_POLICY,
+    max_delay_s: int = MAX_DELAY_S,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Write each call's outcome, `accepted`, `refused` or `late`, to the table under `folder`, exactly once."""
-    return run_batches(log, partial(decide_batch, folder, policy, max_delay_s), folder, every)
+    # A call's horizon is the earliest instant that a call logged with it, or later, can have without being late.
+    horizon = f"{microseconds('logged_at')} - {max_delay_s * quota.SECOND}L"
+    calls = log.selectExpr("*", f"{horizon} AS horizon", "date(called_at) AS day")
+    return run_batches(calls, partial(_decide_batch, folder, policy), folder, every)
 
 
 def decided_calls(spark: SparkSession, folder: str, *, ended: bool = False) -> DataFrame:
-    """The final decisions so far. Once the log has `ended`, nothing can come before its last calls, so theirs are final too."""
+    """The final decisions so far. If the log has `ended`, the verdicts on its last calls are final as well."""
     decisions = _decisions(folder).read(spark)
-    if ended and matching(spark, f"{folder}/_last_batch"):
-        batch_id = int(read_text(spark, f"{folder}/_last_batch"))
+    if ended and (batch_id := last_batch(spark, folder)) is not None:
         last_calls = spark.read.parquet(_verdicts_path(folder, batch_id)).where("NOT settled")
         decisions = decisions.where(f"batch <= {batch_id}").unionByName(last_calls, allowMissingColumns=True)
     return decisions.select(*_DECISION_TYPES)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None) -> StreamingQuery:
+def run_batches(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
+) -> StreamingQuery:
     """Feed each batch and its number to `handle`, keeping the stream's progress under `folder`.
 
-    With an interval such as `1 minute` the query is returned running. Without, it works through what has arrived and stops.
+    With an interval such as `1 minute` the query is returned running. Without one, it works through
+    what has arrived and stops.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/progress")
     if every:

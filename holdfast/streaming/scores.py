@@ -21,7 +21,8 @@ _ANSWER_TYPES = {
     "alert": "boolean",
     "lifetime_value_eur": "double",
 }
-_SCORE_SCHEMA = "client_id string, score_id bigint, scored_at timestamp_ntz, probability double, alert boolean, lifetime_value_eur double"
+_SCORE_SCHEMA = """client_id string, score_id bigint, scored_at timestamp_ntz,
+    probability double, alert boolean, lifetime_value_eur double"""
 
 
 def _answers(folder: str) -> DailyLog:
@@ -36,9 +37,10 @@ def answer_requests(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         answered = scoring.answers(batch, models).select(*_ANSWER_TYPES, "day").distinct()
-        log.append(log.unseen(answered, "request_id", batch_id), batch_id)
+        log.append(answered.join(log.earlier_keys("request_id", batch, batch_id), "request_id", "left_anti"), batch_id)
 
-    return run_batches(requests.selectExpr("request_id", "endpoint", "date(received_at) AS day", "body"), answer, folder, every)
+    dated = requests.selectExpr("request_id", "endpoint", "date(received_at) AS day", "body")
+    return run_batches(dated, answer, folder, every)
 
 
 def stored_answers(spark: SparkSession, folder: str) -> DataFrame:

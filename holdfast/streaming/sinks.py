@@ -10,6 +10,16 @@ from holdfast.sources.files import matching, read_text, write_text
 from holdfast.sources.storage import local_frame
 
 
+def mark_batch(spark: SparkSession, folder: str, batch_id: int) -> None:
+    """Tell readers of a folder that a batch is completely stored."""
+    write_text(spark, f"{folder}/_last_batch", str(batch_id))
+
+
+def last_batch(spark: SparkSession, folder: str) -> int | None:
+    """The last batch that was marked in a folder, if any."""
+    return int(read_text(spark, f"{folder}/_last_batch")) if matching(spark, f"{folder}/_last_batch") else None
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where `resolve` picks each key's row among any candidates.
@@ -37,13 +47,12 @@ class KeyedTable:
         if batch_id > 0 and batch_id % self.fold_every == 0:
             rows = rows.unionByName(self._since_base(spark, batch_id - 1))
         self.resolve(rows).write.parquet(self._folder(batch_id), mode="overwrite")
-        write_text(spark, f"{self.path}/_last_batch", str(batch_id))
+        mark_batch(spark, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete upsert."""
-        if not matching(spark, f"{self.path}/_last_batch"):
+        if (batch_id := last_batch(spark, self.path)) is None:
             return local_frame(spark, [], self.schema)
-        batch_id = int(read_text(spark, f"{self.path}/_last_batch"))
         rows = self._since_base(spark, batch_id)
         return self.resolve(rows) if batch_id % self.fold_every else rows
 
@@ -62,17 +71,16 @@ class DailyLog:
     def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of some days, or of all."""
         schema = f"{self.schema}, day date, batch bigint"
-        folders = [entry.path for day in (["*"] if days is None else days) for entry in matching(spark, f"{self.path}/day={day}")]
+        patterns = [f"{self.path}/day={day}" for day in (["*"] if days is None else days)]
+        folders = [entry.path for pattern in patterns for entry in matching(spark, pattern)]
         if not folders:
             return local_frame(spark, [], schema)
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """The rows, which have a `day`, whose key no earlier batch logged."""
-        if batch_id == 0:
-            return rows
-        earlier = self.read(rows.sparkSession, days_of(rows)).where(f"batch < {batch_id}")
-        return rows.join(earlier.select(key), key, "left_anti")
+    def earlier_keys(self, key: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The keys that earlier batches logged on any `day` of this batch."""
+        days = days_of(batch) if batch_id > 0 else []
+        return self.read(batch.sparkSession, days).where(f"batch < {batch_id}").select(key)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows, which have a `day`."""

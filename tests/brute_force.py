@@ -79,7 +79,8 @@ def drift_report(baseline_rows, current_rows, names) -> list[dict]:
 
 
 def train_extract(extracts, pick=max) -> list[dict]:
-    files = [row for row in extracts if row["folder"] == "classification/final" and row["file_name"].endswith("_train.csv")]
+    final = [row for row in extracts if row["folder"] == "classification/final"]
+    files = [row for row in final if row["file_name"].endswith("_train.csv")]
     day = pick(row["saved_on"] for row in files)
     name = min(row["file_name"] for row in files if row["saved_on"] == day)
     return [row for row in files if (row["saved_on"], row["file_name"]) == (day, name)]
@@ -171,10 +172,13 @@ def answer(request: dict, saved: dict) -> dict:
 
 def quota_decisions(calls, default_limit: int = 60, predict_limit: int = 400) -> list[dict]:
     windows, decisions = defaultdict(list), []
-    for call in sorted({call["call_id"]: call for call in calls}.values(), key=lambda c: (c["called_at"], c["call_id"])):
-        budget, limit = ("predict", predict_limit) if call["endpoint"].startswith("/predict") else ("default", default_limit)
+    distinct = {call["call_id"]: call for call in calls}.values()
+    for call in sorted(distinct, key=lambda call: (call["called_at"], call["call_id"])):
+        predicts = call["endpoint"].startswith("/predict")
+        budget, limit = ("predict", predict_limit) if predicts else ("default", default_limit)
         caller, now = "unknown" if call["caller"] is None else call["caller"], call["called_at"]
-        window = windows[caller, budget] = [then for then in windows[caller, budget] if (now - then).total_seconds() < 60]
+        window = windows[caller, budget]
+        window[:] = [then for then in window if (now - then).total_seconds() < 60]
         if len(window) < limit:
             window.append(now)
             verdict = {"accepted": True, "remaining": limit - len(window), "retry_after_s": None}

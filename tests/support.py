@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.queries import expected_sql
 from holdfast.sources.tables import SCHEMAS
 
 Rows = DataFrame | pa.Table | Iterable[Mapping]
@@ -51,6 +52,11 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(folder: str, name: str) -> pa.Table:
+    """What a query's SQL statement returns for the tables in a folder."""
+    return duck(folder).sql(expected_sql(name)).to_arrow_table()
+
+
 def as_dicts(rows: Rows) -> list[dict]:
     """Any kind of rows as a list of dictionaries."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -58,8 +64,8 @@ def as_dicts(rows: Rows) -> list[dict]:
 
 
 def _order(row: Mapping) -> tuple:
-    values = [row[name] for name in sorted(row)]
-    exact = [str(value.normalize() if isinstance(value, Decimal) else value) for value in values if not isinstance(value, float)]
+    values = [value.normalize() if isinstance(value, Decimal) else value for _, value in sorted(row.items())]
+    exact = [str(value) for value in values if not isinstance(value, float)]
     return exact, [float(f"{value:.7g}") for value in values if isinstance(value, float)]
 
 

@@ -1,9 +1,4 @@
-"""Loading CSV deliveries. The malformed files here are made up for the tests."""
-
-import csv
-import io
-import random
-from pathlib import Path
+"""Loading CSV deliveries."""
 
 import pytest
 
@@ -12,55 +7,20 @@ from holdfast.queries import ingestion
 from holdfast.schema import FEED_COLUMNS
 from holdfast.sources.deliveries import records_of_folder, records_of_table
 from tests import brute_force
-from tests.support import as_dicts, assert_same_rows, frame, table_rows
-
-HEADER = ",".join(FEED_COLUMNS["catalog"])
-
-
-def random_csv(seed: int, line_end: str) -> str:
-    chance, text = random.Random(seed), io.StringIO()
-    pieces = ["a", "é", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", "NULL", "#"]
-    for _ in range(400):
-        fields = ["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(chance.choice([0, 3, 6, 6, 8]))]
-        csv.writer(text, lineterminator=line_end).writerow(fields)
-    return f"\N{BOM}{HEADER}{line_end}{text.getvalue()}"
-
-
-FILES = [
-    {"file_name": name, "feed": "catalog", "content": content}
-    for name, content in {
-        "unix.csv": random_csv(1, "\n"),
-        "windows [1] 50%+.csv": random_csv(2, "\r\n"),
-        "long field.csv": f'{HEADER}\nPro,"{"line\n" * 2000}",1\nStarter,""',
-        "quoted header.csv": HEADER.replace("plan", '"plan"') + "\n\n \nPro",
-        "header only.csv": HEADER,
-        "empty.csv": "",
-        "late header.csv": f"\n{HEADER}\nPro",
-        "padded.csv": f"{HEADER} \nPro",
-        "longer.csv": f"{HEADER},\nPro",
-    }.items()
-] + [{"file_name": "stray.csv", "feed": "invoices", "content": f"{HEADER}\nPro"}]
-
-
-def expected_rows(files, feed):
-    return [row for file in files if file["feed"] == feed for row in brute_force.bronze_rows(file) or []]
-
-
-def write_files(folder: Path, files) -> str:
-    for file in files:
-        (folder / file["feed"]).mkdir(parents=True, exist_ok=True)
-        (folder / file["feed"] / file["file_name"]).write_bytes(file["content"].encode())
-    return str(folder)
+from tests.samples import FILES, expected_rows, write_files
+from tests.support import assert_same_rows, frame, table_rows
 
 
 def test_supplied_files_load_as_a_csv_reader_reads_them(spark, medium):
-    assert_same_rows(ingestion.bronze_load(spark, medium), expected_rows(table_rows(medium, "export_files"), "accounts"))
+    files = table_rows(medium, "export_files")
+    assert_same_rows(ingestion.bronze_load(spark, medium), expected_rows(files, "accounts"))
 
 
 def test_awkward_files_load_and_a_second_load_replaces_the_first(spark, root):
     records = records_of_table(frame(spark, "export_files", FILES))
     assert bronze.load_bronze(records, root) == bronze.load_bronze(records, root)
-    assert_same_rows(bronze.read_bronze(spark, root, "catalog").drop("row_id", "ingested_at"), expected_rows(FILES, "catalog"))
+    loaded = bronze.read_bronze(spark, root, "catalog").drop("row_id", "ingested_at")
+    assert_same_rows(loaded, expected_rows(FILES, "catalog"))
     refused = {row.file_name for row in spark.read.parquet(f"{root}/reports/bronze/refused_files").collect()}
     assert refused == {file["file_name"] for file in FILES if brute_force.bronze_rows(file) is None}
 
@@ -85,13 +45,15 @@ def test_appending_keeps_rows_and_continues_row_ids(spark, root):
 
 def test_append_reconciles_with_the_existing_tables(spark, small):
     files = table_rows(small, "export_files")
-    before = {"accounts": len(table_rows(small, "account_exports")), "catalog": len(table_rows(small, "plan_catalog")), "sample": 0}
-    found = {row.feed: (row.rows_before, row.records_read, row.difference) for row in ingestion.bronze_append(spark, small).collect()}
+    tables = {"accounts": "account_exports", "catalog": "plan_catalog"}
+    before = {"sample": 0} | {feed: len(table_rows(small, name)) for feed, name in tables.items()}
+    loads = ingestion.bronze_append(spark, small).collect()
+    found = {load.feed: (load.rows_before, load.records_read, load.difference) for load in loads}
     assert found == {feed: (before[feed], len(expected_rows(files, feed)), 0) for feed in FEED_COLUMNS}
 
 
 def test_header_check_shows_the_first_difference(spark):
-    found = {row.pop("file_name"): tuple(row.values())[1:] for row in as_dicts(bronze.check_headers(frame(spark, "export_files", FILES)))}
+    found = {row.file_name: row[2:] for row in bronze.check_headers(frame(spark, "export_files", FILES)).collect()}
     assert found["windows [1] 50%+.csv"] == found["quoted header.csv"] == (6, True, None, None, None)
     assert found["empty.csv"] == found["late header.csv"] == (0, False, 1, "plan", None)
     assert found["padded.csv"] == (6, False, 6, "support_dedie", "support_dedie ")

@@ -31,28 +31,36 @@ def test_every_way_of_choosing_bins(spark):
         "short": [1.5, 7.25, 4.0, np.nan, np.inf] + [None] * 75,
         "absent": [None] * 80,
     }
-    currents = [[3.0], range(12), range(13), random.normal(5, 3, 9), random.normal(6, 3, 37), random.integers(0, 20, 300)]
-    baseline = [{name: None if value is None else float(value) for name, value in zip(baselines, row)} for row in zip(*baselines.values())]
-    samples = [[dict.fromkeys(baselines, float(value)) for value in values] for values in currents] + [baseline]
-
-    schema, names = ", ".join(f"{name} double" for name in baselines), list(baselines)
-    ours = local_frame(spark, [row.values() for row in baseline], schema)
-    theirs = local_frame(spark, [(n, *row.values()) for n, rows in enumerate(samples) for row in rows], f"sample int, {schema}")
-    found = drift.drift_report(monitoring.sample_counts(ours, names), monitoring.sample_counts(theirs, names, ["sample"]), ["sample"])
+    currents = [[3.0], range(12), range(13), random.normal(5, 3, 9), random.normal(6, 3, 37)]
+    currents.append(random.integers(0, 20, 300))
+    names = list(baselines)
+    baseline = [dict(zip(names, row)) for row in zip(*baselines.values())]
+    samples = [[dict.fromkeys(names, float(value)) for value in values] for values in currents] + [baseline]
+
+    schema = ", ".join(f"{name} double" for name in names)
+    numbered = [(n, *row.values()) for n, rows in enumerate(samples) for row in rows]
+    ours = monitoring.sample_counts(local_frame(spark, [row.values() for row in baseline], schema), names)
+    theirs = monitoring.sample_counts(local_frame(spark, numbered, f"sample int, {schema}"), names, ["sample"])
+    found = as_dicts(drift.drift_report(ours, theirs, ["sample"]))
     reports = [brute_force.drift_report(baseline, rows, names) for rows in samples]
     assert_same_rows(found, [row | {"sample": n} for n, report in enumerate(reports) for row in report])
-    assert {(row["ks"], row["psi"], row["p_value"]) for row in as_dicts(found) if row["sample"] == len(currents)} == {(0, 0, 1)}
+    with_itself = [row for row in found if row["sample"] == len(currents)]
+    assert {(row["ks"], row["psi"], row["p_value"]) for row in with_itself} == {(0, 0, 1)}
 
 
 def test_stability_of_the_accounts(spark, medium, extracts):
     baseline, accounts = brute_force.train_extract(extracts), table_rows(medium, "accounts")
-    expected = [{"column_name": name} | brute_force.stability(column(baseline, name), column(accounts, name)) for name in ACCOUNT_COLUMNS]
+    expected = [
+        {"column_name": name} | brute_force.stability(column(baseline, name), column(accounts, name))
+        for name in ACCOUNT_COLUMNS
+    ]
     assert_same_rows(queries.psi_drift(spark, medium), expected)
 
 
 def test_drift_between_the_oldest_and_newest_extract(spark, medium, extracts):
     oldest, newest = (brute_force.train_extract(extracts, pick) for pick in (min, max))
-    assert_same_rows(queries.drift_between_files(spark, medium), brute_force.drift_report(oldest, newest, EXTRACT_COLUMNS))
+    expected = brute_force.drift_report(oldest, newest, EXTRACT_COLUMNS)
+    assert_same_rows(queries.drift_between_files(spark, medium), expected)
 
 
 def test_files_are_compared_on_their_shared_numeric_columns(spark, tmp_path):
@@ -73,17 +81,20 @@ def test_posted_populations_get_a_report_and_a_response(spark, medium, extracts,
         for request_id, current in records.items()
         for row in brute_force.drift_report(baseline, current, EXTRACT_COLUMNS)
     ]
-    found = monitoring.answer_drift_requests(read_table(spark, medium, "drift_requests"), read_table(spark, medium, "saved_extracts"), root)
+    tables = read_table(spark, medium, "drift_requests"), read_table(spark, medium, "saved_extracts")
+    found = monitoring.answer_drift_requests(*tables, root)
     assert_same_rows(found, only(expected, found.columns))
     responses = spark.read.parquet(f"{root}/responses").collect()
     assert {row.request_id: row.records or 0 for row in responses} == {key: len(rows) for key, rows in records.items()}
-    assert all(bool(row.refusal) != bool(row.records) and row.baseline_file.endswith(baseline[0]["file_name"]) for row in responses)
+    assert all(bool(row.refusal) != bool(row.records) for row in responses)
+    assert all(row.baseline_file.endswith(baseline[0]["file_name"]) for row in responses)
     assert all(line.psi == round(line.psi, 2) for row in responses for line in row.columns or [])
 
 
 def test_approximate_statistic_stays_within_its_error(spark, medium, extracts):
     accounts, found = table_rows(medium, "accounts"), queries.approx_ks_drift(spark, medium).collect()
-    files = {(row["folder"], row["saved_on"], row["file_name"]) for row in extracts if row["file_name"].endswith("_train.csv")}
+    trained = [row for row in extracts if row["file_name"].endswith("_train.csv")]
+    files = {(row["folder"], row["saved_on"], row["file_name"]) for row in trained}
     assert len(found) == len(files) * len(ACCOUNT_COLUMNS)
     for row in found:
         own = [other for other in extracts if (other["folder"], other["saved_on"], other["file_name"]) == row[:3]]

@@ -24,7 +24,8 @@ CASES = {
     ),
     "integer": (
         text.typed("x", "int"),
-        {"2,5": 2, "3,5": 4, "-2.5": -2, "2147483647.4": 2147483647, "2147483647.5": None, "9" * 400: None} | UNREADABLE,
+        {"2,5": 2, "3,5": 4, "-2.5": -2, "2147483647.4": 2147483647, "2147483647.5": None, "9" * 400: None}
+        | UNREADABLE,
     ),
     "decimal": (
         text.typed("x", "decimal(5,2)"),
@@ -36,8 +37,10 @@ CASES = {
     ),
     "date": (
         text.date("x"),
-        dict.fromkeys(["2024-03-05", " 2024-3-5 ", "05/03/2024", "5/3/2024", "5 mar 2024", "05 MAR 2024"], date(2024, 3, 5))
-        | dict.fromkeys(["31/02/2024", "5 March 2024", "05/03/24", "2024-03-05 10:00", "5 fév 2024", "0000-01-01", None]),
+        dict.fromkeys(["2024-03-05", " 2024-3-5 ", "05/03/2024", "5/3/2024"], date(2024, 3, 5))
+        | dict.fromkeys(["5 mar 2024", "05 MAR 2024"], date(2024, 3, 5))
+        | dict.fromkeys(["31/02/2024", "5 March 2024", "05/03/24", "2024-03-05 10:00"])
+        | dict.fromkeys(["5 fév 2024", "0000-01-01", None]),
     ),
     "category": (
         text.category_code("x", CATEGORY_CODES["secteur"]),

@@ -1,7 +1,5 @@
 """The learners against their definitions."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -20,7 +18,8 @@ def table():
     random = np.random.default_rng(1)
     a, b, c = random.integers(-10, 10, 900), random.integers(0, 25, 900), random.integers(0, 2, 900)
     amount = a * c + np.abs(b - 12) + random.normal(size=900)
-    return pd.DataFrame({"id": range(900), "a": a, "b": b, "c": c, "flat": 7, "amount": amount, "label": (amount > 9) * 1})
+    features = {"a": a, "b": b, "c": c, "flat": 7}
+    return pd.DataFrame({"id": range(900), **features, "amount": amount, "label": (amount > 9) * 1})
 
 
 def training(spark, table, label, names=NAMES):
@@ -59,7 +58,10 @@ def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(spark, table, lab
     output = np.full(len(labels), 0 if classify else labels.mean(), float)
     for _ in range(settings.trees):
         p, balance = 1 / (1 + np.exp(-output)), np.where(labels == 1, 1 / labels.mean() - 1, 1)
-        statistics = (balance * (labels - p), balance * p * (1 - p)) if classify else (labels - output, np.ones(len(labels)))
+        if classify:
+            statistics = balance * (labels - p), balance * p * (1 - p)
+        else:
+            statistics = labels - output, np.ones(len(labels))
         output += settings.learning_rate * exhaustive_tree(values, *statistics, settings.max_depth, settings)
     [ensemble] = fit_boosted(training(spark, table, label), [settings], classify=classify)
     np.testing.assert_allclose(ensemble.model(5).predict(values), 1 / (1 + np.exp(-output)) if classify else output)
@@ -91,7 +93,7 @@ def test_a_fit_does_not_depend_on_how_rows_are_partitioned(spark, table, monkeyp
 
 def test_forests_respect_their_limits(spark, table):
     limited = Forest(trees=6, max_depth=3, min_leaf_rows=20)
-    unlimited = replace(limited, max_depth=None, min_leaf_rows=1, min_split_rows=2, split_features="1.0", bootstrap=False)
+    unlimited = Forest(6, max_depth=None, min_leaf_rows=1, min_split_rows=2, split_features="1.0", bootstrap=False)
     separable = table.assign(label=(table["a"] * table["c"] + table["b"] > 15) * 1)
     shallow, deep = fit_forests(training(spark, separable, "label"), [limited, unlimited])
     assert all(len(tree.feature) <= 15 and tree.cover[tree.feature == LEAF].min() >= 20 for tree in shallow.trees)
@@ -109,8 +111,9 @@ def test_logistic_fit_reaches_the_optimum(spark, table):
     rows = table.assign(large=table["b"] * 1e4, not_c=1 - table["c"])
     names = (*NAMES, "large", "not_c")
     model = fit_logistic(training(spark, rows, "label", names))
-    values, labels, slopes = values_of(rows, names), rows["label"].to_numpy(), np.array(list(model.coefficients.values()))
-    errors = (1 / (1 + np.exp(-slopes @ values - model.intercept)) - labels) * len(labels) / (2 * np.bincount(labels)[labels])
+    values, labels = values_of(rows, names), rows["label"].to_numpy()
+    slopes, weights = np.array(list(model.coefficients.values())), len(labels) / (2 * np.bincount(labels)[labels])
+    errors = weights * (1 / (1 + np.exp(-slopes @ values - model.intercept)) - labels)
     np.testing.assert_allclose([*(values @ errors + slopes) / values.max(axis=1), errors.sum()], 0, atol=1e-6)
     with pytest.raises(ValueError, match="single class"):
         fit_logistic(training(spark, table.assign(label=1), "label"))
@@ -120,7 +123,8 @@ def test_least_squares_takes_the_smallest_of_equal_fits(spark, table):
     rows, names = table.assign(not_c=1 - table["c"], flat=0.1), (*NAMES, "not_c")
     model = fit_least_squares(training(spark, rows, "amount", names))
     varying = rows[["a", "b", "c", "not_c"]]
-    expected = np.linalg.lstsq((varying - varying.mean()) / varying.std(ddof=0), rows["amount"] - rows["amount"].mean())[0]
+    standardized = (varying - varying.mean()) / varying.std(ddof=0)
+    expected = np.linalg.lstsq(standardized, rows["amount"] - rows["amount"].mean())[0]
     assert [model.coefficients[name] for name in varying] == pytest.approx(expected)
     assert (model.coefficients["flat"], model.scales["flat"]) == (0, 1)
     assert model.intercept == pytest.approx(rows["amount"].mean())

@@ -84,8 +84,9 @@ def test_histograms_of_degenerate_columns(spark):
 
 def test_trends_weigh_points_by_squared_size(spark):
     x, y, size = [0, 1, 2, 5], [30.0, 20.0, 27.0, 4.0], [10, 4000, 12, 90]
-    points = local_frame(spark, [*zip("aaaa", x, y, size), ("b", 3, 1.0, 7)], "column_name string, p int, q double, n int")
-    found = by_name(weighted_trends(points, BY, "p", "q", "n"))
+    rows = [*zip("aaaa", x, y, size), ("b", 3, 1.0, 7)]
+    points = local_frame(spark, rows, "column_name string, p int, q double, n int")
+    found = by_name(weighted_trends(points, "p", "q", "n"))
     assert [found["a"]["slope"], found["a"]["intercept"]] == pytest.approx(np.polyfit(x, y, 1, w=size))
     assert (found["b"]["points"], found["b"]["slope"], found["b"]["intercept"]) == (1, None, None)
 
@@ -127,7 +128,8 @@ def test_approximate_ranking_falls_back_when_scores_are_bunched(spark):
 
 
 def test_errors_with_a_constant_or_zero_target(spark):
-    predictions = local_frame(spark, [("a", 0.0, 1.0), ("a", 0.0, -1.0)], "model string, actual double, predicted double")
+    rows = [("a", 0.0, 1.0), ("a", 0.0, -1.0)]
+    predictions = local_frame(spark, rows, "model string, actual double, predicted double")
     assert regression.errors(predictions, ["model"]).first() == ("a", 2, None, 1.0, 1.0, 100 * 2.0**52)
 
 

@@ -1,6 +1,5 @@
 """The call quota against a call-by-call replay."""
 
-import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,32 +8,19 @@ from holdfast.operators import quota
 from holdfast.plans import access
 from holdfast.queries.monitoring import call_quota
 from tests import brute_force
+from tests.samples import TIGHT, busy_log
 from tests.support import assert_same_rows, frame, table_rows
 
-TIGHT = access.QuotaPolicy(default_limit=3, predict_limit=7)
-
-
-def busy_log(seed: int, size: int) -> list[dict]:
-    """Made-up calls with bursts, ties, exact minutes and repeats. They start as the session's clocks go forward."""
-    chance, now, calls = random.Random(seed), datetime(2025, 3, 9, 1, 55), []
-    for call_id in chance.sample(range(10 * size), size):
-        now += timedelta(seconds=chance.choices([0, 0.000001, 0.5, 2, 10, 60, 200], [20, 3, 25, 25, 15, 1, 1])[0])
-        caller, endpoint = chance.choices(["hot", None, "unknown", "rare"], [16, 2, 2, 1])[0], chance.choice(["/predict-clv", "/Predict"])
-        logged_at = now + timedelta(seconds=chance.choices([0, 45, 600, 600.001, 5000], [30, 10, 2, 1, 1])[0])
-        call = {"call_id": call_id, "caller": caller, "endpoint": endpoint, "called_at": now, "logged_at": logged_at}
-        calls += [call] * chance.choices([1, 2], [9, 1])[0]
-    return calls
-
 
 def test_supplied_log(spark, medium):
     assert_same_rows(call_quota(spark, medium), brute_force.quota_decisions(table_rows(medium, "service_calls")))
 
 
-@pytest.mark.parametrize("instants_per_leg", [25, quota.INSTANTS_PER_LEG], ids=["many legs", "one leg"])
-def test_a_caller_that_stays_over_its_quota(spark, instants_per_leg):
+@pytest.mark.parametrize("task_rows", [15, quota.TASK_ROWS], ids=["many legs and lanes", "one of each"])
+def test_a_caller_that_stays_over_its_quota(spark, task_rows):
     calls = busy_log(1, 1500)
     expected = brute_force.quota_decisions(calls, TIGHT.default_limit, TIGHT.predict_limit)
-    found = quota.decide(access.budgeted(frame(spark, "service_calls", calls), TIGHT), access.BUDGET, 60, instants_per_leg)
+    found = quota.decide(access.budgeted(frame(spark, "service_calls", calls), TIGHT), access.BUDGET, 60, task_rows)
     assert_same_rows(found.select(*expected[0]), expected)
 
 
@@ -45,4 +31,5 @@ def test_demand_counts_ties_and_leaves_out_calls_a_minute_old(spark):
         for index, seconds in enumerate([0, 0, 30, 60, 60, 60, 90])
     ]
     peak_at = start + timedelta(seconds=60)
-    assert access.rate_audit(frame(spark, "service_calls", calls), TIGHT).collect() == [("unknown", "default", 7, 4, peak_at, 4)]
+    audit = access.rate_audit(frame(spark, "service_calls", calls), TIGHT)
+    assert audit.collect() == [("unknown", "default", 7, 4, peak_at, 4)]

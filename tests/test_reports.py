@@ -4,9 +4,9 @@ import pytest
 
 from holdfast.plans import correlations, worklist
 from holdfast.plans.exploration import write_exploration_report
-from holdfast.queries import evaluation, expected_sql, exploration
+from holdfast.queries import evaluation, exploration
 from holdfast.sources.tables import read_table
-from tests.support import assert_same_rows, duck, physical_plan
+from tests.support import assert_same_rows, physical_plan, stated
 
 
 def test_exploration_report_stores_every_chart_and_replaces_the_last_report(spark, small, root):
@@ -14,7 +14,7 @@ def test_exploration_report_stores_every_chart_and_replaces_the_last_report(spar
     counts = dict(write_exploration_report(exports, root).collect())
     assert len(counts) == 14
     for name, count in counts.items():
-        expected = duck(small).sql(expected_sql(name)).to_arrow_table()
+        expected = stated(small, name)
         assert count == len(expected)
         assert_same_rows(spark.read.parquet(f"{root}/{name}"), expected)
 
@@ -25,7 +25,7 @@ def test_exploration_report_stores_every_chart_and_replaces_the_last_report(spar
 
 def test_a_rejected_feature_causes_no_rejection(spark):
     noise = spark.range(4000).selectExpr("randn(1) AS target", "randn(2) AS u", "randn(3) AS v")
-    rows = noise.selectExpr("target", "target + 0.1 * v AS a", "target + 0.6 * u AS b", "target + 1.2 * u AS c", "1 AS flat")
+    rows = noise.selectExpr("*", "target + 0.1 * v AS a", "target + 0.6 * u AS b", "target + 1.2 * u AS c", "1 AS flat")
     found = correlations.select_features(rows, ["flat", "c", "b", "a"], "target").drop("r")
     assert found.collect() == [(1, "a", True, None), (2, "b", False, "a"), (3, "c", True, None)]
 

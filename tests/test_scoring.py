@@ -22,14 +22,16 @@ def leaf(value, cover):
 
 
 def split(feature, threshold, left, right, cover):
-    return {"feature": feature, "threshold": threshold, "left_child": left, "right_child": right, "missing_left": left < right, "cover": cover}
+    children = {"left_child": left, "right_child": right, "missing_left": left < right}
+    return {"feature": feature, "threshold": threshold, **children, "cover": cover}
 
 
+NODES = [split("b", 1.0, 1, 2, 10), leaf(-1.0, 4), split("a", 2.5, 4, 3, 6), leaf(2.0, 1), leaf(-0.41, 5)]
 TREES = [
     {"tree_id": tree_id, "task": task, "model": model, "nodes": nodes}
     for tree_id, (task, model, nodes) in enumerate(
         [
-            ("churn", "m", [split("b", 1.0, 1, 2, 10), leaf(-1.0, 4), split("a", 2.5, 4, 3, 6), leaf(2.0, 1), leaf(-0.41, 5)]),
+            ("churn", "m", NODES),
             ("churn", "5", [leaf(0.0, 10)]),
             ("clv", "m", [leaf(10.125, 10)]),
         ]
@@ -42,7 +44,10 @@ def saved(medium):
     return brute_force.models(table_rows(medium, "saved_trees"))
 
 
-@pytest.mark.parametrize(("query", "endpoint"), [(queries.score_churn_requests, "/predict-churn"), (queries.score_value_requests, "/predict-clv")])
+@pytest.mark.parametrize(
+    ("query", "endpoint"),
+    [(queries.score_churn_requests, "/predict-churn"), (queries.score_value_requests, "/predict-clv")],
+)
 def test_supplied_requests_are_answered_once(spark, medium, saved, query, endpoint):
     asked = [row for row in unique(table_rows(medium, "score_requests"), "request_id") if row["endpoint"] == endpoint]
     found = query(spark, medium)
@@ -52,17 +57,21 @@ def test_supplied_requests_are_answered_once(spark, medium, saved, query, endpoi
 def test_awkward_requests_get_their_reason(spark):
     values = [1, 2.5, 1e3, -0.0, True, False, None, "2.5", "+.5", "1e3", " 1", "1,5", "true", "NaN", "", [1], {"v": 1}]
     documents = [{"model": "m", "data": {"a": value, "b": 1, "other": "x"}} for value in values]
-    documents += [{"data": data, "model": "m"} for data in ({}, {"A": 1, "b": None}, {"a": 3, "b": None}, [], "x", None, 5)]
-    documents += [{"model": model, "data": {}} for model in ("5", 5, "M", "", None, ["m"])] + [[documents[0]], 5, None, {}]
+    documents += [{"data": data, "model": "m"} for data in ({}, {"A": 1, "b": None}, {"a": 3, "b": None})]
+    documents += [{"data": data, "model": "m"} for data in ([], "x", None, 5)]
+    documents += [{"model": model, "data": {}} for model in ("5", 5, "M", "", None, ["m"])]
+    documents += [[documents[0]], 5, None, {}]
     good = json.dumps(documents[0])
-    bodies = [*map(json.dumps, documents), None, "", good[:-1], good[:-2], good + " x", good * 2, good.replace('"', "'"), f" {good}\n"]
+    bodies = [*map(json.dumps, documents), f" {good}\n"]
+    bodies += [None, "", good[:-1], good[:-2], good + " x", good * 2, good.replace('"', "'")]
     asked = [
         {"request_id": 2 * index + offset, "endpoint": endpoint, "body": body}
         for index, body in enumerate(bodies)
         for offset, endpoint in enumerate(scoring.ENDPOINTS.values())
     ]
     elsewhere = {"request_id": -1, "endpoint": "/Predict-churn", "body": good}
-    found = scoring.answers(frame(spark, "score_requests", [*asked, elsewhere]), load_models(frame(spark, "saved_trees", TREES)))
+    models = load_models(frame(spark, "saved_trees", TREES))
+    found = scoring.answers(frame(spark, "score_requests", [*asked, elsewhere]), models)
     expected = [brute_force.answer(row, brute_force.models(TREES)) for row in asked]
     assert len({row["status"] for row in expected}) == 5
     assert_same_rows(found.select(*expected[0]), expected)
@@ -72,7 +81,7 @@ def test_awkward_requests_get_their_reason(spark):
 
 def test_posted_records_are_flattened(spark, medium):
     expected = [
-        {"request_id": request["request_id"], "position": position} | {name: record.get(name) for name in REDUCED_FEATURES}
+        {"request_id": request["request_id"], "position": position} | {key: record.get(key) for key in REDUCED_FEATURES}
         for request in table_rows(medium, "drift_requests")
         for position, record in enumerate(brute_force.posted_records(request["body"]), start=1)
     ]
@@ -84,13 +93,12 @@ def test_misshapen_populations_are_refused(spark):
         '{"data": [{"csat": "4"}, {}], "note": 1}': None,
         '{"data": []}': "no_records",
         **dict.fromkeys([None, "", '{"data": [{"csat": 4}', '[{"csat": 4}]'], "not_a_json_object"),
-        **dict.fromkeys(
-            ["{}", '{"data": {"csat": 4}}', '{"data": [{}, null]}', '{"data": [4, {"csat": 4}]}', '{"data": [{}, [], {}]}'],
-            "not_a_list_of_records",
-        ),
+        **dict.fromkeys(["{}", '{"data": {"csat": 4}}', '{"data": [{}, null]}'], "not_a_list_of_records"),
+        **dict.fromkeys(['{"data": [4, {"csat": 4}]}', '{"data": [{}, [], {}]}'], "not_a_list_of_records"),
     }
-    posted = frame(spark, "drift_requests", [{"request_id": index, "body": body} for index, body in enumerate(expected)])
-    assert dict(zip(expected, (row.refusal for row in requests.read_populations(posted, ["csat"]).orderBy("request_id").collect()))) == expected
+    posted = frame(spark, "drift_requests", [{"request_id": n, "body": body} for n, body in enumerate(expected)])
+    populations = requests.read_populations(posted, ["csat"]).orderBy("request_id").collect()
+    assert {body: row.refusal for body, row in zip(expected, populations, strict=True)} == expected
 
 
 def test_edited_features_are_rebuilt(spark, small):
@@ -104,7 +112,7 @@ def test_edited_features_are_rebuilt(spark, small):
         **{"plan_str": 0, "plan_pro": False, "plan_bus": True, "plan_ent": 1},
     }
     edits = [{}, {}, {"sieges_souscrits": 0, "anciennete_mois": 99, "plan_str": 1}, {"plan_ent": None}]
-    asked = [{"request_id": max(index, 1), "body": json.dumps({"data": sent | edit})} for index, edit in enumerate(edits)]
+    asked = [{"request_id": max(n, 1), "body": json.dumps({"data": sent | edit})} for n, edit in enumerate(edits)]
     rebuilt = requests.recomputed_features(frame(spark, "score_requests", asked), ingestion.price_list(spark, small))
     assert sorted(rebuilt.collect()) == [
         (1, "BUS", 1, 8, 100, 312, 1.5, 0.12, 1, "RECENT"),
@@ -117,7 +125,8 @@ def test_accounts_are_scored_as_the_trees_say(spark, small, saved):
     for row in as_dicts(ingestion.gold_accounts(spark, small)):
         risk = 1 / (1 + math.exp(-brute_force.output(saved["churn", "boosted"], row)))
         value = brute_force.output(saved["clv", "boosted"], row)
-        expected.append({KEY: row[KEY], "probability": round(risk, 2), "alert": risk >= 0.4, "lifetime_value_eur": round(value, 2)})
+        scores = {"probability": round(risk, 2), "alert": risk >= 0.4, "lifetime_value_eur": round(value, 2)}
+        expected.append({KEY: row[KEY], **scores})
     assert_same_rows(queries.score_accounts(spark, small), expected)
 
 
@@ -155,8 +164,9 @@ def test_features_are_ranked_by_mean_absolute_contribution(spark, small, saved):
     accounts = ingestion.gold_accounts(spark, small).where("jeu = 'TEST'")
     values = [brute_force.shapley_values(saved["churn", "compact"], row) for row in as_dicts(accounts)]
     means = {name: float(np.mean([abs(row[name]) for row in values])) for name in values[0]}
+    total = sum(means.values())
     expected = [
-        {"feature": name, "mean_abs_contribution": means[name], "share": means[name] / sum(means.values()), "rank": rank}
+        {"feature": name, "mean_abs_contribution": means[name], "share": means[name] / total, "rank": rank}
         for rank, name in enumerate(sorted(means, key=lambda name: (-means[name], name)), start=1)
     ]
     found = as_dicts(queries.global_contributions(spark, small))

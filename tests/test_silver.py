@@ -5,18 +5,20 @@ import statistics
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 import pytest
 
 from holdfast.operators.split import assign_sets
 from holdfast.plans import cleaning, gaps, medallion, silver
+from holdfast.plans.catalog import PRICE
 from holdfast.queries import cleaning as cleaning_queries
-from holdfast.queries import expected_sql, ingestion
+from holdfast.queries import ingestion
 from holdfast.schema import KEY, REVENUE, SOURCE_ORDER
 from holdfast.sources.storage import local_frame
 from holdfast.sources.tables import read_table
 from tests import brute_force
-from tests.support import as_dicts, assert_same_rows, duck, exports, frame, table_rows
+from tests.support import as_dicts, assert_same_rows, exports, frame, stated, table_rows
 
 
 def set_sizes(size: int) -> Counter:
@@ -53,7 +55,8 @@ def test_reports_on_no_rows_keep_their_shape(spark):
 
 def test_sets_have_exact_sizes_however_rows_are_stored(spark):
     sizes = [1, 2, 3, 4, 5, 7, 8, 10, 13, 2000]
-    rows = local_frame(spark, [(f"{size}-{n}", str(size)) for size in sizes for n in range(size)], "id string, stratum string")
+    members = [(f"{size}-{n}", str(size)) for size in sizes for n in range(size)]
+    rows = local_frame(spark, members, "id string, stratum string")
     assigned = assign_sets(rows, "id").collect()
     for size in sizes:
         assert Counter(row.jeu for row in assigned if row.stratum == str(size)) == set_sizes(size)
@@ -62,7 +65,7 @@ def test_sets_have_exact_sizes_however_rows_are_stored(spark):
 
 
 def test_strata_cross_raw_churn_with_value_deciles(spark, medium):
-    rows = sorted(table_rows(medium, "account_exports"), key=lambda row: [row[name] for name in SOURCE_ORDER], reverse=True)
+    rows = sorted(table_rows(medium, "account_exports"), key=itemgetter(*SOURCE_ORDER), reverse=True)
     firsts = {row[KEY]: row for row in rows if row[KEY] is not None}
     texts = {key: (row["valeur_vie_client_eur"] or "").strip() for key, row in firsts.items()}
     values = {key: float(text) for key, text in texts.items() if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", text)}
@@ -93,8 +96,8 @@ def test_fill_values_round_and_break_ties(spark, caplog):
 def test_silver_is_the_clean_first_rows_with_gaps_filled(spark, medium):
     found = {row[KEY]: row for row in as_dicts(ingestion.silver_accounts(spark, medium))}
     raw = {row["row_id"]: row for row in table_rows(medium, "account_exports")}
-    clean = duck(medium).sql(expected_sql("stream_clean_accounts")).to_arrow_table().to_pylist()
-    prices = {row[0]: row[1] for row in duck(medium).sql(expected_sql("silver_catalog")).fetchall()}
+    clean = stated(medium, "stream_clean_accounts").to_pylist()
+    prices = {row["plan"]: row[PRICE] for row in stated(medium, "silver_catalog").to_pylist()}
     expected = {}
     for row in sorted(clean, key=lambda row: [raw[row["row_id"]][name] for name in SOURCE_ORDER]):
         key, note = row[KEY].strip(), (raw[row.pop("row_id")]["commentaire_csm"] or "").strip() or None
@@ -129,7 +132,8 @@ def test_duplicates_go_before_rules_and_trimmed_ids_do_not_collide(spark, small,
     ]
     counts = silver.build_silver(exports(spark, rows), read_table(spark, small, "plan_catalog"), root)
     assert counts[0] == ("silver", "accounts", 3, 3)
-    assert dict(medallion.read_silver(spark, root).select(KEY, "anciennete_mois").collect()) == {"CLI-2": 2, "CLI-3": 4, "CLI-4": 6}
+    tenures = dict(medallion.read_silver(spark, root).select(KEY, "anciennete_mois").collect())
+    assert tenures == {"CLI-2": 2, "CLI-3": 4, "CLI-4": 6}
     funnel = spark.read.parquet(f"{root}/reports/silver/rule_funnel").where("removed > 0")
     assert dict(funnel.select("step_name", "removed").collect()) == {"deduplication": 2, "anciennete_mois": 2}
 

@@ -9,7 +9,7 @@ import pytest
 
 from holdfast.operators.dedup import last_per_key
 from holdfast.plans.bronze import read_bronze
-from holdfast.queries import expected_sql, streams
+from holdfast.queries import streams
 from holdfast.queries.scoring import saved_models
 from holdfast.schema import REDUCED_FEATURES
 from holdfast.sources.storage import local_frame
@@ -17,9 +17,8 @@ from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming import accounts, bronze, drift, quota, scores
 from holdfast.streaming.sinks import KeyedTable
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, duck, only, table_rows, unique
-from tests.test_bronze import FILES, expected_rows, write_files
-from tests.test_quota import TIGHT, busy_log
+from tests.samples import FILES, TIGHT, busy_log, expected_rows, write_files
+from tests.support import arrow_table, assert_same_rows, only, stated, table_rows, unique
 
 
 def forget_last_commit(folder: str) -> None:
@@ -84,13 +83,15 @@ def test_files_are_picked_up_from_a_folder(spark, tmp_path, root):
 
 
 def test_clean_accounts_follow_source_order(spark, small, deliver, root):
-    deliver("account_exports", scrambled(table_rows(small, "account_exports")), lambda stream: accounts.keep_clean_accounts(stream, root))
-    assert_same_rows(accounts.clean_accounts(spark, root), duck(small).sql(expected_sql("stream_clean_accounts")).to_arrow_table())
+    rows = scrambled(table_rows(small, "account_exports"))
+    deliver("account_exports", rows, lambda stream: accounts.keep_clean_accounts(stream, root))
+    assert_same_rows(accounts.clean_accounts(spark, root), stated(small, "stream_clean_accounts"))
 
 
 def test_latest_scores_ignore_arrival_order(spark, small, deliver, root):
-    deliver("served_scores", scrambled(table_rows(small, "served_scores")), lambda stream: scores.keep_latest_scores(stream, root))
-    assert_same_rows(scores.latest_scores(spark, root), duck(small).sql(expected_sql("stream_latest_scores")).to_arrow_table())
+    rows = scrambled(table_rows(small, "served_scores"))
+    deliver("served_scores", rows, lambda stream: scores.keep_latest_scores(stream, root))
+    assert_same_rows(scores.latest_scores(spark, root), stated(small, "stream_latest_scores"))
 
 
 def test_a_keyed_table_survives_folds_and_replays(spark, root):
@@ -108,7 +109,8 @@ def test_requests_are_answered_once(spark, small, deliver, root):
     asked, models = table_rows(small, "score_requests"), saved_models(spark, small)
     deliver("score_requests", scrambled(asked), lambda stream: scores.answer_requests(stream, models, root))
     saved, found = brute_force.models(table_rows(small, "saved_trees")), scores.stored_answers(spark, root)
-    assert_same_rows(found, only([brute_force.answer(row, saved) for row in unique(asked, "request_id")], found.columns))
+    expected = [brute_force.answer(row, saved) for row in unique(asked, "request_id")]
+    assert_same_rows(found, only(expected, found.columns))
 
 
 def test_late_requests_revise_their_day(spark, medium, deliver, root):
@@ -119,7 +121,8 @@ def test_late_requests_revise_their_day(spark, medium, deliver, root):
         if isinstance(data := brute_force.json_object(request["body"]).get("data"), dict):
             days.setdefault(request["received_at"].date(), []).append(brute_force.json_numbers(data))
     expected = [
-        {"day": day, "column_name": name, "n_current": len(current)} | brute_force.stability(brute_force.column(baseline, name), current)
+        {"day": day, "column_name": name, "n_current": len(current)}
+        | brute_force.stability(brute_force.column(baseline, name), current)
         for day, records in days.items()
         for name in REDUCED_FEATURES
         if (current := brute_force.column(records, name))
@@ -130,7 +133,8 @@ def test_late_requests_revise_their_day(spark, medium, deliver, root):
 
 def test_the_quota_carries_across_batches(spark, deliver, root):
     calls = sorted(busy_log(2, 1200), key=lambda call: call["logged_at"])
-    deliver("service_calls", calls + calls[::50], lambda stream: quota.decide_calls(stream, root, policy=TIGHT), parts=4)
+    with_stragglers = calls + calls[::50]
+    deliver("service_calls", with_stragglers, lambda stream: quota.decide_calls(stream, root, policy=TIGHT), parts=4)
     expected = call_outcomes(calls, TIGHT.default_limit, TIGHT.predict_limit)
     assert_same_rows(quota.decided_calls(spark, root, ended=True), expected)
     assert 0 < quota.decided_calls(spark, root).count() < len(expected)

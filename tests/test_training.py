@@ -7,11 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.models import search_space
 from holdfast.models.ensembles import Boosting, Forest
 from holdfast.plans import datasets, experiments, serving, study, training, tuning
 from holdfast.queries import training as queries
 from holdfast.queries.ingestion import delivered_records
-from holdfast.schema import CHURN, FEATURES, HEALTH, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, REDUCED_FEATURES, SET_ROLES
+from holdfast.schema import (
+    CHURN,
+    FEATURES,
+    HEALTH,
+    KEY,
+    LIFETIME_VALUE,
+    LINEAR_VALUE_FEATURES,
+    REDUCED_FEATURES,
+    SET_ROLES,
+)
 from holdfast.sources import model_store
 from holdfast.sources.extracts import read_csv
 from holdfast.sources.ledger import read_ledger
@@ -68,7 +78,8 @@ def test_boosted_value_model_halves_the_error_of_the_mean(spark, gold, accounts,
 
 
 def test_linear_value_model_is_least_squares(spark, gold, accounts, root):
-    train, test = (usable(accounts, jeu, LIFETIME_VALUE, LINEAR_VALUE_FEATURES).assign(one=1) for jeu in ("TRAIN", "TEST"))
+    rows = accounts.assign(one=1)
+    train, test = (usable(rows, jeu, LIFETIME_VALUE, LINEAR_VALUE_FEATURES) for jeu in ("TRAIN", "TEST"))
     inputs = [*LINEAR_VALUE_FEATURES, "one"]
     expected = test[inputs] @ np.linalg.lstsq(train[inputs], train[LIFETIME_VALUE])[0]
     trained = training.train_value_linear(gold, root)
@@ -80,7 +91,8 @@ def test_held_out_rows_and_leaks_never_reach_a_model(gold):
     def changed(name):
         return F.when(F.col("jeu") == "TRAIN", F.col(name)).otherwise(1)
 
-    tampered = gold.withColumns({CHURN: changed(CHURN), "csat": changed("csat"), HEALTH: F.lit(0), LIFETIME_VALUE: F.lit(0)})
+    leaks = dict.fromkeys([HEALTH, LIFETIME_VALUE], F.lit(0))
+    tampered = gold.withColumns({CHURN: changed(CHURN), "csat": changed("csat"), **leaks})
     fits = [training.boosted_fit(datasets.prepare(rows, CHURN), Boosting(trees=10)) for rows in (gold, tampered)]
     assert fits[0].weights == pytest.approx(fits[1].weights)
 
@@ -103,7 +115,8 @@ def test_linear_contributions_add_up_to_the_log_odds(spark, medium, accounts):
     log_odds = test[coefficients["feature"]] @ coefficients["coefficient"].to_numpy() + coefficients["intercept"][0]
     found = queries.linear_contributions(spark, medium).toPandas()
     assert len(found) == len(test) * len(FEATURES)
-    assert (found.groupby(KEY)["contribution"].sum() + found["base_value"][0]).to_dict() == pytest.approx(log_odds.to_dict())
+    explained = found.groupby(KEY)["contribution"].sum() + found["base_value"][0]
+    assert explained.to_dict() == pytest.approx(log_odds.to_dict())
     assert found.groupby("feature")["contribution"].sum().abs().max() < 1e-8
 
 
@@ -126,17 +139,18 @@ def test_extracts_replace_their_own_day_only(spark, gold, accounts, root):
 def test_served_models_score_every_complete_account(gold, accounts):
     found = serving.train_and_score(gold).toPandas().set_index(KEY).loc[accounts.index]
     assert (found["scored"] == accounts[list(FEATURES)].notna().all(axis=1)).all()
-    assert all((found[name].notna() == found["scored"]).all() for name in ("probability", "alert", "lifetime_value_eur"))
+    for name in "probability", "alert", "lifetime_value_eur":
+        assert (found[name].notna() == found["scored"]).all()
     churn, value = usable(accounts, "TEST", CHURN)[CHURN], usable(accounts, "TEST", LIFETIME_VALUE)[LIFETIME_VALUE]
     assert roc_auc(churn, found["probability"][churn.index]) >= 0.72
     naive = (value - usable(accounts, "TRAIN", LIFETIME_VALUE)[LIFETIME_VALUE].mean()).abs().mean()
     assert (value - found["lifetime_value_eur"][value.index]).abs().mean() <= naive / 2
 
 
-@pytest.mark.parametrize("draw", [tuning.draw_boosting, tuning.draw_forest])
+@pytest.mark.parametrize("draw", [search_space.draw_boosting, search_space.draw_forest])
 def test_trials_are_distinct_and_repeatable(draw):
-    trials = tuning.draw_trials(draw, 100)
-    assert trials == tuning.draw_trials(draw, 100)
+    trials = search_space.draw_trials(draw, 100)
+    assert trials == search_space.draw_trials(draw, 100)
     assert len(set(trials)) == 100
     assert {trial.trees for trial in trials} <= set(range(100, 801, 50))
 
@@ -149,7 +163,8 @@ def test_trials_are_distinct_and_repeatable(draw):
         (LIFETIME_VALUE, "mae", [Boosting(10, 2), Boosting(40, 3), Boosting(20, 2)]),
     ],
 )
-def test_a_search_retains_its_first_best_trial(spark, gold, root, target, objective, trials):
+def test_a_search_retains_its_first_best_trial(spark, gold, root, monkeypatch, target, objective, trials):
+    monkeypatch.setattr(tuning, "KEPT_NODES", 400)
     dataset = datasets.prepare(gold, target)
     found = tuning.search(dataset, trials, objective, root, "tuned")
     table = found.trials.toPandas()
@@ -158,10 +173,12 @@ def test_a_search_retains_its_first_best_trial(spark, gold, root, target, object
     assert table.index[table["retained"]].tolist() == table.iloc[:, -1].dropna().index.tolist() == [merit.idxmax()]
 
     best = table.loc[merit.idxmax()]
-    actual, predicted = dataset.part("VAL").select(target, found.retained.fit.model.prediction()).toPandas().to_numpy(float).T
+    validated = dataset.part("VAL").select(target, found.retained.fit.model.prediction())
+    actual, predicted = validated.toPandas().to_numpy(float).T
     if target == CHURN:
         assert best["roc_auc"] == pytest.approx(roc_auc(actual, predicted), abs=1e-4)
-        assert (best["tp"], best["fp"]) == tuple(((predicted >= best["threshold"]) & (actual == label)).sum() for label in (1, 0))
+        alerted = actual[predicted >= best["threshold"]]
+        assert (best["tp"], best["fp"]) == (alerted.sum(), len(alerted) - alerted.sum())
     else:
         assert best["mae"] == pytest.approx(np.abs(actual - predicted).mean())
         assert best["test_mae"] == found.retained.metrics["mae"]
@@ -174,7 +191,8 @@ def test_a_search_retains_its_first_best_trial(spark, gold, root, target, object
 
 def test_the_study_compares_six_models(spark, small, root):
     models = {row.experiment: row for row in study.run_study(delivered_records(spark, small), root, trials=1).collect()}
-    assert sorted(models) == ["churn-boosted", "churn-forest", "churn-logistic", "churn-reduced", "value-boosted", "value-linear"]
+    churn_models = ["churn-boosted", "churn-forest", "churn-logistic", "churn-reduced"]
+    assert sorted(models) == [*churn_models, "value-boosted", "value-linear"]
     assert all((row.test_roc_auc is None) != (row.test_mae is None) for row in models.values())
     assert models["churn-reduced"].features == 24
     assert models["churn-reduced"].threshold == models["churn-boosted"].threshold
