@@ -4,7 +4,6 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column
@@ -82,17 +81,18 @@ def fit_logistic(training: TrainingRows) -> LinearModel:
 
 
 def fit_least_squares(training: TrainingRows) -> LinearModel:
-    """Least squares on standardized features, from one aggregation. Of equal fits it takes the smallest."""
-    columns = [f"double({quoted(name)})" for name in (*training.features, training.label)]
-    covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(columns, 2))
-    means, varies, upper = training.rows.selectExpr(
-        f"array({', '.join(f'avg({column})' for column in columns)})",
-        f"array({', '.join(f'min({column}) < max({column})' for column in columns)})",
-        f"array({covariances})",
+    """Least squares on standardized features, from their covariances. Of equal fits it takes the smallest."""
+    columns = [*training.features, training.label]
+    means, varies = training.rows.selectExpr(
+        f"array({', '.join(f'avg(double({name}))' for name in map(quoted, columns))})",
+        f"array({', '.join(f'min({name}) < max({name})' for name in map(quoted, columns))})",
     ).first()
-    covariance = np.zeros((len(columns), len(columns)))
-    covariance[np.triu_indices(len(columns))] = upper
-    covariance = (covariance + np.triu(covariance, 1).T) * np.outer(varies, varies)
+
+    def products(values: np.ndarray) -> np.ndarray:
+        centred = (values.T - means) * varies
+        return centred.T @ centred
+
+    covariance = summed(training.rows, columns, products).reshape(len(columns), -1) / training.count
     scales = np.where(varies, np.sqrt(covariance.diagonal()), 1.0)[:-1]
     correlation = covariance[:-1, :-1] / np.outer(scales, scales)
     solution = np.linalg.pinv(correlation, 1e-11, hermitian=True) @ (covariance[:-1, -1] / scales)

@@ -1,7 +1,7 @@
 """The exact rows and columns that a model consumes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -11,7 +11,7 @@ from holdfast.functions.sql import listed, named
 from holdfast.models.ensembles import TrainingRows
 from holdfast.schema import CHURN, FEATURES, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, REDUCED_FEATURES, SET_ROLES
 from holdfast.session import concurrently
-from holdfast.sources.model_store import ModelSlot, write_extracts, write_metadata
+from holdfast.sources.model_store import ModelSlot, today, write_extracts, write_metadata
 from holdfast.sources.storage import local_frame, staged
 
 SETS = tuple(SET_ROLES)
@@ -56,43 +56,40 @@ def check_features(features: Sequence[str]) -> tuple[str, ...]:
     return tuple(features)
 
 
-def _complete_rows(gold: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> DataFrame:
+def _complete_rows(gold: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     rows = gold.selectExpr(KEY, target, *check_features(features), "jeu")
-    present = [f"{field.name} IS NOT NULL" for field in rows.schema if field.nullable]
-    return rows.where(" AND ".join([f"jeu IN ({listed(sets)})", *present]))
+    return rows.where(" AND ".join(["true", *(f"{field.name} IS NOT NULL" for field in rows.schema if field.nullable)]))
 
 
-def _measured(rows: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> Dataset:
-    found = rows.groupBy("jeu").agg(*named(size="count(*)", mean=f"avg(double({target}))")).collect()
+def _frozen(rows: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> Dataset:
+    """The rows as a table partitioned by set, so that a pass over one set reads nothing else."""
+    table = staged(rows.where(f"jeu IN ({listed(sets)})"), "dataset", "jeu")
+    found = table.groupBy("jeu").agg(*named(size="count(*)", mean=f"avg(double({target}))")).collect()
     sizes, means = {row.jeu: row.size for row in found}, {row.jeu: row.mean for row in found}
     if absent := [jeu for jeu in sets if jeu not in sizes]:
-        raise ValueError(f"no usable rows for {target} in {', '.join(absent)}")
-    return Dataset(rows, target, tuple(features), sizes, means)
+        raise ValueError(f"no usable rows in {', '.join(absent)}")
+    return Dataset(table, target, tuple(features), sizes, means)
 
 
 def prepare(gold: DataFrame, target: str, features: Sequence[str] = FEATURES, sets: Sequence[str] = SETS) -> Dataset:
     """Freeze the accounts of some sets that have a usable target and all features. Fails if a set has none."""
     labelled = gold.where(f"{CHURN} IN (0, 1)") if target == CHURN else gold
-    return _measured(staged(_complete_rows(labelled, target, features, sets), "dataset"), target, features, sets)
+    return _frozen(_complete_rows(labelled, target, features), target, features, sets)
 
 
 def write_training_extracts(gold: DataFrame, root: str, day: date | None = None) -> DataFrame:
     """Write the train, validation and test CSV extracts of all `FEATURE_SETS`, and describe what was stored."""
     spark = gold.sparkSession
+    accounts = _frozen(gold.selectExpr(KEY, *TASKS, *FEATURES, "jeu"), CHURN, FEATURES, SETS).rows
 
-    def measure(name: str) -> Dataset:
-        target, _, features = FEATURE_SETS[name]
-        return _measured(_complete_rows(gold, target, features, SETS), target, features, SETS)
-
-    def write(name: str, dataset: Dataset) -> dict[str, dict]:
-        slot = ModelSlot(root, TASKS[dataset.target], FEATURE_SETS[name][1], name)
-        slot = replace(slot, day=day or slot.day)
-        extracts = write_extracts(dataset.rows, slot)
-        write_metadata(spark, slot, {"target": dataset.target, "features": dataset.features, "datasets": extracts})
+    def write(name: str) -> dict[str, dict]:
+        target, level, features = FEATURE_SETS[name]
+        slot = ModelSlot(root, TASKS[target], level, name, day or today())
+        extracts = write_extracts(_complete_rows(accounts, target, features), slot)
+        write_metadata(spark, slot, {"target": target, "features": features, "datasets": extracts})
         return extracts
 
-    datasets = concurrently(spark, {name: partial(measure, name) for name in FEATURE_SETS})
-    written = concurrently(spark, {name: partial(write, name, dataset) for name, dataset in datasets.items()})
+    written = concurrently(spark, {name: partial(write, name) for name in FEATURE_SETS})
     rows = [
         (name, role, extract["rows"], extract["columns"], ",".join(extract["header"]))
         for name, extracts in written.items()

@@ -10,7 +10,14 @@ from holdfast.operators.reshape import cells, value_counts
 from holdfast.plans.catalog import with_plan_columns
 from holdfast.schema import CATALOG_TYPES, ENCODED_CODES, GOLD_TYPES, TENURE_EDGES, TENURE_LEVELS
 from holdfast.session import concurrently
-from holdfast.sources.storage import TableCount, local_frame, read_layer_table, replace_layer_table, store_reports
+from holdfast.sources.storage import (
+    TableCount,
+    checkpointed,
+    local_frame,
+    read_layer_table,
+    replace_layer_table,
+    store_reports,
+)
 
 DAYS_PER_MONTH = 30
 INACTIVE_FROM_DAYS = 30
@@ -40,7 +47,7 @@ def gold_accounts(accounts: DataFrame, catalog: DataFrame) -> DataFrame:
 def encoded_categories(accounts: DataFrame) -> DataFrame:
     """Accounts per value of each encoded column, with declared codes never seen and values that nothing encodes."""
     values = cells(accounts, {name: DERIVED.get(name, name) for name in ENCODED_CODES})
-    seen = value_counts(values).selectExpr("*", "false AS declared")
+    seen = checkpointed(value_counts(values)).selectExpr("*", "false AS declared")
     codes = [(name, code, 0, True) for name, declared in ENCODED_CODES.items() for code in declared]
     counts = (
         seen.union(local_frame(accounts.sparkSession, codes, seen.schema))

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import finite
+from holdfast.functions.sql import named
 from holdfast.operators.dedup import last_per_key
 from holdfast.operators.ordering import with_position
-from holdfast.schema import KEY, REVENUE
+from holdfast.schema import CHURN, KEY, LIFETIME_VALUE, REVENUE
 
 PAGE_SIZE = 20
 SCORE_ORDER = ("scored_at", "score_id")
@@ -66,3 +67,22 @@ def alert_priorities(accounts: DataFrame, served: DataFrame, count: int = 100) -
     alerted = accounts.join(latest_scores(served).where("alert"), KEY)
     shown = alerted.select(KEY, "pays", "plan", "probability", "lifetime_value_eur")
     return _first(shown, [F.desc_nulls_last("lifetime_value_eur"), KEY], count).select("position", *shown.columns)
+
+
+def score_quality(accounts: DataFrame, served: DataFrame) -> DataFrame:
+    """Per plan, what the latest scores were worth: churners flagged, stayers disturbed, and the error in value.
+
+    An account that was never scored counts as not flagged, since its manager saw no alert.
+    """
+    gap = f"avg(abs(lifetime_value_eur - {LIFETIME_VALUE}))"
+    actual = f"avg(double({LIFETIME_VALUE})) FILTER (WHERE lifetime_value_eur IS NOT NULL)"
+    measures = named(
+        account_count="count(*)",
+        scored="count(score_id)",
+        churners=f"count_if({CHURN} = 1)",
+        detected_share=f"try_divide(count_if({CHURN} = 1 AND alert), count_if({CHURN} = 1))",
+        false_alert_share=f"try_divide(count_if({CHURN} = 0 AND alert), count_if({CHURN} = 0))",
+        value_gap_eur=gap,
+        value_gap_pct=f"try_divide(100 * {gap}, {actual})",
+    )
+    return accounts.join(latest_scores(served), KEY, "left").groupBy("plan").agg(*measures)

@@ -70,3 +70,14 @@ def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most valuable accounts under a churn alert, to be called first."""
     accounts, served = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "served_scores")
     return worklist.alert_priorities(accounts, served)
+
+
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every account that the saved churn model flags, the three features that raise its risk most."""
+    model = required(saved_models(spark, data_dir, CHURN_TASK), CHURN_TASK, SERVED_MODEL)
+    return explain.alert_reasons(gold_accounts(spark, data_dir), model)
+
+
+def served_score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan, the share of churners that the served scores flagged, and how far their lifetime values were off."""
+    return worklist.score_quality(read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "served_scores"))

@@ -21,7 +21,8 @@ from holdfast.sources.tree_tables import ModelId, load_models, tree_table
 Model = LinearModel | TreeModel
 
 
-def _today() -> date:
+def today() -> date:
+    """The UTC day, under which new models are saved."""
     return datetime.now(UTC).date()
 
 
@@ -33,7 +34,7 @@ class ModelSlot:
     task: str
     level: str
     name: str
-    day: date = field(default_factory=_today)
+    day: date = field(default_factory=today)
 
     def path(self, suffix: str) -> str:
         """The path of one of the model's files."""

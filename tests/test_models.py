@@ -91,6 +91,21 @@ def test_a_fit_does_not_depend_on_how_rows_are_partitioned(spark, table, monkeyp
     np.testing.assert_allclose(predictions(table.sample(frac=1, random_state=1)), whole)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, table, monkeypatch):
+    def predictions():
+        [ensemble] = fit_boosted(training(spark, table, "amount"), [Boosting(14, 2, 0.5)], classify=False)
+        return ensemble.model(14).predict(values_of(table))
+
+    def grow_after_a_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return grow(*arguments)
+
+    undisturbed, grow = predictions(), growth.BinnedRows.grow
+    monkeypatch.setattr(growth.BinnedRows, "grow", grow_after_a_loss)
+    np.testing.assert_array_equal(predictions(), undisturbed)
+
+
 def test_forests_respect_their_limits(spark, table):
     limited = Forest(trees=6, max_depth=3, min_leaf_rows=20)
     unlimited = Forest(6, max_depth=None, min_leaf_rows=1, min_split_rows=2, split_features="1.0", bootstrap=False)

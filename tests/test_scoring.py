@@ -174,6 +174,20 @@ def test_features_are_ranked_by_mean_absolute_contribution(spark, small, saved):
     assert_same_rows(only([row for row in found if row["model"] == "compact"], expected[0]), expected)
 
 
+def test_alerts_come_with_their_strongest_reasons(spark, small, saved):
+    trees, expected = saved["churn", "boosted"], []
+    for row in as_dicts(ingestion.gold_accounts(spark, small)):
+        if 1 / (1 + math.exp(-brute_force.output(trees, row))) >= 0.4:
+            strongest = sorted(brute_force.shapley_values(trees, row).items(), key=lambda item: -item[1])[:3]
+            expected += [
+                {KEY: row[KEY], "rank": rank, "feature": name, "contribution": contribution}
+                | {"value": None if row[name] is None else float(row[name])}
+                for rank, (name, contribution) in enumerate(strongest, start=1)
+                if contribution > 0
+            ]
+    assert_same_rows(queries.alert_reasons(spark, small), expected)
+
+
 def test_a_model_without_splits_has_no_contributions(spark, small):
     models = load_models(frame(spark, "saved_trees", TREES[1:]))
     assert explain.global_contributions(read_table(spark, small, "accounts"), models).collect() == []
