@@ -5,7 +5,10 @@ from collections.abc import Iterable
 from holdfast.functions.sql import literal, quoted
 from holdfast.functions.text import plain_number_text
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+
+# True of a `parsed` body that is valid JSON and fits its type throughout.
+WELL_FORMED = "(complete IS TRUE AND error IS NULL)"
 
 
 def record_type(keys: Iterable[str]) -> str:
@@ -14,11 +17,12 @@ def record_type(keys: Iterable[str]) -> str:
 
 
 def parsed(body: str, kind: str) -> str:
-    """JSON text as a struct whose one field, `document`, has the given type; parts that don't fit are null.
+    """JSON text as a struct of the `document`, null where it does not fit its type, and the inputs of `WELL_FORMED`.
 
-    Spark ignores whatever follows a top-level value. Nested one level down, such trailing text is an error.
+    Spark ignores whatever follows a top-level value. So the body is nested, with a marker behind it.
     """
-    return f"""from_json(concat('{{"document":', {body}, '}}'), {literal(f"document {kind}")}, {_STRICT})"""
+    nested = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
+    return f"from_json({nested}, {literal(f'document {kind}, complete boolean, error string')}, {_OPTIONS})"
 
 
 def is_string(variant: str) -> str:

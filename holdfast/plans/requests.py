@@ -26,7 +26,8 @@ def _numbers(sent: str) -> str:
 
 def _with_document(requests: DataFrame, kind: str) -> DataFrame:
     # Behind a generator the body is parsed once; in a projection, each filter on it would parse it again.
-    return requests.selectExpr("* EXCEPT (body)", f"inline(array({json_values.parsed('body', kind)}))")
+    parsed = requests.selectExpr("* EXCEPT (body)", f"inline(array({json_values.parsed('body', kind)}))")
+    return parsed.selectExpr("* EXCEPT (complete, error)", f"{json_values.WELL_FORMED} AS well_formed")
 
 
 def feature_columns(features: Sequence[str]) -> list[str]:
@@ -42,9 +43,9 @@ def read_predictions(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     documents = _with_document(requests, f"struct<model: variant, data: {json_values.record_type(features)}>")
     return documents.selectExpr(
-        "* EXCEPT (document)",
+        "* EXCEPT (document, well_formed)",
         f"if({json_values.is_string('document.model')}, string(document.model), NULL) AS model",
-        "document.data IS NOT NULL AS has_data",
+        "well_formed AND document.data IS NOT NULL AS has_data",
         f"{_sent('document.data', features)} AS sent",
     ).selectExpr("*", f"explode(array({_numbers('sent')})) AS numbers")
 
@@ -56,6 +57,7 @@ def read_populations(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         [
             ("document IS NULL", "'not_a_json_object'"),
             ("document.data IS NULL OR exists(document.data, item -> item IS NULL)", "'not_a_list_of_records'"),
+            ("NOT well_formed", "'not_a_json_object'"),
             ("size(document.data) = 0", "'no_records'"),
         ]
     )

@@ -1,6 +1,7 @@
 WITH scores AS (
-    SELECT year(signup)::integer AS signup_year, try_cast(trunc(csat) AS bigint) AS score
-    FROM {{export_readings}}
+    SELECT year(signup)::integer AS signup_year,
+           try_cast(trunc(try_cast(plain.csat AS decimal(38, 18))) AS bigint) AS score
+    FROM {{export_readings}} JOIN {{export_plain_numbers}} AS plain USING (row_id)
     WHERE signup IS NOT NULL AND score IS NOT NULL
 )
 SELECT signup_year, score AS csat, coalesce(n, 0) AS row_count, 100 * row_count / size AS share_pct

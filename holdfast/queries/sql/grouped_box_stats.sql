@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT column_name, csat::double AS part, plain::decimal(30, 7) AS x
+    SELECT column_name, csat::double AS part, plain::decimal(34, 7) AS x
     FROM {{export_plain_numbers}} UNPIVOT (plain FOR column_name IN (tickets_support_90j, delai_reponse_support_h))
     WHERE plain <> '' AND csat <> ''
 )

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -60,18 +61,12 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

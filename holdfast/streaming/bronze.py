@@ -1,16 +1,17 @@
 """Loading CSV deliveries into bronze as they arrive, each file exactly once."""
 
+import json
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.sql import listed, named
+from holdfast.functions.sql import named
 from holdfast.plans import bronze
 from holdfast.schema import FEED_COLUMNS
 from holdfast.session import concurrently
 from holdfast.sources.deliveries import records_of_files, records_of_table
-from holdfast.sources.files import FileEntry
+from holdfast.sources.files import FileEntry, matching, read_text, write_text
 from holdfast.sources.storage import stored
 from holdfast.sources.tables import file_stream
 from holdfast.streaming.runner import run_batches
@@ -22,21 +23,36 @@ def _folder(root: str) -> str:
     return f"{root}/streams/bronze"
 
 
+def _row_ids_path(root: str, batch_id: int) -> str:
+    # Batches take turns with two files, so a replay starts from the same row ids.
+    return f"{_folder(root)}/row-ids-{batch_id % 2}.json"
+
+
+def _last_row_ids(spark: SparkSession, root: str, batch_id: int) -> dict[str, int]:
+    """Each feed's last row id before a batch. The first batch carries on from what the tables already hold."""
+    path = _row_ids_path(root, batch_id)
+    if not matching(spark, path):
+        write_text(spark, path, json.dumps({feed: last for feed, (_, last) in bronze.extents(spark, root).items()}))
+    return json.loads(read_text(spark, path))
+
+
 def load_batch(root: str, records: DataFrame, batch_id: int) -> None:
     """Append one batch's records to the bronze tables, in a folder of the batch's own."""
-    spark, manifests = records.sparkSession, f"{_folder(root)}/files"
-    last_row_ids = {}
-    if batch_id > 0:
-        earlier = spark.read.parquet(manifests).where(f"batch < {batch_id} AND feed IN ({listed(FEED_COLUMNS)})")
-        last_row_ids = dict(earlier.groupBy("feed").max("last_row_id").collect())
-    manifest = stored(bronze.file_manifest(records, last_row_ids), f"{manifests}/batch={batch_id}")
+    spark = records.sparkSession
+    last_row_ids = _last_row_ids(spark, root, batch_id)
+    manifest = stored(bronze.file_manifest(records, last_row_ids), f"{_folder(root)}/files/batch={batch_id}")
     accepted = bronze.accepted_records(records, manifest)
 
     def append(feed: str) -> None:
         bronze.bronze_rows(accepted, feed).write.parquet(f"{root}/bronze/{feed}/batch-{batch_id}", mode="overwrite")
 
+    def hand_on_row_ids() -> None:
+        reached = dict(manifest.where("accepted").groupBy("feed").max("last_row_id").collect())
+        write_text(spark, _row_ids_path(root, batch_id + 1), json.dumps(last_row_ids | reached))
+
     refusals = partial(bronze.report_refusals, manifest, f"{_folder(root)}/refused_files/batch={batch_id}")
-    concurrently(spark, {**{feed: partial(append, feed) for feed in FEED_COLUMNS}, "refusals": refusals})
+    appends = {feed: partial(append, feed) for feed in FEED_COLUMNS}
+    concurrently(spark, appends | {"refusals": refusals, "row ids": hand_on_row_ids})
 
 
 def load_deliveries(deliveries: DataFrame, root: str, *, every: str | None = None) -> StreamingQuery:

@@ -1,13 +1,14 @@
 """Loading CSV deliveries."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.plans import bronze
 from holdfast.queries import ingestion
 from holdfast.schema import FEED_COLUMNS
 from holdfast.sources.deliveries import records_of_folder, records_of_table
 from tests import brute_force
-from tests.samples import FILES, expected_rows, write_files
+from tests.samples import FILES, HEADER, expected_rows, write_files
 from tests.support import assert_same_rows, frame, table_rows
 
 
@@ -33,6 +34,14 @@ def test_files_on_disk_give_the_same_records(spark, tmp_path, whole_file_bytes):
     assert_same_rows(from_disk, records_of_table(frame(spark, "export_files", FILES)))
 
 
+def test_a_dominant_file_is_parsed_by_many_tasks(spark):
+    content = "\n".join([HEADER, *map(str, range(bronze.SMALL_FILE_RECORDS + 1))])
+    files = frame(spark, "export_files", [{"file_name": "large.csv", "feed": "catalog", "content": content}])
+    records = records_of_table(files)
+    sizes = bronze.accepted_records(records, bronze.file_manifest(records, {})).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) < bronze.SMALL_FILE_RECORDS / 4
+
+
 def test_appending_keeps_rows_and_continues_row_ids(spark, root):
     records, count = records_of_table(frame(spark, "export_files", FILES)), len(expected_rows(FILES, "catalog"))
     bronze.load_bronze(records, root, append=True)

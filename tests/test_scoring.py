@@ -63,7 +63,8 @@ def test_awkward_requests_get_their_reason(spark):
     documents += [[documents[0]], 5, None, {}]
     good = json.dumps(documents[0])
     bodies = [*map(json.dumps, documents), f" {good}\n"]
-    bodies += [None, "", good[:-1], good[:-2], good + " x", good * 2, good.replace('"', "'")]
+    bodies += [None, good + " x", good + "}", good * 2, good.replace('"', "'"), good.replace("1", "[1,x]", 1)]
+    bodies += [good[:length] for length in range(len(good))]
     asked = [
         {"request_id": 2 * index + offset, "endpoint": endpoint, "body": body}
         for index, body in enumerate(bodies)
