@@ -70,6 +70,13 @@ class Boosting:
     seed: int = 42
     wave_step: float = 0.5
 
+    def __post_init__(self) -> None:
+        shares = self.learning_rate, self.row_share, self.feature_share
+        if min(self.trees, self.max_depth) < 1 or not all(0 < share <= 1 for share in shares):
+            raise ValueError(f"trees and depth must be at least 1, and rates and shares within (0, 1]: {self}")
+        if not 0 <= self.wave_step <= 1:
+            raise ValueError("a wave_step over 1 would overshoot the residuals")
+
     def rules(self, features: int) -> Rules:
         """The rules for each tree, given the number of features."""
         return Rules(
@@ -97,8 +104,12 @@ class Forest:
     bootstrap: bool = True
     seed: int = 42
 
-    def rules(self, features: int) -> Rules:
-        """The rules for each tree, given the number of features."""
+    def __post_init__(self) -> None:
+        if self.trees < 1 or (self.max_depth is not None and self.max_depth < 1):
+            raise ValueError(f"trees and depth must be at least 1: {self}")
+
+    def rules(self, features: int, positive_weight: float) -> Rules:
+        """The rules for each tree, given the number of features and what a 1 weighs against a 0."""
         formula = {"sqrt": math.sqrt, "log2": math.log2}.get(self.split_features)
         candidates = formula(features) if formula else float(self.split_features) * features
         return Rules(
@@ -107,6 +118,7 @@ class Forest:
             features_per_node=True,
             min_leaf_size=self.min_leaf_rows,
             max_leaves=MAX_LEAVES,
+            positive_weight=positive_weight,
         )
 
 
@@ -159,11 +171,6 @@ def _squared_loss(labels: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     return np.stack([labels - outputs, np.ones_like(labels)])
 
 
-def _class_tallies(weights: tuple[float, float], labels: np.ndarray, _outputs: np.ndarray) -> np.ndarray:
-    weight = np.where(labels == 1, weights[1], weights[0])
-    return np.stack([weight * labels, weight, np.ones_like(labels)])
-
-
 def _harvest(binned: BinnedRows, grown: Sequence[Sapling]) -> tuple[tuple[Tree, ...], np.ndarray]:
     grown = sorted(grown, key=lambda sapling: sapling.seed)
     trees = tuple(binned.in_feature_units(sapling.tree) for sapling in grown)
@@ -210,14 +217,15 @@ def fit_boosted(training: TrainingRows, members: Sequence[Boosting], *, classify
 
 def fit_forests(training: TrainingRows, members: Sequence[Forest]) -> Iterator[Ensemble]:
     """Fit one class-balanced forest per settings. Forests can be large, so they come one at a time."""
-    statistics = partial(_class_tallies, training.class_weights())
+    negative, positive = training.class_weights()
     with training.binned(max_bins=32) as binned:
         for settings in members:
-            rules = settings.rules(len(training.features))
+            rules = settings.rules(len(training.features), positive / negative)
             growing, done = [binned.plant(0, (settings.seed, number), rules) for number in range(settings.trees)], []
             while growing:
                 sizes = [len(sapling.tree.feature) for sapling in growing]
-                grown = map(partial(_reopened, settings), binned.grow(growing, statistics, {}), sizes)
+                # No tree builds on another, so the residuals are the labels themselves.
+                grown = map(partial(_reopened, settings), binned.grow(growing, _squared_loss, {}), sizes)
                 growing = []
                 for sapling in grown:
                     (growing if len(sapling.open) and sapling.depth != settings.max_depth else done).append(sapling)

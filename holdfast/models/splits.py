@@ -1,12 +1,12 @@
-"""The two task-side steps of growing a tree by one level: tally rows into histograms, then pick splits from their sum.
+"""The two task-side steps of growing a tree by a level: tally rows into histograms, then pick splits from their sum.
 
-Every row brings a few additive statistics. The first two, a weighted residual G and a weight H,
-give a leaf the value G/H and a node the worth G²/H, under optional L1 and L2 penalties. That is the
-second-order rule of gradient boosting, and for 0/1 labels it is the Gini rule of forests too. The
-last statistic measures a node's size.
+Every row brings two additive statistics, a residual G and a size H. They give a leaf the value G/H
+and a node the worth G²/H, under optional L1 and L2 penalties. With the gradient and curvature of a
+loss, that is the second-order rule of gradient boosting. With a 0/1 label and a count of 1, it is
+the Gini rule of forests.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -15,13 +15,18 @@ from holdfast.models.trees import Tree, leaves_reached, new_leaves
 
 
 class Rules(NamedTuple):
-    """How a tree grows. A row counts k times, where `draw_odds[k]` is the chance of at most k."""
+    """How a tree grows.
+
+    A row counts k times, where `draw_odds[k]` is the chance of at most k. Where the statistics count
+    labels, a 1 weighs `positive_weight` times a 0 in everything but size.
+    """
 
     draw_odds: tuple[float, ...]
     split_features: int
     features_per_node: bool
     min_leaf_size: float
     max_leaves: int
+    positive_weight: float = 1.0
     leaf_scale: float = 1.0
     min_gain: float = 0.0
     l1: float = 0.0
@@ -56,65 +61,76 @@ def _draws(sapling: Sapling, keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(sapling.rules.draw_odds, ((keys * multiplier) >> np.uint64(11)) / 2**53, side="right")
 
 
-def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Sequence[tuple[np.ndarray, ...]]) -> np.ndarray:
+def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Iterable[tuple[np.ndarray, ...]]) -> np.ndarray:
     """Sum the statistics of blocks of (keys, bins, statistics) by open leaf, candidate feature and bin."""
     features, starts = _layout(sapling, bin_counts)
     slot_of = np.full(len(sapling.tree.feature), -1)
     slot_of[sapling.open] = np.arange(len(sapling.open))
-    histogram = np.zeros((len(blocks[0][-1]), bin_counts[features].sum()))
-    for keys, bins, statistics in blocks:
-        slots, draws = slot_of[leaves_reached(sapling.tree, bins)], _draws(sapling, keys)
-        rows = np.flatnonzero((slots >= 0) & (draws > 0))
-        slots, drawn = slots[rows], statistics.take(rows, axis=1) * draws[rows]
-        for feature, start in zip(features.T, starts.T):
-            if sapling.rules.features_per_node:
-                cells = start[slots] + bins.take((feature * len(keys))[slots] + rows)
-            else:
-                cells = start[slots] + bins[feature[0]].take(rows)
-            for sums, statistic in zip(histogram, drawn):
-                np.add.at(sums, cells, statistic)
-    return histogram
+    # As the two parts of a complex number, both statistics are scattered in one operation.
+    sums = np.zeros(bin_counts[features].sum(), complex)
+    for keys, bins, (residuals, sizes) in blocks:
+        draws = _draws(sapling, keys)
+        rows = np.flatnonzero(draws)
+        slots = slot_of[leaves_reached(sapling.tree, bins, rows)]
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
+        drawn = (residuals[rows] + 1j * sizes[rows]) * draws[rows]
+        if sapling.rules.features_per_node:
+            for line, start in zip(features.T * len(keys), starts.T):
+                np.add.at(sums, start.take(slots) + bins.take(line.take(slots) + rows), drawn)
+        else:
+            leaf_starts = starts[slots, 0]
+            for feature, start in zip(features[0], starts[0]):
+                np.add.at(sums[start:], leaf_starts + bins[feature].take(rows), drawn)
+    return np.stack([sums.real, sums.imag])
 
 
 def _value_and_worth(sums: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
-    residual = sums[0] - sums[0].clip(-rules.l1, rules.l1) if rules.l1 else sums[0]
-    value = residual / np.maximum(sums[1] + rules.l2, 1e-12)
+    residual, weight = sums
+    if rules.positive_weight != 1:
+        residual, weight = residual * rules.positive_weight, weight + residual * (rules.positive_weight - 1)
+    if rules.l1:
+        residual = residual - residual.clip(-rules.l1, rules.l1)
+    value = residual / np.maximum(weight + rules.l2, 1e-12)
     return value, value * residual
 
 
+def _winners(gain: np.ndarray, slot: np.ndarray, least: np.ndarray, room: int) -> np.ndarray:
+    """The best split of each leaf that gains more than its `least`, for the `room` leaves that gain most.
+
+    Of gains that are equal up to rounding the first wins, so that the order of summation never decides.
+    """
+    best_gain = np.zeros(len(least))
+    np.maximum.at(best_gain, slot, gain)
+    needed = np.where(best_gain > least, best_gain * (1 - 1e-9), np.inf)
+    best = np.flatnonzero(gain >= needed[slot])
+    best = best[np.diff(slot[best], prepend=-1) > 0]
+    return np.sort(best[np.argsort(-gain[best], kind="stable")[:room]])
+
+
 def split_leaves(sapling: Sapling, bin_counts: np.ndarray, histogram: np.ndarray) -> tuple[Tree, np.ndarray]:
     """The tree with every open leaf revalued and split where that pays, and the gain made on each feature."""
-    rules, leaves = sapling.rules, len(sapling.open)
+    rules, size = sapling.rules, len(sapling.tree.feature)
     features, starts = (array.ravel() for array in _layout(sapling, bin_counts))
     totals = np.add.reduceat(histogram, starts, axis=1)[:, :: rules.split_features]
     values, worths = _value_and_worth(totals, rules)
 
     # Each occupied bin offers a split: itself and the bins before it go left.
-    cells = np.flatnonzero(histogram[-1])
+    cells = np.flatnonzero(histogram[1])
     firsts = np.searchsorted(cells, starts)
     candidate = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(cells)))
     slot = candidate // rules.split_features
-    running = np.zeros((len(histogram), len(cells) + 1))
+    running = np.zeros((2, len(cells) + 1))
     np.cumsum(histogram.take(cells, axis=1), axis=1, out=running[:, 1:])
     left = running[:, 1:] - running.take(firsts[candidate], axis=1)
     right = totals.take(slot, axis=1) - left
     gain = _value_and_worth(left, rules)[1] + _value_and_worth(right, rules)[1] - worths[slot]
-    gain[np.minimum(left[-1], right[-1]) < max(rules.min_leaf_size, 1e-6)] = 0
-
-    # Of gains that are equal up to rounding the first wins, so the order of summation never decides.
-    best_gain = np.zeros(leaves)
-    np.maximum.at(best_gain, slot, gain)
-    worthwhile = np.where(best_gain > np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), best_gain, np.inf)
-    best = np.flatnonzero(gain >= worthwhile[slot] * (1 - 1e-9))
-    best = best[np.diff(slot[best], prepend=-1) > 0]
-    room = rules.max_leaves - (len(sapling.tree.feature) + 1) // 2
-    best = np.sort(best[np.argsort(-gain[best], kind="stable")[:room]])
+    gain[np.minimum(left[1], right[1]) < max(rules.min_leaf_size, 1e-6)] = 0
+    best = _winners(gain, slot, np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), rules.max_leaves - (size + 1) // 2)
 
-    size, parents = len(sapling.tree.feature), sapling.open[slot[best]]
-    sides = np.concatenate([left[:, best], right[:, best]], axis=1)
-    children = new_leaves(_value_and_worth(sides, rules)[0] * rules.leaf_scale, sides[-1], size)
+    parents, sides = sapling.open[slot[best]], np.concatenate([left[:, best], right[:, best]], axis=1)
+    children = new_leaves(_value_and_worth(sides, rules)[0] * rules.leaf_scale, sides[1], size)
     tree = Tree(*map(np.concatenate, zip(sapling.tree, children)))
-    tree.leaf[sapling.open], tree.cover[sapling.open] = values * rules.leaf_scale, totals[-1]
+    tree.leaf[sapling.open], tree.cover[sapling.open] = values * rules.leaf_scale, totals[1]
     tree.feature[parents] = features[candidate[best]]
     tree.threshold[parents] = cells[best] - starts[candidate[best]] + 1
     tree.left[parents], tree.right[parents] = np.split(children.left, 2)

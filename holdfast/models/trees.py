@@ -40,23 +40,24 @@ def new_leaves(values: Sequence[float], covers: Sequence[float], first: int = 0)
 
 def goes_left(tree: Tree, node: np.ndarray | int, value: np.ndarray) -> np.ndarray:
     """Whether each value is below its node's threshold, or missing where that means left."""
-    below = value < tree.threshold[node]
-    return below | (np.isnan(value) & tree.missing_left[node]) if tree.missing_left.any() else below
+    below = value < tree.threshold.take(node)
+    return below | (np.isnan(value) & tree.missing_left.take(node)) if tree.missing_left.any() else below
 
 
-def leaves_reached(tree: Tree, values: np.ndarray) -> np.ndarray:
-    """The leaf of each row of a (feature, row) matrix."""
-    count = values.shape[1]
-    rows, node = np.arange(count), np.zeros(count, np.intp)
-    starts, children = tree.feature.astype(np.intp) * count, np.stack([tree.right, tree.left], axis=1).astype(np.intp)
-    while (start := starts[node]).max(initial=LEAF) >= 0:
-        node = children.take(2 * node + goes_left(tree, node, values.take(start + rows)))
+def leaves_reached(tree: Tree, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The leaves of some rows of a (feature, row) matrix."""
+    lines = tree.feature.astype(np.intp) * values.shape[1]
+    children = np.stack([tree.right, tree.left], axis=1).astype(np.intp)
+    node = np.zeros(len(rows), np.intp)
+    while (line := lines.take(node)).max(initial=LEAF) >= 0:
+        node = children.take(2 * node + goes_left(tree, node, values.take(line + rows)))
     return node
 
 
 def summed_leaves(trees: Iterable[Tree], values: np.ndarray) -> np.ndarray:
     """The output of some trees for each row of a (feature, row) matrix."""
-    return sum((tree.leaf[leaves_reached(tree, values)] for tree in trees), np.zeros(values.shape[1]))
+    rows = np.arange(values.shape[1])
+    return sum((tree.leaf.take(leaves_reached(tree, values, rows)) for tree in trees), np.zeros(len(rows)))
 
 
 @dataclass(frozen=True)
