@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +75,10 @@ def correlate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train, test and save one model."""
     job, settings = TRAINERS[options.model]
-    arguments = _given(options, "threshold", "features")
-    if options.settings:
-        if settings is None:
-            raise SystemExit(f"{options.model} has no settings")
+    arguments = _given(options, "threshold", "features", "settings")
+    if refused := [f"--{name}" for name in arguments if name not in signature(job).parameters]:
+        raise SystemExit(f"{options.model} takes no {', '.join(refused)}")
+    if "settings" in arguments:
         arguments["settings"] = replace(settings, **options.settings)
     trained = job(medallion.read_gold(spark, options.root), options.root, **arguments)
     return store_contributions(trained).orderBy("rank") if options.explain else trained.predictions

@@ -104,7 +104,7 @@ def _test_predictions(dataset: Dataset, model: Model, threshold: float | None) -
     return probabilities.selectExpr("*", f"probability >= {literal(threshold)} AS alert")
 
 
-def _test_metrics(predictions: DataFrame, target: str, threshold: float | None) -> dict[str, dict]:
+def _test_metrics(predictions: DataFrame, target: str, threshold: float | None) -> dict[str, float | None]:
     by = ["jeu"]
     tested = predictions.withColumnsRenamed({CHURN: "actual", "probability": "predicted"})
     tested = tested.withColumn("jeu", F.lit("TEST"))

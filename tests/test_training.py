@@ -168,6 +168,10 @@ def test_a_search_retains_its_first_best_trial(spark, gold, root, monkeypatch, t
     dataset = datasets.prepare(gold, target)
     found = tuning.search(dataset, trials, objective, root, "tuned")
     table = found.trials.toPandas()
+    own = "learning_rate row_share feature_share"
+    own = "min_leaf_rows split_features bootstrap" if isinstance(trials[0], Forest) else own
+    results = "threshold tp fp fn tn roc_auc score" if target == CHURN else "val_rows r2 mae rmse mape"
+    assert " ".join(table.columns[:-1]) == f"trial trees max_depth {own} {results} improves retained"
     merit = table["score"] if target == CHURN else -table["mae"]
     assert table["improves"].tolist() == (merit > merit.cummax().shift(fill_value=-np.inf)).tolist()
     assert table.index[table["retained"]].tolist() == table.iloc[:, -1].dropna().index.tolist() == [merit.idxmax()]
