@@ -77,11 +77,11 @@ class Boosting:
         if not 0 <= self.wave_step <= 1:
             raise ValueError("a wave_step over 1 would overshoot the residuals")
 
-    def rules(self, features: int) -> Rules:
-        """The rules for each tree, given the number of features."""
+    def rules(self, training: TrainingRows) -> Rules:
+        """The rules for each tree."""
         return Rules(
             draw_odds=(1 - self.row_share,),
-            split_features=max(1, int(self.feature_share * features)),
+            split_features=max(1, int(self.feature_share * len(training.features))),
             features_per_node=False,
             min_leaf_size=self.min_leaf_weight,
             max_leaves=MAX_LEAVES,
@@ -94,7 +94,10 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """Settings of a random forest. `split_features` is `sqrt`, `log2` or a share; no `max_depth` means no limit."""
+    """Settings of a random forest. `split_features` is `sqrt`, `log2` or a share; no `max_depth` means no limit.
+
+    Trees are pruned as they grow: a split must lower the whole tree's Gini impurity by `min_impurity_decrease`.
+    """
 
     trees: int = 250
     max_depth: int | None = 14
@@ -102,14 +105,16 @@ class Forest:
     min_split_rows: int = 22
     split_features: str = "sqrt"
     bootstrap: bool = True
+    min_impurity_decrease: float = 0.0
     seed: int = 42
 
     def __post_init__(self) -> None:
         if self.trees < 1 or (self.max_depth is not None and self.max_depth < 1):
             raise ValueError(f"trees and depth must be at least 1: {self}")
 
-    def rules(self, features: int, positive_weight: float) -> Rules:
-        """The rules for each tree, given the number of features and what a 1 weighs against a 0."""
+    def rules(self, training: TrainingRows) -> Rules:
+        """The rules for each tree. Weights are counted in rows of label 0, and a gain is half the impurity saved."""
+        features, (negative, positive) = len(training.features), training.class_weights()
         formula = {"sqrt": math.sqrt, "log2": math.log2}.get(self.split_features)
         candidates = formula(features) if formula else float(self.split_features) * features
         return Rules(
@@ -118,7 +123,8 @@ class Forest:
             features_per_node=True,
             min_leaf_size=self.min_leaf_rows,
             max_leaves=MAX_LEAVES,
-            positive_weight=positive_weight,
+            positive_weight=positive / negative,
+            min_gain=self.min_impurity_decrease * training.count / negative / 2,
         )
 
 
@@ -197,7 +203,7 @@ def fit_boosted(training: TrainingRows, members: Sequence[Boosting], *, classify
         for passes in count(1):
             saplings = []
             for member, settings in enumerate(members):
-                rules = settings.rules(len(training.features))
+                rules = settings.rules(training)
                 wave = _next_wave(settings, len(done[member]), len(growing[member]))
                 saplings += growing[member] + [binned.plant(member, (settings.seed, number), rules) for number in wave]
                 growing[member] = []
@@ -217,10 +223,9 @@ def fit_boosted(training: TrainingRows, members: Sequence[Boosting], *, classify
 
 def fit_forests(training: TrainingRows, members: Sequence[Forest]) -> Iterator[Ensemble]:
     """Fit one class-balanced forest per settings. Forests can be large, so they come one at a time."""
-    negative, positive = training.class_weights()
     with training.binned(max_bins=32) as binned:
         for settings in members:
-            rules = settings.rules(len(training.features), positive / negative)
+            rules = settings.rules(training)
             growing, done = [binned.plant(0, (settings.seed, number), rules) for number in range(settings.trees)], []
             while growing:
                 sizes = [len(sapling.tree.feature) for sapling in growing]

@@ -6,18 +6,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that suit the jobs. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile a longer method, and gold's 80 columns would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run of the layers generates several hundred classes, and many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Fitting trees takes many short Python tasks, and these start faster than over TCP.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
 
 def start_session(name: str = "holdfast") -> SparkSession:
     """Session for the command line. Master and sizing are left to `spark-submit`."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # The JVM does not compile a longer method, and gold's 80 columns would make one.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def concurrently[K, V](spark: SparkSession, jobs: Mapping[K, Callable[[], V]], at_once: int = 6) -> dict[K, V]:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast.queries.ingestion import gold_accounts
+from holdfast.session import RECOMMENDED_SETTINGS
 from holdfast.sources.storage import staged
 from tests.support import data_dir
 
@@ -14,7 +15,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -116,6 +116,13 @@ def test_forests_respect_their_limits(spark, table):
     np.testing.assert_allclose(deep.model(6).predict(values_of(table)), separable["label"], atol=1e-9)
 
 
+def test_a_forest_split_must_save_enough_impurity(spark, table):
+    # With balanced classes the root's impurity is 0.5, and splitting on c removes all of it.
+    members = [Forest(1, split_features="1.0", bootstrap=False, min_impurity_decrease=least) for least in (0.49, 0.51)]
+    forests = fit_forests(training(spark, table[table["a"] + 8 * table["c"] > 0], "c"), members)
+    assert [forest.node_count for forest in forests] == [3, 1]
+
+
 def test_split_candidates_cut_into_even_bins(spark):
     values = np.random.default_rng(2).normal(size=5000) * 1e4
     [thresholds] = split_candidates(spark.createDataFrame(pd.DataFrame({"x": values})), ["x"], 10)
