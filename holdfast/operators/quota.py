@@ -14,6 +14,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
 from holdfast.sources.storage import checkpointed, staged
@@ -21,8 +22,9 @@ from holdfast.sources.storage import checkpointed, staged
 SECOND = 1_000_000
 TASK_ROWS = 2_000_000
 
-# Order of the events of one instant: quota comes back, calls ask for it, accepted calls take it.
-_RELEASE, _CALL, _TAKE = range(3)
+# Order of the events of one instant: quota comes back, calls ask for it, accepted calls take it, and
+# last come the calls that are too far back in the instant's queue to get any.
+_RELEASE, _CALL, _TAKE, _HOPELESS_CALL = range(4)
 
 
 def _slot(window: int) -> str:
@@ -101,23 +103,46 @@ def _accepted_ticks(ticks: DataFrame, crowded: DataFrame, by: Sequence[str], win
     return accepted
 
 
+def _in_lanes(events: DataFrame, ticks: DataFrame, crowded: DataFrame, by: Sequence[str], task_rows: int) -> DataFrame:
+    """Deal the calls of very full slots over lanes, and repeat their changes, at most twice the quota, in each.
+
+    The calls of an instant queue together, except those of a very full one that have no chance. Each
+    broadcast side has one row per `task_rows` calls at most.
+    """
+    slot, instant = [*by, "slot"], [*by, "instant"]
+    full_slots, full_instants = crowded.where("lanes > 1").select(*slot, "lanes"), ticks.where(f"n > {task_rows}")
+    place = f"row_number() OVER (PARTITION BY {', '.join(instant)} ORDER BY call_id)"
+    last_hopes = (
+        events.where(f"kind = {_CALL}")
+        .join(F.broadcast(full_instants), instant, "left_semi")
+        .selectExpr(*instant, "call_id", f"{place} AS place")
+        .where(f"place <= {ticks.selectExpr('max(quota)').first()[0]}")
+        .groupBy(*instant)
+        .agg(*named(last_hope="max(call_id)"))
+    )
+    own_lane = f"pmod(xxhash64(instant, if(kind = {_HOPELESS_CALL}, call_id, NULL)), lanes)"
+    return (
+        events.join(F.broadcast(last_hopes), instant, "left")
+        .withColumn("kind", F.expr(f"if(call_id > last_hope, {_HOPELESS_CALL}, kind)"))
+        .join(F.broadcast(full_slots), slot, "left")
+        .selectExpr("*", f"explode_outer(if(call_id IS NULL, sequence(0, lanes - 1), array({own_lane}))) AS lane")
+    )
+
+
 def decide(calls: DataFrame, by: Sequence[str], window_s: int, task_rows: int = TASK_ROWS) -> DataFrame:
     """Add `accepted`, `remaining` and `retry_after_s` to distinct calls, taken by `instant`, then `call_id`.
 
     A call is accepted if fewer than `quota` accepted calls lie less than a window before it.
     """
     window, calls = window_s * SECOND, checkpointed(calls)
-    ticks = _ticks(calls, by, window)
+    ticks = checkpointed(_ticks(calls, by, window))
     crowded = checkpointed(_crowded_slots(ticks, by, task_rows))
     legs, lanes = crowded.selectExpr("coalesce(max(leg), 0)", "coalesce(max(lanes), 1)").first()
     taken = _changes(_accepted_ticks(ticks, crowded, by, window, legs), by, window)
     asked = calls.selectExpr("*", _slot(window), f"{_CALL} AS kind", "0L AS change")
     events, keys = asked.unionByName(taken, allowMissingColumns=True), [*by, "slot"]
     if lanes > 1:
-        # A slot's instants are dealt over lanes. Every lane gets the slot's changes, at most twice the quota.
-        own_lanes = f"if(kind = {_CALL}, array(pmod(xxhash64(instant), lanes)), sequence(0, lanes - 1))"
-        events = events.join(crowded.where("lanes > 1").select(*keys, "lanes"), keys, "left")
-        events, keys = events.selectExpr("*", f"explode_outer({own_lanes}) AS lane"), [*keys, "lane"]
+        events, keys = _in_lanes(events, ticks, crowded, by, task_rows), [*keys, "lane"]
 
     part = f"PARTITION BY {', '.join(keys)}"
     forward = f"{part} ORDER BY instant, kind, call_id ROWS UNBOUNDED PRECEDING"
@@ -128,7 +153,7 @@ def decide(calls: DataFrame, by: Sequence[str], window_s: int, task_rows: int =
                                 min(if(kind = {_TAKE}, instant + {window}, NULL)) OVER ({part}))"""
     return (
         events.selectExpr("*", f"quota - ({held}) - ({ahead}) AS free", f"{next_release} - instant AS wait")
-        .where(f"kind = {_CALL}")
+        .where("call_id IS NOT NULL")
         .selectExpr(
             *calls.columns,
             "free > 0 AS accepted",

@@ -41,9 +41,12 @@ def ks(baseline, current) -> float:
 
 
 def p_value(statistic: float, n: int, m: int) -> float:
-    k = np.arange(1, 20_000)
-    tail = 2 * float(((-1.0) ** (k - 1) * np.exp(-2.0 * k**2 * statistic**2 * n * m / (n + m))).sum())
-    return 1.0 if statistic == 0 else tail * (tail >= 1e-12)
+    if statistic == 0:
+        return 1.0
+    x = statistic * math.sqrt(n * m / (n + m))
+    k = np.arange(1, 10 + 5 / x)
+    tail = 2 * math.fsum((-1.0) ** (k - 1) * np.exp(-2 * (k * x) ** 2))
+    return tail if tail >= 1e-12 else 0.0
 
 
 def stability(baseline, current) -> dict:

@@ -19,6 +19,8 @@ def test_supplied_log(spark, medium):
 @pytest.mark.parametrize("task_rows", [15, quota.TASK_ROWS], ids=["many legs and lanes", "one of each"])
 def test_a_caller_that_stays_over_its_quota(spark, task_rows):
     calls = busy_log(1, 1500)
+    floods = [call for call in calls[::150] for _ in range(40)]
+    calls += [call | {"call_id": -index} for index, call in enumerate(floods, start=1)]
     expected = brute_force.quota_decisions(calls, TIGHT.default_limit, TIGHT.predict_limit)
     found = quota.decide(access.budgeted(frame(spark, "service_calls", calls), TIGHT), access.BUDGET, 60, task_rows)
     assert_same_rows(found.select(*expected[0]), expected)
