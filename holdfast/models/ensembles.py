@@ -1,131 +1,13 @@
-"""Boosted trees and random forests, fitted on distributed rows.
+"""What the tree learners return: trees in the order they were grown, so that any first part is a model too."""
 
-Passes over the rows are what a fit costs, and MLlib's boosting takes trees × depth of them: 1,600
-for the default model, and some 70,000 for a search. It also lacks leaf penalties and per-tree
-feature sampling. Here one pass serves many trees, and all the ensembles of a search.
-"""
-
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, count
-from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.models.growth import BinnedRows
-from holdfast.models.splits import Rules, Sapling
-from holdfast.models.trees import LEAF, Tree, TreeModel, new_leaves
-
-# Bounds the size of a model however many rows there are. It is a full tree of depth 14.
-MAX_LEAVES = 1 << 14
-
-_PASSES_PER_OUTPUT_UPDATE = 6
-_POISSON_ODDS = tuple(accumulate(math.exp(-1) / math.factorial(draws) for draws in range(12)))
-
-
-class TrainingRows(NamedTuple):
-    """Rows without nulls, with the names of their columns, their `count` and the `mean` of their label."""
-
-    rows: DataFrame
-    key: str
-    label: str
-    features: tuple[str, ...]
-    count: int
-    mean: float
-
-    def binned(self, max_bins: int) -> BinnedRows:
-        """The rows, ready to grow trees on."""
-        return BinnedRows(self.rows, self.key, self.label, self.features, self.count, max_bins)
-
-    def class_weights(self) -> tuple[float, float]:
-        """The weights of labels 0 and 1 that give each class half of the total."""
-        if not 0 < self.mean < 1:
-            raise ValueError("the training rows hold a single class")
-        return 0.5 / (1 - self.mean), 0.5 / self.mean
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of boosted trees.
-
-    Trees start in waves whose learning rates add up to about `wave_step`, and a new wave starts on every
-    pass while the earlier ones deepen. Leaves are valued on a tree's last pass, from the residuals of all
-    the waves before it. A `wave_step` of 0 grows one tree at a time, at trees × depth passes.
-    """
-
-    trees: int = 400
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_leaf_weight: float = 1
-    min_split_gain: float = 0.0
-    l1: float = 0.0
-    l2: float = 1.0
-    seed: int = 42
-    wave_step: float = 0.5
-
-    def __post_init__(self) -> None:
-        shares = self.learning_rate, self.row_share, self.feature_share
-        if min(self.trees, self.max_depth) < 1 or not all(0 < share <= 1 for share in shares):
-            raise ValueError(f"trees and depth must be at least 1, and rates and shares within (0, 1]: {self}")
-        if not 0 <= self.wave_step <= 1:
-            raise ValueError("a wave_step over 1 would overshoot the residuals")
-
-    def rules(self, training: TrainingRows) -> Rules:
-        """The rules for each tree."""
-        return Rules(
-            draw_odds=(1 - self.row_share,),
-            split_features=max(1, int(self.feature_share * len(training.features))),
-            features_per_node=False,
-            min_leaf_size=self.min_leaf_weight,
-            max_leaves=MAX_LEAVES,
-            leaf_scale=self.learning_rate,
-            min_gain=self.min_split_gain,
-            l1=self.l1,
-            l2=self.l2,
-        )
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Settings of a random forest. `split_features` is `sqrt`, `log2` or a share; no `max_depth` means no limit.
-
-    Trees are pruned as they grow: a split must lower the whole tree's Gini impurity by `min_impurity_decrease`.
-    """
-
-    trees: int = 250
-    max_depth: int | None = 14
-    min_leaf_rows: int = 14
-    min_split_rows: int = 22
-    split_features: str = "sqrt"
-    bootstrap: bool = True
-    min_impurity_decrease: float = 0.0
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        if self.trees < 1 or (self.max_depth is not None and self.max_depth < 1):
-            raise ValueError(f"trees and depth must be at least 1: {self}")
-
-    def rules(self, training: TrainingRows) -> Rules:
-        """The rules for each tree. Weights are counted in rows of label 0, and a gain is half the impurity saved."""
-        features, (negative, positive) = len(training.features), training.class_weights()
-        formula = {"sqrt": math.sqrt, "log2": math.log2}.get(self.split_features)
-        candidates = formula(features) if formula else float(self.split_features) * features
-        return Rules(
-            draw_odds=_POISSON_ODDS if self.bootstrap else (0.0,),
-            split_features=max(1, int(candidates)),
-            features_per_node=True,
-            min_leaf_size=self.min_leaf_rows,
-            max_leaves=MAX_LEAVES,
-            positive_weight=positive / negative,
-            min_gain=self.min_impurity_decrease * training.count / negative / 2,
-        )
+from holdfast.models.trees import Tree, TreeModel
 
 
 @dataclass(frozen=True)
@@ -165,81 +47,3 @@ class Ensemble:
             return F.zip_with(sums, F.lit(list(sizes)), lambda total, size: total / size)
         start = float(self.start.leaf[0])
         return F.transform(sums, lambda total: 1 / (1 + F.exp(-total - start)) if self.log_odds else total + start)
-
-
-def _logistic_loss(positive_weight: float, labels: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    probability = np.exp(-np.logaddexp(0, -log_odds))
-    curvature = np.maximum(probability * (1 - probability), 1e-12)
-    return np.where(labels == 1, positive_weight, 1.0) * np.stack([labels - probability, curvature])
-
-
-def _squared_loss(labels: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-    return np.stack([labels - outputs, np.ones_like(labels)])
-
-
-def _harvest(binned: BinnedRows, grown: Sequence[Sapling]) -> tuple[tuple[Tree, ...], np.ndarray]:
-    grown = sorted(grown, key=lambda sapling: sapling.seed)
-    trees = tuple(binned.in_feature_units(sapling.tree) for sapling in grown)
-    return trees, np.array([sapling.gains for sapling in grown])
-
-
-def _next_wave(settings: Boosting, done: int, growing: int) -> range:
-    size = math.ceil(settings.wave_step / settings.learning_rate) or int(not growing)
-    return range(done + growing, min(done + growing + size, settings.trees))
-
-
-def fit_boosted(training: TrainingRows, members: Sequence[Boosting], *, classify: bool) -> list[Ensemble]:
-    """Fit one ensemble per settings, all in the same passes: on class-balanced log loss, or on squared error."""
-    if classify:
-        negative, positive = training.class_weights()
-        statistics, constant, max_bins = partial(_logistic_loss, positive / negative), 0.0, 64
-    else:
-        statistics, constant, max_bins = _squared_loss, training.mean, 256
-    start = new_leaves([constant], [float(training.count)])
-    growing, done = [[] for _ in members], [[] for _ in members]
-    finished = defaultdict(list, {member: [start] for member in range(len(members))})
-
-    with training.binned(max_bins) as binned:
-        for passes in count(1):
-            saplings = []
-            for member, settings in enumerate(members):
-                rules = settings.rules(training)
-                wave = _next_wave(settings, len(done[member]), len(growing[member]))
-                saplings += growing[member] + [binned.plant(member, (settings.seed, number), rules) for number in wave]
-                growing[member] = []
-            if not saplings:
-                break
-            for sapling in binned.grow(saplings, statistics, finished):
-                if sapling.depth < members[sapling.member].max_depth:
-                    growing[sapling.member].append(sapling._replace(open=np.flatnonzero(sapling.tree.feature == LEAF)))
-                else:
-                    done[sapling.member].append(sapling)
-                    finished[sapling.member].append(sapling.tree)
-            if passes % _PASSES_PER_OUTPUT_UPDATE == 0:
-                binned.add_outputs(finished)
-                finished = defaultdict(list)
-        return [Ensemble(training.features, *_harvest(binned, trees), start, classify) for trees in done]
-
-
-def fit_forests(training: TrainingRows, members: Sequence[Forest]) -> Iterator[Ensemble]:
-    """Fit one class-balanced forest per settings. Forests can be large, so they come one at a time."""
-    with training.binned(max_bins=32) as binned:
-        for settings in members:
-            rules = settings.rules(training)
-            growing, done = [binned.plant(0, (settings.seed, number), rules) for number in range(settings.trees)], []
-            while growing:
-                sizes = [len(sapling.tree.feature) for sapling in growing]
-                # No tree builds on another, so the residuals are the labels themselves.
-                grown = map(partial(_reopened, settings), binned.grow(growing, _squared_loss, {}), sizes)
-                growing = []
-                for sapling in grown:
-                    (growing if len(sapling.open) and sapling.depth != settings.max_depth else done).append(sapling)
-            yield Ensemble(training.features, *_harvest(binned, done))
-
-
-def _reopened(settings: Forest, sapling: Sapling, first_new: int) -> Sapling:
-    """Open the new leaves that are mixed and large enough to split."""
-    shares, rows = sapling.tree.leaf[first_new:], sapling.tree.cover[first_new:]
-    mixed = np.abs(shares - 0.5) < 0.5 - 1e-9
-    splittable = mixed & (rows >= max(settings.min_split_rows, 2 * settings.min_leaf_rows))
-    return sapling._replace(open=first_new + np.flatnonzero(splittable))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import logistic
 from holdfast.functions.sql import literal, quoted
-from holdfast.models.ensembles import TrainingRows
+from holdfast.models.rows import TrainingRows
 from holdfast.operators.arrays import summed
 
 MAX_ITERATIONS = 3000

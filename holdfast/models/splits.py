@@ -13,6 +13,9 @@ import numpy as np
 
 from holdfast.models.trees import Tree, leaves_reached, new_leaves
 
+# Bounds the size of a model however many rows there are. It is a full tree of depth 14.
+MAX_LEAVES = 1 << 14
+
 
 class Rules(NamedTuple):
     """How a tree grows.
@@ -25,7 +28,6 @@ class Rules(NamedTuple):
     split_features: int
     features_per_node: bool
     min_leaf_size: float
-    max_leaves: int
     positive_weight: float = 1.0
     leaf_scale: float = 1.0
     min_gain: float = 0.0
@@ -125,7 +127,7 @@ def split_leaves(sapling: Sapling, bin_counts: np.ndarray, histogram: np.ndarray
     right = totals.take(slot, axis=1) - left
     gain = _value_and_worth(left, rules)[1] + _value_and_worth(right, rules)[1] - worths[slot]
     gain[np.minimum(left[1], right[1]) < max(rules.min_leaf_size, 1e-6)] = 0
-    best = _winners(gain, slot, np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), rules.max_leaves - (size + 1) // 2)
+    best = _winners(gain, slot, np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), MAX_LEAVES - (size + 1) // 2)
 
     parents, sides = sapling.open[slot[best]], np.concatenate([left[:, best], right[:, best]], axis=1)
     children = new_leaves(_value_and_worth(sides, rules)[0] * rules.leaf_scale, sides[1], size)

@@ -177,11 +177,11 @@ def approximate_ks(baselines: DataFrame, current: DataFrame, by: Sequence[str],
     keys = [*by, "column_name"]
     shares = ", ".join(f"{(index + 0.5) / points}D" for index in range(points))
     sketch = f"percentile_approx(value, array({shares}), {points * 5})"
-    references = baselines.groupBy(*keys).agg(*named(n_reference="count(*)", ours=sketch))
+    then = baselines.groupBy(*keys).agg(*named(n_reference="count(*)", ours=sketch))
     now = current.groupBy("column_name").agg(*named(n_current="count(*)", theirs=sketch))
     lead = f"sum(if(index < {points}, 1, -1)) OVER (PARTITION BY {', '.join(keys)} ORDER BY x)"
     return (
-        references.join(F.broadcast(now), "column_name")
+        then.join(F.broadcast(now), "column_name")
         .selectExpr(*keys, "n_reference", "n_current", "posexplode(concat(ours, theirs)) AS (index, x)")
         .selectExpr("*", f"abs({lead}) / {points} AS gap")
         .groupBy(*keys, "n_reference", "n_current")

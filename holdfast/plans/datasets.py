@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import listed, named
-from holdfast.models.ensembles import TrainingRows
+from holdfast.models.rows import TrainingRows
 from holdfast.schema import CHURN, FEATURES, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, REDUCED_FEATURES, SET_ROLES
 from holdfast.session import concurrently
 from holdfast.sources.model_store import ModelSlot, today, write_extracts, write_metadata

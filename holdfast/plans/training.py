@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import LOWERS, RAISES, clipped, direction
 from holdfast.functions.sql import literal
-from holdfast.models.ensembles import Boosting, Ensemble, Forest, fit_boosted, fit_forests
+from holdfast.models.boosting import Boosting, fit_boosted
+from holdfast.models.ensembles import Ensemble
+from holdfast.models.forest import Forest, fit_forests
 from holdfast.models.linear import MAX_ITERATIONS, LinearModel, fit_least_squares, fit_logistic
 from holdfast.operators import classification, regression
 from holdfast.plans.datasets import TASKS, Dataset, prepare

@@ -4,10 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.models import growth
+from holdfast.models import growth, splits
 from holdfast.models.binning import split_candidates
-from holdfast.models.ensembles import Boosting, Forest, TrainingRows, fit_boosted, fit_forests
+from holdfast.models.boosting import Boosting, fit_boosted
+from holdfast.models.forest import Forest, fit_forests
 from holdfast.models.linear import fit_least_squares, fit_logistic
+from holdfast.models.rows import TrainingRows
 from holdfast.models.trees import LEAF
 
 NAMES = ("a", "b", "c", "flat")
@@ -116,6 +118,12 @@ def test_forests_respect_their_limits(spark, table):
     np.testing.assert_allclose(deep.model(6).predict(values_of(table)), separable["label"], atol=1e-9)
 
 
+def test_a_tree_stops_at_its_leaf_budget(spark, table, monkeypatch):
+    monkeypatch.setattr(splits, "MAX_LEAVES", 11)
+    [forest] = fit_forests(training(spark, table, "label"), [Forest(3, None, 1, 2, "1.0")])
+    assert [(tree.feature == LEAF).sum() for tree in forest.trees] == [11] * 3
+
+
 def test_a_forest_split_must_save_enough_impurity(spark, table):
     # With balanced classes the root's impurity is 0.5, and splitting on c removes all of it.
     members = [Forest(1, split_features="1.0", bootstrap=False, min_impurity_decrease=least) for least in (0.49, 0.51)]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import search_space
-from holdfast.models.ensembles import Boosting, Forest
+from holdfast.models.boosting import Boosting
+from holdfast.models.forest import Forest
 from holdfast.plans import datasets, experiments, serving, study, training, tuning
 from holdfast.queries import training as queries
 from holdfast.queries.ingestion import delivered_records
