@@ -35,8 +35,11 @@ def skewed():
     return pd.DataFrame({"g": groups, "at": np.arange(3000), "x": random.integers(-50, 500, 3000)})
 
 
-def test_running_aggregates_cross_slices(spark, skewed):
-    rows, groups = spark.createDataFrame(skewed.sample(frac=1, random_state=1)), skewed.groupby("g")["x"]
+@pytest.mark.parametrize("slices", [1, 8])
+def test_running_aggregates_cross_slices(spark, skewed, slices):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", slices)
+    rows, groups = session.createDataFrame(skewed.sample(frac=1, random_state=1)), skewed.groupby("g")["x"]
     totals = ordering.running_totals(rows, ["g"], ["at"], ["x"]).orderBy("at").toPandas()
     assert totals["running_x"].tolist() == groups.cumsum().tolist()
     assert totals["total_x"].tolist() == groups.transform("sum").tolist()

@@ -4,9 +4,11 @@ import pytest
 
 from holdfast.plans import correlations, worklist
 from holdfast.plans.exploration import write_exploration_report
-from holdfast.queries import evaluation, exploration
+from holdfast.queries import evaluation, exploration, profiles
+from holdfast.schema import FEATURES, LIFETIME_VALUE
 from holdfast.sources.tables import read_table
-from tests.support import assert_same_rows, physical_plan, stated
+from tests.brute_force import column
+from tests.support import assert_same_rows, physical_plan, stated, table_rows
 
 
 def test_exploration_report_stores_every_chart_and_replaces_the_last_report(spark, small, root):
@@ -30,6 +32,26 @@ def test_a_rejected_feature_causes_no_rejection(spark):
     assert found.collect() == [(1, "a", True, None), (2, "b", False, "a"), (3, "c", True, None)]
 
 
+def test_selected_value_features_follow_the_correlations(spark, medium, gold):
+    matrix = gold.select(*FEATURES, LIFETIME_VALUE).toPandas().astype(float).corr()
+    found = profiles.select_value_features(spark, medium).collect()
+    assert [row.feature for row in found] == list(matrix[LIFETIME_VALUE].abs().nlargest(11).index[1:])
+    for index, row in enumerate(found):
+        kept = [earlier.feature for earlier in found[:index] if earlier.selected]
+        twins = [feature for feature in kept if abs(matrix[row.feature][feature]) >= 0.8]
+        assert (row.selected, row.redundant_with) == (not twins, next(iter(twins), None))
+
+
+def test_approximate_reports_agree_with_the_exact_ones(spark, medium):
+    assert_same_rows(evaluation.approx_ranking_metrics(spark, medium), stated(medium, "ranking_metrics"), 0.005)
+    accounts = table_rows(medium, "accounts")
+    for row in profiles.approx_outlier_report(spark, medium).collect():
+        values = sorted(column(accounts, row.column_name))
+        assert (row.n, row.min_value, row.max_value) == (len(values), values[0], values[-1])
+        for share, found in (0.25, row.q1), (0.5, row.median), (0.75, row.q3):
+            assert values[int((share - 0.001) * row.n)] <= found <= values[int((share + 0.001) * row.n)]
+
+
 def test_a_page_is_a_part_of_the_whole_worklist(spark, small):
     tables = read_table(spark, small, "accounts"), read_table(spark, small, "served_scores")
     order = {"sort_by": "lifetime_value_eur", "descending": False}

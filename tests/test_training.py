@@ -88,6 +88,24 @@ def test_linear_value_model_is_least_squares(spark, gold, accounts, root):
     assert_saved(spark, trained, accounts)
 
 
+def test_linear_value_coefficients_are_per_standard_deviation(spark, medium, accounts):
+    found = queries.value_linear_coefficients(spark, medium).toPandas().set_index("feature")
+    train = usable(accounts, "TRAIN", LIFETIME_VALUE, LINEAR_VALUE_FEATURES)
+    inputs, target = train[found.index], train[LIFETIME_VALUE]
+    means, scales = inputs.mean(), inputs.std(ddof=0)
+    slopes = np.linalg.lstsq((inputs - means) / scales, target - target.mean())[0]
+    np.testing.assert_allclose(found[["mean", "scale", "coefficient"]].T, [means, scales, slopes])
+    np.testing.assert_allclose(found["intercept"], target.mean())
+
+
+def test_gains_rank_the_features_that_go_with_churn(spark, medium, accounts):
+    found = queries.churn_feature_gains(spark, medium).toPandas()
+    assert sorted(found["feature"]) == sorted(REDUCED_FEATURES)
+    assert found["gain_share"].sum() == pytest.approx(1)
+    related = accounts[list(REDUCED_FEATURES)].corrwith(accounts[CHURN]).abs().nlargest(8)
+    assert found["feature"][0] in related.index
+
+
 def test_held_out_rows_and_leaks_never_reach_a_model(gold):
     def changed(name):
         return F.when(F.col("jeu") == "TRAIN", F.col(name)).otherwise(1)
