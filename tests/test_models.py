@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.models import growth, splits
+from holdfast.models import boosting, growth, splits
 from holdfast.models.binning import split_candidates
 from holdfast.models.boosting import Boosting, fit_boosted
 from holdfast.models.forest import Forest, fit_forests
@@ -24,6 +24,11 @@ def table():
     return pd.DataFrame({"id": range(900), **features, "amount": amount, "label": (amount > 9) * 1})
 
 
+@pytest.fixture(autouse=True)
+def outputs_cached_often(monkeypatch):
+    monkeypatch.setattr(boosting, "PENDING_TREES", 3)
+
+
 def training(spark, table, label, names=NAMES):
     return TrainingRows(spark.createDataFrame(table), "id", label, names, len(table), float(table[label].mean()))
 
