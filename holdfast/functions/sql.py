@@ -37,6 +37,13 @@ def lookup(key: str, mapping: Mapping) -> str:
     return f"try_element_at(map({listed(item for pair in mapping.items() for item in pair)}), {key})"
 
 
+def let(body: str, **values: str) -> str:
+    """An expression that may use the named values, each computed once. A value may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     """Named expressions as arguments for `selectExpr`."""
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,24 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder in the shared folder, and remove it again at the end of the block."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a URI that names its file system, and so means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def escaped(path: str) -> str:
     """A path that Spark takes as it is, and not as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -58,15 +77,25 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()

@@ -1,7 +1,9 @@
 """Parquet tables: writing them, reading them back and proving that no row was lost."""
 
+import itertools
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -13,12 +15,14 @@ from pyspark.sql.types import StructType
 from holdfast.functions.sql import aliased, named
 from holdfast.schema import ddl
 from holdfast.session import concurrently
-from holdfast.sources.files import new_folder, shared_folder
+from holdfast.sources.files import new_folder, shared_folder, working_folder
 
 log = logging.getLogger(__name__)
 
 UTC_NOW = "convert_timezone('UTC', localtimestamp())"
 
+Stage = Callable[..., DataFrame]
+
 
 class TableCount(NamedTuple):
     """The rows that a job produced for a table, and those found in it afterwards."""
@@ -60,6 +64,14 @@ def staged(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return stored(frame, new_folder(frame.sparkSession, purpose), *partition_by)
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Stage]:
+    """Yield a function like `staged`, of a frame and partition columns, whose tables last until the block ends."""
+    numbers = itertools.count()
+    with working_folder(spark, purpose) as folder:
+        yield lambda frame, *partition_by: stored(frame, f"{folder}/{next(numbers)}", *partition_by)
+
+
 def store_reports(spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]) -> dict[str, int]:
     """Build reports side by side and store each under its name in a folder. Returns their row counts."""
 
