@@ -1,7 +1,8 @@
 """A toxicity classifier that is penalised for telling groups of people apart.
 
-The model is logistic, over the words and word beginnings that a text holds. Its weights are sparse and never
-negative, so neither the length of a clean text nor padding around an insult moves a score.
+The model is logistic, over cues: words and word beginnings that go with toxicity. No cue has a negative weight, so
+no wording excuses an insult. Longer texts hold some cues by chance, and get an allowance for that. A text longer
+than most examples is cut into passages and scored by its worst, so padding cannot hide abuse.
 
 Abuse often names its targets, and a plain classifier learns the names as abuse. So every labelled sentence that
 names a group is paired with the same sentence about other groups, and any gap between their logits is penalised.
@@ -10,6 +11,7 @@ names a group is paired with the same sentence about other groups, and any gap b
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import permutations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import listed, literal, named
-from holdfast.llm.batches import as_binaries, as_lists, flattened, owners, raw_bytes, run_starts, text_slices
+from holdfast.llm.batches import as_binaries, as_lists, offsets_of, owners, raw_bytes, text_slices
 from holdfast.llm.corpus import DOC_ID, row_key, texts, without_keys
 from holdfast.llm.words import split_words
-from holdfast.sources.storage import scratch
+from holdfast.sources.storage import Stage, scratch
 
 # Neutral names of groups of people. The terms of one line can stand in for one another.
 IDENTITY_TERMS = (
@@ -35,8 +37,11 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens", "locals"),
     ("deaf", "blind", "disabled", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5)
-MAX_SWEEPS = 200
+STEM_LENGTHS = (3, 5, 7)
+# A word counts at most so often in a text.
+MAX_REPEATS = 2
+MIN_PASSAGE_WORDS = 20
+MAX_SWEEPS = 100
 
 # Every ASCII byte but letters and digits separates words.
 _SEPARATED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
@@ -46,72 +51,100 @@ _SEPARATED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") f
 class Training:
     """How a classifier is fitted.
 
-    It learns from at most `max_examples` labelled documents, drawn by a hash of their ids. Its cues are at most
-    `max_cues` of those that toxic documents hold more often, with a G statistic of `min_evidence` or more.
-    `sparsity` weighs the sum of the weights against the sum of the log losses. The swaps of one term in one
-    sentence weigh as much as `counterfactual_weight` documents.
+    It learns from at most `max_examples` labelled documents, drawn by a hash of their ids. Its cues are the
+    `max_cues` surest of those that are `min_ratio` times as frequent in toxic text, with a G statistic of
+    `min_evidence` or more. `l2` weighs half the squared weights against the sum of the log losses. The swaps
+    of one term in one sentence weigh as much as `counterfactual_weight` documents.
     """
 
     max_examples: int = 30_000
     max_cues: int = 1000
-    min_evidence: float = 12.0
-    sparsity: float = 0.2
+    min_ratio: float = 4.0
+    min_evidence: float = 20.0
+    l2: float = 0.1
     counterfactual_weight: float = 5.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text without cues, and what each cue adds. A cue that ends in `-` is a word's beginning."""
+    """The logit of an empty text, what length takes off and what each cue adds. `abc-` is a word's beginning."""
 
     intercept: float
+    allowance: float
+    passage_words: int
     weights: dict[str, float]
 
 
+class _Mentions(NamedTuple):
+    """For each distinct word of a text and each of its cues: the text, the cue's place in `cues`, and a count."""
+
+    cues: pa.Array
+    texts: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
+    log_lengths: np.ndarray
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
+    return np.exp(-np.logaddexp(0, -logits))
 
 
-def _cues_held(batch_texts: pa.Array, known: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The cues, by default all that occur, and the distinct pairs of a text and a cue that it holds, by text."""
+def _words(batch_texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     content, bounds = raw_bytes(batch_texts)
-    words, offsets = split_words(as_binaries(_SEPARATED[content], bounds).view(pa.large_string()))
+    return split_words(as_binaries(_SEPARATED[content], bounds).view(pa.large_string()))
+
+
+def _passages(offsets: np.ndarray, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of even passages of at most so many words, and the place of each text's first passage."""
+    sizes = np.diff(offsets)
+    parts = np.maximum(-(-sizes // passage_words), 1)
+    firsts = offsets_of(parts)
+    text = owners(firsts)
+    starts = offsets[text] + (np.arange(len(text)) - firsts[text]) * sizes[text] // parts[text]
+    return np.append(starts, offsets[-1]), firsts[:-1]
+
+
+def _mentions(words: pa.DictionaryArray, offsets: np.ndarray, known: Iterable[str] | None = None) -> _Mentions:
+    """The mentions of some cues, by default of all that there could be."""
+    pairs, repeats = np.unique(owners(offsets) << 32 | words.indices.to_numpy(), return_counts=True)
+    holders, repeats = pairs >> 32, np.minimum(repeats, MAX_REPEATS)
     terms = pc.utf8_trim(pc.utf8_lower(words.dictionary), "¡¿«»‹›‘’‚“”„…–—\xa0")
-    stems = [pc.utf8_replace_slice(terms, length, 1 << 31, "-") for length in STEM_LENGTHS]
+    sizes = pc.utf8_length(terms).to_numpy()
+    stems = [pc.if_else(sizes >= size, pc.utf8_replace_slice(terms, size, 1 << 31, "-"), None) for size in STEM_LENGTHS]
     forms = pa.concat_arrays([terms, *stems])
-    cues = forms.unique() if known is None else known
-    holders, pairs = owners(offsets), []
-    for cue_of_word in pc.index_in(forms, cues).fill_null(-1).to_numpy().reshape(1 + len(stems), -1):
-        held = cue_of_word[words.indices.to_numpy()]
-        pairs.append(holders[held >= 0] << 32 | held[held >= 0])
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[run_starts(pairs)]
-    return cues, pairs >> 32, pairs & 0xFFFFFFFF
+    cues = forms.unique().drop_null() if known is None else pa.array(known, pa.large_string())
+    places = pc.index_in(forms, cues).fill_null(-1).to_numpy().reshape(1 + len(stems), -1)[:, pairs & 0xFFFFFFFF]
+    found = np.nonzero(places >= 0)[1]
+    log_lengths = np.log1p(np.bincount(holders, minlength=len(offsets) - 1) / 100)
+    return _Mentions(cues, holders[found], places[places >= 0], repeats[found], log_lengths)
 
 
-def _select_cues(examples: DataFrame, training: Training) -> list[str]:
+def _select_cues(examples: DataFrame, training: Training, stage: Stage) -> list[str]:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            cues, holders, held = _cues_held(batch["text"])
-            toxic = np.bincount(held, batch["target"].to_numpy()[holders]).astype(np.int64)
-            yield pa.record_batch({"cue": cues.cast(pa.string()), "toxic": toxic, "held": np.bincount(held)})
-
-    def likelihood(toxic: str, among: str) -> str:
-        classes = toxic, f"{among} - ({toxic})"
-        return " + ".join(f"coalesce(({n}) * ln(try_divide({n}, {among})), 0)" for n in classes)
-
-    size, toxic = examples.selectExpr("count(*)", "count_if(target = 1)").first()
-    apart = f"{likelihood('toxic', 'held')} + {likelihood(f'{toxic} - toxic', f'{size} - held')}"
-    counts = examples.mapInArrow(count, "cue string, toxic bigint, held bigint")
-    strongest = (
-        counts.groupBy("cue")
-        .agg(*named(toxic="sum(toxic)", held="sum(held)"))
-        .selectExpr("*", f"2 * ({apart} - ({likelihood(str(toxic), str(size))})) AS evidence")
-        .where(f"toxic * {size} > held * {toxic} AND evidence >= {training.min_evidence}")
+            seen = _mentions(*_words(batch["text"]))
+            targets = batch["target"].to_numpy()[seen.texts]
+            toxic, clean = (np.bincount(seen.places, seen.counts * (targets == label)) for label in (1, 0))
+            yield pa.record_batch({"cue": seen.cues.cast(pa.string()), "toxic": toxic * 1.0, "clean": clean * 1.0})
+
+    sums = named(toxic="sum(toxic)", clean="sum(clean)")
+    counts = stage(examples.mapInArrow(count, "cue string, toxic double, clean double").groupBy("cue").agg(*sums))
+    totals = counts.agg(*sums).first()
+    if not all(totals):
+        return []
+    surprises = (
+        f"coalesce({name} * ln({name} / (toxic + clean) / {literal(total / sum(totals))}), 0)"
+        for name, total in totals.asDict().items()
+    )
+    surest = (
+        counts.where(f"toxic >= clean * {literal(training.min_ratio * totals.toxic / totals.clean)}")
+        .selectExpr("cue", f"2 * ({' + '.join(surprises)}) AS evidence")
+        .where(f"evidence >= {training.min_evidence}")
         .orderBy(F.desc("evidence"), "cue")
         .limit(training.max_cues)
     )
-    return [row.cue for row in strongest.collect()]
+    return [row.cue for row in surest.collect()]
 
 
 def _swapped_sentences(examples: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
@@ -130,62 +163,60 @@ def _swapped_sentences(examples: DataFrame, groups: Sequence[Sequence[str]]) ->
 
 
 def _training_rows(examples: DataFrame, cues: list[str], training: Training) -> pa.Table:
-    """Distinct rows that add the weights of cues `plus`, subtract those of `minus`, and should predict `target`.
+    """Distinct rows of sparse `inputs`, with a `target` and a `weight`. After the cues come length and a constant.
 
     A pair of sentences is the difference of its two logits, with a target of one half. Such differences involve
     only the cues of the identity terms, so there are few distinct ones.
     """
 
-    @F.arrow_udf("array<smallint>")
-    def held(batch_texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<key: smallint, value: float>>")
+    def inputs(batch_texts: pa.Array) -> pa.Array:
         parts = []
         for batch in text_slices([pa.record_batch({"text": batch_texts})]):
-            _, holders, places = _cues_held(batch["text"], pa.array(cues, pa.large_string()))
-            parts.append(as_lists(pa.array(places, pa.int16()), np.searchsorted(holders, np.arange(len(batch) + 1))))
+            seen, dense = _mentions(*_words(batch["text"]), cues), np.zeros((len(batch), len(cues) + 2), np.float32)
+            np.add.at(dense, (seen.texts, seen.places), seen.counts)
+            dense[:, -2], dense[:, -1] = -seen.log_lengths, 1
+            holders, places = dense.nonzero()
+            entries = pa.StructArray.from_arrays([pa.array(places, pa.int16()), dense[dense != 0]], ["key", "value"])
+            parts.append(as_lists(entries, np.searchsorted(holders, np.arange(len(batch) + 1))))
         return pa.concat_arrays(parts)
 
-    rows = examples.select(held("text").alias("plus"), *named(minus="slice(array(0S), 1, 0)", weight="1D"), "target")
+    rows = examples.select(inputs("text").alias("inputs"), "target", F.lit(1.0).alias("weight"))
     if training.counterfactual_weight and training.identity_terms:
         sentences = _swapped_sentences(examples, training.identity_terms)
-        pairs = sentences.select(held("sentence").alias("a"), held("swapped").alias("b"), "share")
+        pairs = sentences.select(inputs("sentence").alias("a"), inputs("swapped").alias("b"), "share")
+        difference = "map_zip_with(map_from_entries(a), map_from_entries(b), (key, x, y) -> nvl(x, 0F) - nvl(y, 0F))"
         gaps = named(
-            plus="array_except(a, b)",
-            minus="array_except(b, a)",
-            weight=f"share * {training.counterfactual_weight}",
+            inputs=f"sort_array(filter(map_entries({difference}), gap -> gap.value != 0 AND gap.key < {len(cues)}))",
             target="0.5D",
+            weight=f"share * {training.counterfactual_weight}",
         )
         rows = rows.unionByName(pairs.select(*gaps))
-    return rows.groupBy("plus", "minus", "target").agg(*named(weight="sum(weight)")).toArrow()
+    return rows.groupBy("inputs", "target").agg(*named(weight="sum(weight)")).orderBy("inputs", "target").toArrow()
 
 
-def _descend(rows: pa.Table, n_cues: int, sparsity: float) -> tuple[float, np.ndarray]:
-    """Minimise the penalised log loss by bounded Newton steps, in one coordinate at a time."""
+def _descend(rows: pa.Table, n_inputs: int, l2: float) -> list[float]:
+    """Minimise the penalised log loss by bounded Newton steps in one weight at a time. The last is the intercept."""
     targets, sizes = rows["target"].to_numpy(), rows["weight"].to_numpy()
-    (plus, plus_offsets), (minus, minus_offsets) = flattened(rows["plus"]), flattened(rows["minus"])
-    order = np.argsort(np.concatenate([plus, minus]), kind="stable")
-    cuts = np.searchsorted(np.concatenate([plus, minus])[order], np.arange(1, n_cues))
-    holders = np.split(np.concatenate([owners(plus_offsets), owners(minus_offsets)])[order], cuts)
-    signs = np.split(np.where(order < len(plus), np.int8(1), np.int8(-1)), cuts)
-    documents = np.flatnonzero(targets != 0.5)
-
-    def newton_step(held: np.ndarray, sign: np.ndarray | int, penalty: float) -> float:
-        chances = _sigmoid(logits[held])
-        slope, curvature = sizes[held] @ (sign * (chances - targets[held])), sizes[held] @ (chances * (1 - chances))
-        return float(np.clip(-(slope + penalty) / (curvature + 1e-3), -1, 1))
-
-    intercept, weights, logits = -3.0, np.zeros(n_cues), np.where(targets != 0.5, -3.0, 0.0)
+    inputs = rows["inputs"].combine_chunks()
+    places, values = (field.to_numpy() for field in inputs.flatten().flatten())
+    order = np.argsort(places, kind="stable")
+    cuts = np.searchsorted(places[order], np.arange(1, n_inputs))
+    columns = [*zip(np.split(inputs.value_parent_indices().to_numpy()[order], cuts), np.split(values[order], cuts))]
+    weights, logits = np.zeros(n_inputs), np.zeros(len(rows))
     for _ in range(MAX_SWEEPS):
-        before = logits.copy()
-        for cue in range(n_cues):
-            step = max(newton_step(holders[cue], signs[cue], sparsity), -weights[cue])
-            weights[cue] += step
-            logits[holders[cue]] += signs[cue] * step
-        step = newton_step(documents, 1, 0)
-        intercept += step
-        logits[documents] += step
-        if np.allclose(_sigmoid(before), _sigmoid(logits), rtol=0, atol=1e-4):
+        before = _sigmoid(logits)
+        for place, (holders, column) in enumerate(columns):
+            chances, weighted = _sigmoid(logits[holders]), sizes[holders] * column
+            penalty, floor = (l2, 0) if place < n_inputs - 1 else (0, -np.inf)
+            slope = (weighted * (chances - targets[holders])).sum() + penalty * weights[place]
+            curvature = (weighted * column * chances * (1 - chances)).sum() + penalty + 1e-3
+            step = max(np.clip(-slope / curvature, -1, 1), floor - weights[place])
+            weights[place] += step
+            logits[holders] += step * column
+        if np.allclose(before, _sigmoid(logits), rtol=0, atol=1e-3):
             break
-    return intercept, weights
+    return weights.tolist()
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -200,17 +231,23 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     labelled = texts(documents).join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
     with scratch(documents.sparkSession, "toxicity") as stage:
         examples = stage(labelled.groupBy("doc_id", "target").agg(*named(text="max(text)")).drop("doc_id"))
-        cues = _select_cues(examples, training)
-        intercept, weights = _descend(_training_rows(examples, cues, training), len(cues), training.sparsity)
-    return ToxicityModel(intercept, {cue: float(weight) for cue, weight in zip(cues, weights) if weight > 0})
+        cues = _select_cues(examples, training, stage)
+        rows = _training_rows(examples, cues, training)
+        [long] = examples.selectExpr("percentile(octet_length(text) - octet_length(replace(text, ' ')), 0.95)").first()
+    *weights, allowance, intercept = _descend(rows, len(cues) + 2, training.l2) if len(rows) else (0.0, -np.inf)
+    weighted = {cue: weight for cue, weight in zip(cues, weights) if weight}
+    return ToxicityModel(intercept, allowance, max(int(long or 0) + 1, MIN_PASSAGE_WORDS), weighted)
 
 
 def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cues, weights = pa.array(model.weights, pa.large_string()), np.array([*model.weights.values()])
+        weights = np.array([*model.weights.values()])
         for batch in text_slices(batches):
-            _, holders, held = _cues_held(batch["text"], cues)
-            logits = model.intercept + np.bincount(holders, weights[held], len(batch))
+            words, offsets = _words(batch["text"])
+            offsets, firsts = _passages(offsets, model.passage_words)
+            seen = _mentions(words, offsets, [*model.weights])
+            evidence = np.bincount(seen.texts, weights[seen.places] * seen.counts, len(offsets) - 1)
+            logits = model.intercept + np.maximum.reduceat(evidence - model.allowance * seen.log_lengths, firsts)
             yield batch.drop_columns(["text"]).append_column("score", pa.array(_sigmoid(logits)))
 
     scored = rows.mapInArrow(score, f"{rows.drop('text').schema.toDDL()}, score double")
@@ -221,7 +258,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row for each row of `documents`, repeated ones too: `doc_id`, `score` from 0 to 1, and `predicted`.
 
     Only the whole text is read; `predicted` is 1 from a score of exactly 0.5. A null or empty text has no cues,
-    and so the lowest score there is. A null id is handed on.
+    and so the score of the intercept. A null id is handed on.
     """
     return _scored(texts(documents), model)
 

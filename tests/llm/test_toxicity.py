@@ -35,7 +35,7 @@ def test_the_penalty_stops_false_alarms_on_neutral_mentions(spark, biased):
 
 
 def test_odd_rows_are_scored_and_filtered(spark):
-    model = ToxicityModel(-3.0, {"one": 3.0, "blor-": 9.0})
+    model = ToxicityModel(-3.0, 0.0, 500, {"one": 3.0, "blork-": 9.0})
     rows = [*odd_rows(), (5, "blorkish", None), (None, "blorks", "a")]
     table = documents(spark, rows)
     expected = [(doc_id, int(text in ("One", "blorkish", "blorks"))) for doc_id, text, _ in rows]
