@@ -23,6 +23,8 @@ from holdfast.llm.html_blocks import Block, Element, read_page
 LAYOUT_TAGS = frozenset(("html", "main", "article", "div", "section", "form"))
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 SMOOTHING = 0.75
+# A headline over less of the page's text than this is taken for the name of the site.
+LEAST_HOME_SHARE = 0.05
 # The weight of paths outside the part of the page that the headline leads, if that is an article element or not.
 OUTSIDE_ARTICLE, OUTSIDE_DIVISION = 0.005, 0.2
 
@@ -72,7 +74,7 @@ def _home(elements: list[Element], blocks: list[Block]) -> Element:
     declared = (element for element in elements if element.tag in ("article", "main") and sizes[element])
     choices = chain(
         (element for element in around if element.tag == "article"),
-        (element for element in around if sizes[element]),
+        (element for element in around if sizes[element] > LEAST_HOME_SHARE * sizes[elements[0]]),
         sorted(declared, key=sizes.__getitem__, reverse=True),
     )
     return next(choices, elements[0])
@@ -93,14 +95,18 @@ def _places(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element,
     return places, OUTSIDE_ARTICLE if home.tag in ("article", "main") else OUTSIDE_DIVISION
 
 
-def _smoothed(features: np.ndarray, divisions: np.ndarray, paths: np.ndarray) -> np.ndarray:
-    """Pull each path's features towards the highest in its division, or in a division that encloses it in the text."""
+def _smoothed(features: np.ndarray, divisions: np.ndarray, paths: np.ndarray, headlines: np.ndarray) -> np.ndarray:
+    """Pull each path's features towards the highest in its division.
+
+    The best division also lends its features to the headlines, and to paths that lie wholly between its blocks.
+    """
     peaks = np.zeros((divisions.max() + 1, features.shape[1]))
     np.maximum.at(peaks, divisions, features)
     neighbours = peaks[divisions]
     best = peaks.prod(axis=1).argmax()
     first, last = np.flatnonzero(divisions[paths] == best)[[0, -1]]
-    neighbours[np.setdiff1d(paths[first:last], np.append(paths[:first], paths[last + 1 :]))] = peaks[best]
+    enclosed = np.setdiff1d(paths[first:last], np.append(paths[:first], paths[last + 1 :]))
+    neighbours[enclosed] = neighbours[headlines] = peaks[best]
     return (1 - SMOOTHING) * features + SMOOTHING * neighbours
 
 
@@ -124,7 +130,8 @@ def main_text(page: str, threshold: float = 0.35) -> str:
     weights = unlinked * [1 if place.at_home else outside for place in path_places]
     features = np.stack([length, length / nodes, marks, marks / nodes], axis=1) * weights[:, None]
     divisions = _numbered((place.division, place.at_home) for place in path_places)
-    scores = _smoothed(features, divisions, paths).prod(axis=1) ** (1 / 4) * unlinked
+    headlines = paths[[block.element.tag == "h1" and places[block.element].at_home for block in blocks]]
+    scores = _smoothed(features, divisions, paths, headlines).prod(axis=1) ** (1 / 4) * unlinked
     chosen = (scores > 0) & (scores >= threshold * scores.max())
     return " ".join(block.text for block, path in zip(blocks, paths) if chosen[path])
 
