@@ -71,7 +71,7 @@ def _card() -> Format:
     completed = f"array_append(account, (10 - {_luhn_remainder('array_append(account, 0)')}) % 10)"
     number = let(completed, account=f"array_prepend(digits, {_DECIMALS}[0])")
     return Format(
-        r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})",
+        r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
         f"{_luhn_remainder(_DECIMALS)} = 0",
         f"transform(slice({_DECIMALS}, 2, size({_DECIMALS}) - 2), d -> {_place('d', 10)})",
         _woven("value", "[0-9]", f"CAST({number} AS array<string>)"),
