@@ -1,4 +1,6 @@
-"""Loading CSV deliveries."""
+"""Loading CSV deliveries. The malformed files are made up for the tests."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,22 @@ def test_files_on_disk_give_the_same_records(spark, tmp_path, whole_file_bytes):
     assert_same_rows(from_disk, records_of_table(frame(spark, "export_files", FILES)))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20], ids=["in blocks", "whole"])
+def test_stray_quotes_and_line_ends_read_as_a_csv_reader_reads_them(spark, tmp_path, root, whole_file_bytes):
+    chance, pieces = random.Random(0), ['5" disk', '"', '""', ",", ',"', "é", "\n", "\r\n", "\r"]
+    texts = ["".join(chance.choices(pieces, k=size)) for size in [3000, 3000, *range(20)]]
+    texts += ["\n".join(['Pro,5" disk', *["Pro,1"] * 999]), 'Pro,"open\n', 'Pro,"open\r']
+    files = [
+        {"file_name": f"{number:02}.csv", "feed": "catalog", "content": f"{'\N{BOM}' * (number % 2)}{HEADER}\r\n{text}"}
+        for number, text in enumerate(texts)
+    ]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    bronze.load_bronze(records_of_folder(session, write_files(tmp_path, files), whole_file_bytes), root)
+    loaded = bronze.read_bronze(spark, root, "catalog").drop("row_id", "ingested_at")
+    assert_same_rows(loaded, expected_rows(files, "catalog"))
+
+
 def test_a_dominant_file_is_parsed_by_many_tasks(spark):
     content = "\n".join([HEADER, *map(str, range(bronze.SMALL_FILE_RECORDS + 1))])
     files = frame(spark, "export_files", [{"file_name": "large.csv", "feed": "catalog", "content": content}])
