@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import clipped, ratio_or
 from holdfast.functions.sql import aliased, literal, named
@@ -71,7 +70,7 @@ def sweep(predictions: DataFrame, by: Sequence[str], thresholds_pct: Sequence[in
 def curve(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """One `step` per distinct `score`, highest first, with the `tp` and `fp` of alerting down to it."""
     points = predictions.groupBy(*by, *named(score="predicted")).agg(*named(**_CLASS_COUNTS, one="1L"))
-    return running_totals(points, by, [F.desc("score")], ["hits", "misses", "one"]).selectExpr(
+    return running_totals(points, by, ["-score"], ["hits", "misses", "one"]).selectExpr(
         *by,
         "running_one AS step",
         "score",

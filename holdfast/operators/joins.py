@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.storage import checkpointed
+from holdfast.sources.storage import measured
 
 BROADCAST_LIMIT_BYTES = 32 << 20
 
@@ -14,6 +14,5 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     Left to itself, Spark learns the size of an aggregate only after it has begun to shuffle the
     large side. Beyond the limit the join is an ordinary one, which adaptive execution splits on skew.
     """
-    side = checkpointed(side)
-    size = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    side, size = measured(side, "sum(octet_length(to_json(struct(*))))")
     return F.broadcast(side) if size <= limit_bytes else side

@@ -1,69 +1,91 @@
 """Running aggregates and positions over groups of any size.
 
-A window sorts each group in one task. Here rows are range-partitioned on (group, order) instead, so
-a large group spans many slices. Each slice is worked through on its own, starting from a one-row
-summary of the slices before it. The results are exact.
+A window sorts each group in one task. Here fixed bounds cut the rows, in the order of (group, order), into
+slices of bounded size, so a large group spans many. Each slice is worked through on its own, starting from
+a one-row summary of the slices before it. The rows are shuffled once, and the results are exact.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import named
-from holdfast.sources.storage import checkpointed
+from holdfast.functions.sql import aliased, listed, named, quoted
+from holdfast.sources.storage import checkpointed, measured
 
 Order = Sequence[str | Column]
 
+SLICE_ROWS = 250_000
+_SAMPLES_PER_SLICE = 20
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint fixes them for all readers and task retries.
-    return checkpointed(rows.repartitionByRange(*by, *order).selectExpr("*", "spark_partition_id() AS _slice"))
 
+def _with_slice(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Add `_slice`, by a binary search among bounds that are drawn once, from a sample."""
+    slices = math.ceil(count / SLICE_ROWS)
+    key = f"struct({', '.join(aliased({f'key_{place}': key for place, key in enumerate(keys)}))})"
+    sample = rows.sample(min(1.0, _SAMPLES_PER_SLICE / SLICE_ROWS), seed=0)
+    ordered = sample.selectExpr(f"sort_array(collect_list({key})) AS keys")
+    picked = f"transform(sequence(1L, {slices - 1}L), slice -> get(keys, int(slice * size(keys) div {slices})))"
+    bounds = checkpointed(ordered.selectExpr(f"{picked} AS bounds")).scalar()
+    steps = listed(2**power for power in reversed(range(slices.bit_length())))
+    found = f"aggregate(array({steps}), 0, (at, step) -> if(get(_bounds, at + step - 1) <= _key, at + step, at))"
+    searched = rows.withColumns({"_key": F.expr(key), "_bounds": bounds})
+    return searched.selectExpr("* EXCEPT (_key, _bounds)", f"{found} AS _slice")
 
-def _earlier(by: Sequence[str], order: Order):
-    return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
+def _sliced(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], summary: Mapping[str, str], carried: Mapping[str, str]
+) -> DataFrame:
+    """Add `_slice`, and the `carried` columns where a row's group spans several slices; elsewhere they are null.
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Order, measures: Sequence[str]) -> DataFrame:
-    """Add `running_<m>`, the sum of each measure up to and including the row, and `total_<m>`, its group's sum.
-
-    Group keys must not be null, and `order` must leave no ties within a group.
+    They are window expressions over `slices`, the group's slices in order, each with the aggregates of `summary`.
     """
-    slices = _sliced(rows, by, order)
-    keys = [*by, "_slice"]
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    carried = (
-        slices.groupBy(*keys)
-        .agg(*named(**{name: f"sum({name})" for name in measures}))
-        .selectExpr(
-            *keys,
-            *(f"sum({name}) OVER ({group} ORDER BY _slice) - {name} AS running_{name}" for name in measures),
-            *(f"sum({name}) OVER ({group}) AS total_{name}" for name in measures),
-        )
+    rows, count = measured(rows, "count(*)")
+    if count <= SLICE_ROWS:
+        return rows.selectExpr("*", "0 AS _slice", *aliased(dict.fromkeys(carried, "NULL")))
+    rows, keys, group = _with_slice(rows, count, [*by, *order]), [*by, "_slice"], f"PARTITION BY {', '.join(by) or 0}"
+    windows = {name: expression.format(slices=f"{group} ORDER BY _slice") for name, expression in carried.items()}
+    spanning = (
+        rows.groupBy(*keys)
+        .agg(*named(**summary))
+        .selectExpr(*keys, *aliased(windows), f"count(*) OVER ({group}) AS _slices")
+        .where("_slices > 1")
     )
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {f"running_{name}": F.sum(name).over(so_far) + F.col(f"running_{name}") for name in measures}
-    return slices.join(carried, keys).withColumns(sums).drop("_slice")
+    # Only the first and the last group of a slice can reach beyond it.
+    return rows.join(F.broadcast(spanning.drop("_slices")), keys, "left")
+
 
+def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add `running_<m>`, the sum of each measure up to and including the row, and `total_<m>`, its group's sum.
 
-def with_rank(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    Group keys must not be null. `order` holds expressions that ascend, and must leave no ties within a group.
+    """
+    part, carried, sums = f"PARTITION BY {', '.join([*by, '_slice'])}", {}, {}
+    so_far = f"{part} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
+    for name in measures:
+        carried[f"_before_{name}"] = f"sum({name}) OVER ({{slices}} {_EARLIER})"
+        carried[f"_all_{name}"] = f"sum({name}) OVER ({{slices}} {_ALL})"
+        sums[f"running_{name}"] = f"sum({name}) OVER ({so_far}) + coalesce(_before_{name}, 0)"
+        sums[f"total_{name}"] = f"coalesce(_all_{name}, sum({name}) OVER ({part} ORDER BY {', '.join(order)} {_ALL}))"
+    slices = _sliced(rows, by, order, {name: f"sum({name})" for name in measures}, carried)
+    return slices.selectExpr(*map(quoted, rows.columns), *aliased(sums))
+
+
+def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add each row's `rank` in its group, from 1, and the `group_size`."""
     counted = running_totals(rows.selectExpr("*", "1L AS _one"), by, order, ["_one"])
     return counted.drop("_one").withColumnsRenamed({"running__one": "rank", "total__one": "group_size"})
 
 
-def with_earlier_maximum(rows: DataFrame, by: Sequence[str], order: Order, measure: str) -> DataFrame:
+def with_earlier_maximum(rows: DataFrame, by: Sequence[str], order: Sequence[str], measure: str) -> DataFrame:
     """Add `earlier_maximum`, the greatest measure among the group's earlier rows; null if they have none."""
-    slices = _sliced(rows, by, order)
-    keys = [*by, "_slice"]
-    carried = (
-        slices.groupBy(*keys)
-        .agg(F.max(measure).alias(measure))
-        .select(*keys, F.max(measure).over(_earlier(by, ["_slice"])).alias("earlier_maximum"))
-    )
-    greatest = F.greatest("earlier_maximum", F.max(measure).over(_earlier(keys, order)))
-    return slices.join(carried, keys).withColumn("earlier_maximum", greatest).drop("_slice")
+    highest = f"max({measure})"
+    slices = _sliced(rows, by, order, {measure: highest}, {"_before": f"{highest} OVER ({{slices}} {_EARLIER})"})
+    own = f"{highest} OVER (PARTITION BY {', '.join([*by, '_slice'])} ORDER BY {', '.join(order)} {_EARLIER})"
+    return slices.selectExpr(*map(quoted, rows.columns), f"greatest(_before, {own}) AS earlier_maximum")
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:

@@ -46,6 +46,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """Like `checkpointed`, together with a count or sum that is taken in the same job."""
+    seen = Observation()
+    return checkpointed(frame.observe(seen, *named(total=aggregate))), seen.get["total"] or 0
+
+
 def stored(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the table at `path` with a frame, and return it as read from there."""
     frame.write.parquet(path, mode="overwrite", partitionBy=partition_by or None)

@@ -35,11 +35,10 @@ def skewed():
     return pd.DataFrame({"g": groups, "at": np.arange(3000), "x": random.integers(-50, 500, 3000)})
 
 
-@pytest.mark.parametrize("slices", [1, 8])
-def test_running_aggregates_cross_slices(spark, skewed, slices):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", slices)
-    rows, groups = session.createDataFrame(skewed.sample(frac=1, random_state=1)), skewed.groupby("g")["x"]
+@pytest.mark.parametrize("slice_rows", [ordering.SLICE_ROWS, 400, 7])
+def test_running_aggregates_cross_slices(spark, skewed, monkeypatch, slice_rows):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", slice_rows)
+    rows, groups = spark.createDataFrame(skewed.sample(frac=1, random_state=1)), skewed.groupby("g")["x"]
     totals = ordering.running_totals(rows, ["g"], ["at"], ["x"]).orderBy("at").toPandas()
     assert totals["running_x"].tolist() == groups.cumsum().tolist()
     assert totals["total_x"].tolist() == groups.transform("sum").tolist()
@@ -47,6 +46,14 @@ def test_running_aggregates_cross_slices(spark, skewed, slices):
     np.testing.assert_array_equal(maxima["earlier_maximum"], groups.transform(lambda x: x.cummax().shift()))
 
 
+def test_running_totals_shuffle_the_rows_once_and_spread_a_large_group(spark, skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 50)
+    totals = ordering.running_totals(spark.createDataFrame(skewed), ["g"], ["-at"], ["x"])
+    # The plan lists the side of the rows first, and then the summaries that are broadcast to them.
+    assert physical_plan(totals).partition("BroadcastExchange")[0].count("Exchange") == 1
+    assert max(totals.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts()) < 1000
+
+
 def test_positions_have_no_gaps(spark, skewed):
     placed = ordering.with_position(spark.createDataFrame(skewed), [F.desc("g"), "at"]).orderBy("position").toPandas()
     assert placed["position"].tolist() == list(range(1, 3001))
