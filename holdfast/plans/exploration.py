@@ -1,12 +1,15 @@
 """The data behind every exploration chart of the raw export, in one run."""
 
+import uuid
+from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.plans import churn_rates, cleaning, cohorts, distributions
 from holdfast.session import concurrently
-from holdfast.sources.storage import checkpointed, local_frame, staged, store_reports
+from holdfast.sources.files import read_text, write_text
+from holdfast.sources.storage import checkpointed, local_frame, scratch, store_reports
 
 _FROM_VALUE_COUNTS = (
     distributions.box_stats,
@@ -28,19 +31,27 @@ _FROM_READINGS = (
 )
 
 
+def current_report(spark: SparkSession, folder: str) -> str:
+    """The folder that holds the last complete report, each data set under its name."""
+    return f"{folder}/{read_text(spark, f'{folder}/CURRENT')}"
+
+
 def write_exploration_report(exports: DataFrame, folder: str) -> DataFrame:
-    """Replace the fourteen data sets in `folder`, and return each one's `row_count`.
+    """Replace the report under `folder` by fourteen new data sets, and return each one's `row_count`.
 
-    The raw text is read twice in all: once to count values, once to parse the columns that charts relate.
+    A report is built in an empty folder of its own, which the file `CURRENT` names once it is complete. So readers
+    never see a part of an earlier report, nor of a run that stopped. The raw text is read twice in all: once to
+    count values, once to parse the columns that charts relate.
     """
-    spark = exports.sparkSession
+    spark, edition = exports.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     counted = [*distributions.COUNTED_CATEGORIES, *distributions.BOXED_NUMBERS]
-    inputs = concurrently(
-        spark,
-        {
+    with scratch(spark, "readings") as stage:
+        sources = {
             _FROM_VALUE_COUNTS: lambda: checkpointed(cleaning.raw_value_counts(exports, counted)),
-            _FROM_READINGS: lambda: staged(cohorts.readings(exports), "readings"),
-        },
-    )
-    reports = {chart.__name__: partial(chart, source) for charts, source in inputs.items() for chart in charts}
-    return local_frame(spark, store_reports(spark, folder, reports).items(), "dataset string, row_count bigint")
+            _FROM_READINGS: lambda: stage(cohorts.readings(exports)),
+        }
+        inputs = concurrently(spark, sources)
+        reports = {chart.__name__: partial(chart, source) for charts, source in inputs.items() for chart in charts}
+        counts = store_reports(spark, f"{folder}/{edition}", reports)
+    write_text(spark, f"{folder}/CURRENT", edition)
+    return local_frame(spark, counts.items(), "dataset string, row_count bigint")

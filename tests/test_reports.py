@@ -1,9 +1,12 @@
 """Stored reports, feature selection, the worklist, and the shape of the plans behind some queries."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from holdfast.plans import correlations, worklist
-from holdfast.plans.exploration import write_exploration_report
+from holdfast.plans.exploration import current_report, write_exploration_report
 from holdfast.queries import evaluation, exploration, profiles
 from holdfast.schema import FEATURES, LIFETIME_VALUE
 from holdfast.sources.tables import read_table
@@ -18,11 +21,27 @@ def test_exploration_report_stores_every_chart_and_replaces_the_last_report(spar
     for name, count in counts.items():
         expected = stated(small, name)
         assert count == len(expected)
-        assert_same_rows(spark.read.parquet(f"{root}/{name}"), expected)
+        assert_same_rows(spark.read.parquet(f"{current_report(spark, root)}/{name}"), expected)
+
+    first = current_report(spark, root)
+    Path(first, "old_chart").mkdir()
+    with pytest.raises(AnalysisException):
+        write_exploration_report(exports.drop("csat"), root)
+    assert current_report(spark, root) == first
 
     emptied = dict(write_exploration_report(exports.where("row_id < 0"), root).collect())
     assert emptied == dict.fromkeys(counts, 0) | {"category_counts": 15}
-    assert {name: spark.read.parquet(f"{root}/{name}").count() for name in counts} == emptied
+    stored = Path(current_report(spark, root)).iterdir()
+    assert {folder.name: spark.read.parquet(str(folder)).count() for folder in stored} == emptied
+
+
+def test_the_correlation_reports_are_stored(spark, medium, gold, root):
+    correlations.write_correlation_report(gold, root)
+    for report, statement in ("strongest", "correlation_analysis"), ("redundant_pairs", "redundant_feature_pairs"):
+        assert_same_rows(spark.read.parquet(f"{root}/{report}"), stated(medium, statement))
+    matrix = stated(medium, "correlation_matrix")
+    assert_same_rows(spark.read.parquet(f"{root}/silver_matrix"), matrix)
+    assert_same_rows(spark.read.parquet(f"{root}/silver_notable"), matrix.filter(matrix["notable"]))
 
 
 def test_a_rejected_feature_causes_no_rejection(spark):
