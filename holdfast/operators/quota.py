@@ -6,18 +6,18 @@ before. Calls are partitioned by slot, never by caller alone, and a very full sl
 
 Whether a call is accepted depends on which earlier ones were, and that much is sequential. But it
 matters only where two neighbouring slots hold more calls than the quota. Only those stretches are
-replayed, as counts per instant and in legs of bounded size.
+replayed: their slots are sorted and packed in parallel, as counts per instant, and one streaming pass folds them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
-from holdfast.sources.storage import checkpointed, staged
+from holdfast.sources.storage import checkpointed
 
 SECOND = 1_000_000
 TASK_ROWS = 2_000_000
@@ -49,58 +49,69 @@ def demand(calls: DataFrame, by: Sequence[str], window_s: int) -> DataFrame:
     return events.selectExpr(*by, "quota", "instant", "change AS n", f"{level} AS demand").where("n > 0")
 
 
-def _replay(ticks: pd.DataFrame, window: int) -> pd.DataFrame:
-    """The accepted part of one leg's calls. Each step gives every unit of quota to the next call that may have it."""
-    ticks = ticks.sort_values("instant")
-    instants = ticks["instant"].to_numpy()
-    calls_before = np.concatenate([[0], ticks["n"].to_numpy().cumsum()])
-    units = np.arange(ticks["quota"].iloc[0])
+def _replay(instants: np.ndarray, counts: np.ndarray, quota: int, window: int) -> np.ndarray:
+    """The instant of each accepted call. Each step gives every unit of quota to the next call that may have it."""
+    calls_before = np.append(0, counts.cumsum())
+    units = np.arange(quota)
     takers, taken_at = units, [units[:0]]
     while len(takers := takers[takers < calls_before[-1]]):
         taken_at.append(np.searchsorted(calls_before, takers, side="right") - 1)
         first_allowed = calls_before[np.searchsorted(instants, instants[taken_at[-1]] + window)]
         queue = units[: len(takers)]
         takers = np.maximum.accumulate(np.maximum(first_allowed - queue, takers[-1] + 1)) + queue
-    where, accepted = np.unique(np.concatenate(taken_at), return_counts=True)
-    return ticks.iloc[where].assign(n=accepted)
+    return instants[np.concatenate(taken_at)]
+
+
+def _fold(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Replace packed ticks, sorted by stretch and time, by the instants of the calls that are accepted.
+
+    The last `quota` accepted calls are all the state there is. They fit the quota, so replaying them restores it.
+    """
+    stretch, held = None, None
+    for batch in batches:
+        accepted = []
+        for own_stretch, quota, ticks in zip(batch["stretch"].to_pylist(), batch["quota"].to_pylist(), batch["ticks"]):
+            if own_stretch != stretch:
+                stretch, held = own_stretch, np.empty(0, np.int64)
+            instants, counts = (column.to_numpy() for column in ticks.values.flatten())
+            taken = _replay(np.append(held, instants), np.append(np.ones_like(held), counts), quota, window)
+            accepted.append(taken[len(held) :])
+            held = taken[-quota:]
+        yield batch.select(["stretch", "quota"]).append_column("accepted", pa.array(accepted, pa.list_(pa.int64())))
 
 
 def _crowded_slots(ticks: DataFrame, by: Sequence[str], task_rows: int) -> DataFrame:
-    """The slots where a call may be refused, each with its `stretch`, its `leg` of that, and the `lanes` it needs."""
-    holder = f"PARTITION BY {', '.join(by)}"
+    """The slots where a call may be refused, each with its `stretch` of such slots and the `lanes` that it needs."""
+    holder = f"PARTITION BY {', '.join(by)} ORDER BY slot"
     # These windows see one row per slot, so the calendar bounds them.
+    stretch = f"struct({', '.join(by)}, slot - row_number() OVER ({holder}) AS number)"
     return (
         ticks.groupBy(*by, "quota", "slot")
-        .agg(*named(calls="sum(n)", instants="count(*)"))
-        .selectExpr("*", f"sum(calls) OVER ({holder} ORDER BY slot RANGE 1 PRECEDING) AS near")
+        .agg(*named(calls="sum(n)"))
+        .selectExpr("*", f"sum(calls) OVER ({holder} RANGE 1 PRECEDING) AS near")
         .where("near > quota")
-        .selectExpr("*", f"slot - row_number() OVER ({holder} ORDER BY slot) AS stretch")
-        .selectExpr("*", f"sum(instants) OVER ({holder}, stretch ORDER BY slot) - instants AS done")
-        .selectExpr(
-            *by,
-            "slot",
-            "stretch",
-            f"dense_rank() OVER ({holder}, stretch ORDER BY done div {task_rows}) AS leg",
-            f"ceil(calls / {task_rows}) AS lanes",
-        )
+        .selectExpr(*by, "slot", f"{stretch} AS stretch", f"ceil(calls / {task_rows}) AS lanes")
     )
 
 
-def _accepted_ticks(ticks: DataFrame, crowded: DataFrame, by: Sequence[str], window: int, legs: int) -> DataFrame:
+def _accepted_ticks(ticks: DataFrame, crowded: DataFrame, by: Sequence[str], window: int) -> DataFrame:
     """How many calls are accepted at each instant."""
     keys = [*by, "slot"]
-    contested = ticks.join(crowded.drop("lanes"), keys).selectExpr("*", "true AS own")
-    if legs > 1:
-        contested = staged(contested.repartition(*by, "stretch", "leg"), "contested-calls", "leg")
-    accepted = latest = ticks.join(crowded, keys, "left_anti")
-    for leg in range(1, legs + 1):
-        # The calls accepted in the slot before a leg fit the quota, so replaying them first restores its state.
-        before = crowded.where(f"leg = {leg}").groupBy(*by, "stretch").agg(*named(slot="min(slot) - 1", own="false"))
-        work = contested.where(f"leg = {leg}").drop("leg").unionByName(latest.join(before, keys))
-        replayed = work.groupBy(*by, "stretch").applyInPandas(lambda rows: _replay(rows, window), work.schema)
-        latest = checkpointed(replayed.where("own").drop("stretch", "own"))
-        accepted = accepted.unionByName(latest)
-    return accepted
+    # A stretch is replayed from the slot before it, whose calls are all accepted and may still hold quota.
+    lead_ins = crowded.groupBy(*by, "stretch").agg(*named(slot="min(slot) - 1", lanes="1L"))
+    replayed = crowded.unionByName(lead_ins)
+    # A very full slot is packed by the second, which holds a million instants at most.
+    packed = (
+        ticks.join(replayed, keys)
+        .groupBy("stretch", "quota", "slot", *named(piece=f"if(lanes > 1, instant div {SECOND}, 0)"))
+        .agg(*named(ticks="sort_array(collect_list(struct(instant, n)))"))
+        .repartition("stretch")
+        .sortWithinPartitions("stretch", "slot", "piece")
+    )
+    schema = f"{packed.select('stretch', 'quota').schema.toDDL()}, accepted array<bigint>"
+    folded = packed.mapInArrow(lambda batches: _fold(batches, window), schema)
+    accepted = _ticks(folded.selectExpr("stretch.*", "quota", "explode(accepted) AS instant"), by, window)
+    return ticks.join(replayed, keys, "left_anti").unionByName(accepted)
 
 
 def _in_lanes(events: DataFrame, ticks: DataFrame, crowded: DataFrame, by: Sequence[str], task_rows: int) -> DataFrame:
@@ -137,11 +148,10 @@ def decide(calls: DataFrame, by: Sequence[str], window_s: int, task_rows: int =
     window, calls = window_s * SECOND, checkpointed(calls)
     ticks = checkpointed(_ticks(calls, by, window))
     crowded = checkpointed(_crowded_slots(ticks, by, task_rows))
-    legs, lanes = crowded.selectExpr("coalesce(max(leg), 0)", "coalesce(max(lanes), 1)").first()
-    taken = _changes(_accepted_ticks(ticks, crowded, by, window, legs), by, window)
+    taken = _changes(_accepted_ticks(ticks, crowded, by, window), by, window)
     asked = calls.selectExpr("*", _slot(window), f"{_CALL} AS kind", "0L AS change")
     events, keys = asked.unionByName(taken, allowMissingColumns=True), [*by, "slot"]
-    if lanes > 1:
+    if not crowded.where("lanes > 1").isEmpty():
         events, keys = _in_lanes(events, ticks, crowded, by, task_rows), [*keys, "lane"]
 
     part = f"PARTITION BY {', '.join(keys)}"

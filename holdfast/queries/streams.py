@@ -49,4 +49,5 @@ def stream_call_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide the sliding one-minute quota continuously over the arriving access log."""
     folder = new_folder(spark, "call-quota")
     quota.decide_calls(stream_table(spark, data_dir, "service_calls"), folder)
-    return quota.decided_calls(spark, folder, ended=True)
+    quota.close_log(spark, folder)
+    return quota.decided_calls(spark, folder)

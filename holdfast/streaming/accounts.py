@@ -18,7 +18,7 @@ def _table(folder: str) -> KeyedTable:
     def resolve(rows: DataFrame) -> DataFrame:
         return cleaning.first_records(rows).drop("removed")
 
-    return KeyedTable(f"{folder}/clients", ddl(_STORED_TYPES), resolve)
+    return KeyedTable(f"{folder}/clients", ddl(_STORED_TYPES), KEY, resolve)
 
 
 def keep_clean_accounts(bronze: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

@@ -13,7 +13,7 @@ from holdfast.session import concurrently
 from holdfast.sources.files import matching
 from holdfast.sources.storage import local_frame, stored
 from holdfast.streaming.runner import run_batches
-from holdfast.streaming.sinks import DailyLog, days_of, replace_partitions
+from holdfast.streaming.sinks import DailyLog, days_of, event_time, replace_partitions
 
 _REPORT_TYPES = {"day": "date", "column_name": "string", "n_current": "bigint", "psi": "double", "verdict": "string"}
 
@@ -35,13 +35,13 @@ def monitor_drift(requests: DataFrame, extracts: DataFrame, folder: str, *, ever
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         rows = read_predictions(batch, REDUCED_FEATURES).where("has_data")
-        rows = rows.selectExpr("request_id", "day", *feature_columns(REDUCED_FEATURES)).distinct()
+        rows = rows.selectExpr("request_id", "day", "minute", *feature_columns(REDUCED_FEATURES)).distinct()
         counted = seen.earlier_keys("request_id", batch, batch_id)
         new = stored(rows.join(counted, "request_id", "left_anti"), f"{folder}/incoming")
         counts = drift.condensed(sample_counts(new, REDUCED_FEATURES, by), profile, by)
         jobs = {
             "days": lambda: days_of(new),
-            "ids": lambda: seen.append(new.select("request_id", "day"), batch_id),
+            "ids": lambda: seen.append(new.select("request_id", "day", "minute"), batch_id),
             "counts": lambda: tallies.append(counts.repartition("day"), batch_id),
         }
         days = concurrently(spark, jobs)["days"]
@@ -49,7 +49,7 @@ def monitor_drift(requests: DataFrame, extracts: DataFrame, folder: str, *, ever
         report = drift.stability_indexes(totals, profile, by).drop("bins")
         replace_partitions(report.repartition("day"), f"{folder}/report", "day")
 
-    return run_batches(requests.selectExpr("request_id", "date(received_at) AS day", "body"), revise, folder, every)
+    return run_batches(requests.selectExpr("request_id", *event_time("received_at"), "body"), revise, folder, every)
 
 
 def daily_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from holdfast.operators import quota
 from holdfast.plans.access import BUDGET, SERVICE_POLICY, QuotaPolicy, budgeted, microseconds
 from holdfast.schema import ddl
+from holdfast.sources.files import matching, write_text
 from holdfast.sources.storage import stored
 from holdfast.streaming.runner import run_batches
-from holdfast.streaming.sinks import DailyLog, last_batch, mark_batch
+from holdfast.streaming.sinks import DailyLog, event_time, last_batch, mark_batch
 
 MAX_DELAY_S = 600
 
 _DECISION_TYPES = {"call_id": "bigint", "caller": "string", "budget": "string", "outcome": "string", "remaining": "int"}
-_CALL_COLUMNS = ("call_id", *BUDGET, "quota", "instant", "horizon", "day")
+_CALL_COLUMNS = ("call_id", *BUDGET, "quota", "instant", "horizon", "day", "minute")
 
 
 def _decisions(folder: str) -> DailyLog:
@@ -59,14 +60,23 @@ def _verdicts(calls: DataFrame, window_s: int) -> DataFrame:
     )
 
 
+def _write(folder: str, verdicts: DataFrame, batch_id: int) -> None:
+    _decisions(folder).append(verdicts.where("NOT written").select(*_DECISION_TYPES, "day", "minute"), batch_id)
+
+
 def _decide_batch(folder: str, policy: QuotaPolicy, batch: DataFrame, batch_id: int) -> None:
     spark, decisions = batch.sparkSession, _decisions(folder)
-    calls = budgeted(batch, policy, "horizon", "day", "false AS written")
+    if matching(spark, f"{folder}/_closed"):
+        if batch_id == last_batch(spark, folder):
+            # Spark replays a batch whose commit it has lost. This one was stored whole before the log was closed.
+            return
+        raise RuntimeError(f"the log under {folder} was closed, so it takes no more calls")
+    calls = budgeted(batch, policy, "horizon", "day", "minute", "false AS written")
     calls = calls.join(decisions.earlier_keys("call_id", batch, batch_id), "call_id", "left_anti")
     if batch_id > 0:
         calls = _with_carried(calls, spark.read.parquet(_verdicts_path(folder, batch_id - 1)))
     verdicts = stored(_verdicts(stored(calls, f"{folder}/incoming"), policy.window_s), _verdicts_path(folder, batch_id))
-    decisions.append(verdicts.where("settled AND NOT written").select(*_DECISION_TYPES, "day"), batch_id)
+    _write(folder, verdicts.where("settled"), batch_id)
     mark_batch(spark, folder, batch_id)
 
 
@@ -81,14 +91,17 @@ def decide_calls(
     """Write each call's outcome, `accepted`, `refused` or `late`, to the table under `folder`, exactly once."""
     # A call's horizon is the earliest instant that a call logged with it, or later, can have without being late.
     horizon = f"{microseconds('logged_at')} - {max_delay_s * quota.SECOND}L"
-    calls = log.selectExpr("*", f"{horizon} AS horizon", "date(called_at) AS day")
+    calls = log.selectExpr("*", f"{horizon} AS horizon", *event_time("called_at"))
     return run_batches(calls, partial(_decide_batch, folder, policy), folder, every)
 
 
-def decided_calls(spark: SparkSession, folder: str, *, ended: bool = False) -> DataFrame:
-    """The final decisions so far. If the log has `ended`, the verdicts on its last calls are final as well."""
-    decisions = _decisions(folder).read(spark)
-    if ended and (batch_id := last_batch(spark, folder)) is not None:
-        last_calls = spark.read.parquet(_verdicts_path(folder, batch_id)).where("NOT settled")
-        decisions = decisions.where(f"batch <= {batch_id}").unionByName(last_calls, allowMissingColumns=True)
-    return decisions.select(*_DECISION_TYPES)
+def close_log(spark: SparkSession, folder: str) -> None:
+    """Declare that a stopped stream's log has ended, and store the verdicts on its last calls. It may be repeated."""
+    write_text(spark, f"{folder}/_closed", "")
+    if (batch_id := last_batch(spark, folder)) is not None:
+        _write(folder, spark.read.parquet(_verdicts_path(folder, batch_id)), batch_id)
+
+
+def decided_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored decisions, which are final. After `close_log` they cover every call."""
+    return _decisions(folder).read(spark).select(*_DECISION_TYPES)

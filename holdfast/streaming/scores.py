@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.models.trees import TreeModel
 from holdfast.plans import scoring, worklist
-from holdfast.schema import ddl
+from holdfast.schema import KEY, ddl
 from holdfast.sources.tree_tables import ModelId
 from holdfast.streaming.runner import run_batches
-from holdfast.streaming.sinks import DailyLog, KeyedTable
+from holdfast.streaming.sinks import DailyLog, KeyedTable, event_time
 
 _ANSWER_TYPES = {
     "request_id": "bigint",
@@ -36,10 +36,10 @@ def answer_requests(
     log = _answers(folder)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        answered = scoring.answers(batch, models).select(*_ANSWER_TYPES, "day").distinct()
+        answered = scoring.answers(batch, models).select(*_ANSWER_TYPES, "day", "minute").distinct()
         log.append(answered.join(log.earlier_keys("request_id", batch, batch_id), "request_id", "left_anti"), batch_id)
 
-    dated = requests.selectExpr("request_id", "endpoint", "date(received_at) AS day", "body")
+    dated = requests.selectExpr("request_id", "endpoint", *event_time("received_at"), "body")
     return run_batches(dated, answer, folder, every)
 
 
@@ -49,7 +49,7 @@ def stored_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scores(folder: str) -> KeyedTable:
-    return KeyedTable(f"{folder}/latest_scores", _SCORE_SCHEMA, worklist.latest_scores)
+    return KeyedTable(f"{folder}/latest_scores", _SCORE_SCHEMA, KEY, worklist.latest_scores)
 
 
 def keep_latest_scores(served: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:

@@ -3,9 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.functions.sql import listed, named
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.files import matching, read_text, write_text
 from holdfast.sources.storage import local_frame
 
@@ -24,44 +27,58 @@ def last_batch(spark: SparkSession, folder: str) -> int | None:
 class KeyedTable:
     """A table with one row per key, where `resolve` picks each key's row among any candidates.
 
-    An upsert writes only its own batch's winners, so its cost does not grow with the table. Every
-    `fold_every`-th one merges everything into a new base, and a reader resolves the base with the
-    batches since. Folders are reused in a ring, which bounds the space taken.
+    Keys are hashed into buckets, each stored as a base and the changes since. An upsert writes its batch's
+    winners as changes and, in turn, folds one bucket into a new base; the first batch is the base of all. A
+    reader resolves only the keys that have changes. Folders are reused in a ring, which bounds the space taken.
     """
 
     path: str
     schema: str
+    key: str
     resolve: Callable[[DataFrame], DataFrame]
-    fold_every: int = 32
+    buckets: int = 32
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/part-{batch_id % (2 * self.fold_every)}"
+        return f"{self.path}/part-{batch_id % (2 * self.buckets)}"
 
-    def _since_base(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        batches = range(batch_id - batch_id % self.fold_every, batch_id + 1)
-        return spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+    def _live(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The stored rows, as of a batch, that no later fold of their `bucket` has replaced."""
+        parts = []
+        for written in range(max(0, batch_id - self.buckets + 1), batch_id + 1):
+            folded = [later % self.buckets for later in range(written + 1, batch_id + 1)]
+            rows = spark.read.schema(f"{self.schema}, bucket int, base boolean").parquet(self._folder(written))
+            parts.append(rows.where(~rows["bucket"].isin(folded)))
+        return reduce(DataFrame.union, parts)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table. Batches are numbered from 0 without gaps."""
-        spark = rows.sparkSession
-        if batch_id > 0 and batch_id % self.fold_every == 0:
-            rows = rows.unionByName(self._since_base(spark, batch_id - 1))
-        self.resolve(rows).write.parquet(self._folder(batch_id), mode="overwrite")
-        mark_batch(spark, self.path, batch_id)
+        is_base = f"bucket = {batch_id % self.buckets}" if batch_id else "true"
+        if batch_id:
+            rows = rows.unionByName(self._live(rows.sparkSession, batch_id - 1).where(is_base).drop("bucket", "base"))
+        bucketed = self.resolve(rows).selectExpr("*", f"int(pmod(xxhash64({self.key}), {self.buckets})) AS bucket")
+        # Sorted files let a later fold skip the pages of all other buckets.
+        ordered = bucketed.selectExpr("*", f"{is_base} AS base").sortWithinPartitions("base", "bucket")
+        ordered.write.option("partitionOverwriteMode", "static").parquet(self._folder(batch_id), "overwrite", "base")
+        mark_batch(rows.sparkSession, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete upsert."""
         if (batch_id := last_batch(spark, self.path)) is None:
             return local_frame(spark, [], self.schema)
-        rows = self._since_base(spark, batch_id)
-        return self.resolve(rows) if batch_id % self.fold_every else rows
+        live = self._live(spark, batch_id)
+        base, changes = (live.where(side).drop("bucket", "base") for side in ("base", "NOT base"))
+        if batch_id == 0:
+            return base
+        changed = broadcast_if_small(changes.select(self.key))
+        contested = self.resolve(base.join(changed, self.key, "left_semi").unionByName(changes))
+        return base.join(changed, self.key, "left_anti").unionByName(contested)
 
 
 @dataclass(frozen=True)
 class DailyLog:
     """An append-only table, partitioned by the `day` of each row's event and by the `batch` that brought it.
 
-    Copies of a row share their day, so finding repeats takes only the keys of the days in a batch.
+    Copies of a row share their `event_time`, so finding repeats takes only the keys of the minutes in a batch.
     Unlike a state store, that needs no watermark: no row is ever too late.
     """
 
@@ -70,7 +87,7 @@ class DailyLog:
 
     def read(self, spark: SparkSession, days: Sequence[date] | None = None) -> DataFrame:
         """The rows of some days, or of all."""
-        schema = f"{self.schema}, day date, batch bigint"
+        schema = f"{self.schema}, minute int, day date, batch bigint"
         patterns = [f"{self.path}/day={day}" for day in (["*"] if days is None else days)]
         folders = [entry.path for pattern in patterns for entry in matching(spark, pattern)]
         if not folders:
@@ -78,15 +95,22 @@ class DailyLog:
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def earlier_keys(self, key: str, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The keys that earlier batches logged on any `day` of this batch."""
-        days = days_of(batch) if batch_id > 0 else []
-        return self.read(batch.sparkSession, days).where(f"batch < {batch_id}").select(key)
+        """The keys that earlier batches logged in any `minute` of this batch."""
+        minutes = dict(batch.groupBy("day").agg(*named(own="collect_set(minute)")).collect()) if batch_id else {}
+        wanted = " OR ".join(f"day = DATE '{day}' AND minute IN ({listed(own)})" for day, own in minutes.items())
+        logged = self.read(batch.sparkSession, [*minutes])
+        return logged.where(f"batch < {batch_id} AND ({wanted or 'false'})").select(key)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows, which have a `day`."""
+        """Add a batch's rows, which have a `day` and, if they have keys, a `minute`."""
         replace_partitions(rows.selectExpr("*", f"{batch_id}L AS batch"), self.path, "day", "batch")
 
 
+def event_time(timestamp: str) -> list[str]:
+    """The columns by which a `DailyLog` files an event: its `day`, and its `minute` of that day."""
+    return [f"date({timestamp}) AS day", f"60 * hour({timestamp}) + minute({timestamp}) AS minute"]
+
+
 def days_of(rows: DataFrame) -> list[date]:
     """The distinct values of `day`, which the calendar bounds."""
     return [row.day for row in rows.select("day").distinct().collect()]

@@ -16,7 +16,7 @@ def test_supplied_log(spark, medium):
     assert_same_rows(call_quota(spark, medium), brute_force.quota_decisions(table_rows(medium, "service_calls")))
 
 
-@pytest.mark.parametrize("task_rows", [15, quota.TASK_ROWS], ids=["many legs and lanes", "one of each"])
+@pytest.mark.parametrize("task_rows", [15, quota.TASK_ROWS], ids=["many lanes", "one lane"])
 def test_a_caller_that_stays_over_its_quota(spark, task_rows):
     calls = busy_log(1, 1500)
     floods = [call for call in calls[::150] for _ in range(40)]
@@ -26,6 +26,17 @@ def test_a_caller_that_stays_over_its_quota(spark, task_rows):
     assert_same_rows(found.select(*expected[0]), expected)
 
 
+def test_a_longer_stretch_over_the_quota_takes_no_more_jobs(spark):
+    def jobs(minutes):
+        calls = spark.range(minutes * 10).selectExpr("id call_id", "0 key", "3 quota", "id * 6000000 instant")
+        spark.sparkContext.setJobGroup(f"quota-{minutes}", "")
+        assert quota.decide(calls, ["key"], 60, task_rows=15).where("accepted").count() == 3 * minutes
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"quota-{minutes}"))
+
+    # Adaptive execution may turn a few more joins into broadcasts.
+    assert jobs(2000) <= jobs(3) + 3
+
+
 def test_demand_counts_ties_and_leaves_out_calls_a_minute_old(spark):
     start = datetime(2025, 3, 9, 2, 30, 30, 123456)
     calls = [

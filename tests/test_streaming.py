@@ -15,10 +15,10 @@ from holdfast.schema import REDUCED_FEATURES
 from holdfast.sources.storage import local_frame
 from holdfast.sources.tables import read_table, stream_table
 from holdfast.streaming import accounts, bronze, drift, quota, scores
-from holdfast.streaming.sinks import KeyedTable
+from holdfast.streaming.sinks import DailyLog, KeyedTable, event_time
 from tests import brute_force
 from tests.samples import FILES, TIGHT, busy_log, expected_rows, write_files
-from tests.support import arrow_table, assert_same_rows, only, stated, table_rows, unique
+from tests.support import arrow_table, assert_same_rows, only, physical_plan, stated, table_rows, unique
 
 
 def forget_last_commit(folder: str) -> None:
@@ -94,8 +94,29 @@ def test_latest_scores_ignore_arrival_order(spark, small, deliver, root):
     assert_same_rows(scores.latest_scores(spark, root), stated(small, "stream_latest_scores"))
 
 
+def latest_version(rows):
+    return last_per_key(rows, "key", ["version"])
+
+
+def test_a_small_batch_rewrites_a_small_part_of_a_keyed_table(spark, root):
+    table = KeyedTable(root, "key bigint, version int", "key", latest_version)
+    table.upsert(spark.range(32_000).selectExpr("id AS key", "0 AS version"), 0)
+    table.upsert(spark.range(10).selectExpr("id AS key", "1 AS version"), 1)
+    assert spark.read.parquet(f"{root}/part-1").count() < 1200
+    assert table.read(spark).selectExpr("count(*)", "sum(version)").first() == (32_000, 10)
+
+
+def test_a_small_batch_reads_only_the_keys_of_its_minutes(spark, root):
+    log, at = DailyLog(root, "id bigint"), "TIMESTAMP_NTZ '2025-03-09 00:00:00' + INTERVAL 1 SECOND * id"
+    events = spark.range(100_000).selectExpr("id", *event_time(at))
+    log.append(events, 0)
+    keys = log.earlier_keys("id", events.where("id IN (9000, 90000)"), 1)
+    assert sorted(row.id for row in keys.collect()) == [*range(9000, 9060), *range(90_000, 90_060)]
+    assert "EqualTo(minute,150)" in physical_plan(keys)
+
+
 def test_a_keyed_table_survives_folds_and_replays(spark, root):
-    table = KeyedTable(root, "key int, version int", lambda rows: last_per_key(rows, "key", ["version"]), fold_every=2)
+    table = KeyedTable(root, "key int, version int", "key", latest_version, buckets=2)
     assert table.read(spark).collect() == []
     expected = {}
     for batch_id in 0, 1, 2, 2, 3, 4, 4, 5:
@@ -107,6 +128,10 @@ def test_a_keyed_table_survives_folds_and_replays(spark, root):
 
 def test_requests_are_answered_once(spark, small, deliver, root):
     asked, models = table_rows(small, "score_requests"), saved_models(spark, small)
+    # Corrupted for the test: text behind the body, and a value that repeats a key.
+    body = next(row["body"] for row in asked if '"csat"' in (row["body"] or ""))
+    odd = [body + ',"x":1', body + ',"complete":true} garbage', body.replace('"csat"', '"csat":{"a":1,"a":2},"old"')]
+    asked += [asked[0] | {"request_id": -number, "body": text} for number, text in enumerate(odd, start=1)]
     deliver("score_requests", scrambled(asked), lambda stream: scores.answer_requests(stream, models, root))
     saved, found = brute_force.models(table_rows(small, "saved_trees")), scores.stored_answers(spark, root)
     expected = [brute_force.answer(row, saved) for row in unique(asked, "request_id")]
@@ -131,13 +156,17 @@ def test_late_requests_revise_their_day(spark, medium, deliver, root):
     assert_same_rows(found, only(expected, found.columns))
 
 
-def test_the_quota_carries_across_batches(spark, deliver, root):
+def test_the_quota_carries_across_batches(spark, deliver, tmp_path, root):
     calls = sorted(busy_log(2, 1200), key=lambda call: call["logged_at"])
     with_stragglers = calls + calls[::50]
     deliver("service_calls", with_stragglers, lambda stream: quota.decide_calls(stream, root, policy=TIGHT), parts=4)
     expected = call_outcomes(calls, TIGHT.default_limit, TIGHT.predict_limit)
-    assert_same_rows(quota.decided_calls(spark, root, ended=True), expected)
     assert 0 < quota.decided_calls(spark, root).count() < len(expected)
+    for _ in range(2):
+        quota.close_log(spark, root)
+        forget_last_commit(root)
+        quota.decide_calls(stream_table(spark, str(tmp_path), "service_calls"), root, policy=TIGHT)
+        assert_same_rows(spark.read.parquet(f"{root}/decisions").select(*expected[0]), expected)
 
 
 def test_the_supplied_log_is_decided_to_its_end(spark, small):
