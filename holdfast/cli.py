@@ -10,7 +10,19 @@ from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans import correlations, medallion, monitoring, scoring, study, training, tuning, worklist
+from holdfast.plans import (
+    comparison,
+    correlations,
+    medallion,
+    monitoring,
+    scoring,
+    segments,
+    serving,
+    study,
+    training,
+    tuning,
+    worklist,
+)
 from holdfast.plans.bronze import read_bronze
 from holdfast.plans.explain import store_contributions
 from holdfast.plans.exploration import write_exploration_report
@@ -19,6 +31,7 @@ from holdfast.session import start_session
 from holdfast.sources import model_store
 from holdfast.sources.deliveries import records_of_folder
 from holdfast.sources.storage import local_frame, stored
+from holdfast.sources.tables import SCHEMAS
 from holdfast.streaming.bronze import load_folder
 
 # Each model's training job, and the settings that `--settings` amends.
@@ -35,6 +48,7 @@ SEARCHES = {
     "churn-forest": tuning.tune_churn_forest,
     "value-boosted": tuning.tune_value_boosted,
 }
+_METRICS = "metric string, value string"
 
 
 def _given(options: argparse.Namespace, *names: str) -> dict[str, object]:
@@ -80,10 +94,24 @@ def train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         raise SystemExit(f"{options.model} takes no {', '.join(refused)}")
     if "settings" in arguments:
         arguments["settings"] = replace(settings, **options.settings)
-    trained = job(medallion.read_gold(spark, options.root), options.root, **arguments)
+    trained = job(medallion.read_gold(spark, options.root), None if options.no_save else options.root, **arguments)
+    if options.no_save:
+        return local_frame(spark, [(name, str(value)) for name, value in trained.metrics.items()], _METRICS)
     return store_contributions(trained).orderBy("rank") if options.explain else trained.predictions
 
 
+def compare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Train all six models without saving them, and compare them on TEST."""
+    return comparison.compare_models(medallion.read_gold(spark, options.root))
+
+
+def segment(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare each segment's own churn model with the global one, into ROOT/reports/segments."""
+    gold, folder = medallion.read_gold(spark, options.root), f"{options.root}/reports/segments"
+    predictions = stored(segments.segment_predictions(gold, **_given(options, "columns")), f"{folder}/predictions")
+    return stored(segments.segment_report(predictions), f"{folder}/report").orderBy(*segments.SEGMENT, "model")
+
+
 def tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Search one model's settings and save the winner."""
     gold = medallion.read_gold(spark, options.root)
@@ -100,6 +128,18 @@ def score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stored(scored.select(KEY, *worklist.SCORE_COLUMNS), f"{options.root}/scores")
 
 
+def answer(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Answer a Parquet table of prediction requests with the latest saved final models, into ROOT/answers."""
+    requests = spark.read.schema(SCHEMAS["score_requests"]).parquet(options.requests)
+    return stored(serving.answer_from_store(requests, options.root, options.churn_model), f"{options.root}/answers")
+
+
+def monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Report the drift of a Parquet table of posted populations from the latest saved training extract."""
+    posted = spark.read.schema(SCHEMAS["drift_requests"]).parquet(options.requests)
+    return monitoring.answer_drift_from_store(posted, options.root)
+
+
 def drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare two CSV files column by column, largest drift first."""
     return monitoring.compare_csv_files(
@@ -137,12 +177,19 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--threshold", type=float, help="for churn models")
     own.add_argument("--features", nargs="+", help="for value models")
     own.add_argument("--settings", type=json.loads, help='for tree models, such as {"trees": 200}')
-    own.add_argument("--explain", action="store_true", help="also store the Shapley contributions on TEST")
+    saving = own.add_mutually_exclusive_group()
+    saving.add_argument("--explain", action="store_true", help="also store the Shapley contributions on TEST")
+    saving.add_argument("--no-save", action="store_true", help="only show the metrics on TEST")
     own = command("tune", tune, "root")
     own.add_argument("model", choices=SEARCHES)
     own.add_argument("--trials", type=int)
     own.add_argument("--objective", help="f1, f2 or constrained_recall; r2, mae, rmse or mape")
     command("score", score, "root").add_argument("--churn-model", default="reduced", help="reduced, boosted or forest")
+    command("compare", compare, "root")
+    command("segment", segment, "root").add_argument("--columns", nargs="+", help="the columns that define segments")
+    own = command("answer", answer, "root", "requests")
+    own.add_argument("--churn-model", default="reduced", help="reduced or boosted")
+    command("monitor", monitor, "root", "requests")
     own = command("drift", drift, "baseline", "current")
     own.add_argument("--columns", nargs="+")
     own.add_argument("--multi-line", action="store_true", help="fields may hold line breaks")

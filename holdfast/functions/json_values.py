@@ -1,35 +1,62 @@
-"""Strict reading of JSON bodies whose values may be of any type."""
+"""Strict reading of JSON bodies whose values may be of any type.
 
-from collections.abc import Iterable
+Read as text, a JSON value would not say whether it was `1` or `"1"`, and null would look like an absent key.
+Variants would say so, but they refuse valid JSON in which some object repeats a key. So before a body is
+parsed, each of its strings, keys included, gets a mark, and each null becomes a string of its own.
+"""
 
-from holdfast.functions.sql import literal, quoted
+from collections.abc import Mapping
+
+from holdfast.functions.sql import first_match, let, literal, quoted
 from holdfast.functions.text import plain_number_text
 
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
+_MARK = "_"
+_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.)*+)(?:"|\\?\z)|(null)(?!\s*+:)'
+
 
-# True of a `parsed` body that is valid JSON and fits its type throughout.
-WELL_FORMED = "(complete IS TRUE AND error IS NULL)"
+def record_type(kinds: Mapping[str, str]) -> str:
+    """The fields of a JSON object, from the type of each key's value. A `string` field takes any value."""
+    return ", ".join(f"{quoted(_MARK + key)}: {kind}" for key, kind in kinds.items())
 
 
-def record_type(keys: Iterable[str]) -> str:
-    """Type of a JSON object. Fields are variants, which tell an absent key from a null and `1` from `"1"`."""
-    return f"struct<{', '.join(f'{quoted(key)}: variant' for key in keys)}>"
+def field(record: str, key: str) -> str:
+    """The value of a key in a parsed object; null if the key is absent."""
+    return f"{record}.{quoted(_MARK + key)}"
 
 
-def parsed(body: str, kind: str) -> str:
-    """JSON text as a struct of the `document`, null where it does not fit its type, and the inputs of `WELL_FORMED`.
+def parsed(body: str, fields: str) -> str:
+    """JSON text as a struct of the `document` and whether it is `well_formed`: one object whose values all fit.
 
-    Spark ignores whatever follows a top-level value. So the body is nested, with a marker behind it.
+    Spark ignores whatever follows a top-level value. So the body is put in a list, before one more element.
+    The keys around it have no mark, and so the body cannot imitate them.
     """
-    nested = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
-    return f"from_json({nested}, {literal(f'document {kind}, complete boolean, error string')}, {_OPTIONS})"
+    marked = f"""regexp_replace({body}, {literal(_STRING_OR_NULL)}, '"$2{_MARK}$1"')"""
+    nested = f"""concat('{{"items":[', {marked}, ',{{"last":true}}]}}')"""
+    kind = literal(f"items array<struct<{fields}, last: boolean>>, error string")
+    alone = "(get(read.items, 1).last IS TRUE)"
+    return let(
+        f"named_struct('document', get(read.items, 0), 'well_formed', {alone} AND read.error IS NULL)",
+        read=f"from_json({nested}, {kind}, {_OPTIONS})",
+    )
+
+
+def is_null(value: str) -> str:
+    """True if a JSON value is the literal null."""
+    return f"({value} = 'null{_MARK}')"
 
 
-def is_string(variant: str) -> str:
-    """True if a JSON value is a string."""
-    return f"(schema_of_variant({variant}) <=> 'STRING')"
+def text(value: str) -> str:
+    """What a JSON string holds; null for anything else."""
+    return f"if(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)"
 
 
-def numeric(variant: str) -> str:
+def numeric(value: str) -> str:
     """A JSON number, boolean or string holding a plain number, as a double; null for anything else."""
-    return f"if({is_string(variant)}, double({plain_number_text(f'string({variant})')}), try_cast({variant} AS double))"
+    written_otherwise = [
+        (f"startswith({value}, '{_MARK}')", f"double({plain_number_text(text(value))})"),
+        (f"{value} IN ('true', 'false')", f"double({value} = 'true')"),
+        (is_null(value), "NULL"),
+    ]
+    # The parser hands on a number beyond the doubles as a quoted infinity.
+    return first_match(written_otherwise, f"""try_cast(btrim({value}, '"') AS double)""")

@@ -1,18 +1,18 @@
 """The two baseline models: logistic regression and least squares."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numeric import logistic
 from holdfast.functions.sql import literal, quoted
 from holdfast.models.rows import TrainingRows
-from holdfast.operators.arrays import summed
+from holdfast.operators.arrays import Matrices
 
 MAX_ITERATIONS = 3000
 
@@ -53,29 +53,51 @@ def _log_loss(weights: tuple[float, float], solution: np.ndarray, values: np.nda
     return np.concatenate([[loss], inputs @ (weight * (probability - labels)), hessian.ravel()])
 
 
-def fit_logistic(training: TrainingRows) -> LinearModel:
-    """Minimise half the squared coefficients of the unscaled features plus the summed class-balanced log loss.
+class _Newton:
+    """One damped Newton descent. It asks for the `_log_loss` at `point` until it is `done`."""
 
-    Indicators are collinear and the penalty is weak, so MLlib's quasi-Newton solver takes hundreds of
-    passes over the rows. With this few features the full Hessian is cheap, and fewer than ten do.
-    """
-    weights, size = training.class_weights(), len(training.features) + 1
-    penalised = np.append(np.ones(size - 1), 0)
-    solution, step, lowest = np.zeros(size), np.zeros(size), math.inf
-    for _ in range(MAX_ITERATIONS):
-        tried = solution + step
-        sums = summed(training.rows, [*training.features, training.label], partial(_log_loss, weights, tried))
-        if (objective := sums[0] + penalised @ tried**2 / 2) > lowest:
-            step /= 2
-            continue
-        solution, lowest = tried, objective
-        gradient = sums[1 : size + 1] + penalised * solution
-        hessian = sums[size + 1 :].reshape(size, size) + np.diag(penalised)
+    def __init__(self, size: int):
+        self._penalised = np.append(np.ones(size - 1), 0)
+        self._best, self._lowest = np.zeros(size), math.inf
+        self.point, self.done = self._best, False
+
+    def advance(self, sums: np.ndarray) -> None:
+        size = len(self.point)
+        if (objective := sums[0] + self._penalised @ self.point**2 / 2) > self._lowest:
+            self.point = (self._best + self.point) / 2
+            return
+        self._best, self._lowest = self.point, objective
+        gradient = sums[1 : size + 1] + self._penalised * self.point
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(self._penalised)
         scale = np.sqrt(hessian.diagonal())
         step = -np.linalg.solve(hessian / np.outer(scale, scale), gradient / scale) / scale
-        if -gradient @ step < _TOLERANCE * objective:
-            break
-    *slopes, intercept = (solution + step).tolist()
+        self.point, self.done = self.point + step, -gradient @ step < _TOLERANCE * objective
+
+
+def solve_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, group: str, weights: Mapping[int, tuple[float, float]]
+) -> dict[int, list[float]]:
+    """The coefficients, then the intercept, of every numbered group of rows, given each group's class weights.
+
+    Each minimises half the squared coefficients of the unscaled features plus its summed weighted log loss.
+    Indicators are collinear and the penalty is weak, so MLlib's quasi-Newton solver takes hundreds of passes
+    over the rows. With this few features the full Hessian is cheap, and about ten passes serve all groups.
+    """
+    descents = {number: _Newton(len(features) + 1) for number in weights}
+    with Matrices(rows, [*features, label], group) as matrices:
+        for _ in range(MAX_ITERATIONS):
+            asked = {n: partial(_log_loss, weights[n], one.point) for n, one in descents.items() if not one.done}
+            if not asked:
+                break
+            for number, sums in matrices.summed(asked).items():
+                descents[number].advance(sums)
+    return {number: descent.point.tolist() for number, descent in descents.items()}
+
+
+def fit_logistic(training: TrainingRows) -> LinearModel:
+    """The class-balanced model of `solve_logistic` for all the rows."""
+    weights = {0: training.class_weights()}
+    *slopes, intercept = solve_logistic(training.rows, training.features, training.label, "0", weights)[0]
     means, scales = dict.fromkeys(training.features, 0.0), dict.fromkeys(training.features, 1.0)
     return LinearModel(dict(zip(training.features, slopes)), intercept, means, scales, log_odds=True)
 
@@ -92,7 +114,7 @@ def fit_least_squares(training: TrainingRows) -> LinearModel:
         centred = (values.T - means) * varies
         return centred.T @ centred
 
-    covariance = summed(training.rows, columns, products).reshape(len(columns), -1) / training.count
+    covariance = Matrices(training.rows, columns).summed({0: products})[0].reshape(len(columns), -1) / training.count
     scales = np.where(varies, np.sqrt(covariance.diagonal()), 1.0)[:-1]
     correlation = covariance[:-1, :-1] / np.outer(scales, scales)
     solution = np.linalg.pinv(correlation, 1e-11, hermitian=True) @ (covariance[:-1, -1] / scales)

@@ -5,6 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 
+def balanced_weights(positive_share: float) -> tuple[float, float]:
+    """The weights of labels 0 and 1 that give each class half of the total."""
+    if not 0 < positive_share < 1:
+        raise ValueError("the training rows hold a single class")
+    return 0.5 / (1 - positive_share), 0.5 / positive_share
+
+
 class TrainingRows(NamedTuple):
     """Rows without nulls, with the names of their columns, their `count` and the `mean` of their label."""
 
@@ -16,7 +23,5 @@ class TrainingRows(NamedTuple):
     mean: float
 
     def class_weights(self) -> tuple[float, float]:
-        """The weights of labels 0 and 1 that give each class half of the total."""
-        if not 0 < self.mean < 1:
-            raise ValueError("the training rows hold a single class")
-        return 0.5 / (1 - self.mean), 0.5 / self.mean
+        """The `balanced_weights` of these rows."""
+        return balanced_weights(self.mean)

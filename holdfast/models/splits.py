@@ -6,29 +6,31 @@ loss, that is the second-order rule of gradient boosting. With a 0/1 label and a
 the Gini rule of forests.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from holdfast.models.trees import Tree, leaves_reached, new_leaves
 
-# Bounds the size of a model however many rows there are. It is a full tree of depth 14.
-MAX_LEAVES = 1 << 14
+# The leaves of one tree that one step examines, which bounds its histogram. The others wait for the next step.
+LEAVES_PER_STEP = 2048
 
 
 class Rules(NamedTuple):
     """How a tree grows.
 
-    A row counts k times, where `draw_odds[k]` is the chance of at most k. Where the statistics count
-    labels, a 1 weighs `positive_weight` times a 0 in everything but size.
+    A row counts k times, where `draw_odds[k]` is the chance of at most k. A `positive_weight` says that the
+    statistics count labels, and that a 1 weighs so many times a 0 in everything but size.
     """
 
     draw_odds: tuple[float, ...]
     split_features: int
     features_per_node: bool
+    max_depth: float
     min_leaf_size: float
-    positive_weight: float = 1.0
+    min_split_size: float = 0.0
+    positive_weight: float | None = None
     leaf_scale: float = 1.0
     min_gain: float = 0.0
     l1: float = 0.0
@@ -36,21 +38,41 @@ class Rules(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A tree of ensemble `member` that is still growing. Its thresholds are bin numbers; `open` leaves may split."""
+    """A tree of ensemble `member`, with bin numbers for thresholds, and the gain so far on each feature.
+
+    `open` queues the leaves that may still split, with their `depths`. Without any, the tree is finished.
+    """
 
     member: int
     seed: tuple[int, int]
     rules: Rules
     tree: Tree
     open: np.ndarray
+    depths: np.ndarray
     gains: np.ndarray
-    depth: int = 0
+
+
+class Splits(NamedTuple):
+    """What one step finds: the value and size of each leaf examined, and of the two children of those at `slots`."""
+
+    examined: np.ndarray
+    slots: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    children: np.ndarray
+
+
+def plant(member: int, seed: tuple[int, int], rules: Rules, features: int) -> Sapling:
+    """A tree that is only its root."""
+    root = np.zeros(1, np.intp)
+    return Sapling(member, seed, rules, new_leaves([0.0], [0.0]), root, root, np.zeros(features))
 
 
 def _layout(sapling: Sapling, bin_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that each open leaf may split on, and where their bins start in the flat histogram."""
-    rules, leaves = sapling.rules, len(sapling.open)
-    random = np.random.default_rng([*sapling.seed, 1 + sapling.depth * rules.features_per_node])
+    """The features that each leaf of this step may split on, and where their bins start in the flat histogram."""
+    rules, leaves = sapling.rules, min(len(sapling.open), LEAVES_PER_STEP)
+    random = np.random.default_rng([*sapling.seed, 1 + sapling.open[0] * rules.features_per_node])
     draws = random.random((leaves if rules.features_per_node else 1, len(bin_counts)))
     features = np.broadcast_to(draws.argsort()[:, : rules.split_features], (leaves, rules.split_features))
     widths = bin_counts[features]
@@ -67,7 +89,7 @@ def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Iterable[tuple[np.nd
     """Sum the statistics of blocks of (keys, bins, statistics) by open leaf, candidate feature and bin."""
     features, starts = _layout(sapling, bin_counts)
     slot_of = np.full(len(sapling.tree.feature), -1)
-    slot_of[sapling.open] = np.arange(len(sapling.open))
+    slot_of[sapling.open[: len(features)]] = np.arange(len(features))
     # As the two parts of a complex number, both statistics are scattered in one operation.
     sums = np.zeros(bin_counts[features].sum(), complex)
     for keys, bins, (residuals, sizes) in blocks:
@@ -83,12 +105,12 @@ def tally(sapling: Sapling, bin_counts: np.ndarray, blocks: Iterable[tuple[np.nd
             leaf_starts = starts[slots, 0]
             for feature, start in zip(features[0], starts[0]):
                 np.add.at(sums[start:], leaf_starts + bins[feature].take(rows), drawn)
-    return np.stack([sums.real, sums.imag])
+    return sums
 
 
 def _value_and_worth(sums: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
-    residual, weight = sums
-    if rules.positive_weight != 1:
+    residual, weight = sums.real, sums.imag
+    if rules.positive_weight:
         residual, weight = residual * rules.positive_weight, weight + residual * (rules.positive_weight - 1)
     if rules.l1:
         residual = residual - residual.clip(-rules.l1, rules.l1)
@@ -96,8 +118,8 @@ def _value_and_worth(sums: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.nda
     return value, value * residual
 
 
-def _winners(gain: np.ndarray, slot: np.ndarray, least: np.ndarray, room: int) -> np.ndarray:
-    """The best split of each leaf that gains more than its `least`, for the `room` leaves that gain most.
+def _winners(gain: np.ndarray, slot: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The best split of each leaf that gains more than its `least`.
 
     Of gains that are equal up to rounding the first wins, so that the order of summation never decides.
     """
@@ -105,35 +127,62 @@ def _winners(gain: np.ndarray, slot: np.ndarray, least: np.ndarray, room: int) -
     np.maximum.at(best_gain, slot, gain)
     needed = np.where(best_gain > least, best_gain * (1 - 1e-9), np.inf)
     best = np.flatnonzero(gain >= needed[slot])
-    best = best[np.diff(slot[best], prepend=-1) > 0]
-    return np.sort(best[np.argsort(-gain[best], kind="stable")[:room]])
+    return best[np.diff(slot[best], prepend=-1) > 0]
 
 
-def split_leaves(sapling: Sapling, bin_counts: np.ndarray, histogram: np.ndarray) -> tuple[Tree, np.ndarray]:
-    """The tree with every open leaf revalued and split where that pays, and the gain made on each feature."""
-    rules, size = sapling.rules, len(sapling.tree.feature)
+def find_splits(sapling: Sapling, bin_counts: np.ndarray, histogram: np.ndarray) -> Splits:
+    """The splits that pay, from the sum of all partitions' `tally`."""
+    rules = sapling.rules
     features, starts = (array.ravel() for array in _layout(sapling, bin_counts))
-    totals = np.add.reduceat(histogram, starts, axis=1)[:, :: rules.split_features]
-    values, worths = _value_and_worth(totals, rules)
-
     # Each occupied bin offers a split: itself and the bins before it go left.
-    cells = np.flatnonzero(histogram[1])
-    firsts = np.searchsorted(cells, starts)
-    candidate = np.repeat(np.arange(len(starts)), np.diff(firsts, append=len(cells)))
+    cells = np.flatnonzero(histogram.imag != 0)
+    firsts = np.append(np.searchsorted(cells, starts), len(cells))
+    running = np.append(0, histogram.take(cells).cumsum())
+    totals = np.diff(running.take(firsts))[:: rules.split_features]
+    candidate = np.repeat(np.arange(len(starts)), np.diff(firsts))
     slot = candidate // rules.split_features
-    running = np.zeros((2, len(cells) + 1))
-    np.cumsum(histogram.take(cells, axis=1), axis=1, out=running[:, 1:])
-    left = running[:, 1:] - running.take(firsts[candidate], axis=1)
-    right = totals.take(slot, axis=1) - left
-    gain = _value_and_worth(left, rules)[1] + _value_and_worth(right, rules)[1] - worths[slot]
-    gain[np.minimum(left[1], right[1]) < max(rules.min_leaf_size, 1e-6)] = 0
-    best = _winners(gain, slot, np.maximum(rules.min_gain, 1e-9 * worths + 1e-12), MAX_LEAVES - (size + 1) // 2)
-
-    parents, sides = sapling.open[slot[best]], np.concatenate([left[:, best], right[:, best]], axis=1)
-    children = new_leaves(_value_and_worth(sides, rules)[0] * rules.leaf_scale, sides[1], size)
+    left = running[1:] - running.take(firsts).take(candidate)
+    right = totals.take(slot) - left
+    worths = _value_and_worth(totals, rules)[1]
+    gain = _value_and_worth(left, rules)[1] + _value_and_worth(right, rules)[1] - worths.take(slot)
+    gain *= np.minimum(left.imag, right.imag) >= max(rules.min_leaf_size, 1e-6)
+    best = _winners(gain, slot, np.maximum(rules.min_gain, 1e-9 * worths + 1e-12))
+
+    def described(sums: np.ndarray) -> np.ndarray:
+        return np.array([_value_and_worth(sums, rules)[0] * rules.leaf_scale, sums.imag])
+
+    children, chosen = described(np.column_stack([left[best], right[best]]).ravel()), candidate[best]
+    thresholds = cells[best] - starts[chosen] + 1
+    return Splits(described(totals), slot[best], features[chosen], thresholds, gain[best], children)
+
+
+def grown(sapling: Sapling, splits: Splits) -> Sapling:
+    """The tree with its new splits. Children that are deep enough, too small or pure are not opened."""
+    rules, examined = sapling.rules, sapling.open[:LEAVES_PER_STEP]
+    parents, children = examined[splits.slots], new_leaves(*splits.children, len(sapling.tree.feature))
     tree = Tree(*map(np.concatenate, zip(sapling.tree, children)))
-    tree.leaf[sapling.open], tree.cover[sapling.open] = values * rules.leaf_scale, totals[1]
-    tree.feature[parents] = features[candidate[best]]
-    tree.threshold[parents] = cells[best] - starts[candidate[best]] + 1
-    tree.left[parents], tree.right[parents] = np.split(children.left, 2)
-    return tree, np.bincount(tree.feature[parents], gain[best], len(bin_counts))
+    tree.leaf[examined], tree.cover[examined] = splits.examined
+    tree.feature[parents], tree.threshold[parents] = splits.features, splits.thresholds
+    tree.left[parents], tree.right[parents] = children.left[::2], children.left[1::2]
+    depths = sapling.depths[splits.slots].repeat(2) + 1
+    opened = (depths < rules.max_depth) & (children.cover >= max(rules.min_split_size, 2 * rules.min_leaf_size))
+    if rules.positive_weight:
+        opened &= np.abs(children.leaf - 0.5) < 0.5 - 1e-12
+    return sapling._replace(
+        tree=tree,
+        open=np.append(sapling.open[LEAVES_PER_STEP:], children.left[opened]),
+        depths=np.append(sapling.depths[LEAVES_PER_STEP:], depths[opened]),
+        gains=sapling.gains + np.bincount(splits.features, splits.gains, len(sapling.gains)),
+    )
+
+
+def full_grown(sapling: Sapling, bin_counts: np.ndarray, blocks: Sequence[tuple[np.ndarray, ...]]) -> Sapling:
+    """Take all the steps of a tree in a task that holds all the rows, and so needs no sums from others."""
+    while len(sapling.open):
+        sapling = grown(sapling, find_splits(sapling, bin_counts, tally(sapling, bin_counts, blocks)))
+    return sapling
+
+
+def gain_shares(features: Sequence[str], gains: np.ndarray) -> dict[str, float]:
+    """Each feature's share of the total gain."""
+    return dict(zip(features, (gains / (gains.sum() or 1)).tolist(), strict=True))

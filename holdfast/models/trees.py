@@ -13,10 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdfast.operators.arrays import to_matrix, to_vectors, vector
+from holdfast.operators.arrays import to_matrix, vector
 
 LEAF = -1
 
+# A packed node: the fields of `Tree`, in order.
+_NODE = np.dtype("<i4, <f8, <i4, <i4, ?, <f8, <f8")
+
 
 class Tree(NamedTuple):
     """One array element per node, the root first. A leaf has feature `LEAF` and is its own child."""
@@ -29,6 +32,15 @@ class Tree(NamedTuple):
     leaf: np.ndarray
     cover: np.ndarray
 
+    def packed(self) -> bytes:
+        """The nodes as bytes, which cost nothing to move where they are not used."""
+        return np.rec.fromarrays(self, _NODE).tobytes()
+
+    @classmethod
+    def unpacked(cls, nodes: bytes) -> "Tree":
+        """The reverse of `packed`."""
+        return cls(*(np.frombuffer(nodes, _NODE)[field].copy() for field in _NODE.names))
+
 
 def new_leaves(values: Sequence[float], covers: Sequence[float], first: int = 0) -> Tree:
     """Leaves that take the places from `first` on. A single one at place 0 is a constant tree."""
@@ -80,13 +92,3 @@ class TreeModel:
             return pa.array(self.predict(to_matrix(vectors, len(self.features))))
 
         return F.arrow_udf(predict, "double")(F.expr(vector(self.features)))
-
-    def staged_outputs(self, sizes: Sequence[int]) -> Column:
-        """An array with the summed leaves of the first trees, for each of some ascending numbers of trees."""
-
-        def outputs(vectors: pa.Array) -> pa.Array:
-            values = to_matrix(vectors, len(self.features))
-            parts = [summed_leaves(self.trees[start:end], values) for start, end in zip([0, *sizes], sizes)]
-            return to_vectors(np.cumsum(parts, axis=0))
-
-        return F.arrow_udf(outputs, "array<double>")(F.expr(vector(self.features)))

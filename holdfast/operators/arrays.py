@@ -1,6 +1,7 @@
 """Numeric columns on their way into a task: one array per row in Spark, one numpy matrix per batch."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,43 @@ def to_vectors(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values.T.ravel())
 
 
-def summed(rows: DataFrame, columns: Sequence[str], statistic: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum, over all batches of rows, of a fixed-size statistic of their (column, row) matrix."""
+class Matrices:
+    """Some columns of groups of rows as (column, row) matrices, converted once and cached while the block lasts."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum(statistic(to_matrix(batch.column(0), len(columns))) for batch in batches)).astype(float)
-        yield pa.record_batch({"place": np.arange(len(total)), "total": total})
+    def __init__(self, rows: DataFrame, columns: Sequence[str], group: str = "0"):
+        width = self._width = len(columns)
 
-    parts = rows.selectExpr(vector(columns)).mapInArrow(partial_sums, "place bigint, total double")
-    return parts.groupBy("place").sum("total").toArrow().sort_by("place").column(1).to_numpy()
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                values, groups = to_matrix(batch["inputs"], width), batch["part"].to_numpy()
+                parts = np.unique(groups)
+                matrices = [values[:, groups == part].tobytes() for part in parts]
+                yield pa.record_batch({"part": parts, "matrix": matrices})
+
+        vectors = rows.selectExpr(f"int({group}) AS part", f"{vector(columns)} AS inputs")
+        self._blocks = vectors.mapInArrow(pack, "part int, matrix binary")
+
+    def __enter__(self) -> "Matrices":
+        self._blocks.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
+
+    def summed(self, statistics: Mapping[int, Callable[[np.ndarray], np.ndarray]]) -> dict[int, np.ndarray]:
+        """For each of some groups, the flat sum of its own fixed-size statistic over all its matrices. One pass."""
+        width = self._width
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = defaultdict(float)
+            for batch in batches:
+                for part, matrix in zip(batch["part"].to_pylist(), batch["matrix"]):
+                    if part in statistics:
+                        totals[part] += statistics[part](np.frombuffer(matrix.as_py()).reshape(width, -1)).ravel()
+            for part, total in totals.items():
+                yield pa.record_batch({"part": [part] * len(total), "place": np.arange(len(total)), "total": total})
+
+        parts = self._blocks.mapInArrow(partial_sums, "part bigint, place bigint, total double")
+        sums = parts.groupBy("part", "place").sum("total").toArrow()
+        ordered = sums.sort_by([("part", "ascending"), ("place", "ascending")]).column(2).to_numpy()
+        return dict(zip(sorted(statistics), ordered.reshape(len(statistics), -1)))

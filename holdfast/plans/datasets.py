@@ -1,6 +1,6 @@
 """The exact rows and columns that a model consumes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,8 +11,9 @@ from holdfast.functions.sql import listed, named
 from holdfast.models.rows import TrainingRows
 from holdfast.schema import CHURN, FEATURES, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, REDUCED_FEATURES, SET_ROLES
 from holdfast.session import concurrently
+from holdfast.sources.files import new_folder, working_folder
 from holdfast.sources.model_store import ModelSlot, today, write_extracts, write_metadata
-from holdfast.sources.storage import local_frame, staged
+from holdfast.sources.storage import local_frame, stored
 
 SETS = tuple(SET_ROLES)
 TASKS = {CHURN: "classification", LIFETIME_VALUE: "regression"}
@@ -56,14 +57,15 @@ def check_features(features: Sequence[str]) -> tuple[str, ...]:
     return tuple(features)
 
 
-def _complete_rows(gold: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
-    rows = gold.selectExpr(KEY, target, *check_features(features), "jeu")
-    return rows.where(" AND ".join(["true", *(f"{field.name} IS NOT NULL" for field in rows.schema if field.nullable)]))
+def _complete_rows(gold: DataFrame, target: str, features: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    rows = gold.selectExpr(KEY, target, *check_features(features), *carried, "jeu")
+    needed = (field.name for field in rows.schema if field.nullable and field.name not in carried)
+    return rows.where(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in needed)]))
 
 
-def _frozen(rows: DataFrame, target: str, features: Sequence[str], sets: Sequence[str]) -> Dataset:
+def _frozen(rows: DataFrame, target: str, features: Sequence[str], sets: Sequence[str], path: str) -> Dataset:
     """The rows as a table partitioned by set, so that a pass over one set reads nothing else."""
-    table = staged(rows.where(f"jeu IN ({listed(sets)})"), "dataset", "jeu")
+    table = stored(rows.where(f"jeu IN ({listed(sets)})"), path, "jeu")
     found = table.groupBy("jeu").agg(*named(size="count(*)", mean=f"avg(double({target}))")).collect()
     sizes, means = {row.jeu: row.size for row in found}, {row.jeu: row.mean for row in found}
     if absent := [jeu for jeu in sets if jeu not in sizes]:
@@ -71,25 +73,40 @@ def _frozen(rows: DataFrame, target: str, features: Sequence[str], sets: Sequenc
     return Dataset(table, target, tuple(features), sizes, means)
 
 
-def prepare(gold: DataFrame, target: str, features: Sequence[str] = FEATURES, sets: Sequence[str] = SETS) -> Dataset:
-    """Freeze the accounts of some sets that have a usable target and all features. Fails if a set has none."""
+def prepare(
+    gold: DataFrame,
+    target: str,
+    features: Sequence[str] = FEATURES,
+    sets: Sequence[str] = SETS,
+    slot: ModelSlot | None = None,
+    carried: Sequence[str] = (),
+) -> Dataset:
+    """Freeze the accounts of some sets that have a usable target and all features. Fails if a set has none.
+
+    For a model that is saved in a `slot`, the rows take the place of those of its last run.
+    The `carried` columns come along without being inputs, and may be null.
+    """
     labelled = gold.where(f"{CHURN} IN (0, 1)") if target == CHURN else gold
-    return _frozen(_complete_rows(labelled, target, features), target, features, sets)
+    path = slot.working_rows if slot else new_folder(gold.sparkSession, "dataset")
+    return _frozen(_complete_rows(labelled, target, features, carried), target, features, sets, path)
 
 
-def write_training_extracts(gold: DataFrame, root: str, day: date | None = None) -> DataFrame:
-    """Write the train, validation and test CSV extracts of all `FEATURE_SETS`, and describe what was stored."""
+def write_training_extracts(
+    gold: DataFrame, root: str, day: date | None = None, names: Iterable[str] = tuple(FEATURE_SETS)
+) -> DataFrame:
+    """Write the train, validation and test CSV extracts of some `FEATURE_SETS`, and describe what was stored."""
     spark = gold.sparkSession
-    accounts = _frozen(gold.selectExpr(KEY, *TASKS, *FEATURES, "jeu"), CHURN, FEATURES, SETS).rows
 
-    def write(name: str) -> dict[str, dict]:
+    def write(accounts: DataFrame, name: str) -> dict[str, dict]:
         target, level, features = FEATURE_SETS[name]
         slot = ModelSlot(root, TASKS[target], level, name, day or today())
         extracts = write_extracts(_complete_rows(accounts, target, features), slot)
         write_metadata(spark, slot, {"target": target, "features": features, "datasets": extracts})
         return extracts
 
-    written = concurrently(spark, {name: partial(write, name) for name in FEATURE_SETS})
+    with working_folder(spark, "extracts") as folder:
+        frozen = _frozen(gold.selectExpr(KEY, *TASKS, *FEATURES, "jeu"), CHURN, FEATURES, SETS, f"{folder}/accounts")
+        written = concurrently(spark, {name: partial(write, frozen.rows, name) for name in names})
     rows = [
         (name, role, extract["rows"], extract["columns"], ",".join(extract["header"]))
         for name, extracts in written.items()

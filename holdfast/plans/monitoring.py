@@ -11,7 +11,8 @@ from holdfast.operators.reshape import cells, numeric_cells, recounted, value_co
 from holdfast.plans import requests
 from holdfast.schema import CHURN, MEASURES, REDUCED_FEATURES
 from holdfast.session import concurrently
-from holdfast.sources.extracts import read_csv, train_file
+from holdfast.sources.extracts import ExtractFile, read_csv, train_file
+from holdfast.sources.model_store import latest_train_extract
 from holdfast.sources.storage import checkpointed, stored
 
 # The columns that extracts share with silver accounts, and all their numeric columns.
@@ -31,6 +32,11 @@ def latest_baseline(extracts: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sample_counts(train_file(extracts).rows(extracts), columns)
 
 
+def _csv_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    numbers = cells(rows, columns).where(f"value RLIKE {literal(_CSV_NUMBER)}")
+    return recounted(value_counts(numbers), finite("value"))
+
+
 def compare_csv_files(
     spark: SparkSession,
     baseline_path: str,
@@ -46,30 +52,32 @@ def compare_csv_files(
         raise ValueError(f"columns that are not in both files: {lacking}")
     if not shared:
         raise ValueError("the files have no column in common")
-
-    def counts(rows: DataFrame) -> DataFrame:
-        numbers = cells(rows, columns or shared).where(f"value RLIKE {literal(_CSV_NUMBER)}")
-        return recounted(value_counts(numbers), finite("value"))
-
-    return drift.drift_report(counts(baseline), counts(current))
+    return drift.drift_report(_csv_counts(baseline, columns or shared), _csv_counts(current, columns or shared))
 
 
 def answer_drift_requests(posted: DataFrame, extracts: DataFrame, folder: str) -> DataFrame:
-    """Compare each posted population with the latest training extract, and return the unrounded report.
+    """Compare each posted population with the latest training extract in a table, and return the unrounded report.
 
     `folder` gets the `report`, the `refusals`, and one row of `responses` per request, in two decimals.
     """
-    spark = posted.sparkSession
-    jobs = {
-        "file": lambda: train_file(extracts),
-        "populations": lambda: checkpointed(requests.read_populations(posted, EXTRACT_COLUMNS)),
-    }
-    file, populations = concurrently(spark, jobs).values()
+    file = train_file(extracts)
+    return _answer(posted, file, sample_counts(file.rows(extracts), EXTRACT_COLUMNS), folder)
+
+
+def answer_drift_from_store(posted: DataFrame, root: str) -> DataFrame:
+    """Like `answer_drift_requests`, with the latest extract saved under `root`, and into `root`/reports/drift."""
+    file = latest_train_extract(posted.sparkSession, root)
+    rows = read_csv(posted.sparkSession, f"{root}/models/{file}", multi_line=True)
+    baseline = _csv_counts(rows, [name for name in EXTRACT_COLUMNS if name in rows.columns])
+    return _answer(posted, file, baseline, f"{root}/reports/drift")
+
+
+def _answer(posted: DataFrame, file: ExtractFile, baseline: DataFrame, folder: str) -> DataFrame:
+    spark, populations = posted.sparkSession, checkpointed(requests.read_populations(posted, EXTRACT_COLUMNS))
 
     def measure() -> DataFrame:
         current = sample_counts(requests.population_rows(populations, EXTRACT_COLUMNS), EXTRACT_COLUMNS, ["request_id"])
-        baseline = sample_counts(file.rows(extracts), EXTRACT_COLUMNS)
-        return stored(drift.drift_report(baseline, current, ["request_id"]).drop("n_reference"), f"{folder}/report")
+        return stored(drift.drift_report(baseline, current, ["request_id"]), f"{folder}/report")
 
     jobs = {"report": measure, "refusals": lambda: requests.report_refusals(populations, f"{folder}/refusals")}
     report = concurrently(spark, jobs)["report"]

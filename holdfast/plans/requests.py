@@ -8,26 +8,32 @@ from pyspark.sql import DataFrame
 from holdfast.functions import json_values
 from holdfast.functions.encoding import decoded
 from holdfast.functions.numeric import clipped, finite, hundredths
-from holdfast.functions.sql import aliased, first_match, named, quoted
+from holdfast.functions.sql import aliased, first_match, named
 from holdfast.plans.catalog import PRICE, with_plan_columns
 from holdfast.plans.gold import DERIVED
 from holdfast.schema import ENCODED_CODES, REVENUE, indicators_of
 
 log = logging.getLogger(__name__)
 
+_DATA = json_values.field("document", "data")
+
 
 def _sent(record: str, features: Sequence[str]) -> str:
-    return f"array({', '.join(f'{record}.{quoted(name)}' for name in features)})"
+    return f"array({', '.join(json_values.field(record, name) for name in features)})"
 
 
 def _numbers(sent: str) -> str:
     return f"transform({sent}, item -> {json_values.numeric('item')})"
 
 
-def _with_document(requests: DataFrame, kind: str) -> DataFrame:
+def _record(features: Sequence[str]) -> str:
+    return f"struct<{json_values.record_type(dict.fromkeys(features, 'string'))}>"
+
+
+def _with_document(requests: DataFrame, kinds: dict[str, str]) -> DataFrame:
     # Behind a generator the body is parsed once; in a projection, each filter on it would parse it again.
-    parsed = requests.selectExpr("* EXCEPT (body)", f"inline(array({json_values.parsed('body', kind)}))")
-    return parsed.selectExpr("* EXCEPT (complete, error)", f"{json_values.WELL_FORMED} AS well_formed")
+    parsed = json_values.parsed("body", json_values.record_type(kinds))
+    return requests.selectExpr("* EXCEPT (body)", f"inline(array({parsed}))")
 
 
 def feature_columns(features: Sequence[str]) -> list[str]:
@@ -41,27 +47,27 @@ def read_predictions(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     That is `model` (null unless a string), `has_data`, and two arrays in the order of `features`: the
     JSON values `sent` (null for an absent key) and their `numbers` (null unless numeric).
     """
-    documents = _with_document(requests, f"struct<model: variant, data: {json_values.record_type(features)}>")
+    documents = _with_document(requests, {"model": "string", "data": _record(features)})
     return documents.selectExpr(
         "* EXCEPT (document, well_formed)",
-        f"if({json_values.is_string('document.model')}, string(document.model), NULL) AS model",
-        "well_formed AND document.data IS NOT NULL AS has_data",
-        f"{_sent('document.data', features)} AS sent",
+        f"{json_values.text(json_values.field('document', 'model'))} AS model",
+        f"well_formed AND {_DATA} IS NOT NULL AS has_data",
+        f"{_sent(_DATA, features)} AS sent",
     ).selectExpr("*", f"explode(array({_numbers('sent')})) AS numbers")
 
 
 def read_populations(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each posted population's `request_id` with either a `refusal` or its `records`, each an array of numbers."""
-    documents = _with_document(requests, f"struct<data: array<{json_values.record_type(features)}>>")
+    documents = _with_document(requests, {"data": f"array<{_record(features)}>"})
     refusal = first_match(
         [
             ("document IS NULL", "'not_a_json_object'"),
-            ("document.data IS NULL OR exists(document.data, item -> item IS NULL)", "'not_a_list_of_records'"),
+            (f"{_DATA} IS NULL OR exists({_DATA}, item -> item IS NULL)", "'not_a_list_of_records'"),
             ("NOT well_formed", "'not_a_json_object'"),
-            ("size(document.data) = 0", "'no_records'"),
+            (f"size({_DATA}) = 0", "'no_records'"),
         ]
     )
-    records = f"transform(document.data, record -> {_numbers(_sent('record', features))})"
+    records = f"transform({_DATA}, record -> {_numbers(_sent('record', features))})"
     return documents.selectExpr("*", f"{refusal} AS refusal").selectExpr(
         "request_id", "refusal", f"if(refusal IS NULL, {records}, NULL) AS records"
     )
@@ -98,6 +104,7 @@ def recomputed_features(requests: DataFrame, catalog: DataFrame) -> DataFrame:
     }
     rows = (
         read_predictions(requests, inputs)
+        .where("has_data")
         .selectExpr("request_id", *feature_columns(inputs))
         .dropna()
         .selectExpr("request_id", *kept, *aliased(bounded))

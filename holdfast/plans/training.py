@@ -1,4 +1,7 @@
-"""Training a model on TRAIN, measuring it once on TEST, and saving it with the rows that it saw."""
+"""Training a model on TRAIN, measuring it once on TEST, and saving it with the rows that it saw.
+
+Every entry point takes the `root` of the model store. Given None instead, it trains and measures but saves nothing.
+"""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -10,9 +13,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.numeric import LOWERS, RAISES, clipped, direction
 from holdfast.functions.sql import literal
 from holdfast.models.boosting import Boosting, fit_boosted
-from holdfast.models.ensembles import Ensemble
 from holdfast.models.forest import Forest, fit_forests
 from holdfast.models.linear import MAX_ITERATIONS, LinearModel, fit_least_squares, fit_logistic
+from holdfast.models.predicting import Model, with_prediction
 from holdfast.operators import classification, regression
 from holdfast.plans.datasets import TASKS, Dataset, prepare
 from holdfast.schema import (
@@ -26,8 +29,8 @@ from holdfast.schema import (
 )
 from holdfast.session import concurrently
 from holdfast.sources.ledger import Run, rounded
-from holdfast.sources.model_store import Model, ModelSlot, save_model, write_extracts, write_metadata
-from holdfast.sources.storage import local_frame, stored
+from holdfast.sources.model_store import ModelSlot, save_model, write_extracts, write_metadata
+from holdfast.sources.storage import local_frame, staged, stored
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +51,6 @@ class Fit:
     settings: Mapping[str, object]
     weights: Mapping[str, float]
 
-    @classmethod
-    def of_trees(cls, ensemble: Ensemble, settings: Boosting | Forest) -> "Fit":
-        """The fit made of an ensemble's first `settings.trees` trees."""
-        return cls(ensemble.model(settings.trees), asdict(settings), ensemble.gain_shares(settings.trees))
-
     def top_features(self, count: int = 10) -> list[dict[str, object]]:
         """The features of largest weight. A coefficient also has a direction."""
         top = [{"feature": name, "weight": weight} for name, weight in ranked_weights(self.weights)[:count]]
@@ -63,18 +61,18 @@ class Fit:
 
 @dataclass(frozen=True)
 class Trained:
-    """A saved model with its TEST `predictions` and their unrounded `metrics`."""
+    """A model with its TEST `predictions` and their unrounded `metrics`, and its `slot` if it was saved."""
 
     fit: Fit
     dataset: Dataset
-    slot: ModelSlot
+    slot: ModelSlot | None
     threshold: float | None
     predictions: DataFrame
     metrics: Mapping[str, float | None]
 
     @property
     def experiment(self) -> str:
-        """The model's name in the ledger."""
+        """A saved model's name in the ledger."""
         return f"{'churn' if self.dataset.target == CHURN else 'value'}-{self.slot.name}"
 
     @property
@@ -99,7 +97,7 @@ def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def _test_predictions(dataset: Dataset, model: Model, threshold: float | None) -> DataFrame:
-    predicted = dataset.part("TEST").withColumn("predicted", model.prediction())
+    predicted = with_prediction(dataset.part("TEST"), model, "predicted")
     if dataset.target != CHURN:
         return predicted.selectExpr(KEY, f"double({dataset.target}) AS actual", "predicted")
     probabilities = predicted.selectExpr(KEY, CHURN, f"{clipped('predicted', 0.0, 1.0)} AS probability")
@@ -124,16 +122,22 @@ def _test_metrics(predictions: DataFrame, target: str, threshold: float | None)
     return {name: value for row in rows for name, value in row.asDict().items() if name not in by}
 
 
-def measure_and_save(
-    dataset: Dataset, fit: Fit, root: str, level: str, name: str, threshold: float | None = None
-) -> Trained:
-    """Measure a fit on TEST and store it under `root`, with its predictions, extracts and a JSON report."""
-    spark, slot = dataset.rows.sparkSession, ModelSlot(root, TASKS[dataset.target], level, name)
+def slot_in(root: str | None, target: str, level: str, name: str) -> ModelSlot | None:
+    """Today's slot for a model in the store under `root`, if there is a store."""
+    return ModelSlot(root, TASKS[target], level, name) if root else None
+
+
+def measure_and_save(dataset: Dataset, fit: Fit, slot: ModelSlot | None, threshold: float | None = None) -> Trained:
+    """Measure a fit on TEST and, given a slot, store it there with its predictions, extracts and a JSON report."""
+    spark = dataset.rows.sparkSession
 
     def measure() -> tuple[DataFrame, dict]:
-        predictions = stored(_test_predictions(dataset, fit.model, threshold), slot.path("_predictions"))
+        rows = _test_predictions(dataset, fit.model, threshold)
+        predictions = stored(rows, slot.path("_predictions")) if slot else staged(rows, "predictions")
         return predictions, _test_metrics(predictions, dataset.target, threshold)
 
+    if slot is None:
+        return Trained(fit, dataset, None, threshold, *measure())
     jobs = {
         "test": measure,
         "model": lambda: save_model(spark, slot, fit.model),
@@ -153,65 +157,73 @@ def measure_and_save(
         "datasets": done["extracts"],
     }
     write_metadata(spark, slot, report | done["model"])
-    log.info("%s on TEST: %s", name, report["test_metrics"])
-    log.info("%s leans most on: %s", name, report["top_features"])
+    log.info("%s on TEST: %s", slot.name, report["test_metrics"])
+    log.info("%s leans most on: %s", slot.name, report["top_features"])
     return Trained(fit, dataset, slot, threshold, predictions, metrics)
 
 
 def boosted_fit(dataset: Dataset, settings: Boosting) -> Fit:
     """Boosted trees for either target."""
-    [ensemble] = fit_boosted(dataset.training, [settings], classify=dataset.target == CHURN)
-    return Fit.of_trees(ensemble, settings)
+    [boosted] = fit_boosted(dataset.training, [settings], classify=dataset.target == CHURN)
+    return Fit(boosted.model, asdict(settings), boosted.gain_shares)
 
 
-def train_churn_logistic(gold: DataFrame, root: str, *, threshold: float = 0.5) -> Trained:
+def train_churn_logistic(gold: DataFrame, root: str | None, *, threshold: float = 0.5) -> Trained:
     """The baseline churn model: a class-balanced logistic regression on all features."""
-    dataset = prepare(gold, CHURN)
+    slot = slot_in(root, CHURN, "baseline", "logistic")
+    dataset = prepare(gold, CHURN, slot=slot)
     model = fit_logistic(dataset.training)
     fit = Fit(model, {"l2": 1.0, "class_weights": "balanced", "max_iterations": MAX_ITERATIONS}, model.coefficients)
-    return measure_and_save(dataset, fit, root, "baseline", "logistic", threshold)
+    return measure_and_save(dataset, fit, slot, threshold)
 
 
 def train_churn_boosted(
-    gold: DataFrame, root: str, *, threshold: float = 0.5, settings: Boosting = DEFAULT_BOOSTING
+    gold: DataFrame, root: str | None, *, threshold: float = 0.5, settings: Boosting = DEFAULT_BOOSTING
 ) -> Trained:
     """Boosted trees for churn on all features."""
-    dataset = prepare(gold, CHURN)
-    return measure_and_save(dataset, boosted_fit(dataset, settings), root, "final", "boosted", threshold)
+    slot = slot_in(root, CHURN, "final", "boosted")
+    dataset = prepare(gold, CHURN, slot=slot)
+    return measure_and_save(dataset, boosted_fit(dataset, settings), slot, threshold)
 
 
 def train_churn_reduced(
     gold: DataFrame,
-    root: str,
+    root: str | None,
     *,
     threshold: float = REDUCED_THRESHOLD,
     settings: Boosting = REDUCED_BOOSTING,
     dropped: Sequence[str] = WEAK_CATEGORIES,
 ) -> Trained:
     """The final churn model: boosted trees without the indicators of the `dropped` categorical columns."""
-    dataset = prepare(gold, CHURN, features_without(dropped))
-    return measure_and_save(dataset, boosted_fit(dataset, settings), root, "final", "reduced", threshold)
+    slot = slot_in(root, CHURN, "final", "reduced")
+    dataset = prepare(gold, CHURN, features_without(dropped), slot=slot)
+    return measure_and_save(dataset, boosted_fit(dataset, settings), slot, threshold)
 
 
 def train_churn_forest(
-    gold: DataFrame, root: str, *, threshold: float = FOREST_THRESHOLD, settings: Forest = RETAINED_FOREST
+    gold: DataFrame, root: str | None, *, threshold: float = FOREST_THRESHOLD, settings: Forest = RETAINED_FOREST
 ) -> Trained:
     """A class-balanced random forest for churn on all features."""
-    dataset = prepare(gold, CHURN)
-    [ensemble] = fit_forests(dataset.training, [settings])
-    return measure_and_save(dataset, Fit.of_trees(ensemble, settings), root, "final", "forest", threshold)
+    slot = slot_in(root, CHURN, "final", "forest")
+    dataset = prepare(gold, CHURN, slot=slot)
+    [forest] = fit_forests(dataset.training, [settings])
+    return measure_and_save(dataset, Fit(forest, asdict(settings), forest.gain_shares()), slot, threshold)
 
 
-def train_value_linear(gold: DataFrame, root: str, *, features: Sequence[str] = LINEAR_VALUE_FEATURES) -> Trained:
+def train_value_linear(
+    gold: DataFrame, root: str | None, *, features: Sequence[str] = LINEAR_VALUE_FEATURES
+) -> Trained:
     """The baseline lifetime-value model: least squares on standardized features."""
-    dataset = prepare(gold, LIFETIME_VALUE, features)
+    slot = slot_in(root, LIFETIME_VALUE, "baseline", "linear")
+    dataset = prepare(gold, LIFETIME_VALUE, features, slot=slot)
     model = fit_least_squares(dataset.training)
-    return measure_and_save(dataset, Fit(model, {"standardized": True}, model.coefficients), root, "baseline", "linear")
+    return measure_and_save(dataset, Fit(model, {"standardized": True}, model.coefficients), slot)
 
 
 def train_value_boosted(
-    gold: DataFrame, root: str, *, features: Sequence[str] = FEATURES, settings: Boosting = DEFAULT_BOOSTING
+    gold: DataFrame, root: str | None, *, features: Sequence[str] = FEATURES, settings: Boosting = DEFAULT_BOOSTING
 ) -> Trained:
     """The final lifetime-value model: boosted regression trees."""
-    dataset = prepare(gold, LIFETIME_VALUE, features)
-    return measure_and_save(dataset, boosted_fit(dataset, settings), root, "final", "boosted")
+    slot = slot_in(root, LIFETIME_VALUE, "final", "boosted")
+    dataset = prepare(gold, LIFETIME_VALUE, features, slot=slot)
+    return measure_and_save(dataset, boosted_fit(dataset, settings), slot)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import drift
 from holdfast.operators.reshape import numeric_cells
-from holdfast.plans import access, monitoring, requests
+from holdfast.plans import access, datasets, monitoring, requests
 from holdfast.plans.monitoring import ACCOUNT_COLUMNS, EXTRACT_COLUMNS
+from holdfast.queries.ingestion import gold_accounts
 from holdfast.schema import KEY, REDUCED_FEATURES
 from holdfast.session import concurrently
 from holdfast.sources.extracts import IS_TRAIN_FILE, ExtractFile, train_file, write_csv
@@ -62,7 +63,14 @@ def drift_request_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each posted population, report every feature's drift from the latest training extract."""
     posted = read_table(spark, data_dir, "drift_requests", spread=True)
     extracts = read_table(spark, data_dir, "saved_extracts")
-    return monitoring.answer_drift_requests(posted, extracts, new_folder(spark, "drift"))
+    return monitoring.answer_drift_requests(posted, extracts, new_folder(spark, "drift")).drop("n_reference")
+
+
+def save_extract_and_report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the final churn model's extracts in a new store, and report each posted population's drift from them."""
+    root = new_folder(spark, "lake")
+    datasets.write_training_extracts(gold_accounts(spark, data_dir), root, names=["churn_reduced"])
+    return monitoring.answer_drift_from_store(read_table(spark, data_dir, "drift_requests", spread=True), root)
 
 
 def call_quota(spark: SparkSession, data_dir: str) -> DataFrame:

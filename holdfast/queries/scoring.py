@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.trees import TreeModel
 from holdfast.plans import explain, requests, scoring, worklist
+from holdfast.plans.serving import SERVED_MODEL
 from holdfast.queries.ingestion import gold_accounts, price_list
 from holdfast.schema import KEY
 from holdfast.sources.extracts import IS_TEST_FILE
 from holdfast.sources.tables import read_table
 from holdfast.sources.tree_tables import CHURN_TASK, VALUE_TASK, ModelId, load_models, required
 
-SERVED_MODEL = "boosted"
-
 
 def saved_models(spark: SparkSession, data_dir: str, task: str | None = None) -> dict[ModelId, TreeModel]:
     """The models of `saved_trees`, or those of one task."""
@@ -19,6 +18,11 @@ def saved_models(spark: SparkSession, data_dir: str, task: str | None = None) ->
     return load_models(trees.where(trees["task"] == task) if task else trees)
 
 
+def _served_model(spark: SparkSession, data_dir: str, task: str) -> TreeModel:
+    trees = read_table(spark, data_dir, "saved_trees").where(f"task = '{task}' AND model = '{SERVED_MODEL}'")
+    return required(load_models(trees), task, SERVED_MODEL)
+
+
 def _answers(spark: SparkSession, data_dir: str, task: str, *results: str) -> DataFrame:
     asked = read_table(spark, data_dir, "score_requests", spread=True).where(f"endpoint = '{scoring.ENDPOINTS[task]}'")
     answered = scoring.answers(asked, saved_models(spark, data_dir, task))
@@ -37,8 +41,7 @@ def score_value_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole book of accounts with the saved churn and value models."""
-    models = saved_models(spark, data_dir)
-    churn, value = (required(models, task, SERVED_MODEL) for task in (CHURN_TASK, VALUE_TASK))
+    churn, value = (_served_model(spark, data_dir, task) for task in (CHURN_TASK, VALUE_TASK))
     return scoring.with_scores(gold_accounts(spark, data_dir), churn, value).select(KEY, *worklist.SCORE_COLUMNS)
 
 
@@ -50,7 +53,7 @@ def recompute_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the saved churn model's prediction for each row of the test extracts with exact Shapley values."""
-    model = required(saved_models(spark, data_dir, CHURN_TASK), CHURN_TASK, SERVED_MODEL)
+    model = _served_model(spark, data_dir, CHURN_TASK)
     rows = read_table(spark, data_dir, "saved_extracts").where(IS_TEST_FILE)
     return explain.tree_contributions(rows, "row_id", model)
 
@@ -74,7 +77,7 @@ def alert_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account that the saved churn model flags, the three features that raise its risk most."""
-    model = required(saved_models(spark, data_dir, CHURN_TASK), CHURN_TASK, SERVED_MODEL)
+    model = _served_model(spark, data_dir, CHURN_TASK)
     return explain.alert_reasons(gold_accounts(spark, data_dir), model)
 
 

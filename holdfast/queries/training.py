@@ -5,24 +5,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.models.linear import fit_least_squares, fit_logistic
-from holdfast.plans import datasets, explain, serving, study, training, tuning
+from holdfast.plans import comparison, datasets, explain, segments, serving, study, training, tuning
 from holdfast.plans.gold import with_indicators
 from holdfast.queries.ingestion import delivered_records, gold_accounts
 from holdfast.schema import CHURN, KEY, LIFETIME_VALUE, LINEAR_VALUE_FEATURES, REDUCED_FEATURES
 from holdfast.sources.files import new_folder
-from holdfast.sources.storage import local_frame
+from holdfast.sources.storage import local_frame, stored
 from holdfast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Trials per search in the bound study. `plans.study.run_study` takes any number.
-STUDY_TRIALS = 6
-
 
 def _gold_and_root(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return gold_accounts(spark, data_dir), new_folder(spark, "lake")
 
 
+def _log_ranking(ranking: DataFrame) -> None:
+    for row in ranking.orderBy("rank").collect():
+        log.info("%2d. %s contributes %.4f on average", row.rank, row.feature, row.mean_abs_contribution)
+
+
 def training_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the exact rows and columns that each model consumes as train, validation and test CSV extracts."""
     return datasets.write_training_extracts(*_gold_and_root(spark, data_dir))
@@ -79,6 +81,33 @@ def train_and_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.train_and_score(gold_accounts(spark, data_dir))
 
 
+def train_and_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both served models with their frozen settings, then validate and answer every request with them."""
+    requests = read_table(spark, data_dir, "score_requests", spread=True)
+    return serving.train_and_answer(gold_accounts(spark, data_dir), requests)
+
+
+def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train all six models with their retained settings, without saving any, and compare them on TEST."""
+    return comparison.compare_models(gold_accounts(spark, data_dir))
+
+
+def train_segment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each TEST account's churn by the models of its country and of its tenure level, and by that of all."""
+    folder = new_folder(spark, "segments")
+    predictions = stored(segments.segment_predictions(gold_accounts(spark, data_dir)), f"{folder}/predictions")
+    stored(segments.segment_report(predictions), f"{folder}/report")
+    log.info("the segments' own models are compared with the global one in %s/report", folder)
+    return predictions
+
+
+def forest_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the retained forest, and explain its probability for each TEST account, feature by feature."""
+    trained = training.train_churn_forest(*_gold_and_root(spark, data_dir))
+    _log_ranking(explain.store_contributions(trained))
+    return spark.read.parquet(trained.slot.path("_contributions"))
+
+
 def churn_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve the baseline churn model to convergence and rank its coefficients."""
     model = fit_logistic(datasets.prepare(gold_accounts(spark, data_dir), CHURN, sets=["TRAIN"]).training)
@@ -104,11 +133,10 @@ def linear_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the baseline churn model's prediction for each TEST account, feature by feature."""
     dataset = datasets.prepare(gold_accounts(spark, data_dir), CHURN, sets=["TRAIN", "TEST"])
     contributions = explain.linear_contributions(dataset.part("TEST"), KEY, fit_logistic(dataset.training))
-    for row in explain.feature_ranking(contributions).orderBy("rank").collect():
-        log.info("%2d. %s contributes %.4f on average", row.rank, row.feature, row.mean_abs_contribution)
+    _log_ranking(explain.feature_ranking(contributions))
     return contributions
 
 
 def retention_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study from the delivered CSV files, and compare its six models on TEST."""
-    return study.run_study(delivered_records(spark, data_dir), new_folder(spark, "study"), trials=STUDY_TRIALS)
+    return study.run_study(delivered_records(spark, data_dir), new_folder(spark, "study"))

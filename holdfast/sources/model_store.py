@@ -6,20 +6,22 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from functools import partial
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from holdfast import __version__
+from holdfast.functions.sql import named
 from holdfast.models.linear import LinearModel
+from holdfast.models.predicting import Model
+from holdfast.models.stored_forest import TREE_ROWS, StoredForest
 from holdfast.models.trees import TreeModel
 from holdfast.schema import SET_ROLES
 from holdfast.session import concurrently
-from holdfast.sources.extracts import read_csv, write_csv
+from holdfast.sources.extracts import FINAL_CHURN_MODELS, ExtractFile, write_csv
 from holdfast.sources.files import matching, read_text, write_text
 from holdfast.sources.tree_tables import ModelId, load_models, tree_table
 
-Model = LinearModel | TreeModel
-
 
 def today() -> date:
     """The UTC day, under which new models are saved."""
@@ -40,17 +42,21 @@ class ModelSlot:
         """The path of one of the model's files."""
         return f"{self.root}/models/{self.task}/{self.level}/{self.day}/{self.name}{suffix}"
 
+    @property
+    def working_rows(self) -> str:
+        """Where the model's latest run, of whichever day, keeps the rows that it works on."""
+        return f"{self.root}/working/{self.task}-{self.level}-{self.name}"
+
 
 def write_extracts(rows: DataFrame, slot: ModelSlot) -> dict[str, dict]:
     """Write the rows of each `jeu` as CSV, and describe what was stored by role."""
     spark = rows.sparkSession
 
     def write(jeu: str) -> dict:
-        path = slot.path(f"_{SET_ROLES[jeu]}.csv")
-        write_csv(rows.where(f"jeu = '{jeu}'").drop("jeu"), path)
-        stored = read_csv(spark, path, multi_line=True)
-        header = stored.columns
-        return {"file": path.rpartition("/")[2], "rows": stored.count(), "columns": len(header), "header": header}
+        path, written = slot.path(f"_{SET_ROLES[jeu]}.csv"), Observation()
+        own = rows.where(f"jeu = '{jeu}'").drop("jeu")
+        write_csv(own.observe(written, *named(rows="count(*)")), path)
+        return {"file": path.rpartition("/")[2], **written.get, "columns": len(own.columns), "header": own.columns}
 
     return concurrently(spark, {role: partial(write, jeu) for jeu, role in SET_ROLES.items()})
 
@@ -71,6 +77,9 @@ def save_model(spark: SparkSession, slot: ModelSlot, model: Model) -> dict[str,
     """Store a model's trees if it has any, and return the entries that its metadata needs for `load_model`."""
     if isinstance(model, LinearModel):
         return {"linear": asdict(model)}
+    if isinstance(model, StoredForest):
+        model.trees.write.parquet(slot.path("_trees"), mode="overwrite")
+        return {"forest": model.number}
     tree_table(spark, ModelId(slot.task, slot.name), model).write.parquet(slot.path("_trees"), mode="overwrite")
     return {"log_odds": model.log_odds}
 
@@ -80,15 +89,31 @@ def load_model(spark: SparkSession, slot: ModelSlot) -> Model:
     metadata = read_metadata(spark, slot)
     if "linear" in metadata:
         return LinearModel(**metadata["linear"])
-    [model] = load_models(spark.read.parquet(slot.path("_trees"))).values()
-    return TreeModel(model.features, model.trees, metadata["log_odds"])
+    features = tuple(metadata["features"])
+    if "forest" in metadata:
+        return StoredForest(features, spark.read.schema(TREE_ROWS).parquet(slot.path("_trees")), metadata["forest"])
+    [model] = load_models(spark.read.parquet(slot.path("_trees")), inputs=features).values()
+    return TreeModel(features, model.trees, metadata["log_odds"])
+
+
+def _newest_first(spark: SparkSession, pattern: str) -> list[tuple[date, str]]:
+    """The days and names of what matches `<folder>/<day>/<name>`: the newest day first, and within it by name."""
+    found = sorted(file.path.removesuffix("/_SUCCESS").split("/")[-2:] for file in matching(spark, pattern))
+    return sorted(((date.fromisoformat(day), name) for day, name in found), key=itemgetter(0), reverse=True)
 
 
 def latest_slot(spark: SparkSession, root: str, task: str, level: str, name: str = "*") -> ModelSlot:
-    """The first complete model by name on the newest day that has one."""
-    files = matching(spark, f"{root}/models/{task}/{level}/*/{name}.json")
-    found = [file.path.removesuffix(".json").split("/")[-2:] for file in files]
+    """The first complete model by name on the newest day that has one. Slots with only extracts are passed over."""
+    for day, file_name in _newest_first(spark, f"{root}/models/{task}/{level}/*/{name}.json"):
+        slot = ModelSlot(root, task, level, file_name.removesuffix(".json"), day)
+        if read_metadata(spark, slot).keys() & {"linear", "forest", "log_odds"}:
+            return slot
+    raise LookupError(f"no model is saved in {root}/models/{task}/{level}")
+
+
+def latest_train_extract(spark: SparkSession, root: str, folder: str = FINAL_CHURN_MODELS) -> ExtractFile:
+    """The first complete train extract by name on the newest day that has one. It lies at `<root>/models/<file>`."""
+    found = _newest_first(spark, f"{root}/models/{folder}/*/*_train.csv/_SUCCESS")
     if not found:
-        raise LookupError(f"no model is saved in {root}/models/{task}/{level}")
-    day, first = max(found, key=lambda day_and_name: day_and_name[0])
-    return ModelSlot(root, task, level, first, date.fromisoformat(day))
+        raise LookupError(f"no training extract is saved in {root}/models/{folder}")
+    return ExtractFile(folder, *found[0])

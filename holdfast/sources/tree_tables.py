@@ -1,6 +1,7 @@
 """Tree models as tables with one row per tree: `tree_id`, `task`, `model` and an array of `nodes`."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,13 @@ def _tree(nodes: pa.StructArray, features: pa.Array) -> Tree:
     return Tree(feature, threshold, left, right, column("missing_left", False), leaf, cover)
 
 
-def load_models(saved_trees: DataFrame, max_nodes: int = MAX_NODES) -> dict[ModelId, TreeModel]:
-    """The models in a table of trees, after a check of their size. A model's features are those it tests, sorted."""
+def load_models(
+    saved_trees: DataFrame, max_nodes: int = MAX_NODES, inputs: Sequence[str] = ()
+) -> dict[ModelId, TreeModel]:
+    """The models in a table of trees, after a check of their size.
+
+    A model's features are the `inputs` if these are given, and else those that it tests, sorted.
+    """
     if (nodes := saved_trees.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0]) > max_nodes:
         raise ValueError(f"the models have {nodes} nodes, over the limit of {max_nodes}; load fewer at a time")
     table = saved_trees.toArrow().sort_by("tree_id")
@@ -45,7 +51,8 @@ def load_models(saved_trees: DataFrame, max_nodes: int = MAX_NODES) -> dict[Mode
         grouped[ModelId(task, model)].append(tree.values)
     models = {}
     for model_id, trees in grouped.items():
-        features = pa.chunked_array(tree.field("feature") for tree in trees).unique().drop_null().sort()
+        tested = pa.chunked_array(tree.field("feature") for tree in trees).unique().drop_null().sort()
+        features = pa.array(inputs) if inputs else tested
         converted = tuple(_tree(tree, features) for tree in trees)
         models[model_id] = TreeModel(tuple(features.to_pylist()), converted, model_id.task == CHURN_TASK)
     return models

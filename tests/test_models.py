@@ -4,13 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from holdfast.models import boosting, growth, splits
+from holdfast.models import boosting, forest, growth, stored_forest
 from holdfast.models.binning import split_candidates
 from holdfast.models.boosting import Boosting, fit_boosted
 from holdfast.models.forest import Forest, fit_forests
 from holdfast.models.linear import fit_least_squares, fit_logistic
 from holdfast.models.rows import TrainingRows
-from holdfast.models.trees import LEAF
+from holdfast.models.trees import LEAF, Tree, TreeModel
 
 NAMES = ("a", "b", "c", "flat")
 
@@ -37,6 +37,15 @@ def values_of(table, names=NAMES):
     return table[list(names)].to_numpy(float).T.copy()
 
 
+def trees_of(stored):
+    return [Tree.unpacked(row.nodes) for row in stored.trees.orderBy("tree_id").collect()]
+
+
+def forest_predictions(spark, stored, table):
+    means = stored.with_means(spark.createDataFrame(table), "id", TreeModel.predict).orderBy("id")
+    return [row.means[0] for row in means.collect()]
+
+
 def exhaustive_tree(values, residual, weight, depth, settings):
     """The output of the greedy tree that tries every threshold of every feature."""
 
@@ -59,8 +68,8 @@ def exhaustive_tree(values, residual, weight, depth, settings):
 
 
 @pytest.mark.parametrize("label", ["amount", "label"])
-def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(spark, table, label):
-    settings = Boosting(5, 3, 0.3, 1, 1, min_leaf_weight=5, min_split_gain=2, l1=0.5, l2=2, wave_step=0)
+def test_boosting_is_the_textbook_algorithm(spark, table, label):
+    settings = Boosting(5, 3, 0.3, 1, 1, min_leaf_weight=5, min_split_gain=2, l1=0.5, l2=2)
     values, labels, classify = values_of(table), table[label].to_numpy(float), label == "label"
     output = np.full(len(labels), 0 if classify else labels.mean(), float)
     for _ in range(settings.trees):
@@ -70,44 +79,55 @@ def test_boosting_one_tree_at_a_time_is_the_textbook_algorithm(spark, table, lab
         else:
             statistics = labels - output, np.ones(len(labels))
         output += settings.learning_rate * exhaustive_tree(values, *statistics, settings.max_depth, settings)
-    [ensemble] = fit_boosted(training(spark, table, label), [settings], classify=classify)
-    np.testing.assert_allclose(ensemble.model(5).predict(values), 1 / (1 + np.exp(-output)) if classify else output)
+    [fit] = fit_boosted(training(spark, table, label), [settings], classify=classify)
+    np.testing.assert_allclose(fit.model.predict(values), 1 / (1 + np.exp(-output)) if classify else output)
 
 
-def test_waves_learn_about_as_well_as_single_trees(spark, table):
+def test_ensembles_fitted_together_do_not_affect_each_other(spark, table):
     train, test = table[:600], table[600:]
-    members = [Boosting(40, 2, 0.1), Boosting(40, 2, 0.1, wave_step=0), Boosting(17, 2, 0.1)]
-    waves, single, short = fit_boosted(training(spark, train, "amount"), members, classify=False)
-    errors = [np.abs(fit.model(40).predict(values_of(test)) - test["amount"]).mean() for fit in (waves, single)]
-    assert errors[0] < 1.1 * errors[1] < 0.6 * np.abs(test["amount"] - train["amount"].mean()).mean()
-    np.testing.assert_allclose(waves.model(17).predict(values_of(test)), short.model(17).predict(values_of(test)))
-    assert waves.gain_shares(40)["flat"] == 0
-    assert sum(waves.gain_shares(40).values()) == pytest.approx(1)
+    members = [Boosting(40, 2, 0.1), Boosting(9, 5), Boosting(17, 2, 0.1)]
+    long, _, short = fit_boosted(training(spark, train, "amount"), members, classify=False)
+    error = np.abs(long.model.predict(values_of(test)) - test["amount"]).mean()
+    assert 1.1 * error < 0.6 * np.abs(test["amount"] - train["amount"].mean()).mean()
+    assert [tree.packed() for tree in long.model.trees[:18]] == [tree.packed() for tree in short.model.trees]
+    assert long.gain_shares["flat"] == 0
+    assert sum(long.gain_shares.values()) == pytest.approx(1)
+
+
+def test_the_number_of_bins_is_a_setting(spark, table):
+    [fit] = fit_boosted(training(spark, table, "amount"), [Boosting(30, 3, 0.3, bins=3)], classify=False)
+    assert len({threshold for tree in fit.model.trees for threshold in tree.threshold[tree.feature == 1]}) == 2
+    with pytest.raises(ValueError, match="number of bins"):
+        fit_forests(training(spark, table, "label"), [Forest(bins=257)])
 
 
 def test_a_fit_does_not_depend_on_how_rows_are_partitioned(spark, table, monkeypatch):
     def predictions(rows):
-        [boosted] = fit_boosted(training(spark, rows, "label"), [Boosting(12, 3, 0.1)], classify=True)
-        [forest] = fit_forests(training(spark, rows, "label"), [Forest(12, 4, 3, 2)])
-        return [fit.model(12).predict(values_of(table)) for fit in (boosted, forest)]
+        boosted = fit_boosted(training(spark, rows, "label"), [Boosting(12, 3, 0.1), Boosting(4, 2)], classify=True)
+        [stored] = fit_forests(training(spark, rows, "label"), [Forest(12, 4, 3, 2)])
+        return [*(fit.model.predict(values_of(table)) for fit in boosted), forest_predictions(spark, stored, table)]
 
     whole = predictions(table)
-    monkeypatch.setattr(growth, "MAX_PARTITION_ROWS", 200)
+    monkeypatch.setattr(growth, "PARTITION_ROWS", 200)
     monkeypatch.setattr(growth, "FAN_IN", 3)
-    monkeypatch.setattr(growth, "TASK_HISTOGRAM_BYTES", 30_000)
+    monkeypatch.setattr(growth, "TASK_HISTOGRAM_BYTES", 20_000)
+    monkeypatch.setattr(forest, "NODES_AT_ONCE", 300)
+    monkeypatch.setattr(stored_forest, "BATCH_NODES", 70)
+    monkeypatch.setattr(stored_forest, "BLOCK_ROWS", 400)
     np.testing.assert_allclose(predictions(table.sample(frac=1, random_state=1)), whole)
 
 
 def test_a_fit_survives_the_loss_of_its_cached_rows(spark, table, monkeypatch):
     def predictions():
-        [ensemble] = fit_boosted(training(spark, table, "amount"), [Boosting(14, 2, 0.5)], classify=False)
-        return ensemble.model(14).predict(values_of(table))
+        [fit] = fit_boosted(training(spark, table, "amount"), [Boosting(14, 2, 0.5)], classify=False)
+        return fit.model.predict(values_of(table))
 
     def grow_after_a_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return grow(*arguments)
 
+    monkeypatch.setattr(growth, "PARTITION_ROWS", 500)
     undisturbed, grow = predictions(), growth.BinnedRows.grow
     monkeypatch.setattr(growth.BinnedRows, "grow", grow_after_a_loss)
     np.testing.assert_array_equal(predictions(), undisturbed)
@@ -118,22 +138,29 @@ def test_forests_respect_their_limits(spark, table):
     unlimited = Forest(6, max_depth=None, min_leaf_rows=1, min_split_rows=2, split_features="1.0", bootstrap=False)
     separable = table.assign(label=(table["a"] * table["c"] + table["b"] > 15) * 1)
     shallow, deep = fit_forests(training(spark, separable, "label"), [limited, unlimited])
-    assert all(len(tree.feature) <= 15 and tree.cover[tree.feature == LEAF].min() >= 20 for tree in shallow.trees)
-    assert len({tree.cover[0] for tree in shallow.trees}) > 1
-    np.testing.assert_allclose(deep.model(6).predict(values_of(table)), separable["label"], atol=1e-9)
+    # A cover is a weight. With the leaf's weighted share of label 1, it gives the number of rows drawn.
+    negative, positive = training(spark, separable, "label").class_weights()
+    sizes = [(tree, tree.cover * ((1 - tree.leaf) / negative + tree.leaf / positive)) for tree in trees_of(shallow)]
+    assert all(len(rows) <= 15 and round(rows[tree.feature == LEAF].min(), 6) >= 20 for tree, rows in sizes)
+    assert len({round(rows[0]) for _, rows in sizes}) > 1
+    assert trees_of(deep)[0].cover[0] == pytest.approx(len(table))
+    np.testing.assert_allclose(forest_predictions(spark, deep, table), separable["label"], atol=1e-9)
 
 
-def test_a_tree_stops_at_its_leaf_budget(spark, table, monkeypatch):
-    monkeypatch.setattr(splits, "MAX_LEAVES", 11)
-    [forest] = fit_forests(training(spark, table, "label"), [Forest(3, None, 1, 2, "1.0")])
-    assert [(tree.feature == LEAF).sum() for tree in forest.trees] == [11] * 3
+def test_a_tree_without_a_depth_limit_grows_until_its_leaves_are_pure(spark):
+    random = np.random.default_rng(3)
+    noise = pd.DataFrame({name: random.integers(0, 250, 70_000) for name in NAMES}).drop_duplicates()
+    noise = noise.assign(id=range(len(noise)), label=random.integers(0, 2, len(noise)))
+    [stored] = fit_forests(training(spark, noise, "label"), [Forest(1, None, 1, 2, "1.0", bootstrap=False)])
+    assert (trees_of(stored)[0].feature == LEAF).sum() > 1 << 14
+    np.testing.assert_allclose(forest_predictions(spark, stored, noise), noise["label"], atol=1e-9)
 
 
 def test_a_forest_split_must_save_enough_impurity(spark, table):
     # With balanced classes the root's impurity is 0.5, and splitting on c removes all of it.
     members = [Forest(1, split_features="1.0", bootstrap=False, min_impurity_decrease=least) for least in (0.49, 0.51)]
     forests = fit_forests(training(spark, table[table["a"] + 8 * table["c"] > 0], "c"), members)
-    assert [forest.node_count for forest in forests] == [3, 1]
+    assert [len(trees_of(stored)[0].feature) for stored in forests] == [3, 1]
 
 
 def test_split_candidates_cut_into_even_bins(spark):

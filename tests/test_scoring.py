@@ -37,6 +37,8 @@ TREES = [
         ]
     )
 ]
+# Text that could pass for a continuation of whatever a parser puts around a body.
+TRAILERS = ["}", ',"x":1', ',"complete":true} garbage', ',{"last":true}]} garbage', ",{}", '],"items":[{}', ' "']
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,9 @@ def test_awkward_requests_get_their_reason(spark):
     good = json.dumps(documents[0])
     bodies = [*map(json.dumps, documents), f" {good}\n"]
     bodies += [None, good + " x", good + "}", good * 2, good.replace('"', "'"), good.replace("1", "[1,x]", 1)]
+    bodies += [good + tail for tail in TRAILERS]
+    bodies += [good.replace(plain, '{"a": {"b": 1, "b": 2}, "a": 2}', 1) for plain in ("1", '"x"')]
+    bodies += [good.replace("1", value, 1) for value in ('"null"', '"_1"', '"\\u0031"', '"\\"1"', "nullx", "{null: 1}")]
     bodies += [good[:length] for length in range(len(good))]
     asked = [
         {"request_id": 2 * index + offset, "endpoint": endpoint, "body": body}
@@ -92,7 +97,9 @@ def test_posted_records_are_flattened(spark, medium):
 def test_misshapen_populations_are_refused(spark):
     expected = {
         '{"data": [{"csat": "4"}, {}], "note": 1}': None,
+        '{"data": [{"csat": {"a": 1, "a": 2}}]}': None,
         '{"data": []}': "no_records",
+        **{'{"data": [{"csat": 1}]}' + tail: "not_a_json_object" for tail in TRAILERS},
         **dict.fromkeys([None, "", '{"data": [{"csat": 4}', '[{"csat": 4}]'], "not_a_json_object"),
         **dict.fromkeys(["{}", '{"data": {"csat": 4}}', '{"data": [{}, null]}'], "not_a_list_of_records"),
         **dict.fromkeys(['{"data": [4, {"csat": 4}]}', '{"data": [{}, [], {}]}'], "not_a_list_of_records"),
@@ -114,6 +121,7 @@ def test_edited_features_are_rebuilt(spark, small):
     }
     edits = [{}, {}, {"sieges_souscrits": 0, "anciennete_mois": 99, "plan_str": 1}, {"plan_ent": None}]
     asked = [{"request_id": max(n, 1), "body": json.dumps({"data": sent | edit})} for n, edit in enumerate(edits)]
+    asked += [{"request_id": 9, "body": asked[0]["body"] + tail} for tail in TRAILERS]
     rebuilt = requests.recomputed_features(frame(spark, "score_requests", asked), ingestion.price_list(spark, small))
     assert sorted(rebuilt.collect()) == [
         (1, "BUS", 1, 8, 100, 312, 1.5, 0.12, 1, "RECENT"),

@@ -1,5 +1,6 @@
 """Training, saving, tuning and the whole study, judged on held-out accounts."""
 
+import json
 from dataclasses import replace
 from datetime import date
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from holdfast.models import search_space
 from holdfast.models.boosting import Boosting
 from holdfast.models.forest import Forest
-from holdfast.plans import datasets, experiments, serving, study, training, tuning
+from holdfast.models.predicting import with_prediction
+from holdfast.plans import comparison, datasets, experiments, segments, serving, study, training, tuning
 from holdfast.queries import training as queries
 from holdfast.queries.ingestion import delivered_records
 from holdfast.schema import (
@@ -27,7 +29,7 @@ from holdfast.sources import model_store
 from holdfast.sources.extracts import read_csv
 from holdfast.sources.ledger import read_ledger
 from tests.brute_force import roc_auc
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,7 @@ def assert_saved(spark, trained, accounts):
         assert metadata["sizes"][jeu] == metadata["datasets"][role]["rows"] == size
     assert all(value == round(value, 2) for value in metadata["test_metrics"].values())
     models = trained.fit.model, model_store.load_model(spark, trained.slot)
-    assert_same_rows(*(trained.dataset.part("VAL").select(KEY, model.prediction().alias("p")) for model in models))
+    assert_same_rows(*(with_prediction(trained.dataset.part("VAL"), model, "p").select(KEY, "p") for model in models))
 
 
 @pytest.mark.parametrize(
@@ -149,9 +151,11 @@ def test_extracts_replace_their_own_day_only(spark, gold, accounts, root):
         target, _, features = datasets.FEATURE_SETS[name]
         assert row_count == len(usable(accounts[accounts["pays"] == "FR"], roles[role], target, features))
         assert (column_count, header) == (len(features) + 2, ",".join([KEY, target, *features]))
-    latest = model_store.latest_slot(spark, root, "classification", "final")
-    assert (latest.name, latest.day) == ("churn_reduced", date(2025, 1, 2))
-    earlier = read_csv(spark, replace(latest, day=date(2025, 1, 1)).path("_train.csv"))
+    with pytest.raises(LookupError, match="no model"):
+        model_store.latest_slot(spark, root, "classification", "final")
+    latest = model_store.latest_train_extract(spark, root)
+    assert (latest.file_name, latest.saved_on) == ("churn_reduced_train.csv", date(2025, 1, 2))
+    earlier = read_csv(spark, f"{root}/models/{latest._replace(saved_on=date(2025, 1, 1))}")
     assert earlier.count() == len(usable(accounts, "TRAIN", CHURN, REDUCED_FEATURES))
 
 
@@ -170,7 +174,8 @@ def test_served_models_score_every_complete_account(gold, accounts):
 def test_trials_are_distinct_and_repeatable(draw):
     trials = search_space.draw_trials(draw, 100)
     assert trials == search_space.draw_trials(draw, 100)
-    assert len(set(trials)) == 100
+    assert len({replace(trial, trees=1) for trial in trials}) == 100
+    assert len({trial.max_depth for trial in trials[:30]}) >= 5
     assert {trial.trees for trial in trials} <= set(range(100, 801, 50))
 
 
@@ -182,10 +187,9 @@ def test_trials_are_distinct_and_repeatable(draw):
         (LIFETIME_VALUE, "mae", [Boosting(10, 2), Boosting(40, 3), Boosting(20, 2)]),
     ],
 )
-def test_a_search_retains_its_first_best_trial(spark, gold, root, monkeypatch, target, objective, trials):
-    monkeypatch.setattr(tuning, "KEPT_NODES", 400)
+def test_a_search_retains_its_first_best_trial(spark, gold, root, target, objective, trials):
     dataset = datasets.prepare(gold, target)
-    found = tuning.search(dataset, trials, objective, root, "tuned")
+    found = tuning.search(dataset, trials, objective, training.slot_in(root, target, "final", "tuned"))
     table = found.trials.toPandas()
     own = "learning_rate row_share feature_share"
     own = "min_leaf_rows split_features bootstrap" if isinstance(trials[0], Forest) else own
@@ -196,7 +200,7 @@ def test_a_search_retains_its_first_best_trial(spark, gold, root, monkeypatch, t
     assert table.index[table["retained"]].tolist() == table.iloc[:, -1].dropna().index.tolist() == [merit.idxmax()]
 
     best = table.loc[merit.idxmax()]
-    validated = dataset.part("VAL").select(target, found.retained.fit.model.prediction())
+    validated = with_prediction(dataset.part("VAL"), found.retained.fit.model, "p").select(target, "p")
     actual, predicted = validated.toPandas().to_numpy(float).T
     if target == CHURN:
         assert best["roc_auc"] == pytest.approx(roc_auc(actual, predicted), abs=1e-4)
@@ -212,6 +216,74 @@ def test_a_search_retains_its_first_best_trial(spark, gold, root, monkeypatch, t
     assert experiments.model_comparison(ledger).first().experiment == found.retained.experiment
 
 
+@pytest.mark.parametrize("tune", [tuning.tune_churn_boosted, tuning.tune_churn_forest, tuning.tune_value_boosted])
+def test_default_searches_find_a_good_model(spark, gold, accounts, root, tune):
+    found = tune(gold, root)
+    table, dataset = found.trials.toPandas(), found.retained.dataset
+    assert len(table) == 30
+    assert model_store.read_metadata(spark, found.retained.slot)["settings"]["bins"] == 256
+    if dataset.target == CHURN:
+        assert table["roc_auc"].max() >= 0.72
+        assert spark.read.parquet(found.retained.slot.path("_feature_ranking")).count() == len(FEATURES)
+    else:
+        naive = (usable(accounts, "VAL", LIFETIME_VALUE)[LIFETIME_VALUE] - dataset.means["TRAIN"]).abs().mean()
+        assert table["mae"].min() <= naive / 2
+
+
+def test_forest_contributions_add_up_to_the_probability(spark, medium, accounts):
+    found = queries.forest_contributions(spark, medium).toPandas()
+    assert len(found) == len(usable(accounts, "TEST", CHURN)) * len(FEATURES)
+    [base] = found["base_value"].unique()
+    assert base == pytest.approx(0.5, abs=0.02)
+    by_account = found.groupby(KEY)
+    np.testing.assert_allclose(by_account["contribution"].sum() + base, by_account["probability"].first())
+    trends = {name: rows["value"].corr(rows["contribution"]) for name, rows in found.groupby("feature")}
+    assert trends["tickets_support_90j"] > 0.5 and max(trends["csat"], trends["anciennete_mois"]) < -0.5
+
+
+def test_all_six_models_are_compared(gold, accounts):
+    found = comparison.compare_models(gold).toPandas().set_index("model")
+    assert found["feature_count"].tolist() == [64, 64, 24, 64, 8, 64]
+    churn = found[found["mae"].isna()]
+    assert len(churn) == 4 and (churn["roc_auc"] >= 0.72).all()
+    assert churn["threshold"].tolist() == [0.5, 0.25, 0.25, 0.4]
+    assert (churn[["tp", "fp", "fn", "tn"]].sum(axis=1) == churn["test_rows"]).all()
+    assert found["train_rows"]["value_boosted"] == len(usable(accounts, "TRAIN", LIFETIME_VALUE))
+
+
+def test_a_segment_gets_the_model_of_its_own_rows(gold, accounts, monkeypatch):
+    monkeypatch.setattr(segments, "MODELS_AT_ONCE", 5)
+    rows = gold.where("NOT (pays <=> 'BE' AND jeu = 'TRAIN' AND churn = 1)")
+    predictions = segments.segment_predictions(rows)
+    found = predictions.toPandas()
+    assert len(found) == 2 * len(usable(accounts, "TEST", CHURN))
+    stand_ins = found[~found["own_model"]]
+    assert set(stand_ins["segment"].dropna()) == {"BE"}
+    assert (stand_ins["probability"] == stand_ins["global_probability"]).all()
+    alone = training.train_churn_logistic(rows.where("pays = 'CH'"), None)
+    own = found[found["segment"] == "CH"].set_index(KEY)["probability"].to_dict()
+    assert own == pytest.approx(dict(alone.predictions.select(KEY, "probability").collect()))
+    report = segments.segment_report(predictions).where("segment = 'CH' AND model = 'own'").first()
+    assert report.roc_auc == pytest.approx(alone.metrics["roc_auc"])
+
+
+def test_requests_get_the_scores_of_their_accounts(spark, gold, accounts):
+    sent = usable(accounts, "TEST", CHURN)[list(FEATURES)][:20]
+    data = [*sent.to_dict("records"), dict.fromkeys(FEATURES[4:])]
+    requests = [
+        {"request_id": 100 * kind + place, "endpoint": endpoint, "body": json.dumps({"model": "boosted", "data": row})}
+        for kind, endpoint in enumerate(["/predict-churn", "/predict-clv"])
+        for place, row in enumerate(data)
+    ]
+    settings = Boosting(20, 2), Boosting(20, 3)
+    answers = serving.train_and_answer(gold, frame(spark, "score_requests", requests * 2), *settings)
+    churn, value = (rows for _, rows in answers.orderBy("request_id").toPandas().groupby("endpoint"))
+    scores = serving.train_and_score(gold, *settings).toPandas().set_index(KEY).loc[sent.index]
+    assert churn["probability"].tolist()[:-1] == scores["probability"].tolist()
+    assert value["lifetime_value_eur"].tolist()[:-1] == scores["lifetime_value_eur"].tolist()
+    assert churn["missing"].iloc[-1] == value["missing"].iloc[-1] == ",".join(FEATURES[:4])
+
+
 def test_the_study_compares_six_models(spark, small, root):
     models = {row.experiment: row for row in study.run_study(delivered_records(spark, small), root, trials=1).collect()}
     churn_models = ["churn-boosted", "churn-forest", "churn-logistic", "churn-reduced"]
