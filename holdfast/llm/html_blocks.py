@@ -43,6 +43,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -72,7 +73,7 @@ def _describe(tag: str, markup: str, in_content: bool) -> tuple[str, bool]:
     names = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
     labels = set() if re.fullmatch(r"h\d", tag) else set(re.findall("[a-z]+", " ".join(names))) & FURNITURE_WORDS
     labels |= {tag} & FURNITURE_TAGS
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     first_class = re.match(r"\s*(\S*)", attributes.get("class", ""))[1]
     return f"{tag}.{first_class}", hidden or bool(labels - {"header"} if in_content else labels)
 

@@ -53,12 +53,18 @@ def _characters_below(elements: list[Element], blocks: Iterable[Block]) -> Count
     return sizes
 
 
+def _holding(elements: list[Element], *tags: str) -> set[Element]:
+    """The elements that have one of some tags, or stand above one that has."""
+    found = set()
+    for element in reversed(elements):
+        if element.tag in tags or element in found:
+            found |= {element, element.parent or element}
+    return found
+
+
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Elements in or under furniture. A wrapper around a headline and most of the text is none, whatever it says."""
-    sizes, leading, found = _characters_below(elements, blocks), set(), set()
-    for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in leading:
-            leading |= {element, element.parent}
+    sizes, leading, found = _characters_below(elements, blocks), _holding(elements, "h1", "main"), set()
     for element in elements:
         wraps_page = element in leading and element.tag != "header" and 2 * sizes[element] > sizes[elements[0]]
         if element.parent in found or (element.furniture and not wraps_page):
@@ -66,11 +72,19 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return found
 
 
+def _headline(blocks: list[Block]) -> Element | None:
+    """The top-level heading that most text follows."""
+    led, heading = Counter(), None
+    for block in blocks:
+        heading = block.element if block.element.tag == "h1" else heading
+        led[heading] += len(block.text) - block.linked
+    return max(filter(None, led), key=led.get, default=None)
+
+
 def _home(elements: list[Element], blocks: list[Block]) -> Element:
     """The part of a page in which its content is expected: the article, or what the headline leads."""
     sizes = _characters_below(elements, (block for block in blocks if block.element.tag != "h1"))
-    headline = next((block.element for block in reversed(blocks) if block.element.tag == "h1"), None)
-    around = [*_lineage(headline)][:-1]
+    around = [*_lineage(_headline(blocks))][:-1]
     declared = (element for element in elements if element.tag in ("article", "main") and sizes[element])
     choices = chain(
         (element for element in around if element.tag == "article"),
@@ -84,29 +98,34 @@ def _places(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element,
     """The place of every element, and the weight of what is not at home."""
     furniture = _furniture(elements, blocks)
     home = _home(elements, [block for block in blocks if block.element not in furniture])
+    # A text can come in several sections, each under a headline of its own.
+    homes = {home} | {part for part in _holding(elements, "h1") if part.tag == "section" and part.path == home.path}
     holders = {element.parent for element in elements}
     places = {None: Place(0, False, False, False)}
     for element in elements:
         above = places[element.parent]
         # A cell divides the page if it holds blocks of its own. An article is one division.
         divides = (element.tag in LAYOUT_TAGS or element.tag == "td" and element in holders) and not above.in_article
-        at_home, in_article = above.at_home or element is home, above.in_article or element.tag == "article"
+        at_home, in_article = above.at_home or element in homes, above.in_article or element.tag == "article"
         places[element] = Place(element.path if divides else above.division, element in furniture, at_home, in_article)
     return places, OUTSIDE_ARTICLE if home.tag in ("article", "main") else OUTSIDE_DIVISION
 
 
-def _smoothed(features: np.ndarray, divisions: np.ndarray, paths: np.ndarray, headlines: np.ndarray) -> np.ndarray:
+def _fused(features: np.ndarray) -> np.ndarray:
+    return features.prod(axis=1) ** (1 / features.shape[1])
+
+
+def _smoothed(features: np.ndarray, divisions: np.ndarray, paths: np.ndarray, leads: np.ndarray) -> np.ndarray:
     """Pull each path's features towards the highest in its division.
 
-    The best division also lends its features to the headlines, and to paths that lie wholly between its blocks.
+    A path that lies wholly between the headline and the last strong division is pulled towards the best of all.
     """
     peaks = np.zeros((divisions.max() + 1, features.shape[1]))
     np.maximum.at(peaks, divisions, features)
-    neighbours = peaks[divisions]
-    best = peaks.prod(axis=1).argmax()
-    first, last = np.flatnonzero(divisions[paths] == best)[[0, -1]]
-    enclosed = np.setdiff1d(paths[first:last], np.append(paths[:first], paths[last + 1 :]))
-    neighbours[enclosed] = neighbours[headlines] = peaks[best]
+    neighbours, strengths = peaks[divisions], _fused(peaks)
+    first, last = np.flatnonzero((2 * strengths[divisions[paths]] >= strengths.max()) | leads)[[0, -1]]
+    enclosed = np.setdiff1d(paths[first : last + 1], np.append(paths[:first], paths[last + 1 :]))
+    neighbours[enclosed] = peaks[strengths.argmax()]
     return (1 - SMOOTHING) * features + SMOOTHING * neighbours
 
 
@@ -130,8 +149,9 @@ def main_text(page: str, threshold: float = 0.35) -> str:
     weights = unlinked * [1 if place.at_home else outside for place in path_places]
     features = np.stack([length, length / nodes, marks, marks / nodes], axis=1) * weights[:, None]
     divisions = _numbered((place.division, place.at_home) for place in path_places)
-    headlines = paths[[block.element.tag == "h1" and places[block.element].at_home for block in blocks]]
-    scores = _smoothed(features, divisions, paths, headlines).prod(axis=1) ** (1 / 4) * unlinked
+    headline = _headline(blocks)
+    leads = np.array([block.element is headline and places[headline].at_home for block in blocks])
+    scores = _fused(_smoothed(features, divisions, paths, leads)) * unlinked
     chosen = (scores > 0) & (scores >= threshold * scores.max())
     return " ".join(block.text for block, path in zip(blocks, paths) if chosen[path])
 

@@ -34,6 +34,8 @@ LAYOUTS = {
     "form around all": f"<form><nav>{LINKS}</nav><div><h1><a href=/>Title</a></h1>{BODY}</div></form>",
     "no headline": f"<div>Log in</div><div class=a><h2>Title</h2>{BODY}</div><div class=b>{LINKS}<p>Imprint</p></div>",
     "site name as headline": f"<div><h1>Site</h1><p>Our motto</p></div><article><h2>Title</h2>{BODY}</article>",
+    "lead apart": f"""<div class=a><h1>Title</h1><div class=b><p>{FIRST}</div><div class=c>Part two</div><div class=d>
+        <p>Eggs<p>Flour<p>{SECOND}<p>Bye.</div></div><div class=e><h1>Next story</h1><p>Soon.</div>""",
     "flat": f"<div>{LINKS}</div><h1>Title</h1>{BODY}<div>Made by us.</div>",
 }
 
