@@ -9,9 +9,10 @@ import pytest
 
 from holdfast.llm.quality import STRONGEST_PRIOR, drop_low_quality, fit_prior, judge_quality
 from holdfast.llm.queries import quality_verdicts
+from holdfast.llm.statements import QUALITY_VERDICTS
 from holdfast.sources.storage import local_frame
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, words_of
-from tests.support import table_rows
+from tests.support import assert_same_rows, duck, table_rows
 
 COUNTS = "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -38,6 +39,10 @@ def test_counts_of_the_supplied_documents(spark, small):
     assert bag(quality_verdicts(spark, small).select(*COUNTS)) == expected
 
 
+def test_verdicts_on_the_supplied_documents(spark, medium):
+    assert_same_rows(quality_verdicts(spark, medium), duck(medium).sql(QUALITY_VERDICTS).to_arrow_table())
+
+
 def test_a_value_on_the_limit_passes(spark):
     twice = prose(1, 15)
     texts = [prose(2, 19), prose(2, 20), f"{twice} {prose(3, 70)} {twice}", f"{twice} {prose(3, 69)} {twice}"]

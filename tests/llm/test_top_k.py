@@ -6,10 +6,11 @@ import random
 import pytest
 
 from holdfast.llm.queries import nearest_embeddings
+from holdfast.llm.statements import NEAREST_EMBEDDINGS
 from holdfast.llm.top_k import LONG_MAX, exact_top_k
 from holdfast.sources.storage import local_frame
 from tests.llm.corpora import bag, with_clashes
-from tests.support import table_rows
+from tests.support import assert_same_rows, duck, table_rows
 
 
 def every_pair(queries, candidates, k):
@@ -52,3 +53,4 @@ def test_empty_tables(spark):
 def test_the_supplied_embeddings(spark, small):
     rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in table_rows(small, "embeddings")]
     assert bag(nearest_embeddings(spark, small)) == bag(every_pair([row for row in rows if row[0] % 50 == 0], rows, 5))
+    assert_same_rows(nearest_embeddings(spark, small), duck(small).sql(NEAREST_EMBEDDINGS).to_arrow_table())
