@@ -93,7 +93,7 @@ def _encode_scanned(batches: Iterable[pa.RecordBatch], ranks: Ranks, chunk_chars
     for batch in text_slices(batches):
         if cache is None:
             merger = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={})
-            cache = PieceCache(lambda pieces: [*map(merger.encode_ordinary, pieces)])
+            cache = PieceCache(merger.encode_ordinary)
         cuts, before = [[0]], 0
         for text, scans in zip(batch["text"].to_pylist(), batch["scans"]):
             cuts.append(before + stitch(text, [one.values.to_numpy() for one in scans.values], chunk_chars))

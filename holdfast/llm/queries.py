@@ -1,7 +1,9 @@
 """Each corpus operator as a function of (spark, data_dir), bound to the whole tables of one data folder."""
 
 import logging
+import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from holdfast.llm.pseudonyms import pseudonymised_texts
 from holdfast.llm.quality import judge_quality
 from holdfast.llm.suffix_tree import fit_suffix_tree, score_texts
 from holdfast.llm.token_store import read_token_store, write_token_store
-from holdfast.llm.tokenising import ShippedTokenizer, count_tokens, vocabulary_file
+from holdfast.llm.tokenising import IdColumns, ShippedTokenizer, count_tokens, vocabulary_file
 from holdfast.llm.top_k import exact_top_k
 from holdfast.llm.toxicity import fit_toxicity, score_toxicity
 from holdfast.sources.files import new_folder
@@ -56,6 +58,16 @@ def _as_uint32(token_ids: pa.Array) -> pa.Array:
     return as_binaries(ids.astype("<u4"), 4 * offsets).cast(pa.binary())
 
 
+def _as_uint32s(token_ids: pa.ListArray) -> list[np.ndarray]:
+    ids, offsets = flattened(token_ids)
+    return np.split(ids.astype("<u4"), offsets[1:-1])
+
+
+def _checksums(token_ids: pa.ListArray) -> dict[str, pa.Array]:
+    serialised = _as_uint32s(token_ids)
+    return {"n_tokens": pa.array(map(len, serialised)), "ids_crc32": pa.array(map(zlib.crc32, serialised))}
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -79,12 +91,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
     folder = new_folder(spark, "token-store")
     write_token_store(read_corpus_table(spark, data_dir, "documents"), training_tokenizer(spark), folder)
-    return read_token_store(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.crc32(_as_uint32("token_ids")).alias("ids_crc32"),
-    )
+    return read_token_store(spark, folder, columns=IdColumns("n_tokens bigint, ids_crc32 bigint", _checksums))
 
 
 def batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:

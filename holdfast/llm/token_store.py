@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import named
 from holdfast.llm.batches import as_lists, flattened, offsets_of, run_starts, spans
 from holdfast.llm.corpus import texts
-from holdfast.llm.tokenising import ShippedTokenizer, tokenise
+from holdfast.llm.tokenising import TOKEN_IDS, IdColumns, ShippedTokenizer, tokenise
 from holdfast.sources.files import matching, qualified, read_bytes, write_bytes
 from holdfast.sources.storage import scratch
 
@@ -143,7 +143,7 @@ def _read_frames(file: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray)
         yield from (content[start:end] for start, end in pairwise(bounds))
 
 
-def _read_shard(entries: pa.RecordBatch, uri: str, dictionary: bytes) -> Iterator[pa.RecordBatch]:
+def _read_shard(entries: pa.RecordBatch, uri: str, dictionary: bytes, columns: IdColumns) -> Iterator[pa.RecordBatch]:
     file_system, folder = _shard_folder(uri)
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     with file_system.open_input_file(f"{folder}/{entries['shard'][0]}") as file:
@@ -156,11 +156,13 @@ def _read_shard(entries: pa.RecordBatch, uri: str, dictionary: bytes) -> Iterato
             frames = _read_frames(file, some["offset"].to_numpy(), some["length"].to_numpy())
             ids = [np.frombuffer(decompressor.decompress(frame), f"<u{width}") for frame in frames]
             lists = as_lists(np.concatenate(ids).astype(np.int32), offsets_of([*map(len, ids)]))
-            yield some.select(["doc_id", "start"]).append_column("token_ids", lists)
+            yield pa.record_batch({"doc_id": some["doc_id"], "start": some["start"]} | columns.of(lists))
 
 
-def read_token_store(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
-    """`doc_id`, `start` and `token_ids` of the stored documents, or of those whose index entry meets a condition.
+def read_token_store(
+    spark: SparkSession, folder: str, where: Column | str = "true", columns: IdColumns = TOKEN_IDS
+) -> DataFrame:
+    """`doc_id`, `start` and the ids of the stored documents, or of those whose index entry meets a condition.
 
     Only their frames are read. A damaged frame, or a dictionary other than the shard's own, is an error.
     """
@@ -169,10 +171,10 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | str = "tr
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, stop in pairwise([*run_starts(batch["shard"].to_numpy(zero_copy_only=False)), len(batch)]):
-                yield from _read_shard(batch.slice(start, stop - start), uri, dictionary)
+                yield from _read_shard(batch.slice(start, stop - start), uri, dictionary, columns)
 
     # The index is tiny beside the frames, so Spark must not size the tasks by it.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = spark.read.schema(INDEX).parquet(f"{folder}/index").where(where)
     ordered = entries.repartitionByRange(tasks, "start").sortWithinPartitions("start")
-    return ordered.mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    return ordered.mapInArrow(read, f"doc_id bigint, start bigint, {columns.schema}")

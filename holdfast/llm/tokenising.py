@@ -2,8 +2,11 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +15,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from holdfast.llm.batches import as_binaries, as_lists, flattened, raw_bytes, text_slices
+from holdfast.llm.batches import as_binaries, as_lists, flattened, offsets_of, raw_bytes, text_slices
 from holdfast.llm.corpus import texts
 
 ID_LISTS = pa.list_(pa.int32())
 CACHE_BYTES = 48 << 20
 PIECES_AT_ONCE = 4096
 
+_ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# Byte-level vocabularies write a visible byte as its Latin-1 character, and the others as U+0100 onwards.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+
+
+class IdColumns(NamedTuple):
+    """The columns that an operator returns for lists of token ids, computed in the task that has the ids.
+
+    Deriving them there spares all ids a trip through the JVM and every task a second Python worker.
+    """
+
+    schema: str
+    of: Callable[[pa.ListArray], dict[str, pa.Array]]
+
+
+TOKEN_IDS = IdColumns("token_ids array<int>", lambda ids: {"token_ids": ids})
+
 
 def vocabulary_file(name: str) -> str:
     """The path of a file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -28,7 +49,7 @@ def vocabulary_file(name: str) -> str:
 class PieceCache:
     """Remembers the ids of pieces of text. It starts afresh when it outgrows `CACHE_BYTES`."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[str], list[int]]):
         self._encode = encode
         self._clear()
 
@@ -45,7 +66,8 @@ class PieceCache:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
         portions = (new[at : at + PIECES_AT_ONCE].cast(pa.large_string()) for at in range(0, len(new), PIECES_AT_ONCE))
-        ids = [pa.array(self._encode(portion.to_pylist()), ID_LISTS) for portion in portions]
+        encoded = ([*map(self._encode, portion.to_numpy(zero_copy_only=False))] for portion in portions)
+        ids = [as_lists(np.fromiter(chain(*lists), np.int32), offsets_of([*map(len, lists)])) for lists in encoded]
         self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *ids])
         return places
 
@@ -69,14 +91,18 @@ def _splits_like_byte_level(definition: dict) -> bool:
 def _certain_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where the byte-level pre-tokeniser cuts, whatever comes before and after.
 
-    These are before a space that touches a visible ASCII character, and between an ASCII letter and a point or comma.
+    These are after an ASCII letter that some other ASCII character follows, before a space or line feed that
+    follows a visible character, before a space that precedes one, and after a lone line feed between two.
     """
-    visible = (content > 0x20) & (content < 0x7F)
+    plain = content < 0x80
     letter = ((content | 0x20) >= ord("a")) & ((content | 0x20) <= ord("z"))
-    space, stop = content == ord(" "), (content == ord(".")) | (content == ord(","))
+    # No white space starts with one of the bytes C3 to DF.
+    visible = ((content > 0x20) & (content < 0x7F)) | ((content >= 0xC3) & (content <= 0xDF))
+    space, line_feed = content == ord(" "), content == ord("\n")
     cut = np.zeros(len(content) + 1, bool)
-    cut[1:-1] = (space[1:] & visible[:-1]) | (stop[1:] & letter[:-1])
+    cut[1:-1] = (letter[:-1] & plain[1:] & ~letter[1:]) | (visible[:-1] & (space | line_feed)[1:])
     cut[:-2] |= space[:-1] & visible[1:]
+    cut[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 
@@ -95,13 +121,19 @@ class ShippedTokenizer:
         self._definition: Broadcast[str] = spark.sparkContext.broadcast(definition)
 
     def _cache(self) -> PieceCache:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition.value)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return PieceCache(lambda some: [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)])
+        merge = tokenizer.model.tokenize
+
+        def encode(piece: str) -> list[int]:
+            # One word is one pre-token, and going straight to the merges takes a third of the time.
+            if self._by_pieces and _ONE_WORD.fullmatch(piece):
+                return [token.id for token in merge(piece.encode().decode("latin-1").translate(_BYTE_ALPHABET))]
+            return tokenizer.encode(piece, add_special_tokens=False).ids
+
+        return PieceCache(encode)
 
     def encoded(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Inside a task, turn batches of `doc_id` and `text` into batches of `doc_id` and `token_ids`."""

@@ -28,14 +28,14 @@ def plain_ids(rows, name="byte_bpe_50k.json", end_id=END_ID):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_pieces_give_the_ids_of_whole_texts(spark, name):
     chance = random.Random(0)
-    rows = numbered("".join(chance.choices("aZls'  \n\t\xa0 \x1f.,1é🙂@[", k=30)) for _ in range(3000))
+    rows = numbered("".join(chance.choices("aZls'  \n\t\xa0 \x1f.,1éíà×Ж🙂@[", k=30)) for _ in range(3000))
     found = tokenise(documents(spark, rows), ShippedTokenizer(spark, vocabulary_file(name), END_ID))
     assert bag(found) == bag(plain_ids(rows, name))
 
 
 def test_a_full_cache_starts_afresh(monkeypatch):
     asked = []
-    cache = PieceCache(lambda pieces: asked.extend(pieces) or [[*piece.encode()] for piece in pieces])
+    cache = PieceCache(lambda piece: asked.append(piece) or [*piece.encode()])
     text = np.frombuffer(b"abab", np.uint8), np.array([0, 2, 4]), np.array([0, 4])
     assert cache.encode(*text).to_pylist() == cache.encode(*text).to_pylist() == [[*b"abab"]]
     assert asked == ["ab"]
