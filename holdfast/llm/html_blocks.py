@@ -13,8 +13,10 @@ BLOCK_TAGS = frozenset(
     form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th
     thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TAGS = "iframe|noembed|noframes|noscript|script|style|template|textarea|title"
+# These frame every page, whatever their attributes say.
+FRAME_TAGS = frozenset(("html", "head", "body"))
 # An open element that the start of another one closes.
 CLOSED_BY = {
     "p": BLOCK_TAGS,
@@ -26,14 +28,12 @@ CLOSED_BY = {
     "tr": {"tr"},
 }
 
-# How pages label what surrounds their content: by tag, and by the words in a class, id or role.
+# How pages label what surrounds their content: by tag, or by a word or a part of a word in a class, id or role.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adsbygoogle alert banner breadcrumb breadcrumbs comment comments
-    commentlist complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
-)
+FURNITURE_WORDS = "ad adbox ads alert aside dialog foot modal nav rail related replies reply share social".split()
+FURNITURE_STEMS = """adsby advert banner breadcrumb comment complementary consent contentinfo cookie copyright
+    disclaimer discussion disqus footer gdpr header masthead menu navbar navigation newsletter notice pagination popup
+    promo sidebar signup sponsor subscribe toolbar topbar widget""".split()
 
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -42,8 +42,12 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+_LABEL = re.compile(
+    rf"(?<![a-z])(?:{'|'.join(FURNITURE_WORDS)})(?![a-z])|(?!commentary|subscriber)(?:{'|'.join(FURNITURE_STEMS)})"
+)
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read a number of thousands of digits, and eight are already beyond Unicode.
 _OVERLONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -71,7 +75,7 @@ def _describe(tag: str, markup: str, in_content: bool) -> tuple[str, bool]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     # These prefixes describe the page and not the element, as in has-sidebar; a heading's id repeats its text.
     names = [name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-"))]
-    labels = set() if re.fullmatch(r"h\d", tag) else set(re.findall("[a-z]+", " ".join(names))) & FURNITURE_WORDS
+    labels = set() if re.fullmatch(r"h\d", tag) else set(_LABEL.findall(" ".join(names)))
     labels |= {tag} & FURNITURE_TAGS
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     first_class = re.match(r"\s*(\S*)", attributes.get("class", ""))[1]
@@ -79,6 +83,8 @@ def _describe(tag: str, markup: str, in_content: bool) -> tuple[str, bool]:
 
 
 class _Reader:
+    """The open elements and the unfinished block at some point of a page."""
+
     def __init__(self):
         self.elements = [Element("html", None, 0, False)]
         self._open = [self.elements[0]]
@@ -99,11 +105,13 @@ class _Reader:
         self._parts, self._linked = [], 0
 
     def inline_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        """Follow links, and mute the text of inline furniture up to its end tag or the end of the block."""
+        opens_nothing = tag in VOID_TAGS or tag in FRAME_TAGS or (attributes.endswith("/") and tag != "a")
         if self._muted_depth:
             self._muted_depth += (tag == self._muted_tag) * (-1 if closing else 1)
         elif tag == "br":
             self._parts.append(" ")
-        elif closing or tag in VOID_TAGS or attributes.endswith("/") and tag != "a":
+        elif closing or opens_nothing:
             self._in_link &= tag != "a"
         elif _describe(tag, attributes, True)[1]:
             self._muted_tag, self._muted_depth = tag, 1
@@ -111,6 +119,7 @@ class _Reader:
             self._in_link |= tag == "a" and "href" in attributes.lower()
 
     def block_tag(self, tag: str, closing: bool, attributes: str) -> None:
+        """Open an element, or close one together with all that were left open inside it."""
         self._muted_depth = 0
         if closing:
             self._in_link = False

@@ -73,42 +73,59 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
 
 def _headline(blocks: list[Block]) -> Element | None:
-    """The top-level heading that most text follows."""
+    """The heading that most text follows, among those of the first level or, without any, of the second."""
+    level = "h1" if any(block.element.tag == "h1" for block in blocks) else "h2"
     led, heading = Counter(), None
     for block in blocks:
-        heading = block.element if block.element.tag == "h1" else heading
+        heading = block.element if block.element.tag == level else heading
         led[heading] += len(block.text) - block.linked
     return max(filter(None, led), key=led.get, default=None)
 
 
-def _home(elements: list[Element], blocks: list[Block]) -> Element:
-    """The part of a page in which its content is expected: the article, or what the headline leads."""
-    sizes = _characters_below(elements, (block for block in blocks if block.element.tag != "h1"))
+def _fullest(blocks: list[Block]) -> Iterator[Element]:
+    """The element with most text in blocks of its own. A division's text also counts for half in its parent."""
+    sizes = Counter()
+    for element, text, linked in blocks:
+        is_division = element.tag in LAYOUT_TAGS
+        sizes[element] += (len(text) - linked) * is_division
+        sizes[element.parent or element] += (len(text) - linked) / (1 + is_division)
+    return (element for element, _ in sizes.most_common(1))
+
+
+def _homes(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The parts of a page in which its content is expected: the article, what the headline leads, or the fullest."""
+    sizes = _characters_below(elements, (block for block in blocks if block.element.tag not in ("h1", "h2")))
     around = [*_lineage(_headline(blocks))][:-1]
     declared = (element for element in elements if element.tag in ("article", "main") and sizes[element])
     choices = chain(
         (element for element in around if element.tag == "article"),
         (element for element in around if sizes[element] > LEAST_HOME_SHARE * sizes[elements[0]]),
         sorted(declared, key=sizes.__getitem__, reverse=True),
+        _fullest(blocks),
     )
-    return next(choices, elements[0])
+    home = next(choices, elements[0])
+    if home.tag == "article":
+        return {home}
+    # A text can come in several parts of one kind.
+    titled = _holding(elements, *(headline.tag for headline in around[:1]))
+    alike = (part for part in elements if part.path == home.path)
+    return {part for part in alike if part.tag == "section" or (part in titled) == (home in titled)}
 
 
 def _places(elements: list[Element], blocks: list[Block]) -> tuple[dict[Element, Place], float]:
     """The place of every element, and the weight of what is not at home."""
     furniture = _furniture(elements, blocks)
-    home = _home(elements, [block for block in blocks if block.element not in furniture])
-    # A text can come in several sections, each under a headline of its own.
-    homes = {home} | {part for part in _holding(elements, "h1") if part.tag == "section" and part.path == home.path}
+    homes = _homes(elements, [block for block in blocks if block.element not in furniture])
     holders = {element.parent for element in elements}
     places = {None: Place(0, False, False, False)}
     for element in elements:
         above = places[element.parent]
         # A cell divides the page if it holds blocks of its own. An article is one division.
-        divides = (element.tag in LAYOUT_TAGS or element.tag == "td" and element in holders) and not above.in_article
+        is_layout = element.tag in LAYOUT_TAGS or (element.tag == "td" and element in holders)
+        divides = is_layout and not above.in_article
         at_home, in_article = above.at_home or element in homes, above.in_article or element.tag == "article"
         places[element] = Place(element.path if divides else above.division, element in furniture, at_home, in_article)
-    return places, OUTSIDE_ARTICLE if home.tag in ("article", "main") else OUTSIDE_DIVISION
+    return places, OUTSIDE_ARTICLE if any(home.tag in ("article", "main") for home in homes) else OUTSIDE_DIVISION
 
 
 def _fused(features: np.ndarray) -> np.ndarray:

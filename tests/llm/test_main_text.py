@@ -23,7 +23,7 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1></header>
         {BODY}<aside>{FIRST}</aside><footer>Filed, long ago.</footer></article><section id=comments>{TALK}</section>
         </main><footer>{SECOND}</footer>""",
-    "classes": f"""<div class="cookie-bar">{FIRST}</div><div class="page has-sidebar"><div class=post><h1>Title</h1>
+    "classes": f"""<div class="cookieBar">{FIRST}</div><div class="page has-sidebar"><div class=post><h1>Title</h1>
         <div class="ad-slot">Buy now, pay later.</div>{BODY}<form><p>Sign up, please.</p></form></div>
         <div class=sidebar><p>{SECOND}</p></div><div class="comment-list">{TALK * 9}</div></div>""",
     "no labels": f"""<div class=a>{LINKS}</div><div class=b>We use biscuits.</div><div class=c><h1>Title</h1>{BODY}
@@ -36,6 +36,8 @@ LAYOUTS = {
     "site name as headline": f"<div><h1>Site</h1><p>Our motto</p></div><article><h2>Title</h2>{BODY}</article>",
     "lead apart": f"""<div class=a><h1>Title</h1><div class=b><p>{FIRST}</div><div class=c>Part two</div><div class=d>
         <p>Eggs<p>Flour<p>{SECOND}<p>Bye.</div></div><div class=e><h1>Next story</h1><p>Soon.</div>""",
+    "only divisions": f"""<div class=a><div>Title</div><div>{FIRST}</div><div>Part two Eggs Flour</div>
+        <div>{SECOND}</div><div>Bye.</div></div><div class=b>{TALK}</div>""",
     "flat": f"<div>{LINKS}</div><h1>Title</h1>{BODY}<div>Made by us.</div>",
 }
 
@@ -49,6 +51,10 @@ def test_the_threshold_decides_on_unlabelled_paths():
     assert "We use biscuits." in main_text(LAYOUTS["no labels"], threshold=0.001)
 
 
+def test_paths_that_tie_for_the_best_score_are_all_kept():
+    assert main_text("<div class=a>One.</div><div class=b>Two.</div><div>No</div>", threshold=1) == "One. Two."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
