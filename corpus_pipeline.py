@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kep
 columns that they are given. Nulls, repeated rows and empty tables get what the stage's operator defines for them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.near_duplicates import drop_near_duplicates
@@ -13,7 +15,8 @@ from holdfast.llm.quality import drop_low_quality
 from holdfast.llm.queries import pseudonym_key, read_corpus_table, training_tokenizer
 from holdfast.llm.tokenising import count_tokens
 from holdfast.llm.toxicity import drop_toxic, fit_toxicity
-from holdfast.sources.storage import staged
+from holdfast.session import start_session
+from holdfast.sources.files import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +54,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored under `spark.checkpoint.dir` and reread."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last result.
+
+    Each result is written as the new table `<out_dir>/<stage>` and read back. The texts that the batches refer to
+    are thus in `<out_dir>/pseudonyms`. By default `out_dir` is a new folder under `spark.checkpoint.dir`.
+    """
+    docs, out_dir = read_corpus_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), f"corpus-{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+        docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="gets one table per stage")
+    options = parser.parse_args()
+    run(start_session("corpus-pipeline"), options.data_dir, options.out_dir)
