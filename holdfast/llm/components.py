@@ -21,10 +21,12 @@ def stars(one_end: np.ndarray, other_end: np.ndarray) -> pa.RecordBatch:
     """Inside a task, replace edges by one from each node to the smallest node that it can reach, its `root`."""
     nodes, places = np.unique(np.concatenate([one_end, other_end]), return_inverse=True)
     ends, roots = places.reshape(2, -1), np.arange(len(nodes))
-    while (ends := roots[ends[:, roots[ends[0]] != roots[ends[1]]]]).size:
+    while ends.size:
         np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
         while (roots != roots[roots]).any():
             roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
     moved = roots != np.arange(len(nodes))
     return pa.record_batch({"node": nodes[moved], "root": nodes[roots[moved]]})
 

@@ -50,11 +50,12 @@ _ALPHABET_START = "ascii(CASE WHEN c <= '9' THEN '0' WHEN c <= 'Z' THEN 'A' ELSE
 
 def _characterwise(pattern: str, valid: str = "true", head: str = "", tail: str = "") -> Format:
     """A format in which digits stay digits and letters keep their case. `head` and `tail` match what is left as is."""
-    head, body, tail = (f"regexp_extract(value, {literal(f'^({head})(.*?)({tail})$')}, {part})" for part in (1, 2, 3))
+    parts = literal(f"^({head})(.*?)({tail})$")
+    before, body, after = (f"regexp_extract(value, {parts}, {group})" for group in (1, 2, 3))
     characters = _matches(body, _ALPHANUMERIC)
     place = _place(f"ascii(c) - {_ALPHABET_START}", "IF(c <= '9', 10, 26)")
     rewritten = _woven(body, _ALPHANUMERIC, f"zip_with({characters}, digits, (c, d) -> char({_ALPHABET_START} + d))")
-    return Format(pattern, valid, f"transform({characters}, c -> {place})", f"concat({head}, {rewritten}, {tail})")
+    return Format(pattern, valid, f"transform({characters}, c -> {place})", f"concat({before}, {rewritten}, {after})")
 
 
 _DECIMALS = f"CAST({_matches('value', '[0-9]')} AS array<int>)"

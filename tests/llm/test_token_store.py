@@ -48,6 +48,8 @@ def test_a_full_cache_starts_afresh(monkeypatch):
 def test_round_trip_of_odd_rows(spark, tmp_path, end_id):
     folder, tokenizer = str(tmp_path / "a store"), ShippedTokenizer(spark, vocabulary_file("byte_bpe_50k.json"), end_id)
     write_token_store(documents(spark, odd_rows()), tokenizer, folder)
+    # Made up for the test: what a task that was lost halfway would leave behind.
+    Path(folder, "shards", "00000000-lost.tok").write_bytes(b"HFTOK")
     stored = read_token_store(spark, folder).orderBy("start").collect()
     assert bag((row.doc_id, row.token_ids) for row in stored) == bag(plain_ids(odd_rows(), end_id=end_id))
     assert [row.doc_id for row in stored] == [-6, 1, 2, 3, 4, 4, 5, 5, 5, 7, None, None]
