@@ -8,6 +8,9 @@ A list can be as long as a group of copies, so lists are merged in tiles of boun
 leaves its task. A first pass links each document to its best partner alone, which unites a group of n
 copies in n checks. A second pass covers every remaining pair of every list. It skips pairs that are
 already connected, and pairs that an earlier list is responsible for.
+
+What is known of a list or a group is stored before it is joined back to the members. Spark splits a skewed
+join of two tables, but not a join with an aggregate.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -65,7 +68,7 @@ def _tiles(seats: DataFrame, documents: DataFrame) -> DataFrame:
     return seated.join(documents, "node")
 
 
-def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int) -> DataFrame:
+def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage) -> DataFrame:
     """Seat each document in a `tile` with the earlier document that it collides with most."""
     matches = likeness.matches
 
@@ -80,7 +83,7 @@ def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int)
             yield pairs.append_column("collisions", pa.array(most)).filter(most >= matches)
 
     postings = posted.selectExpr("node", "explode(prefix) AS posting")
-    lists = postings.groupBy("posting").agg(*named(size="count(*)", first="min(node)")).where("size > 1")
+    lists = stage(postings.groupBy("posting").agg(*named(size="count(*)", first="min(node)")).where("size > 1"))
     # Every tile of a list also seats the list's first document, through which the tiles connect.
     chunk = f"pmod(xxhash64(node, posting), ceil(size / {tile_documents}))"
     places = named(low=chunk, high="0", side="0", seated="explode(array(node, first))")
@@ -91,7 +94,7 @@ def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int)
     return best.selectExpr("best.tile", "explode(array(node, best.partner)) AS node").distinct()
 
 
-def _open_seats(posted: DataFrame, tile_documents: int) -> DataFrame:
+def _open_seats(posted: DataFrame, tile_documents: int, stage: Stage) -> DataFrame:
     """Seats that bring together any two documents of a list, except two of a long list's largest component."""
     postings = posted.selectExpr("node", "component", "explode(prefix) AS posting")
     sizes = named(size="sum(count)", largest="max(struct(count, component))")
@@ -103,14 +106,14 @@ def _open_seats(posted: DataFrame, tile_documents: int) -> DataFrame:
         mixed + pmod(xxhash64(node), uniform), pmod(xxhash64(node), mixed)) AS own"""
     seat = named(low="least(own, other)", high="greatest(own, other)", side="int(own > other)")
     return (
-        postings.join(lists.where("largest.count < size").select("posting", "largest", *chunks), "posting")
+        postings.join(stage(lists.where("largest.count < size").select("posting", "largest", *chunks)), "posting")
         .selectExpr("*", own)
         .selectExpr("*", "explode(sequence(0, mixed + IF(own < mixed, uniform, 0) - 1)) AS other")
         .select("posting", "node", *seat)
     )
 
 
-def _remaining_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int) -> DataFrame:
+def _remaining_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage) -> DataFrame:
     """Seat in a `tile` both documents of every pair that has enough collisions and is not yet in one `component`."""
     matches = likeness.matches
 
@@ -132,7 +135,7 @@ def _remaining_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int)
             yield batch.select(["tile", "node"]).filter(paired)
 
     earlier = "slice(prefix.token, 1, int(array_position(prefix.token, token)) - 1) AS earlier"
-    tiles = _tiles(_open_seats(posted, tile_documents), posted)
+    tiles = _tiles(_open_seats(posted, tile_documents, stage), posted)
     return _by_tile(tiles.selectExpr("tile", "node", "side", "component", "sketch", earlier)).mapInArrow(
         merge, "tile binary, node bigint"
     )
@@ -161,10 +164,10 @@ def _roots(
     posted: DataFrame, node_texts: DataFrame, likeness: Likeness, tile_documents: int, edges_per_task: int, stage: Stage
 ) -> DataFrame:
     """Each posted document that is linked to an earlier one, with the first `root` of its group."""
-    likeliest = _confirmed(_likeliest_pairs(posted, likeness, tile_documents), node_texts, likeness)
+    likeliest = _confirmed(_likeliest_pairs(posted, likeness, tile_documents, stage), node_texts, likeness)
     roots = connected_components(likeliest, stage, edges_per_task)
     labelled = stage(relabelled(posted.selectExpr("*", "node AS component"), "component", roots))
-    remaining = _confirmed(_remaining_pairs(labelled, likeness, tile_documents), node_texts, likeness)
+    remaining = _confirmed(_remaining_pairs(labelled, likeness, tile_documents, stage), node_texts, likeness)
     return connected_components(roots.unionByName(remaining), stage, edges_per_task)
 
 
@@ -184,8 +187,8 @@ def _grouped(documents: DataFrame, likeness: Likeness, tile_documents: int, edge
         # A group is named by its root, else by its only set, and a document without words by itself.
         linked = relabelled(posted.selectExpr("digest", "node AS root"), "root", roots)
         group = "struct(IF(n_shingles = 0, node, root), IF(root IS NULL, digest, NULL)) AS group"
-        grouped = members.join(linked, "digest", "left").selectExpr("key", "node", "n_shingles", group)
-        firsts = grouped.groupBy("group").agg(*named(first="min(struct(key.doc_id IS NULL, key, node))"))
+        grouped = stage(members.join(linked, "digest", "left").selectExpr("key", "node", "n_shingles", group))
+        firsts = stage(grouped.groupBy("group").agg(*named(first="min(struct(key.doc_id IS NULL, key, node))")))
         verdicts = named(component_id="first.key.doc_id", stays="node = first.node")
         return staged(grouped.join(firsts, "group").select("key", "n_shingles", *verdicts), "duplicate-groups")
 
