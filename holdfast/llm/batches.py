@@ -22,6 +22,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit_bytes: int = SLICE_BYTE
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in spans(sizes, limit_bytes):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow's allocator would keep what numpy needs next.
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

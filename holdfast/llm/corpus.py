@@ -12,10 +12,17 @@ from holdfast.operators.joins import broadcast_if_small
 
 DOC_ID = "CAST(doc_id AS bigint)"
 TEXT = "make_valid_utf8(coalesce(CAST(text AS string), ''))"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts(documents: DataFrame, **more: str) -> DataFrame:
-    """`doc_id`, `text` and further named expressions. A null text is empty; invalid UTF-8 becomes U+FFFD."""
+    """`doc_id`, `text` and further named expressions. A null text is empty; invalid UTF-8 becomes U+FFFD.
+
+    Texts are wide, and a task holds several copies of an Arrow batch. So unless the session has chosen a
+    size for those batches, this gives it a small one.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, "8m"))
     return documents.select(*named(doc_id=DOC_ID, text=TEXT, **more))
 
 

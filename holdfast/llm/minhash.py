@@ -20,7 +20,7 @@ from holdfast.llm.batches import as_binaries, as_lists, flattened, offsets_of, r
 from holdfast.llm.words import chained, word_hashes
 
 BLOCK_DOCUMENTS = 4096
-TOKENS_PER_SHARD = 2_000_000
+TOKENS_PER_SHARD = 500_000
 SHINGLES_AT_ONCE = 1024
 
 
@@ -50,16 +50,19 @@ class Likeness:
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than a shingle takes make one shingle."""
+    batches = text_slices([pa.record_batch({"text": texts})])
+    return [shingles for batch in batches for shingles in _sets_of_slice(batch["text"], shingle_words)]
+
+
+def _sets_of_slice(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     words, offsets = word_hashes(texts)
     by_width = [words]
     for width in range(1, shingle_words):
         by_width.append(chained(by_width[-1][:-1], words[width:]))
-    sets = []
     for start, stop in pairwise(offsets.tolist()):
         width = max(min(shingle_words, stop - start), 1)
         shingles = np.sort(by_width[width - 1][start : stop - width + 1])
-        sets.append(shingles[run_starts(shingles)])
-    return sets
+        yield shingles[run_starts(shingles)]
 
 
 def _signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
@@ -116,7 +119,7 @@ def _shared_tokens(blocks: DataFrame, shards: int) -> DataFrame:
 
     def total(tallies: pa.Table) -> pa.Table:
         (tokens, bounds), (counts, _) = flattened(tallies["tokens"]), flattened(tallies["counts"])
-        places = pa.array(tokens).dictionary_encode().indices.to_numpy()
+        _, places = np.unique(tokens, return_inverse=True)
         counts = np.bincount(places, counts).astype(np.int64)[places]
         shared = counts > 1
         address = {"block": tallies["block"], "shard": tallies["shard"]}

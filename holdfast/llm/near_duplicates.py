@@ -30,12 +30,19 @@ from holdfast.operators.joins import broadcast_if_small
 from holdfast.sources.storage import Stage, scratch, staged
 
 TILE_DOCUMENTS = 256
-COLUMNS_AT_ONCE = 4096
+ELEMENTS_AT_ONCE, COLUMNS_AT_ONCE = 500_000, 4096
 KEY = row_key()
 
 
 def overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """The sizes of the intersections of a few sets with one another. The diagonal has no meaning."""
+    """The sizes of the intersections of a few sets of hashes with one another. The diagonal has no meaning."""
+    parts = 1 + sum(map(len, sets)) // ELEMENTS_AT_ONCE
+    if parts == 1:
+        return _overlaps_at_once(sets)
+    return sum(_overlaps_at_once([hashes[hashes % parts == part] for hashes in sets]) for part in range(parts))
+
+
+def _overlaps_at_once(sets: Sequence[np.ndarray]) -> np.ndarray:
     members = owners(offsets_of([*map(len, sets)]))
     _, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[places] > 1

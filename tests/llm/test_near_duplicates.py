@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from holdfast.llm.components import EDGES, connected_components
 from holdfast.llm.minhash import Likeness
-from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, overlaps
 from holdfast.llm.queries import duplicate_groups
 from holdfast.sources.storage import local_frame, scratch
 from tests.llm.corpora import bag, documents, edited, lower_words, numbered, odd_rows, prose
@@ -66,6 +67,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert bag(kept.select("doc_id", "text", "source")) == bag(expected)
 
 
+def test_overlaps_of_sets_too_large_to_compare_at_once():
+    sets = [np.arange(0, 900_000, step, dtype=np.uint64) for step in (2, 3, 5)]
+    assert overlaps(sets)[np.triu_indices(3, 1)].tolist() == [150_000, 90_000, 60_000]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
