@@ -64,18 +64,26 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "node")
 
 
-def _tiles(seats: DataFrame, documents: DataFrame) -> DataFrame:
-    """Attach the documents to their seats on a `side` of a list's tile (`low`, `high`).
+def _postings(posted: DataFrame, stage: Stage) -> DataFrame:
+    """Each `node` of each list with several, under the list's `posting`.
 
-    Near copies meet in most lists of their prefixes. Of tiles with the same seats, the earliest list's is enough.
+    Near copies meet in most lists of their prefixes. So lists with the same first and last document, which are
+    likely to be much the same throughout, are united under the earliest of their postings.
     """
-    filled = seats.groupBy("posting", "low", "high").agg(*named(seats="sort_array(collect_set(struct(node, side)))"))
-    distinct = filled.where("size(seats) > 1").groupBy("seats").agg(*named(token="min(posting).token"))
-    seated = distinct.selectExpr("unhex(md5(to_json(seats))) AS tile", "token", "inline(seats)")
-    return seated.join(documents, "node")
+    postings = posted.selectExpr("node", "explode(prefix) AS posting")
+    lists = postings.groupBy("posting").agg(*named(first="min(node)", last="max(node)")).where("first < last")
+    united = stage(lists.selectExpr("posting", "min(posting) OVER (PARTITION BY first, last) AS earliest"))
+    return stage(postings.join(united, "posting").selectExpr("earliest AS posting", "node").distinct())
+
+
+def _tiles(seats: DataFrame, posted: DataFrame) -> DataFrame:
+    """Attach the documents to their seats in a list's `tile`, which pairs its chunks `low` and `high`."""
+    return seats.selectExpr("*", "unhex(md5(concat_ws(' ', posting.token, low, high))) AS tile").join(posted, "node")
 
 
-def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage) -> DataFrame:
+def _likeliest_pairs(
+    posted: DataFrame, postings: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage
+) -> DataFrame:
     """Seat each document in a `tile` with the earlier document that it collides with most."""
     matches = likeness.matches
 
@@ -89,21 +97,19 @@ def _likeliest_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int,
             pairs = batch.select(["tile", "node"]).append_column("partner", batch["node"].take(partners))
             yield pairs.append_column("collisions", pa.array(most)).filter(most >= matches)
 
-    postings = posted.selectExpr("node", "explode(prefix) AS posting")
-    lists = stage(postings.groupBy("posting").agg(*named(size="count(*)", first="min(node)")).where("size > 1"))
+    sizes = named(chunks=f"ceil(count(*) / {tile_documents})", first="min(node)")
+    lists = stage(postings.groupBy("posting").agg(*sizes))
     # Every tile of a list also seats the list's first document, through which the tiles connect.
-    chunk = f"pmod(xxhash64(node, posting), ceil(size / {tile_documents}))"
-    places = named(low=chunk, high="0", side="0", seated="explode(array(node, first))")
-    seats = postings.join(lists, "posting").select("posting", *places).withColumnRenamed("seated", "node")
+    chunk = "explode(IF(node = first, sequence(0, chunks - 1), array(pmod(xxhash64(node, posting), chunks))))"
+    seats = postings.join(lists, "posting").select("posting", "node", *named(low=chunk, high="0"))
     tiles = _by_tile(_tiles(seats, posted).select("tile", "node", "sketch"))
     pairs = tiles.mapInArrow(choose, "tile binary, node bigint, partner bigint, collisions bigint")
     best = pairs.groupBy("node").agg(*named(best="max(struct(collisions, tile, partner))"))
     return best.selectExpr("best.tile", "explode(array(node, best.partner)) AS node").distinct()
 
 
-def _open_seats(posted: DataFrame, tile_documents: int, stage: Stage) -> DataFrame:
+def _open_seats(postings: DataFrame, tile_documents: int, stage: Stage) -> DataFrame:
     """Seats that bring together any two documents of a list, except two of a long list's largest component."""
-    postings = posted.selectExpr("node", "component", "explode(prefix) AS posting")
     sizes = named(size="sum(count)", largest="max(struct(count, component))")
     lists = postings.groupBy("posting", "component").count().groupBy("posting").agg(*sizes)
     # The mixed chunks come first. The uniform ones after them hold only the largest component.
@@ -116,11 +122,13 @@ def _open_seats(posted: DataFrame, tile_documents: int, stage: Stage) -> DataFra
         postings.join(stage(lists.where("largest.count < size").select("posting", "largest", *chunks)), "posting")
         .selectExpr("*", own)
         .selectExpr("*", "explode(sequence(0, mixed + IF(own < mixed, uniform, 0) - 1)) AS other")
-        .select("posting", "node", *seat)
+        .select("posting", "node", "component", *seat)
     )
 
 
-def _remaining_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage) -> DataFrame:
+def _remaining_pairs(
+    posted: DataFrame, postings: DataFrame, likeness: Likeness, tile_documents: int, stage: Stage
+) -> DataFrame:
     """Seat in a `tile` both documents of every pair that has enough collisions and is not yet in one `component`."""
     matches = likeness.matches
 
@@ -141,11 +149,10 @@ def _remaining_pairs(posted: DataFrame, likeness: Likeness, tile_documents: int,
                     paired[left[pairs.any(axis=1)]] = paired[right[pairs.any(axis=0)]] = True
             yield batch.select(["tile", "node"]).filter(paired)
 
-    earlier = "slice(prefix.token, 1, int(array_position(prefix.token, token)) - 1) AS earlier"
-    tiles = _tiles(_open_seats(posted, tile_documents, stage), posted)
-    return _by_tile(tiles.selectExpr("tile", "node", "side", "component", "sketch", earlier)).mapInArrow(
-        merge, "tile binary, node bigint"
-    )
+    earlier = "filter(prefix, own -> own < posting).token AS earlier"
+    tiles = _tiles(_open_seats(postings, tile_documents, stage), posted)
+    ordered = _by_tile(tiles.selectExpr("tile", "node", "side", "component", "sketch", earlier))
+    return ordered.mapInArrow(merge, "tile binary, node bigint")
 
 
 def _confirmed(seats: DataFrame, node_texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -167,17 +174,6 @@ def _confirmed(seats: DataFrame, node_texts: DataFrame, likeness: Likeness) -> D
     return _by_tile(seats.join(node_texts, "node")).mapInArrow(confirm, EDGES)
 
 
-def _roots(
-    posted: DataFrame, node_texts: DataFrame, likeness: Likeness, tile_documents: int, edges_per_task: int, stage: Stage
-) -> DataFrame:
-    """Each posted document that is linked to an earlier one, with the first `root` of its group."""
-    likeliest = _confirmed(_likeliest_pairs(posted, likeness, tile_documents, stage), node_texts, likeness)
-    roots = connected_components(likeliest, stage, edges_per_task)
-    labelled = stage(relabelled(posted.selectExpr("*", "node AS component"), "component", roots))
-    remaining = _confirmed(_remaining_pairs(labelled, likeness, tile_documents, stage), node_texts, likeness)
-    return connected_components(roots.unionByName(remaining), stage, edges_per_task)
-
-
 def _grouped(documents: DataFrame, likeness: Likeness, tile_documents: int, edges_per_task: int) -> DataFrame:
     """Each row's `key`, `n_shingles` and `component_id`, and whether it is the one row of its group that `stays`."""
     spark, rows = documents.sparkSession, texts(documents, key=KEY).drop("doc_id")
@@ -187,9 +183,16 @@ def _grouped(documents: DataFrame, likeness: Likeness, tile_documents: int, edge
             members = stage(signatures.drop("signature"))
             one_of_each = named(node="min(node)", prefix="first(prefix)", sketch="first(sketch)")
             posted = stage(prefixes(signatures, likeness).groupBy("digest").agg(*one_of_each))
-        wanted = broadcast_if_small(members.join(posted, "node", "semi").select("key", "node"))
+        postings = _postings(posted, stage)
+        wanted = broadcast_if_small(members.join(postings, "node", "semi").select("key", "node"))
         node_texts = stage(rows.join(wanted, "key").groupBy("node").agg(*named(text="first(text)")))
-        roots = _roots(posted, node_texts, likeness, tile_documents, edges_per_task, stage)
+
+        likeliest = _likeliest_pairs(posted, postings, likeness, tile_documents, stage)
+        roots = connected_components(_confirmed(likeliest, node_texts, likeness), stage, edges_per_task)
+        labelled = stage(relabelled(postings.selectExpr("*", "node AS component"), "component", roots))
+        remaining = _remaining_pairs(posted, labelled, likeness, tile_documents, stage)
+        edges = roots.unionByName(_confirmed(remaining, node_texts, likeness))
+        roots = connected_components(edges, stage, edges_per_task)
 
         # A group is named by its root, else by its only set, and a document without words by itself.
         linked = relabelled(posted.selectExpr("digest", "node AS root"), "root", roots)
