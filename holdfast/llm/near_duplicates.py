@@ -64,14 +64,16 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "node")
 
 
-def _postings(posted: DataFrame, stage: Stage) -> DataFrame:
+def _postings(posted: DataFrame, tile_documents: int, stage: Stage) -> DataFrame:
     """Each `node` of each list with several, under the list's `posting`.
 
     Near copies meet in most lists of their prefixes. So lists with the same first and last document, which are
-    likely to be much the same throughout, are united under the earliest of their postings.
+    likely to be much the same throughout, are united under the earliest of their postings. Lists longer than a
+    tile mostly come from one large group, and need only have the same first document.
     """
     postings = posted.selectExpr("node", "explode(prefix) AS posting")
-    lists = postings.groupBy("posting").agg(*named(first="min(node)", last="max(node)")).where("first < last")
+    ends = named(first="min(node)", last=f"IF(count(*) > {tile_documents}, NULL, max(node))")
+    lists = postings.groupBy("posting").agg(*ends).where("first IS DISTINCT FROM last")
     united = stage(lists.selectExpr("posting", "min(posting) OVER (PARTITION BY first, last) AS earliest"))
     return stage(postings.join(united, "posting").selectExpr("earliest AS posting", "node").distinct())
 
@@ -183,7 +185,7 @@ def _grouped(documents: DataFrame, likeness: Likeness, tile_documents: int, edge
             members = stage(signatures.drop("signature"))
             one_of_each = named(node="min(node)", prefix="first(prefix)", sketch="first(sketch)")
             posted = stage(prefixes(signatures, likeness).groupBy("digest").agg(*one_of_each))
-        postings = _postings(posted, stage)
+        postings = _postings(posted, tile_documents, stage)
         wanted = broadcast_if_small(members.join(postings, "node", "semi").select("key", "node"))
         node_texts = stage(rows.join(wanted, "key").groupBy("node").agg(*named(text="first(text)")))
 
