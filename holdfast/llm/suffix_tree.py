@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -53,14 +53,23 @@ class Growth:
 
 @dataclass(frozen=True)
 class Routing:
-    """The number of shards, and the lanes of those that need more than one."""
+    """Every shard has the lane of its own number, and a busy one has `further` lanes. A lane is one task."""
 
     shards: int
-    lanes: dict[int, int]
+    further: dict[int, range]
+
+    def lanes(self, shard: int) -> list[int]:
+        """All the lanes of a shard."""
+        return [shard, *self.further.get(shard, ())]
 
     def address(self, shard: int) -> dict[str, list[int]]:
         """Where the running task sends its message for a shard. A retry sends it to the same lane."""
-        return {"shard": [shard], "lane": [TaskContext.get().partitionId() % self.lanes.get(shard, 1)]}
+        lanes = self.lanes(shard)
+        return {"shard": [shard], "lane": [lanes[TaskContext.get().partitionId() % len(lanes)]]}
+
+    def delivered(self, messages: DataFrame) -> DataFrame:
+        """Messages in one partition per lane. They are much smaller than the work they cause, so none are merged."""
+        return messages.repartitionById(self.shards + sum(map(len, self.further.values())), messages.lane.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -79,7 +88,9 @@ def _routing(contexts: Contexts, sizes: np.ndarray, shards: int) -> Routing:
     loads = Counter()
     for word, size in zip(contexts.keys[contexts.depths == 1].tolist(), sizes[contexts.depths == 1].tolist()):
         loads[word % shards] += size * shards / sizes[ROOT]
-    return Routing(shards, {shard: math.ceil(load) for shard, load in loads.items() if load > 1})
+    needed = {shard: int(load) for shard, load in loads.items() if load >= 1}
+    bounds = pairwise(accumulate(needed.values(), initial=shards))
+    return Routing(shards, {shard: range(*lanes) for shard, lanes in zip(needed, bounds)})
 
 
 def _messages(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
@@ -110,19 +121,14 @@ def _count_successors(corpus: DataFrame, contexts: Contexts, routing: Routing) -
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (shard,), messages in _messages(batches, "shard"):
                 counts = finish(summed(map(_entries, messages)))
-                yield pa.record_batch({"shard": [shard], "lane": [0], "entries": [counts.packed()]})
+                yield pa.record_batch({"shard": [shard], "lane": [shard], "entries": [counts.packed()]})
 
-        return _dealt(parts, routing).sortWithinPartitions("shard").mapInArrow(add, COUNTS)
+        return routing.delivered(parts).mapInArrow(add, COUNTS)
 
     lanes = added_up(corpus.select("text").mapInArrow(tally, COUNTS), lambda counts: counts)
     return added_up(lanes, lambda counts: with_suffixes(counts, contexts))
 
 
-def _dealt(messages: DataFrame, routing: Routing) -> DataFrame:
-    # Messages are much smaller than the work that they cause, so Spark must not size the tasks by them.
-    return messages.repartition(2 * routing.shards, "shard", "lane")
-
-
 def _per_node(counts: DataFrame, nodes: int, measure: Callable[[Entries], list[np.ndarray]], kind: str) -> np.ndarray:
     """Sum a pair of measures of every entry by its state, over all shards."""
 
@@ -207,11 +213,11 @@ def _questions(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
     """For each question, what its symbols add to the sums of each of its texts."""
-    smoothing, lanes = tree.smoothing, tree.routing.lanes
+    smoothing, routing = tree.smoothing, tree.routing
 
     def to_every_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (shard,), (counts,) in _messages(batches, "shard"):
-            yield from (counts.set_column(1, "lane", pa.array([lane])) for lane in range(lanes.get(shard, 1)))
+            yield from (counts.set_column(1, "lane", pa.array([lane])) for lane in routing.lanes(shard))
 
     def answer(question: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
         symbols, states, places = _entries(question)
@@ -231,7 +237,7 @@ def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
 
     # A shard's counts have no origin, and so are sorted before its questions.
     mixed = questions.unionByName(tree.counts.mapInArrow(to_every_lane, COUNTS), allowMissingColumns=True)
-    ordered = _dealt(mixed, tree.routing).sortWithinPartitions("shard", "origin")
+    ordered = routing.delivered(mixed).sortWithinPartitions("origin")
     return ordered.mapInArrow(serve, "origin bigint, keys array<bigint>, doc_ids array<bigint>, sums array<double>")
 
 
@@ -247,7 +253,9 @@ def _add_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for answer in answers:
             keys, ids = answer["keys"].flatten(), answer["doc_ids"].flatten()
             parts.append(pa.table([keys, *flattened(answer["sums"])[0].reshape(len(SUMS), -1)], ["key", *SUMS]))
-            rosters.append(pa.table({"key": keys[: len(ids)], "doc_id": ids}).take(np.arange(len(ids))))
+            if len(ids):
+                # As a copy, the roster does not keep the whole batch of answers alive.
+                rosters.append(pa.table({"key": pa.concat_arrays([keys]), "doc_id": pa.concat_arrays([ids])}))
             waiting += len(keys)
             if waiting > SUMS_AT_ONCE:
                 parts, waiting = [merged(parts)], 0

@@ -70,7 +70,7 @@ def test_small_shards_and_lanes_give_the_plain_tree(spark):
     rows = odd_rows() + numbered(map(patterned, range(280, 340)))
     tree, plain = fit_suffix_tree(documents(spark, training), growth), PlainTree([row[1] for row in training], growth)
     assert ("a", "x", "y") in plain.retained and ("one", "a", "x") not in plain.retained
-    assert max(tree.routing.lanes.values()) > 2
+    assert max(map(len, tree.routing.further.values())) > 1
     assert_same_rows(score_texts(documents(spark, rows), tree), [plain.scored(*row[:2]) for row in rows])
     for context in plain.retained:
         assert sum(plain.chance(context, symbol) for symbol in [*plain.after[()], "unseen"]) == pytest.approx(1)
