@@ -7,7 +7,7 @@ piece is merged into tokens on its own.
 """
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.sql import let, named
 from holdfast.llm.batches import as_binaries, as_lists, offsets_of, raw_bytes, spans, text_slices
 from holdfast.llm.corpus import texts
-from holdfast.llm.tokenising import PieceCache
+from holdfast.llm.tokenising import TOKEN_IDS, IdColumns, PieceCache
 
 # The split pattern that goes with the rank files.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # So many pieces at the end of a chunk may have been matched otherwise, had the text gone on.
 UNSURE_PIECES = 2
 TOKENS_AT_ONCE = 1 << 20
-ENCODED = "doc_id bigint, token_ids array<int>"
 
 Ranks = Broadcast[dict[bytes, int]]
 
@@ -88,7 +87,10 @@ def _scanned_apart(documents: DataFrame, chunk_chars: int, overlap_chars: int) -
     )
 
 
-def _encode_scanned(batches: Iterable[pa.RecordBatch], ranks: Ranks, chunk_chars: int) -> Iterator[pa.RecordBatch]:
+def _encode_scanned(
+    batches: Iterable[pa.RecordBatch], ranks: Ranks, chunk_chars: int, columns: IdColumns
+) -> Iterator[pa.RecordBatch]:
+    """Stitch and encode: replace `text` and its `scans` by the columns of its ids."""
     cache = None
     for batch in text_slices(batches):
         if cache is None:
@@ -100,11 +102,20 @@ def _encode_scanned(batches: Iterable[pa.RecordBatch], ranks: Ranks, chunk_chars
             before += len(text)
         content, offsets = raw_bytes(batch["text"])
         character_starts = np.append(np.flatnonzero(content & 0xC0 != 0x80), len(content))
-        yield batch.append_column("token_ids", cache.encode(content, character_starts[np.concatenate(cuts)], offsets))
+        ids = cache.encode(content, character_starts[np.concatenate(cuts)], offsets)
+        kept = {name: batch[name] for name in batch.column_names if name not in ("text", "scan", "scans")}
+        yield pa.record_batch(kept | columns.of(ids))
 
 
-def encode(documents: DataFrame, ranks: Ranks, *, chunk_chars: int = 16_384, overlap_chars: int = 256) -> DataFrame:
-    """`doc_id` and `token_ids` for each row of `documents`, repeated ones too. There are no special tokens.
+def encode(
+    documents: DataFrame,
+    ranks: Ranks,
+    *,
+    chunk_chars: int = 16_384,
+    overlap_chars: int = 256,
+    columns: IdColumns = TOKEN_IDS,
+) -> DataFrame:
+    """`doc_id` and the ids for each row of `documents`, repeated ones too. There are no special tokens.
 
     The ids are those of one scan over the whole text, whatever the chunk size. A null or empty text has none.
     A null id is handed on. A text of one chunk is scanned where it is read, and so is never shuffled.
@@ -115,36 +126,39 @@ def encode(documents: DataFrame, ranks: Ranks, *, chunk_chars: int = 16_384, ove
             batch.append_column("scans", as_lists(batch["scan"], np.arange(len(batch) + 1)))
             for batch in _scan_chunks(batches)
         )
-        return (batch.select(["doc_id", "token_ids"]) for batch in _encode_scanned(scanned, ranks, chunk_chars))
+        return _encode_scanned(scanned, ranks, chunk_chars, columns)
 
     def encode_gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode_scanned(batches, ranks, chunk_chars)
-        return (batch.select(["doc_id", "token_ids", "copies"]) for batch in encoded)
+        return _encode_scanned(batches, ranks, chunk_chars, columns)
 
     rows, is_long = texts(documents), f"octet_length(text) > {chunk_chars}"
-    single = rows.where(f"NOT {is_long}").mapInArrow(encode_single, ENCODED)
+    single = rows.where(f"NOT {is_long}").mapInArrow(encode_single, f"doc_id bigint, {columns.schema}")
     gathered = _scanned_apart(rows.where(is_long), chunk_chars, overlap_chars)
-    several = gathered.mapInArrow(encode_gathered, f"{ENCODED}, copies bigint")
-    return single.unionByName(several.selectExpr("doc_id", "token_ids", "explode(sequence(1, copies))").drop("col"))
+    several = gathered.mapInArrow(encode_gathered, f"doc_id bigint, copies bigint, {columns.schema}")
+    return single.unionByName(several.selectExpr("*", "explode(sequence(1, copies))").select(single.columns))
 
 
-def decoded(token_ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes of an array of ids, one token after the other. They need not be valid UTF-8.
+def decoder(ranks: Ranks) -> Callable[[pa.ListArray], pa.Array]:
+    """A function from a batch of id lists to their bytes, one token after the other. They need not be valid UTF-8.
 
-    A null array gives no bytes. An id that is null or not among the ranks is an error.
+    A null list gives no bytes. An id that is null or not among the ranks is an error.
     """
     by_rank = {rank: token for token, rank in ranks.value.items()}
     vocabulary = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
 
-    @F.arrow_udf("binary")
-    def decode(column: pa.Array) -> pa.Array:
-        parts, sizes = [pa.array([], pa.binary())], column.value_lengths().fill_null(0).to_numpy()
+    def decode(token_ids: pa.Array) -> pa.Array:
+        parts, sizes = [pa.array([], pa.binary())], token_ids.value_lengths().fill_null(0).to_numpy()
         for start, stop in spans(sizes, TOKENS_AT_ONCE):
-            tokens = vocabulary.take(column[start:stop].flatten())
+            tokens = vocabulary.take(token_ids[start:stop].flatten())
             if tokens.null_count:
                 raise ValueError("an id is not in the vocabulary")
             content, offsets = raw_bytes(tokens)
             parts.append(as_binaries(content, offsets[offsets_of(sizes[start:stop])]).cast(pa.binary()))
         return pa.concat_arrays(parts)
 
-    return decode(token_ids)
+    return decode
+
+
+def decoded(token_ids: Column | str, ranks: Ranks) -> Column:
+    """`decoder`, applied to a column."""
+    return F.arrow_udf(decoder(ranks), "binary")(token_ids)

@@ -2,15 +2,16 @@
 
 import logging
 import zlib
+from collections.abc import Callable
+from functools import partial
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from holdfast.llm import chunked_bpe
-from holdfast.llm.batches import as_binaries, flattened
+from holdfast.llm.batches import flattened
 from holdfast.llm.main_text import extract_main_text
 from holdfast.llm.minhash import Likeness
 from holdfast.llm.near_duplicates import near_duplicate_groups
@@ -52,12 +53,6 @@ def _in_fold(folds: int, fold: int) -> str:
     return f"crc32(string(doc_id)) % {folds} <=> {fold}"
 
 
-@F.arrow_udf(BinaryType())
-def _as_uint32(token_ids: pa.Array) -> pa.Array:
-    ids, offsets = flattened(token_ids)
-    return as_binaries(ids.astype("<u4"), 4 * offsets).cast(pa.binary())
-
-
 def _as_uint32s(token_ids: pa.ListArray) -> list[np.ndarray]:
     ids, offsets = flattened(token_ids)
     return np.split(ids.astype("<u4"), offsets[1:-1])
@@ -68,6 +63,15 @@ def _checksums(token_ids: pa.ListArray) -> dict[str, pa.Array]:
     return {"n_tokens": pa.array(map(len, serialised)), "ids_crc32": pa.array(map(zlib.crc32, serialised))}
 
 
+def _digests(decode: Callable[[pa.ListArray], pa.Array], token_ids: pa.ListArray) -> dict[str, pa.Array]:
+    serialised = _as_uint32s(token_ids)
+    return {
+        "n_tokens": pa.array(map(len, serialised)),
+        "ids_sha256": pa.array(sha256(ids).hexdigest() for ids in serialised),
+        "decoded_sha256": pa.array(sha256(content).hexdigest() for content in decode(token_ids).to_pylist()),
+    }
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -126,9 +130,6 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both the ids and the decoded bytes."""
     ranks = chunked_bpe.ship_ranks(spark, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
-    return chunked_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(_as_uint32("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(chunked_bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
-    )
+    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    digests = IdColumns(schema, partial(_digests, chunked_bpe.decoder(ranks)))
+    return chunked_bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks, columns=digests)
