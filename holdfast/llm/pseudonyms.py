@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import first_match, let, literal
+from holdfast.functions.sql import first_match, let, listed, literal
 
 ROUNDS = 10
 
@@ -116,6 +116,10 @@ def _ip_address() -> Format:
     )
 
 
+MONTHS = "January February March April May June July August September October November December".split()
+_SHORT_MONTHS = [month[:3] for month in MONTHS]
+_MONTH_STYLES = {f"(?:{'|'.join(MONTHS)})": "MMMM", f"(?:{'|'.join(_SHORT_MONTHS)})": "MMM"}
+
 # How dates are written, as a pattern and as Spark's format. The first that gives a real day counts.
 DATE_STYLES = (
     (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
@@ -126,22 +130,34 @@ DATE_STYLES = (
     (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     (r"\d\d?/\d\d?/\d{4}", "d/M/yyyy"),
     (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
+    (r"\d\d-\d\d-\d{4}", "dd-MM-yyyy"),
+    (r"\d\d-\d\d-\d{4}", "MM-dd-yyyy"),
+    *((rf"0\d {names} \d{{4}}", f"dd {month} yyyy") for names, month in _MONTH_STYLES.items()),
+    *((rf"\d\d? {names} \d{{4}}", f"d {month} yyyy") for names, month in _MONTH_STYLES.items()),
+    *((rf"{names} \d\d?, \d{{4}}", f"{month} d, yyyy") for names, month in _MONTH_STYLES.items()),
 )
 
 
+def _day(style: str) -> str:
+    """The day that `value` names in a style, or null if there is none."""
+    parts = {part: f"{_matches('value', r'\w+')}[{place}]" for place, part in enumerate(sorted("yMd", key=style.index))}
+    if "MMM" in style:
+        parts["M"] = f"string(array_position(array({listed(_SHORT_MONTHS)}), left({parts['M']}, 3)))"
+    return f"try_cast(concat_ws('-', {parts['y']}, {parts['M']}, {parts['d']}) AS date)"
+
+
 def _date() -> Format:
     """The 17 × 4,297 days from 1900 to 2099 are permuted, however they are written."""
     first, other = "DATE '1900-01-01'", "date_add(DATE '1900-01-01', 4297 * digits[0] + digits[1])"
     days, texts = [], []
     for pattern, style in DATE_STYLES:
-        order = sorted("yMd", key=style.index)
-        day = f"try_cast(concat_ws('-', {', '.join(f'{_NUMERALS}[{order.index(part)}]' for part in 'yMd')}) AS date)"
-        fits = f"value RLIKE {literal(f'^{pattern}$')} AND {day} IS NOT NULL"
-        days.append((fits, day))
+        fits = f"value RLIKE {literal(f'^{pattern}$')} AND {_day(style)} IS NOT NULL"
+        days.append((fits, _day(style)))
         texts.append((fits, f"date_format({other}, {literal(style)})"))
     places = f"array({_place('n DIV 4297', 17)}, {_place('n % 4297', 4297)})"
     return Format(
-        "|".join(dict(DATE_STYLES)),
+        # Looking ahead spares most words the trial of every style.
+        rf"(?=[\dA-Z])(?:{'|'.join(dict(DATE_STYLES))})",
         f"year({first_match(days)}) BETWEEN 1900 AND 2099",
         let(places, n=f"datediff({first_match(days)}, {first})"),
         first_match(texts),
@@ -209,7 +225,8 @@ def pseudonymised_texts(documents: DataFrame, key: str, formats: Mapping[str, Fo
     """One row for each row of `documents`, repeated ones too: `doc_id`, the rewritten `text` and `n_pseudonyms`.
 
     Only values that pass their format's validation are replaced, and their pseudonyms pass it too. A null
-    text stays null, with no pseudonyms. A null id is handed on.
+    text stays null, with no pseudonyms. A null id is handed on. A pseudonym is as long as its value, except
+    for dates that are written without leading zeros or with the name of a month.
 
     Whoever has `key` can reverse the pseudonyms, and so can a reader of the query plan: guard the event log.
     """
