@@ -7,6 +7,7 @@ columns that they are given. Nulls, repeated rows and empty tables get what the
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.llm.near_duplicates import drop_near_duplicates
 from holdfast.llm.packing import plan_batches
@@ -36,8 +37,9 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. They are as long as the values, so `n_chars` stays true."""
-    return pseudonymise(docs, pseudonym_key(spark))
+    """Replace personal data by pseudonyms. Those of dates can differ in length, so any `n_chars` is counted anew."""
+    hidden = pseudonymise(docs, pseudonym_key(spark))
+    return hidden.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

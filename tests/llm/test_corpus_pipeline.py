@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, hide_personal_data, run
 from holdfast.sources.storage import local_frame, staged
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
@@ -39,6 +39,16 @@ def test_every_stage_takes_effect(spark, root):
     assert ids(row for row in kept["packing"] if row.segment == 0) == ids(distinct)
 
 
+def test_lengths_follow_the_rewritten_texts(spark, root):
+    rows = [(day, f"{day} May 1984", 10) for day in range(1, 10)] + [(10, None, None)]
+    table = local_frame(spark, rows, "doc_id bigint, text string, n_chars bigint")
+    hidden = hide_personal_data(spark, table, root)
+    found = hidden.collect()
+    assert hidden.dtypes == table.dtypes
+    assert all(row.n_chars == (row.text and len(row.text)) for row in found)
+    assert {row.n_chars for row in found} - {10, None}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]], ids=["no rows", "none kept"])
 def test_nothing_to_pack(spark, root, rows):
     write_folder(spark, root, rows)
