@@ -4,7 +4,7 @@ Documents have a `doc_id` and a `text`. Neither has to be unique or present, and
 may come with them: reports ignore those, and filters hand them on untouched.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import named
@@ -15,14 +15,14 @@ TEXT = "make_valid_utf8(coalesce(CAST(text AS string), ''))"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def texts(documents: DataFrame, **more: str) -> DataFrame:
-    """`doc_id`, `text` and further named expressions. A null text is empty; invalid UTF-8 becomes U+FFFD.
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size. Texts are wide, and tasks copy their batches."""
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, "8m"))
+
 
-    Texts are wide, and a task holds several copies of an Arrow batch. So unless the session has chosen a
-    size for those batches, this gives it a small one.
-    """
-    settings = documents.sparkSession.conf
-    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, "8m"))
+def texts(documents: DataFrame, **more: str) -> DataFrame:
+    """`doc_id`, `text` and further named expressions. A null text is empty; invalid UTF-8 becomes U+FFFD."""
+    prefer_small_batches(documents.sparkSession)
     return documents.select(*named(doc_id=DOC_ID, text=TEXT, **more))
 
 

@@ -16,12 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql import listed, literal, named
 from holdfast.llm.batches import as_binaries, as_lists, offsets_of, owners, raw_bytes, text_slices
-from holdfast.llm.corpus import DOC_ID, row_key, texts, without_keys
+from holdfast.llm.corpus import DOC_ID, TEXT, prefer_small_batches, texts
 from holdfast.llm.words import split_words
 from holdfast.sources.storage import Stage, scratch
 
@@ -42,6 +42,7 @@ STEM_LENGTHS = (3, 5, 7)
 MAX_REPEATS = 2
 MIN_PASSAGE_WORDS = 20
 MAX_SWEEPS = 100
+TOXIC_FROM = 0.5
 
 # Every ASCII byte but letters and digits separates words.
 _SEPARATED = np.array([byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)], np.uint8)
@@ -239,19 +240,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
     return ToxicityModel(intercept, allowance, max(int(long or 0) + 1, MIN_PASSAGE_WORDS), weighted)
 
 
-def _scored(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.array([*model.weights.values()])
-        for batch in text_slices(batches):
+def _score(model: ToxicityModel, text: Column) -> Column:
+    """The chance that the worst passage of a text is toxic."""
+    cues, weights = [*model.weights], np.array([*model.weights.values()])
+
+    @F.arrow_udf("double")
+    def toxicity(batch_texts: pa.Array) -> pa.Array:
+        worst = [np.empty(0)]
+        for batch in text_slices([pa.record_batch({"text": batch_texts})]):
             words, offsets = _words(batch["text"])
             offsets, firsts = _passages(offsets, model.passage_words)
-            seen = _mentions(words, offsets, [*model.weights])
+            seen = _mentions(words, offsets, cues)
             evidence = np.bincount(seen.texts, weights[seen.places] * seen.counts, len(offsets) - 1)
-            logits = model.intercept + np.maximum.reduceat(evidence - model.allowance * seen.log_lengths, firsts)
-            yield batch.drop_columns(["text"]).append_column("score", pa.array(_sigmoid(logits)))
+            worst.append(np.maximum.reduceat(evidence - model.allowance * seen.log_lengths, firsts))
+        return pa.array(_sigmoid(model.intercept + np.concatenate(worst)))
 
-    scored = rows.mapInArrow(score, f"{rows.drop('text').schema.toDDL()}, score double")
-    return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
+    return toxicity(text)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -260,9 +264,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the whole text is read; `predicted` is 1 from a score of exactly 0.5. A null or empty text has no cues,
     and so the score of the intercept. A null id is handed on.
     """
-    return _scored(texts(documents), model)
+    scored = texts(documents).select("doc_id", _score(model, F.col("text")).alias("score"))
+    return scored.selectExpr("*", f"int(score >= {TOXIC_FROM}) AS predicted")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that `score_toxicity` does not predict toxic, with all their columns."""
-    return without_keys(documents, row_key(), _scored(texts(documents, key=row_key()), model).where("predicted = 1"))
+    """The rows that `score_toxicity` does not predict toxic, with all their columns.
+
+    Each row is judged where it is read. So nothing is shuffled, and `documents` may be a stream.
+    """
+    prefer_small_batches(documents.sparkSession)
+    return documents.where(_score(model, F.expr(TEXT)) < TOXIC_FROM)

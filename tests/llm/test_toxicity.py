@@ -1,12 +1,14 @@
 """Held-out accuracy, and what the counterfactual penalty changes. The insults and labels are made up for the test."""
 
+import re
+
 import pytest
 
 from holdfast.llm.queries import toxicity_scores
 from holdfast.llm.toxicity import ToxicityModel, Training, drop_toxic, fit_toxicity, score_toxicity
 from holdfast.sources.storage import local_frame
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, with_clashes
-from tests.support import data_dir
+from tests.support import data_dir, physical_plan
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -44,6 +46,15 @@ def test_odd_rows_are_scored_and_filtered(spark):
     assert bag(drop_toxic(table, model)) == bag(table.where("(text IN ('One', 'blorkish', 'blorks')) IS NOT TRUE"))
 
 
+def test_the_filter_moves_no_rows_and_works_on_a_stream(spark, root):
+    model, table = ToxicityModel(-3.0, 0.0, 500, {"blork-": 9.0}), documents(spark, numbered(["Hi", "Blorks!", None]))
+    assert not re.search("Join|Exchange", physical_plan(drop_toxic(table, model)))
+    table.write.parquet(f"{root}/in")
+    kept = drop_toxic(spark.readStream.schema(table.schema).parquet(f"{root}/in"), model).writeStream
+    kept.trigger(availableNow=True).start(f"{root}/out", checkpointLocation=f"{root}/progress").awaitTermination()
+    assert bag(spark.read.parquet(f"{root}/out")) == bag(table.where("doc_id != 1"))
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0), (4, None), (None, 1), (5, 0), (5, 0), (7, 3), (99, 1)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     table = documents(spark, odd_rows())
