@@ -140,7 +140,8 @@ DATE_STYLES = (
 
 def _day(style: str) -> str:
     """The day that `value` names in a style, or null if there is none."""
-    parts = {part: f"{_matches('value', r'\w+')}[{place}]" for place, part in enumerate(sorted("yMd", key=style.index))}
+    fields = _matches("value", r"\w+")
+    parts = {part: f"{fields}[{place}]" for place, part in enumerate(sorted("yMd", key=style.index))}
     if "MMM" in style:
         parts["M"] = f"string(array_position(array({listed(_SHORT_MONTHS)}), left({parts['M']}, 3)))"
     return f"try_cast(concat_ws('-', {parts['y']}, {parts['M']}, {parts['d']}) AS date)"

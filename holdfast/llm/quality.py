@@ -1,8 +1,9 @@
 """Quality rules for documents, and a verdict on each host from how often its documents fail them.
 
 A host with few documents says little about itself, so its failure rate is shrunk towards a beta prior
-that is estimated from all hosts. Everything here is Spark SQL. Texts are read once and never shuffled;
-hosts are counted by partial aggregation, whatever share of the rows one of them holds.
+that is estimated from all hosts. Everything here is Spark SQL. Judging reads the texts once and shuffles none;
+hosts are counted by partial aggregation, whatever share of the rows one of them holds. Filtering reads them
+again, and shuffles them if the keys of the rejected rows are too many to broadcast.
 """
 
 from dataclasses import dataclass
