@@ -37,6 +37,23 @@ class Contexts(NamedTuple):
     parents: np.ndarray
     depths: np.ndarray
 
+    @property
+    def depth(self) -> int:
+        """The length of the longest context."""
+        return int(self.depths.max())
+
+    def only(self, kept: np.ndarray) -> "Contexts":
+        """The nodes of a mask, numbered anew. It must hold the parent of each."""
+        return Contexts(self.keys[kept], (np.cumsum(kept) - 1)[self.parents[kept]], self.depths[kept])
+
+    def extended(self, further: "Contexts") -> "Contexts":
+        """The tree with further nodes, which are numbered after its own."""
+        return Contexts(*map(np.concatenate, zip(self, further)))
+
+    def beyond(self, first: "Contexts") -> "Contexts":
+        """The nodes by which `first` was extended to this tree."""
+        return Contexts(*(column[len(first.keys) :] for column in self))
+
 
 def symbols_of(texts: pa.Array) -> Symbols:
     """The symbols of a batch of texts."""
@@ -53,7 +70,8 @@ def _longer(symbols: Symbols, positions: np.ndarray, keys: np.ndarray, depth: in
     return growing, chained(keys[growing] + np.uint64(depth - 1), oldest)
 
 
-def _places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each value among the known ones, or -1."""
     return pc.index_in(values, pa.array(known)).fill_null(-1).to_numpy()
 
 
@@ -61,9 +79,9 @@ def longest_suffixes(symbols: Symbols, contexts: Contexts) -> np.ndarray:
     """For each symbol, the deepest node whose context precedes it."""
     states = np.zeros(len(symbols.places), np.int32)
     positions, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
-    for depth in range(1, contexts.depths[-1] + 1):
+    for depth in range(1, contexts.depth + 1):
         growing, keys = _longer(symbols, positions, keys, depth)
-        nodes = _places_among(keys, contexts.keys[1:]) + 1
+        nodes = places_among(keys, contexts.keys[1:]) + 1
         positions, keys = positions[growing[nodes > 0]], keys[nodes > 0]
         states[positions] = nodes[nodes > 0]
     return states
@@ -112,5 +130,5 @@ def frequent_contexts(
         nodes = sums.where(f"depth > 0 AND count >= {least}").toArrow()
     nodes = nodes.sort_by([("depth", "ascending"), ("key", "ascending")])
     keys, parents, depths = (np.append(0, nodes[name].to_numpy()) for name in ("key", "parent", "depth"))
-    parents = np.where(depths > 1, _places_among(parents, keys[1:]) + 1, ROOT)
+    parents = np.where(depths > 1, places_among(parents, keys[1:]) + 1, ROOT)
     return Contexts(keys.view(np.uint64), parents, depths), np.append(total, nodes["count"].to_numpy())

@@ -24,6 +24,10 @@ class Entries(NamedTuple):
     states: np.ndarray
     numbers: np.ndarray
 
+    def only(self, which: np.ndarray) -> "Entries":
+        """The entries that a mask or some places pick."""
+        return Entries(*(column[which] for column in self))
+
     def packed(self) -> bytes:
         """Compress byte plane by byte plane, which takes a fraction of the space of arrays in a shuffle."""
         starts = run_starts(self.symbols)
@@ -83,7 +87,7 @@ def summed(parts: Iterable[Entries]) -> Entries:
 
 def with_suffixes(counts: Entries, contexts: Contexts) -> Entries:
     """From counts after the longest contexts alone, the counts after every context."""
-    for depth in range(contexts.depths[-1], 0, -1):
+    for depth in range(contexts.depth, 0, -1):
         deep = contexts.depths[counts.states] == depth
         lifted = Entries(counts.symbols[deep], contexts.parents[counts.states[deep]], counts.numbers[deep])
         counts = summed([lifted, counts])

@@ -1,9 +1,12 @@
 """A probabilistic suffix tree over words: fitting it to a corpus, and scoring texts with it.
 
-The tree's contexts are the frequent ones, so their number is bounded and every task has them. What follows
-the contexts is not bounded: those counts are exact, cover the whole corpus, and stay in a sharded table.
-Batches of texts send one compressed message to each shard. The shard of a very common word is served in
-several lanes.
+Neither the contexts nor what follows them is bounded: all counts are exact, cover the whole corpus, and stay in
+two sharded tables. Every task knows the trunk, the few contexts that are too busy for one task. Their counts are
+sharded by the symbol that follows, and the shard of a very common word is served in several lanes. All other
+contexts are sharded by branch, with their counts. Where a context is kept changes no score.
+
+Batches of texts send one compressed message to each shard. The trunk's shards answer with the scores under the
+trunk alone, and those of the branches with what the longer contexts add to them.
 """
 
 import math
@@ -20,35 +23,42 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.llm.batches import as_lists, flattened, owners, text_slices
+from holdfast.llm.batches import as_lists, flattened, owners, run_starts, text_slices
+from holdfast.llm.branches import Branches, Branching, grown, packed, unpacked
 from holdfast.llm.context_tree import END, ROOT, SLICE_BYTES, Contexts, frequent_contexts, longest_suffixes, symbols_of
 from holdfast.llm.corpus import texts
 from holdfast.llm.successors import Entries, Shard, Smoothing, by_shard, summed, summed_runs, with_suffixes
-from holdfast.sources.storage import staged
+from holdfast.sources.storage import scratch, staged
 
 COUNTS = "shard bigint, lane bigint, entries binary"
 SUMS = ("n_tokens", "n_known", "base_score", "score")
 SUMS_AT_ONCE = 1_000_000
 
+# The trunk and the words with short codes are sought among the contexts of this share. It changes no result.
+COMMON_SHARE = 1e-5
+# Events take more room than counts, so each shard of the trunk stands for several of branches.
+BRANCH_SHARDS = 2
+# A context is in the trunk if no more than this many of its size would fit in a shard of branches.
+BRANCHES_PER_SHARD = 8
+
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts a tree retains, and how it smooths.
 
-    A context has at most `max_depth` symbols. It must precede `min_share` of the corpus and `min_count` symbols,
+    A context has at most `max_depth` symbols. It must precede `min_count` symbols, however large the corpus is,
     and what follows it must diverge from what follows its parent by `min_divergence` nats a symbol.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-5
     min_count: int = 8
     min_divergence: float = 0.02
     discount: float = 0.9
     symbols_per_shard: int = 4_000_000
 
     def __post_init__(self):
-        if not (self.min_share > 0 and self.min_count >= 2 and 0 < self.discount <= 1):
-            raise ValueError("min_share must be positive, min_count at least 2 and discount in (0, 1]")
+        if not (self.min_count >= 2 and 0 < self.discount <= 1):
+            raise ValueError("min_count must be at least 2 and discount in (0, 1]")
 
 
 @dataclass(frozen=True)
@@ -58,6 +68,11 @@ class Routing:
     shards: int
     further: dict[int, range]
 
+    @property
+    def width(self) -> int:
+        """The number of lanes."""
+        return self.shards + sum(map(len, self.further.values()))
+
     def lanes(self, shard: int) -> list[int]:
         """All the lanes of a shard."""
         return [shard, *self.further.get(shard, ())]
@@ -67,20 +82,29 @@ class Routing:
         lanes = self.lanes(shard)
         return {"shard": [shard], "lane": [lanes[TaskContext.get().partitionId() % len(lanes)]]}
 
-    def delivered(self, messages: DataFrame) -> DataFrame:
-        """Messages in one partition per lane. They are much smaller than the work they cause, so none are merged."""
-        return messages.repartitionById(self.shards + sum(map(len, self.further.values())), messages.lane.cast("int"))
-
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree. `states` gives each candidate context's longest retained suffix."""
+    """A fitted tree. `states` gives the longest retained suffix of each context of the trunk.
+
+    `smoothing`, `routing` and `counts` are the trunk's too. `branches` holds all other retained contexts.
+    """
 
-    contexts: Contexts
+    branching: Branching
     states: np.ndarray
     smoothing: Smoothing
     routing: Routing
     counts: DataFrame
+    branches: DataFrame
+
+
+def _delivered(messages: DataFrame, lanes: int) -> DataFrame:
+    """Messages in one partition per lane. They are much smaller than the work they cause, so none are merged."""
+    return messages.repartitionById(lanes, messages.lane.cast("int"))
+
+
+def _own_lane(shard: int) -> dict[str, list[int]]:
+    return {"shard": [shard], "lane": [shard]}
 
 
 def _routing(contexts: Contexts, sizes: np.ndarray, shards: int) -> Routing:
@@ -107,6 +131,10 @@ def _entries(message: pa.RecordBatch) -> Entries:
     return Entries.unpacked(message["entries"][0].as_py())
 
 
+def _contexts(message: pa.RecordBatch) -> Contexts:
+    return Contexts(*Entries.unpacked(message["contexts"][0].as_py()))
+
+
 def _count_successors(corpus: DataFrame, contexts: Contexts, routing: Routing) -> DataFrame:
     """One row of counts for each shard, added up first in every batch and then in every lane."""
 
@@ -123,7 +151,7 @@ def _count_successors(corpus: DataFrame, contexts: Contexts, routing: Routing) -
                 counts = finish(summed(map(_entries, messages)))
                 yield pa.record_batch({"shard": [shard], "lane": [shard], "entries": [counts.packed()]})
 
-        return routing.delivered(parts).mapInArrow(add, COUNTS)
+        return _delivered(parts, routing.width).mapInArrow(add, COUNTS)
 
     lanes = added_up(corpus.select("text").mapInArrow(tally, COUNTS), lambda counts: counts)
     return added_up(lanes, lambda counts: with_suffixes(counts, contexts))
@@ -145,14 +173,86 @@ def _per_node(counts: DataFrame, nodes: int, measure: Callable[[Entries], list[n
     return dense
 
 
-def _retained(counts: DataFrame, contexts: Contexts, smoothing: Smoothing, growth: Growth) -> np.ndarray:
-    """Which contexts pass the divergence test or are a suffix of one that does.
+def _in_every_lane(counts: DataFrame, routing: Routing) -> DataFrame:
+    def copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (shard,), (message,) in _messages(batches, "shard"):
+            yield from (message.set_column(1, "lane", pa.array([lane])) for lane in routing.lanes(shard))
+
+    return counts.mapInArrow(copy, COUNTS)
+
+
+def _after_tables(questions: DataFrame, tables: DataFrame, lanes: int) -> DataFrame:
+    # A shard's row of a table has no origin, and so is sorted before its questions.
+    return _delivered(questions.unionByName(tables, allowMissingColumns=True), lanes).sortWithinPartitions("origin")
+
+
+def _grow_branches(corpus: DataFrame, branching: Branching, min_count: int) -> DataFrame:
+    """One row for each shard of branches: its `contexts`, their counts, and the counts `wanted` from the trunk."""
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, SLICE_BYTES):
+            symbols = symbols_of(batch["text"])
+            for shard, events, _ in branching.by_shard(symbols, longest_suffixes(symbols, branching.trunk)):
+                yield pa.record_batch(_own_lane(shard) | {"entries": [packed(events)]})
+
+    def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (shard,), messages in _messages(batches, "shard"):
+            contexts, counts = grown((message["entries"][0].as_py() for message in messages), branching, min_count)
+            own = counts.states >= len(branching.trunk.keys)
+            parts = {"entries": counts.only(own), "contexts": Entries(*contexts), "wanted": counts.only(~own)}
+            yield pa.record_batch(_own_lane(shard) | {name: [part.packed()] for name, part in parts.items()})
+
+    events = _delivered(corpus.select("text").mapInArrow(send, COUNTS), branching.shards)
+    return events.mapInArrow(grow, f"{COUNTS}, contexts binary, wanted binary")
+
+
+def _wanted_counts(branches: DataFrame, counts: DataFrame, routing: Routing) -> DataFrame:
+    """For each shard of branches, the counts that it wants from each shard of the trunk."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (origin,), (message,) in _messages(batches, "shard"):
+            wanted = _entries(message)
+            shards = wanted.symbols % np.uint64(routing.shards)
+            order = np.argsort(shards, kind="stable")
+            for some in np.split(order, run_starts(shards[order])[1:]):
+                question = {"entries": [wanted.only(some).packed()], "origin": [origin]}
+                yield pa.record_batch(_own_lane(int(shards[some[0]])) | question)
+
+    def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, messages in _messages(batches, "shard"):
+            shard = Shard(_entries(next(messages)))
+            for question in messages:
+                symbols, states, _ = _entries(question)
+                found = Entries(symbols, states, shard.counts(symbols, states))
+                yield pa.record_batch(_own_lane(question["origin"][0].as_py()) | {"entries": [found.packed()]})
+
+    questions = branches.selectExpr("shard", "wanted AS entries").mapInArrow(ask, f"{COUNTS}, origin bigint")
+    return _after_tables(questions, counts, routing.shards).mapInArrow(serve, COUNTS)
+
+
+def _prune_branches(parts: DataFrame, branching: Branching, smoothing: Smoothing, min_divergence: float) -> DataFrame:
+    """From grown shards and the counts they wanted, their retained contexts, and the `stems` of these in the trunk."""
+
+    def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (shard,), (*messages,) in _messages(batches, "shard"):
+            (own,) = (_contexts(message) for message in messages if not message["contexts"].null_count)
+            branches = Branches(branching.trunk, smoothing, own, summed(map(_entries, messages)))
+            contexts, counts, stems = branches.pruned(min_divergence)
+            row = {"entries": [counts.packed()], "contexts": [Entries(*contexts).packed()]}
+            yield pa.record_batch(_own_lane(shard) | row | {"stems": as_lists(stems, [0, len(stems)])})
+
+    return _delivered(parts, branching.shards).mapInArrow(prune, f"{COUNTS}, contexts binary, stems array<bigint>")
+
+
+def _retained(
+    counts: DataFrame, branches: DataFrame, contexts: Contexts, smoothing: Smoothing, growth: Growth
+) -> np.ndarray:
+    """Which contexts of the trunk pass the divergence test or are a suffix of one that does, also in a branch.
 
     The Kullback-Leibler divergence of a context from its parent is estimated by leaving each event out in turn.
     Without that, a context with mostly one-off successors would always seem to diverge.
     """
-    least = max(growth.min_share * smoothing.totals[ROOT], growth.min_count)
-    tested = (smoothing.totals >= least) & (contexts.depths > 0)
+    tested = (smoothing.totals >= growth.min_count) & (contexts.depths > 0)
 
     def log_likelihoods(entries: Entries) -> list[np.ndarray]:
         shard, own = Shard(entries), np.where(tested[entries.states], entries.states, ROOT)
@@ -163,49 +263,73 @@ def _retained(counts: DataFrame, contexts: Contexts, smoothing: Smoothing, growt
 
     own, inherited = _per_node(counts, len(tested), log_likelihoods, "double")
     retained = tested & (own - inherited >= growth.min_divergence * smoothing.totals)
+    retained[branches.selectExpr("explode(stems) AS stem").distinct().toArrow()["stem"].to_numpy()] = True
     for _ in range(growth.max_depth):
         retained[contexts.parents[retained]] = True
     return retained
 
 
+def _layout(corpus: DataFrame, growth: Growth) -> tuple[Routing, Branching]:
+    """Choose the trunk, and the shards of its counts and of the branches."""
+    common, sizes = frequent_contexts(corpus, growth.max_depth, COMMON_SHARE, growth.min_count)
+    words = common.keys[common.depths == 1][np.argsort(-sizes[common.depths == 1])]
+    busy = (sizes * BRANCH_SHARDS * BRANCHES_PER_SHARD >= growth.symbols_per_shard) | (common.depths == 0)
+    trunk, shards = common.only(busy), math.ceil(sizes[ROOT] / growth.symbols_per_shard)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    branching = Branching.even(trunk, sizes[busy], growth.max_depth, max(cores, BRANCH_SHARDS * shards), words)
+    return _routing(trunk, sizes[busy], max(cores, shards)), branching
+
+
 def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Fit a tree to the whole texts of all rows, repeated ones too. A null text is the end alone.
 
     Words are split at ASCII white space, with A-Z in lower case. An empty table gives the bare root.
     """
-    corpus, cores = texts(documents), documents.sparkSession.sparkContext.defaultParallelism
-    contexts, sizes = frequent_contexts(corpus, growth.max_depth, growth.min_share, growth.min_count)
-    routing = _routing(contexts, sizes, max(cores, math.ceil(sizes[ROOT] / growth.symbols_per_shard)))
-    counts = staged(_count_successors(corpus, contexts, routing), "suffix-tree")
-    totals, distinct = _per_node(counts, len(sizes), lambda seen: [seen.numbers, np.sign(seen.numbers)], "bigint")
-    smoothing = Smoothing(contexts.parents, totals, distinct, growth.discount)
-    retained, states = _retained(counts, contexts, smoothing, growth), np.arange(len(sizes))
+    corpus = texts(documents)
+    routing, branching = _layout(corpus, growth)
+    trunk, nodes = branching.trunk, len(branching.trunk.keys)
+    counts = staged(_count_successors(corpus, trunk, routing), "suffix-tree")
+    totals, distinct = _per_node(counts, nodes, lambda seen: [seen.numbers, np.sign(seen.numbers)], "bigint")
+    smoothing = Smoothing(trunk.parents, totals, distinct, growth.discount)
+    with scratch(documents.sparkSession, "branches") as stage:
+        whole = stage(_grow_branches(corpus, branching, growth.min_count))
+        parts = whole.drop("wanted").unionByName(_wanted_counts(whole, counts, routing), allowMissingColumns=True)
+        branches = staged(_prune_branches(parts, branching, smoothing, growth.min_divergence), "suffix-branches")
+    retained, states = _retained(counts, branches, trunk, smoothing, growth), np.arange(nodes)
     for _ in range(growth.max_depth):
-        states = np.where(retained[states], states, contexts.parents[states])
-    return SuffixTree(contexts, states, smoothing, routing, counts)
+        states = np.where(retained[states], states, trunk.parents[states])
+    return SuffixTree(branching, states, smoothing, routing, counts, branches.drop("stems"))
 
 
 def _questions(documents: DataFrame, tree: SuffixTree) -> DataFrame:
-    """For each batch and shard, the symbols to look up, each with its state and its text's place among `keys`.
+    """For each batch and shard, the symbols to look up, each with its context and its text's place among `keys`.
 
-    Every text has an end, so the message with the ends names all texts of the batch, and it carries their ids.
+    Every text has an end, so the trunk's message with the ends names all texts of the batch, and it carries their
+    ids. The shards of branches are numbered after the lanes of the trunk.
     """
-    contexts, states, routing = tree.contexts, tree.states, tree.routing
+    branching, states, routing = tree.branching, tree.states, tree.routing
+
+    def about(batch: pa.RecordBatch, rows: np.ndarray, with_ids: bool) -> tuple[np.ndarray, dict]:
+        present = np.bincount(rows, minlength=len(batch)) > 0
+        ids = batch["doc_id"] if with_ids else batch["doc_id"][:0]
+        return np.cumsum(present)[rows] - 1, {
+            "origin": [TaskContext.get().partitionId()],
+            "keys": as_lists(batch["key"].filter(present), [0, present.sum()]),
+            "doc_ids": as_lists(ids, [0, len(ids)]),
+        }
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             symbols = symbols_of(batch["text"])
-            reached = states[longest_suffixes(symbols, contexts)]
-            for shard, entries in by_shard(symbols, reached, owners(symbols.offsets), routing.shards):
-                present = np.bincount(entries.numbers, minlength=len(batch)) > 0
-                ids = batch["doc_id"] if entries.symbols[0] == END else batch["doc_id"][:0]
-                message = {
-                    "entries": [entries._replace(numbers=np.cumsum(present)[entries.numbers] - 1).packed()],
-                    "origin": [TaskContext.get().partitionId()],
-                    "keys": as_lists(batch["key"].filter(present), [0, present.sum()]),
-                    "doc_ids": as_lists(ids, [0, len(ids)]),
-                }
-                yield pa.record_batch(routing.address(shard) | message)
+            reached = longest_suffixes(symbols, branching.trunk)
+            for shard, entries in by_shard(symbols, states[reached], owners(symbols.offsets), routing.shards):
+                places, sender = about(batch, entries.numbers, entries.symbols[0] == END)
+                content = entries._replace(numbers=places).packed()
+                yield pa.record_batch(routing.address(shard) | {"entries": [content]} | sender)
+            for shard, events, rows in branching.by_shard(symbols, reached):
+                places, sender = about(batch, rows, False)
+                content = packed(np.vstack([events, places.astype(np.uint64)]))
+                yield pa.record_batch(_own_lane(routing.width + shard) | {"entries": [content]} | sender)
 
     keyed = texts(documents, key="xxhash64(doc_id IS NULL, doc_id, text)")
     return keyed.mapInArrow(ask, f"{COUNTS}, origin bigint, keys array<bigint>, doc_ids array<bigint>")
@@ -213,31 +337,41 @@ def _questions(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
 def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
     """For each question, what its symbols add to the sums of each of its texts."""
-    smoothing, routing = tree.smoothing, tree.routing
-
-    def to_every_lane(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (shard,), (counts,) in _messages(batches, "shard"):
-            yield from (counts.set_column(1, "lane", pa.array([lane])) for lane in routing.lanes(shard))
+    branching, smoothing, width = tree.branching, tree.smoothing, tree.routing.width
 
-    def answer(question: pa.RecordBatch, shard: Shard) -> pa.RecordBatch:
-        symbols, states, places = _entries(question)
-        plain, chances = (shard.probabilities(symbols, nodes, smoothing) for nodes in (np.zeros_like(states), states))
-        terms = None, shard.counts(symbols, ROOT) > 0, np.log10(plain), np.log10(chances)
-        sums = np.concatenate([np.bincount(places, term) for term in terms])
+    def answer(question: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
         return question.select(["origin", "keys", "doc_ids"]).append_column("sums", as_lists(sums, [0, len(sums)]))
 
+    def from_trunk(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = Shard(Entries(np.empty(0, np.uint64), *np.empty((2, 0), np.int64)))
+        for message in messages:
+            if message["origin"].null_count:
+                shard = Shard(_entries(message))
+                continue
+            symbols, states, places = _entries(message)
+            plain, chances = (shard.probabilities(symbols, at, smoothing) for at in (np.zeros_like(states), states))
+            terms = None, shard.counts(symbols, ROOT) > 0, np.log10(plain), np.log10(chances)
+            yield answer(message, np.concatenate([np.bincount(places, term) for term in terms]))
+
+    def from_branches(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branches = None
+        for message in messages:
+            if message["origin"].null_count:
+                branches = Branches(branching.trunk, smoothing, _contexts(message), _entries(message))
+            elif branches:
+                rows = unpacked(message["entries"][0].as_py())
+                sums = np.zeros((len(SUMS), len(message["keys"][0])))
+                gains = branches.gains(branching.decoded(rows[:-1]))
+                sums[SUMS.index("score")] = np.bincount(rows[-1].view(np.int64), gains)
+                yield answer(message, sums.ravel())
+
     def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, messages in _messages(batches, "shard"):
-            shard = Shard(Entries(np.empty(0, np.uint64), *np.empty((2, 0), np.int64)))
-            for message in messages:
-                if message["origin"].null_count:
-                    shard = Shard(_entries(message))
-                else:
-                    yield answer(message, shard)
-
-    # A shard's counts have no origin, and so are sorted before its questions.
-    mixed = questions.unionByName(tree.counts.mapInArrow(to_every_lane, COUNTS), allowMissingColumns=True)
-    ordered = routing.delivered(mixed).sortWithinPartitions("origin")
+        for (shard,), messages in _messages(batches, "shard"):
+            yield from (from_trunk if shard < width else from_branches)(messages)
+
+    shifted = tree.branches.select(*named(shard=f"shard + {width}", lane=f"lane + {width}"), "entries", "contexts")
+    tables = shifted.unionByName(_in_every_lane(tree.counts, tree.routing), allowMissingColumns=True)
+    ordered = _after_tables(questions, tables, width + branching.shards)
     return ordered.mapInArrow(serve, "origin bigint, keys array<bigint>, doc_ids array<bigint>, sums array<double>")
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from holdfast.llm.queries import language_model_scores
 from holdfast.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
-from tests.llm.corpora import documents, lower_words, numbered, odd_rows
+from tests.llm.corpora import documents, lower_words, numbered, odd_rows, prose
 from tests.support import assert_same_rows, table_rows
 
 
@@ -20,8 +20,7 @@ class PlainTree:
             for start in range(len(context) + 1):
                 self.after[context[start:]][symbol] += 1
         self.totals = Counter({context: counts.total() for context, counts in self.after.items()})
-        least = max(growth.min_share * self.totals[()], growth.min_count)
-        frequent = (context for context, total in self.totals.items() if context and total >= least)
+        frequent = (context for context, total in self.totals.items() if context and total >= growth.min_count)
         passed = (context for context in frequent if self.divergence(context) >= growth.min_divergence)
         self.retained = {()} | {context[start:] for context in passed for start in range(len(context))}
 
@@ -65,7 +64,7 @@ def patterned(seed):
 
 
 def test_small_shards_and_lanes_give_the_plain_tree(spark):
-    growth = Growth(min_share=1e-3, symbols_per_shard=700)
+    growth = Growth(symbols_per_shard=700)
     training = numbered([None, *map(patterned, range(300))])
     rows = odd_rows() + numbered(map(patterned, range(280, 340)))
     tree, plain = fit_suffix_tree(documents(spark, training), growth), PlainTree([row[1] for row in training], growth)
@@ -76,6 +75,23 @@ def test_small_shards_and_lanes_give_the_plain_tree(spark):
         assert sum(plain.chance(context, symbol) for symbol in [*plain.after[()], "unseen"]) == pytest.approx(1)
 
 
+def test_a_context_is_retained_however_small_its_share_of_the_corpus(spark):
+    training = ["tick tock " * 5000] * 100 + ["a x y one", "b x y two"] * 8
+    rows = numbered(["a x y one", "a x y two", "b x y tock", "x y unseen"])
+    tree, plain = fit_suffix_tree(documents(spark, numbered(training))), PlainTree(training, Growth())
+    assert ("a", "x", "y") in plain.retained and plain.totals["a", "x", "y"] < 1e-5 * plain.totals[()]
+    assert_same_rows(score_texts(documents(spark, rows), tree), [plain.scored(*row[:2]) for row in rows])
+
+
+@pytest.mark.parametrize("symbols_per_shard", [1500, 20_000, 4_000_000])
+def test_scores_do_not_depend_on_where_the_trunk_ends(spark, symbols_per_shard):
+    growth = Growth(max_depth=4, min_count=3, min_divergence=0.2, symbols_per_shard=symbols_per_shard)
+    rows = numbered(f"{prose(seed, 20, 6)} {patterned(seed % 9)} {prose(seed % 40, 8, 200)}" for seed in range(300))
+    tree, plain = fit_suffix_tree(documents(spark, rows[60:]), growth), PlainTree([row[1] for row in rows[60:]], growth)
+    rows += numbered(prose(seed, 50, 220) for seed in range(500, 530))
+    assert_same_rows(score_texts(documents(spark, rows), tree), [plain.scored(*row[:2]) for row in rows])
+
+
 @pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_odd_training_tables(spark, training):
     tree, plain = fit_suffix_tree(documents(spark, training)), PlainTree([row[1] for row in training], Growth())
