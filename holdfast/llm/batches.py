@@ -26,6 +26,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit_bytes: int = SLICE_BYTE
         pa.default_memory_pool().release_unused()
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. If a key leaves room for its place, a plain sort finds it faster."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal rows begins."""
     begins = np.zeros(len(columns[0]), bool)

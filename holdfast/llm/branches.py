@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import offsets_of, owners, run_starts
+from holdfast.llm.batches import offsets_of, owners, run_starts, sorting_order
 from holdfast.llm.context_tree import END, Contexts, Symbols, longest_suffixes, places_among
 from holdfast.llm.successors import Entries, Shard, Smoothing, summed, with_suffixes
 from holdfast.llm.words import chained
@@ -57,20 +57,24 @@ class Branching(NamedTuple):
         loads = sizes - np.bincount(trunk.parents[1:], sizes[1:], len(sizes)).astype(np.int64)
         return cls(trunk, max_depth, shards, offsets_of(loads) / max(loads.sum(), 1) * shards, np.append(END, words))
 
-    def by_shard(self, symbols: Symbols, states: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard, the coded events that can go beyond their states in the trunk, and the text of each."""
+    def by_shard(
+        self, symbols: Symbols, states: np.ndarray, wanted: range
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each wanted shard, the coded events that can go beyond their states in the trunk, and their texts."""
         places = np.stack([np.roll(symbols.places, depth) for depth in range(self.max_depth + 1)])
         for depth in range(2, self.max_depth + 1):
             places[depth] *= places[depth - 1] != 0
         depths = self.trunk.depths[states]
         at = np.flatnonzero((depths < self.max_depth) & ((depths == 0) | (places[depths, np.arange(len(states))] != 0)))
-        if not len(at):
-            return
         states, turns = states[at], places[depths[at] + 1, at]
         spread = chained(symbols.vocabulary[turns] + states.astype(np.uint64), END) / 2.0**64
         shards = (self.bounds[states] + spread * np.diff(self.bounds)[states]).astype(np.int64) % self.shards
+        sent = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+        if not len(sent):
+            return
+        at, shards, states, turns = (column.take(sent) for column in (at, shards, states, turns))
         # The events of a branch compress better side by side.
-        order = np.argsort((shards * len(self.bounds) + states) * len(symbols.vocabulary) + turns)
+        order = sorting_order((shards * len(self.bounds) + states) * len(symbols.vocabulary) + turns)
         known = places_among(symbols.vocabulary, self.codebook)
         codes, texts = np.where(known < 0, symbols.vocabulary, known.astype(np.uint64)), owners(symbols.offsets)
         at, shards = at[order], shards[order]
@@ -163,6 +167,6 @@ class Branches:
             states[at], stems[at] = nodes, np.where(nodes < self._first, nodes, stems[at])
         gains, at = np.zeros(len(states)), np.flatnonzero(states >= self._first)
         # Counts are found faster in their own order.
-        at = at[np.argsort(events[0][at])]
+        at = at[sorting_order(events[0][at] >> np.uint64(32))]
         gains[at] = np.log10(self._ratios(events[0][at], states[at], stems[at]))
         return gains

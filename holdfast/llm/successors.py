@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import run_starts
+from holdfast.llm.batches import run_starts, sorting_order
 from holdfast.llm.context_tree import ROOT, Contexts, Symbols
 
 ENTRIES_AT_ONCE = 2_000_000
@@ -48,12 +48,16 @@ class Entries(NamedTuple):
         return cls(np.repeat(np.frombuffer(content, np.uint64, runs), lengths), states, numbers)
 
 
+def _by_rank_and_state(ranks: np.ndarray, states: np.ndarray) -> np.ndarray:
+    return sorting_order(ranks << int(states.max(initial=0)).bit_length() | states)
+
+
 def by_shard(symbols: Symbols, states: np.ndarray, numbers: np.ndarray, shards: int) -> Iterator[tuple[int, Entries]]:
     """Sort the occurrences of a batch's symbols by shard, symbol and state, and cut them into shards."""
     shard_of = (symbols.vocabulary % np.uint64(shards)).astype(np.int64)
     ranks = np.empty(len(shard_of), np.int64)
     ranks[np.lexsort((symbols.vocabulary, shard_of))] = np.arange(len(ranks))
-    order = np.argsort(ranks[symbols.places] << 32 | states)
+    order = _by_rank_and_state(ranks[symbols.places], states)
     places, states, numbers = symbols.places[order], states[order], numbers[order]
     for start, stop in pairwise([*run_starts(shard_of[places]), len(places)]):
         entries = Entries(symbols.vocabulary[places[start:stop]], states[start:stop], numbers[start:stop])
@@ -72,8 +76,9 @@ def summed(parts: Iterable[Entries]) -> Entries:
     def merged(some: list[Entries]) -> Entries:
         symbols, states, counts = map(np.concatenate, zip(*some))
         starts = run_starts(symbols)
-        ranks = np.repeat(np.unique(symbols[starts], return_inverse=True)[1], np.diff(starts, append=len(symbols)))
-        order = np.argsort(ranks << 32 | states)
+        encoded = pa.array(symbols[starts]).dictionary_encode()
+        ranks = sorting_order(np.argsort(encoded.dictionary.to_numpy())).take(encoded.indices.to_numpy())
+        order = _by_rank_and_state(np.repeat(ranks, np.diff(starts, append=len(symbols))), states)
         return summed_runs(Entries(symbols[order], states[order], counts[order]))
 
     held, waiting = [], 0

@@ -7,12 +7,16 @@ contexts are sharded by branch, with their counts. Where a context is kept chang
 
 Batches of texts send one compressed message to each shard. The trunk's shards answer with the scores under the
 trunk alone, and those of the branches with what the longer contexts add to them.
+
+All messages together take several times the room of the texts. So they are sent in waves, of some shards while fitting
+and of some texts while scoring, and each wave's shuffle files are freed before the next.
 """
 
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
@@ -28,7 +32,7 @@ from holdfast.llm.branches import Branches, Branching, grown, packed, unpacked
 from holdfast.llm.context_tree import END, ROOT, SLICE_BYTES, Contexts, frequent_contexts, longest_suffixes, symbols_of
 from holdfast.llm.corpus import texts
 from holdfast.llm.successors import Entries, Shard, Smoothing, by_shard, summed, summed_runs, with_suffixes
-from holdfast.sources.storage import scratch, staged
+from holdfast.sources.storage import scratch, shuffles_released, staged
 
 COUNTS = "shard bigint, lane bigint, entries binary"
 SUMS = ("n_tokens", "n_known", "base_score", "score")
@@ -40,6 +44,9 @@ COMMON_SHARE = 1e-5
 BRANCH_SHARDS = 2
 # A context is in the trunk if no more than this many of its size would fit in a shard of branches.
 BRANCHES_PER_SHARD = 8
+# What a single wave can fit and score. Every wave reads the texts again, so their number grows slowly and is bounded.
+WAVE_SYMBOLS, MOST_FITTING_WAVES = 16_000_000, 4
+WAVE_BYTES, MOST_SCORING_WAVES = 32 << 20, 16
 
 
 @dataclass(frozen=True)
@@ -100,7 +107,7 @@ class SuffixTree:
 
 def _delivered(messages: DataFrame, lanes: int) -> DataFrame:
     """Messages in one partition per lane. They are much smaller than the work they cause, so none are merged."""
-    return messages.repartitionById(lanes, messages.lane.cast("int"))
+    return messages.repartitionById(lanes, (messages.lane % lanes).cast("int"))
 
 
 def _own_lane(shard: int) -> dict[str, list[int]]:
@@ -186,13 +193,13 @@ def _after_tables(questions: DataFrame, tables: DataFrame, lanes: int) -> DataFr
     return _delivered(questions.unionByName(tables, allowMissingColumns=True), lanes).sortWithinPartitions("origin")
 
 
-def _grow_branches(corpus: DataFrame, branching: Branching, min_count: int) -> DataFrame:
-    """One row for each shard of branches: its `contexts`, their counts, and the counts `wanted` from the trunk."""
+def _grow_branches(corpus: DataFrame, branching: Branching, wave: range, min_count: int) -> DataFrame:
+    """One row for each shard of the wave: its `contexts`, their counts, and the counts `wanted` from the trunk."""
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             symbols = symbols_of(batch["text"])
-            for shard, events, _ in branching.by_shard(symbols, longest_suffixes(symbols, branching.trunk)):
+            for shard, events, _ in branching.by_shard(symbols, longest_suffixes(symbols, branching.trunk), wave):
                 yield pa.record_batch(_own_lane(shard) | {"entries": [packed(events)]})
 
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,7 +209,7 @@ def _grow_branches(corpus: DataFrame, branching: Branching, min_count: int) -> D
             parts = {"entries": counts.only(own), "contexts": Entries(*contexts), "wanted": counts.only(~own)}
             yield pa.record_batch(_own_lane(shard) | {name: [part.packed()] for name, part in parts.items()})
 
-    events = _delivered(corpus.select("text").mapInArrow(send, COUNTS), branching.shards)
+    events = _delivered(corpus.select("text").mapInArrow(send, COUNTS), len(wave))
     return events.mapInArrow(grow, f"{COUNTS}, contexts binary, wanted binary")
 
 
@@ -230,7 +237,9 @@ def _wanted_counts(branches: DataFrame, counts: DataFrame, routing: Routing) ->
     return _after_tables(questions, counts, routing.shards).mapInArrow(serve, COUNTS)
 
 
-def _prune_branches(parts: DataFrame, branching: Branching, smoothing: Smoothing, min_divergence: float) -> DataFrame:
+def _prune_branches(
+    parts: DataFrame, branching: Branching, wave: range, smoothing: Smoothing, min_divergence: float
+) -> DataFrame:
     """From grown shards and the counts they wanted, their retained contexts, and the `stems` of these in the trunk."""
 
     def prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +250,23 @@ def _prune_branches(parts: DataFrame, branching: Branching, smoothing: Smoothing
             row = {"entries": [counts.packed()], "contexts": [Entries(*contexts).packed()]}
             yield pa.record_batch(_own_lane(shard) | row | {"stems": as_lists(stems, [0, len(stems)])})
 
-    return _delivered(parts, branching.shards).mapInArrow(prune, f"{COUNTS}, contexts binary, stems array<bigint>")
+    return _delivered(parts, len(wave)).mapInArrow(prune, f"{COUNTS}, contexts binary, stems array<bigint>")
+
+
+def _fit_branches(
+    corpus: DataFrame, counts: DataFrame, routing: Routing, branching: Branching, smoothing: Smoothing, growth: Growth
+) -> DataFrame:
+    """Grow and prune all shards of branches, wave by wave."""
+    needed = math.ceil(math.cbrt(smoothing.totals[ROOT] / WAVE_SYMBOLS))
+    waves, tables = max(1, min(needed, MOST_FITTING_WAVES, branching.shards)), []
+    for number in range(waves):
+        wave = range(number * branching.shards // waves, (number + 1) * branching.shards // waves)
+        with scratch(corpus.sparkSession, "branches") as stage:
+            whole = stage(_grow_branches(corpus, branching, wave, growth.min_count))
+            parts = whole.drop("wanted").unionByName(_wanted_counts(whole, counts, routing), allowMissingColumns=True)
+            pruned = _prune_branches(parts, branching, wave, smoothing, growth.min_divergence)
+            tables.append(staged(pruned, "suffix-branches"))
+    return reduce(DataFrame.union, tables)
 
 
 def _retained(
@@ -286,22 +311,20 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTr
     Words are split at ASCII white space, with A-Z in lower case. An empty table gives the bare root.
     """
     corpus = texts(documents)
-    routing, branching = _layout(corpus, growth)
-    trunk, nodes = branching.trunk, len(branching.trunk.keys)
-    counts = staged(_count_successors(corpus, trunk, routing), "suffix-tree")
-    totals, distinct = _per_node(counts, nodes, lambda seen: [seen.numbers, np.sign(seen.numbers)], "bigint")
-    smoothing = Smoothing(trunk.parents, totals, distinct, growth.discount)
-    with scratch(documents.sparkSession, "branches") as stage:
-        whole = stage(_grow_branches(corpus, branching, growth.min_count))
-        parts = whole.drop("wanted").unionByName(_wanted_counts(whole, counts, routing), allowMissingColumns=True)
-        branches = staged(_prune_branches(parts, branching, smoothing, growth.min_divergence), "suffix-branches")
+    with shuffles_released(documents.sparkSession):
+        routing, branching = _layout(corpus, growth)
+        trunk, nodes = branching.trunk, len(branching.trunk.keys)
+        counts = staged(_count_successors(corpus, trunk, routing), "suffix-tree")
+        totals, distinct = _per_node(counts, nodes, lambda seen: [seen.numbers, np.sign(seen.numbers)], "bigint")
+        smoothing = Smoothing(trunk.parents, totals, distinct, growth.discount)
+        branches = _fit_branches(corpus, counts, routing, branching, smoothing, growth)
     retained, states = _retained(counts, branches, trunk, smoothing, growth), np.arange(nodes)
     for _ in range(growth.max_depth):
         states = np.where(retained[states], states, trunk.parents[states])
     return SuffixTree(branching, states, smoothing, routing, counts, branches.drop("stems"))
 
 
-def _questions(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+def _questions(keyed: DataFrame, tree: SuffixTree) -> DataFrame:
     """For each batch and shard, the symbols to look up, each with its context and its text's place among `keys`.
 
     Every text has an end, so the trunk's message with the ends names all texts of the batch, and it carries their
@@ -326,12 +349,11 @@ def _questions(documents: DataFrame, tree: SuffixTree) -> DataFrame:
                 places, sender = about(batch, entries.numbers, entries.symbols[0] == END)
                 content = entries._replace(numbers=places).packed()
                 yield pa.record_batch(routing.address(shard) | {"entries": [content]} | sender)
-            for shard, events, rows in branching.by_shard(symbols, reached):
+            for shard, events, rows in branching.by_shard(symbols, reached, range(branching.shards)):
                 places, sender = about(batch, rows, False)
                 content = packed(np.vstack([events, places.astype(np.uint64)]))
                 yield pa.record_batch(_own_lane(routing.width + shard) | {"entries": [content]} | sender)
 
-    keyed = texts(documents, key="xxhash64(doc_id IS NULL, doc_id, text)")
     return keyed.mapInArrow(ask, f"{COUNTS}, origin bigint, keys array<bigint>, doc_ids array<bigint>")
 
 
@@ -399,6 +421,19 @@ def _add_answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.table({"doc_id": roster["doc_id"]} | shares).to_batches()
 
 
+def _sums(keyed: DataFrame, tree: SuffixTree) -> DataFrame:
+    answers = _answers(_questions(keyed, tree), tree).repartition("origin").sortWithinPartitions("origin")
+    return answers.mapInArrow(_add_answers, "doc_id bigint, " + ", ".join(f"{name} double" for name in SUMS))
+
+
+def _sums_in_waves(keyed: DataFrame, tree: SuffixTree) -> DataFrame:
+    size = keyed.selectExpr("sum(octet_length(text))").first()[0] or 0
+    if (waves := min(math.ceil(math.sqrt(size / WAVE_BYTES)), MOST_SCORING_WAVES)) <= 1:
+        return _sums(keyed, tree)
+    parts = (keyed.where(f"pmod(key, {waves}) = {wave}") for wave in range(waves))
+    return reduce(DataFrame.union, [staged(_sums(part, tree), "suffix-scores") for part in parts])
+
+
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     """One row for each row of `documents`, repeated ones too, with the log10 probability of its whole text.
 
@@ -407,8 +442,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     or empty text is the end alone. A null id is handed on, and other columns are ignored. To a tree that was
     fitted on nothing, every symbol is the unseen one, so every score is 0.
     """
-    answers = _answers(_questions(documents, tree), tree).repartition("origin").sortWithinPartitions("origin")
-    sums = answers.mapInArrow(_add_answers, "doc_id bigint, " + ", ".join(f"{name} double" for name in SUMS))
+    with shuffles_released(documents.sparkSession):
+        sums = _sums_in_waves(texts(documents, key="xxhash64(doc_id IS NULL, doc_id, text)"), tree)
     trained_on = f"bigint({tree.smoothing.totals[ROOT]})"
     counts = named(n_tokens="bigint(n_tokens)", n_known="bigint(n_known)", train_tokens=trained_on)
     return sums.select("doc_id", *counts, "base_score", "score")

@@ -2,13 +2,17 @@
 
 import math
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
+from holdfast.llm import suffix_tree
 from holdfast.llm.queries import language_model_scores
 from holdfast.llm.suffix_tree import Growth, fit_suffix_tree, score_texts
+from holdfast.sources.storage import SHUFFLE_CLEANUP_SETTING
 from tests.llm.corpora import documents, lower_words, numbered, odd_rows, prose
 from tests.support import assert_same_rows, table_rows
 
@@ -92,6 +96,28 @@ def test_scores_do_not_depend_on_where_the_trunk_ends(spark, symbols_per_shard):
     assert_same_rows(score_texts(documents(spark, rows), tree), [plain.scored(*row[:2]) for row in rows])
 
 
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_waves_give_the_plain_tree_and_free_their_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "WAVE_SYMBOLS", 3000)
+    monkeypatch.setattr(suffix_tree, "WAVE_BYTES", 100)
+    monkeypatch.setattr(suffix_tree, "MOST_SCORING_WAVES", 3)
+    training, rows = numbered(map(patterned, range(200))), odd_rows() + 2 * numbered(map(patterned, range(180, 240)))
+    setting, plain = spark.conf.get(SHUFFLE_CLEANUP_SETTING), PlainTree([row[1] for row in training], Growth())
+    tree, earlier = fit_suffix_tree(documents(spark, training)), shuffle_files(spark)
+    scores = score_texts(documents(spark, rows), tree)
+    assert_same_rows(scores, [plain.scored(*row[:2]) for row in rows])
+    assert [len({Path(file).parent for file in table.inputFiles()}) for table in (tree.branches, scores)] == [2, 3]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+    deadline = time.monotonic() + 5
+    while shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - earlier
+
+
 @pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd rows", "no rows"])
 def test_odd_training_tables(spark, training):
     tree, plain = fit_suffix_tree(documents(spark, training)), PlainTree([row[1] for row in training], Growth())
