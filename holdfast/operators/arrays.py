@@ -1,5 +1,6 @@
 """Numeric columns on their way into a task: one array per row in Spark, one numpy matrix per batch."""
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import quoted
 
+# The matrices of one cached partition, before compression.
+PARTITION_BYTES = 128 << 20
+
 
 def vector(columns: Iterable[str]) -> str:
     """An expression for some columns as one array of doubles."""
@@ -39,12 +43,17 @@ class Matrices:
                 values, groups = to_matrix(batch["inputs"], width), batch["part"].to_numpy()
                 parts = np.unique(groups)
                 matrices = [values[:, groups == part].tobytes() for part in parts]
-                yield pa.record_batch({"part": parts, "matrix": matrices})
+                packed = [pa.compress(matrix, "lz4", True) for matrix in matrices]
+                yield pa.record_batch({"part": parts, "size": list(map(len, matrices)), "matrix": packed})
 
         vectors = rows.selectExpr(f"int({group}) AS part", f"{vector(columns)} AS inputs")
-        self._blocks = vectors.mapInArrow(pack, "part int, matrix binary")
+        self._rows, self._blocks = rows, vectors.mapInArrow(pack, "part int, size bigint, matrix binary")
 
     def __enter__(self) -> "Matrices":
+        # Rows are far larger as doubles than in a file, so the file's partitions do not bound them.
+        if (needed := math.ceil(self._rows.count() * self._width * 8 / PARTITION_BYTES)) > 1:
+            cores = self._rows.sparkSession.sparkContext.defaultParallelism
+            self._blocks = self._blocks.repartition(math.ceil(needed / cores) * cores)
         self._blocks.persist()
         return self
 
@@ -58,9 +67,10 @@ class Matrices:
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(float)
             for batch in batches:
-                for part, matrix in zip(batch["part"].to_pylist(), batch["matrix"]):
+                for part, size, matrix in zip(batch["part"].to_pylist(), batch["size"].to_pylist(), batch["matrix"]):
                     if part in statistics:
-                        totals[part] += statistics[part](np.frombuffer(matrix.as_py()).reshape(width, -1)).ravel()
+                        values = np.frombuffer(pa.decompress(matrix.as_buffer(), size, "lz4")).reshape(width, -1)
+                        totals[part] += statistics[part](values).ravel()
             for part, total in totals.items():
                 yield pa.record_batch({"part": [part] * len(total), "place": np.arange(len(total)), "total": total})
 
