@@ -1,11 +1,13 @@
 """Tree ensembles, applied to Arrow batches of rows.
 
 As SQL, an ensemble is thousands of nested CASEs, beyond what Spark compiles. As arrays, a whole
-batch goes down one level of a tree in a few numpy operations.
+batch goes down one level of a tree in a few numpy operations. Shallow trees share their tests, and pass the
+rows down as bits, 64 at a time.
 """
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,9 @@ LEAF = -1
 # So many rows stay in the processor's cache from one tree to the next.
 _CACHED_ROWS = 12_000
 
+# The turns of a path through a shallow tree fit a byte. The outcomes of so many distinct tests are held at most.
+_SHALLOW_DEPTH, _SHARED_TESTS = 8, 8192
+
 # A packed node: the fields of `Tree`, in order.
 _NODE = np.dtype("<i4, <f8, <i4, <i4, ?, <f8, <f8")
 
@@ -75,6 +80,48 @@ def summed_leaves(trees: Iterable[Tree], values: np.ndarray) -> np.ndarray:
     return sum((tree.leaf.take(leaves_reached(tree, values, rows)) for tree in trees), np.zeros(len(rows)))
 
 
+class _SharedTests:
+    """Trees of which the shallow ones are unfolded: the numbers of their tests by level, and their leaves by path."""
+
+    def __init__(self, trees: Iterable[Tree]):
+        self._tests: dict[tuple[int, float, bool], int] = {}
+        self._trees = [self._unfolded(tree) or tree for tree in trees]
+
+    def _unfolded(self, tree: Tree) -> tuple[list[np.ndarray], np.ndarray] | None:
+        nodes, levels, splits = np.zeros(1, np.intp), [], tree.feature != LEAF
+        while splits[nodes].any():
+            if len(levels) == _SHALLOW_DEPTH or len(self._tests) >= _SHARED_TESTS:
+                return None
+            levels.append(nodes)
+            nodes = np.concatenate([tree.right[nodes], tree.left[nodes]])
+        tests = zip(*(column[splits].tolist() for column in (tree.feature, tree.threshold, tree.missing_left)))
+        # A leaf is its own child, so any test will do for it.
+        numbers = np.zeros(len(splits), np.intp)
+        numbers[splits] = [self._tests.setdefault(test, len(self._tests)) for test in tests]
+        return [numbers[level] for level in levels], tree.leaf[nodes]
+
+    def summed_leaves(self, values: np.ndarray) -> np.ndarray:
+        """The output of the trees for each row of a (feature, row) matrix."""
+        rows, words = np.arange(values.shape[1]), values.shape[1] // 64 + 1
+        outcomes, leftward = np.empty((len(self._tests), words), np.uint64), np.zeros(64 * words, bool)
+        for outcome, (feature, threshold, missing_left) in zip(outcomes, self._tests):
+            below = values[feature] < np.float64(threshold)
+            leftward[: len(rows)] = below | np.isnan(values[feature]) if missing_left else below
+            outcome[:] = np.packbits(leftward).view(np.uint64)
+        output, reached = np.zeros(len(rows)), np.empty((1 << _SHALLOW_DEPTH, words), np.uint64)
+        for tree in self._trees:
+            if isinstance(tree, Tree):
+                output += tree.leaf.take(leaves_reached(tree, values, rows))
+                continue
+            (levels, leaves), paths, reached[0] = tree, np.zeros(len(rows), np.uint8), ~np.uint64(0)
+            for tests in levels:
+                right, left = reached[: len(tests)], reached[len(tests) : 2 * len(tests)]
+                right ^= np.bitwise_and(right, outcomes.take(tests, axis=0), out=left)
+                paths += np.unpackbits(np.bitwise_or.reduce(left).view(np.uint8), count=len(rows)) * len(tests)
+            output += leaves.take(paths)
+        return output
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Trees whose leaves add up to the output, which with `log_odds` is that of a probability."""
@@ -83,10 +130,14 @@ class TreeModel:
     trees: tuple[Tree, ...]
     log_odds: bool
 
+    @cached_property
+    def _shared(self) -> _SharedTests:
+        return _SharedTests(self.trees)
+
     def predict(self, values: np.ndarray) -> np.ndarray:
         """The probability or value for each row of a (feature, row) matrix."""
         slices = np.array_split(values, values.shape[1] // _CACHED_ROWS + 1, axis=1)
-        output = np.concatenate([summed_leaves(self.trees, np.ascontiguousarray(some)) for some in slices])
+        output = np.concatenate([self._shared.summed_leaves(np.ascontiguousarray(some)) for some in slices])
         return np.exp(-np.logaddexp(0, -output)) if self.log_odds else output
 
     def prediction(self) -> Column:
