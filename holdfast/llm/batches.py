@@ -34,6 +34,20 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
     return np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some 64-bit hashes in ascending order, and the place of each hash among them."""
+    order = sorting_order((hashes >> np.uint64(len(hashes).bit_length() + 1)).view(np.int64))
+    ordered = hashes.take(order)
+    # The leading bits nearly always decide.
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order.take(np.argsort(ordered, kind="stable"))
+        ordered = hashes.take(order)
+    starts, ranks, places = run_starts(ordered), np.zeros_like(order), np.empty_like(order)
+    ranks[starts[1:]] = 1
+    places[order] = np.cumsum(ranks, out=ranks)
+    return ordered.take(starts), places
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal rows begins."""
     begins = np.zeros(len(columns[0]), bool)

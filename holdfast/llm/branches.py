@@ -14,10 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import offsets_of, owners, run_starts, sorting_order
-from holdfast.llm.context_tree import END, Contexts, Symbols, longest_suffixes, places_among
-from holdfast.llm.successors import Entries, Shard, Smoothing, summed, with_suffixes
+from holdfast.llm.batches import distinct_hashes, offsets_of, owners, run_starts, sorting_order
+from holdfast.llm.context_tree import END, Contexts, Symbols, places_among
+from holdfast.llm.successors import Entries, Shard, Smoothing
 from holdfast.llm.words import chained
+from holdfast.operators.arrays import reuse_freed_memory
 
 _ESCAPE = 2**24 - 1
 
@@ -25,7 +26,7 @@ _ESCAPE = 2**24 - 1
 def packed(events: np.ndarray) -> bytes:
     """Compress a matrix of mostly small numbers: those byte plane by byte plane, and then the large ones."""
     planes = np.minimum(events, _ESCAPE).astype("<u4").ravel().view(np.uint8).reshape(-1, 4)
-    content = planes[:, :3].T.tobytes() + events[events >= _ESCAPE].astype("<u8").tobytes()
+    content = planes[:, :3].T.copy().tobytes() + np.extract(events >= _ESCAPE, events).astype("<u8").tobytes()
     return np.array([*events.shape, len(content)], "<i8").tobytes() + pa.compress(content, "zstd", True)
 
 
@@ -35,7 +36,7 @@ def unpacked(message: bytes) -> np.ndarray:
     content = np.frombuffer(pa.decompress(message[24:], size, "zstd"), np.uint8)
     low, middle, high = content[: 3 * rows * columns].reshape(3, rows, columns).astype(np.uint32)
     events = (high << 16 | middle << 8 | low).astype(np.uint64)
-    events[events == _ESCAPE] = content[3 * rows * columns :].view("<u8")
+    events.ravel()[np.flatnonzero(events == _ESCAPE)] = content[3 * rows * columns :].view("<u8")
     return events
 
 
@@ -61,14 +62,13 @@ class Branching(NamedTuple):
         self, symbols: Symbols, states: np.ndarray, wanted: range
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each wanted shard, the coded events that can go beyond their states in the trunk, and their texts."""
-        places = np.stack([np.roll(symbols.places, depth) for depth in range(self.max_depth + 1)])
-        for depth in range(2, self.max_depth + 1):
-            places[depth] *= places[depth - 1] != 0
-        depths = self.trunk.depths[states]
-        at = np.flatnonzero((depths < self.max_depth) & ((depths == 0) | (places[depths, np.arange(len(states))] != 0)))
-        states, turns = states[at], places[depths[at] + 1, at]
-        spread = chained(symbols.vocabulary[turns] + states.astype(np.uint64), END) / 2.0**64
-        shards = (self.bounds[states] + spread * np.diff(self.bounds)[states]).astype(np.int64) % self.shards
+        depths, texts = self.trunk.depths.take(states), owners(symbols.offsets)
+        before = np.arange(len(states)) - symbols.offsets.take(texts)
+        at = np.flatnonzero((depths < self.max_depth) & (depths <= before))
+        states, turns = states.take(at), symbols.places.take(at - depths.take(at) - 1)
+        mixed = chained(symbols.vocabulary.take(turns) + states.view(np.uint64), END) >> np.uint64(11)
+        spread = mixed.view(np.int64) * (np.diff(self.bounds) / 2.0**53).take(states)
+        shards = np.minimum((self.bounds.take(states) + spread).astype(np.int64), self.shards - 1)
         sent = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
         if not len(sent):
             return
@@ -76,47 +76,65 @@ class Branching(NamedTuple):
         # The events of a branch compress better side by side.
         order = sorting_order((shards * len(self.bounds) + states) * len(symbols.vocabulary) + turns)
         known = places_among(symbols.vocabulary, self.codebook)
-        codes, texts = np.where(known < 0, symbols.vocabulary, known.astype(np.uint64)), owners(symbols.offsets)
-        at, shards = at[order], shards[order]
+        codes = np.where(known < 0, symbols.vocabulary, known.astype(np.uint64)).take(symbols.places)
+        at, shards = at.take(order), shards.take(order)
         for start, stop in pairwise([*run_starts(shards), len(at)]):
-            yield int(shards[start]), codes[places.take(at[start:stop], axis=1)], texts[at[start:stop]]
+            own = at[start:stop]
+            rows = texts.take(own)
+            # No context reaches past the end that stands before its text.
+            back = np.maximum(own - np.arange(self.max_depth + 1)[:, None], symbols.offsets.take(rows) - 1)
+            yield int(shards[start]), codes.take(back), rows
 
     def decoded(self, events: np.ndarray) -> np.ndarray:
-        """Coded events with the hash of every word."""
-        return np.where(events < len(self.codebook), self.codebook.take(events.view(np.int64), mode="clip"), events)
+        """Coded events, changed in place to have the hash of every word."""
+        changes = np.append(self.codebook ^ np.arange(len(self.codebook), dtype=np.uint64), np.uint64(0))
+        for line in events:
+            line ^= changes.take(np.minimum(line, len(self.codebook)).view(np.int64))
+        return events
 
 
 def _longer(events: np.ndarray, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of some events whose contexts can take a `depth`-th symbol, and the keys that they then have."""
     if depth > 1:
-        growing = events[depth - 1][at] != END
-        at, keys = at[growing], keys[growing]
-    return at, chained(keys + np.uint64(depth - 1), events[depth][at])
+        growing = np.flatnonzero(events[depth - 1].take(at) != END)
+        at, keys = at.take(growing), keys.take(growing)
+        return at, chained(keys + np.uint64(depth - 1), events[depth].take(at))
+    return at, events[depth].take(at)
 
 
-def _admitted(events: np.ndarray, trunk: Contexts, min_count: int) -> tuple[Contexts, Entries]:
-    contexts, states = trunk, np.zeros(events.shape[1], np.int64)
-    at, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
+def _admitted(events: np.ndarray, trunk: Contexts, min_count: int) -> tuple[Contexts, np.ndarray, np.ndarray]:
+    """The contexts, the distinct symbols, and the symbol's rank and the node, as one number, for each occurrence."""
+    symbols, ranks = distinct_hashes(events[0])
+    contexts, pairs = trunk, [np.left_shift(ranks, 32, out=ranks)]
+    at, keys, states = np.arange(len(ranks)), events[0], np.zeros(len(ranks), np.int32)
     for depth in range(1, len(events)):
         at, keys = _longer(events, at, keys, depth)
-        encoded = pa.array(keys).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        nodes, parents = places_among(distinct, trunk.keys[1:]) + 1, np.empty(len(distinct), np.int64)
+        distinct, places = distinct_hashes(keys)
+        nodes, parents = np.zeros(len(distinct), np.int64), np.empty(len(distinct), np.int32)
+        found = np.searchsorted(distinct, trunk.keys)
+        old = np.flatnonzero((trunk.depths == depth) & (np.searchsorted(distinct, trunk.keys, side="right") > found))
+        nodes[found[old]] = old
         new = np.flatnonzero((nodes == 0) & (np.bincount(places) >= min_count))
-        nodes[new], parents[places] = len(contexts.keys) + np.arange(len(new)), states[at]
+        nodes[new], parents[places] = len(contexts.keys) + np.arange(len(new)), states.take(at)
         contexts = contexts.extended(Contexts(distinct[new], parents[new], np.full(len(new), depth)))
-        nodes = nodes[places]
-        at, keys = at[nodes > 0], keys[nodes > 0]
-        states[at] = nodes[nodes > 0]
-    return contexts, summed([Entries(events[0], states, np.ones_like(states))])
+        nodes = nodes.take(places)
+        kept = np.flatnonzero(nodes > 0)
+        at, keys, nodes = at.take(kept), keys.take(kept), nodes.take(kept)
+        states[at] = nodes
+        pairs.append(ranks.take(at) | nodes)
+    return contexts, symbols, np.concatenate(pairs)
 
 
 def grown(messages: Iterable[bytes], branching: Branching, min_count: int) -> tuple[Contexts, Entries]:
     """A shard's own contexts that precede `min_count` symbols, and its events' counts after these and the trunk's."""
-    trunk, events = branching.trunk, (branching.decoded(unpacked(message)) for message in messages)
-    contexts, counts = _admitted(np.hstack(list(events)), trunk, min_count)
+    reuse_freed_memory()
+    trunk, parts = branching.trunk, map(unpacked, messages)
+    contexts, symbols, pairs = _admitted(branching.decoded(np.hstack(list(parts))), trunk, min_count)
     pa.default_memory_pool().release_unused()
-    return contexts.beyond(trunk), with_suffixes(counts, contexts)
+    pairs.sort()
+    starts = run_starts(pairs)
+    pairs, counts = pairs.take(starts), np.diff(starts, append=len(pairs))
+    return contexts.beyond(trunk), Entries(symbols.take(pairs >> 32), pairs & (2**32 - 1), counts)
 
 
 class Branches:
@@ -126,15 +144,19 @@ class Branches:
     """
 
     def __init__(self, trunk: Contexts, smoothing: Smoothing, own: Contexts, counts: Entries):
+        reuse_freed_memory()
         self._trunk, self._first, self._contexts = trunk, len(trunk.keys), trunk.extended(own)
         self._counts, self._shard = counts, Shard(counts)
         totals, distinct = (np.bincount(counts.states, by, len(self._contexts.keys)) for by in (counts.numbers, None))
         totals[: self._first], distinct[: self._first] = smoothing.totals, smoothing.distinct
         self._smoothing = Smoothing(self._contexts.parents, totals, distinct, smoothing.discount)
         self._levels = [np.flatnonzero(self._contexts.depths == depth) for depth in range(self._contexts.depth + 1)]
+        self._stems = np.arange(len(totals))
+        for _ in range(self._contexts.depth):
+            self._stems = np.where(self._stems < self._first, self._stems, self._contexts.parents[self._stems])
 
     def _ratios(self, symbols: np.ndarray, states: np.ndarray, suffixes: np.ndarray, left_out: int = 0) -> np.ndarray:
-        own, shorter = (self._shard.probabilities(symbols, at, self._smoothing, left_out) for at in (states, suffixes))
+        own, shorter, _ = self._shard.probabilities(symbols, states, suffixes, self._smoothing, left_out)
         return own / shorter
 
     def pruned(self, min_divergence: float) -> tuple[Contexts, Entries, np.ndarray]:
@@ -158,15 +180,17 @@ class Branches:
 
         A symbol that never followed the branch gains the weight of backing off, whatever its counts in the trunk.
         """
-        states, stems = np.zeros((2, events.shape[1]), np.int64)
+        states = np.zeros(events.shape[1], np.int64)
         at, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
         for depth, level in enumerate(self._levels[1:], 1):
             at, keys = _longer(events, at, keys, depth)
             places = places_among(keys, self._contexts.keys[level])
-            at, keys, nodes = at[places >= 0], keys[places >= 0], level[places[places >= 0]]
-            states[at], stems[at] = nodes, np.where(nodes < self._first, nodes, stems[at])
+            kept = np.flatnonzero(places >= 0)
+            at, keys = at.take(kept), keys.take(kept)
+            states[at] = level.take(places.take(kept))
         gains, at = np.zeros(len(states)), np.flatnonzero(states >= self._first)
         # Counts are found faster in their own order.
-        at = at[sorting_order(events[0][at] >> np.uint64(32))]
-        gains[at] = np.log10(self._ratios(events[0][at], states[at], stems[at]))
+        at = at.take(sorting_order(events[0].take(at) >> np.uint64(32)))
+        states = states.take(at)
+        gains[at] = np.log10(self._ratios(events[0].take(at), states, self._stems.take(states)))
         return gains

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.llm.batches import text_slices
-from holdfast.llm.words import chained, hashed, split_words
+from holdfast.llm.batches import distinct_hashes, text_slices
+from holdfast.llm.words import chained, word_fingerprints
+from holdfast.operators.arrays import reuse_freed_memory
 from holdfast.sources.storage import scratch
 
 END = np.uint64(0)
@@ -57,17 +58,24 @@ class Contexts(NamedTuple):
 
 def symbols_of(texts: pa.Array) -> Symbols:
     """The symbols of a batch of texts."""
-    words, offsets = split_words(texts)
-    places = np.insert(words.indices.to_numpy() + 1, offsets[1:], 0)
-    return Symbols(np.append(END, hashed(words.dictionary)), places, offsets + np.arange(len(offsets)))
+    reuse_freed_memory()
+    words, offsets = word_fingerprints(texts)
+    return Symbols(*distinct_hashes(np.insert(words, offsets[1:], END)), offsets + np.arange(len(offsets)))
 
 
 def _longer(symbols: Symbols, positions: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of some positions' contexts can take a `depth`-th symbol, and the keys that they then have."""
-    growing = np.flatnonzero(symbols.places[positions - depth + 1] != 0) if depth > 1 else positions
+    """Those of some positions whose contexts can take a further, `depth`-th symbol, and the keys they then have."""
+    growing = np.flatnonzero(symbols.places.take(positions - (depth - 1)) != 0)
+    positions = positions.take(growing)
     # Before the first text, the index wraps round to the end of the last.
-    oldest = symbols.vocabulary[symbols.places[positions[growing] - depth]]
-    return growing, chained(keys[growing] + np.uint64(depth - 1), oldest)
+    oldest = symbols.vocabulary.take(symbols.places.take(positions - depth))
+    return positions, chained(keys.take(growing) + np.uint64(depth - 1), oldest)
+
+
+def _after(symbols: Symbols, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that follow the symbols of a mask, and those symbols. Each is the key of its own context."""
+    positions = np.flatnonzero(np.roll(chosen.take(symbols.places), 1))
+    return positions, symbols.vocabulary.take(symbols.places.take(positions - 1))
 
 
 def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -77,13 +85,13 @@ def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def longest_suffixes(symbols: Symbols, contexts: Contexts) -> np.ndarray:
     """For each symbol, the deepest node whose context precedes it."""
-    states = np.zeros(len(symbols.places), np.int32)
-    positions, keys = np.arange(len(states)), np.zeros(len(states), np.uint64)
-    for depth in range(1, contexts.depth + 1):
-        growing, keys = _longer(symbols, positions, keys, depth)
+    nodes = places_among(symbols.vocabulary, contexts.keys[1:]).astype(np.intp) + 1
+    states, (positions, keys) = np.roll(nodes.take(symbols.places), 1), _after(symbols, nodes > 0)
+    for depth in range(2, contexts.depth + 1):
+        positions, keys = _longer(symbols, positions, keys, depth)
         nodes = places_among(keys, contexts.keys[1:]) + 1
-        positions, keys = positions[growing[nodes > 0]], keys[nodes > 0]
-        states[positions] = nodes[nodes > 0]
+        positions, keys = positions.compress(nodes > 0), keys.compress(nodes > 0)
+        states[positions] = nodes.compress(nodes > 0)
     return states
 
 
@@ -94,18 +102,22 @@ def _locally_frequent(symbols: Symbols, max_depth: int, share: float) -> Iterato
         hashes = {"key": keys.view(np.int64), "parent": parents.view(np.int64)}
         return pa.record_batch({"depth": np.full(len(keys), depth, np.int32), **hashes, "count": counts})
 
-    total = len(symbols.places)
-    positions, keys = np.arange(total), np.zeros(total, np.uint64)
-    yield found(0, keys[:1], keys[:1], np.array([total]))
-    for depth in range(1, max_depth + 1):
-        growing, longer = _longer(symbols, positions, keys, depth)
-        encoded = pa.array(longer).dictionary_encode()
-        distinct, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-        counts, parents = np.bincount(places), np.empty_like(distinct)
-        parents[places] = keys[growing]
-        frequent = counts >= share * total
+    total, counts, roots = len(symbols.places), np.bincount(symbols.places), np.zeros_like(symbols.vocabulary)
+    yield found(0, roots[:1], roots[:1], np.array([total]))
+    frequent = (counts >= share * total) & (max_depth > 0)
+    yield found(1, symbols.vocabulary[frequent], roots[frequent], counts[frequent])
+    positions, keys = _after(symbols, frequent)
+    for depth in range(2, max_depth + 1):
+        shorter = np.empty(total, np.uint64)
+        shorter[positions] = keys
+        positions, keys = _longer(symbols, positions, keys, depth)
+        distinct, places = distinct_hashes(keys)
+        counts = np.bincount(places)
+        frequent, parents = counts >= share * total, np.empty_like(distinct)
+        kept = np.flatnonzero(frequent.take(places))
+        positions, keys = positions.take(kept), keys.take(kept)
+        parents[places.take(kept)] = shorter.take(positions)
         yield found(depth, distinct[frequent], parents[frequent], counts[frequent])
-        positions, keys = positions[growing[frequent[places]]], longer[frequent[places]]
 
 
 def frequent_contexts(

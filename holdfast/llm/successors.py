@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import run_starts, sorting_order
+from holdfast.llm.batches import distinct_hashes, run_starts, sorting_order
 from holdfast.llm.context_tree import ROOT, Contexts, Symbols
 
 ENTRIES_AT_ONCE = 2_000_000
@@ -26,7 +26,8 @@ class Entries(NamedTuple):
 
     def only(self, which: np.ndarray) -> "Entries":
         """The entries that a mask or some places pick."""
-        return Entries(*(column[which] for column in self))
+        places = np.flatnonzero(which) if which.dtype == bool else which
+        return Entries(*(column.take(places) for column in self))
 
     def packed(self) -> bytes:
         """Compress byte plane by byte plane, which takes a fraction of the space of arrays in a shuffle."""
@@ -34,17 +35,20 @@ class Entries(NamedTuple):
         columns = np.diff(starts, append=len(self.symbols)), self.states, self.numbers
         planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8)
         used = int(max(column.max(initial=0) for column in columns)).bit_length() // 8 + 1
-        content = self.symbols[starts].tobytes() + planes[:, :used].T.tobytes()
+        content = self.symbols[starts].tobytes() + planes[:, :used].T.copy().tobytes()
         return np.array([len(starts), len(self.symbols), used], "<i8").tobytes() + pa.compress(content, "zstd", True)
 
     @classmethod
     def unpacked(cls, packed: bytes) -> "Entries":
         """The reverse of `packed`."""
         runs, size, used = np.frombuffer(packed, "<i8", 3)
-        planes = np.zeros((runs + 2 * size, 8), np.uint8)
-        content = pa.decompress(packed[24:], 8 * runs + used * len(planes), "zstd")
-        planes[:, :used] = np.frombuffer(content, np.uint8)[8 * runs :].reshape(used, -1).T
-        lengths, states, numbers = np.split(planes.view("<i8").ravel(), [runs, runs + size])
+        content = pa.decompress(packed[24:], 8 * runs + used * (runs + 2 * size), "zstd")
+        *lower, highest = np.frombuffer(content, np.uint8)[8 * runs :].reshape(used, -1)
+        values = highest.astype(np.uint32 if used <= 4 else np.int64)
+        for plane in reversed(lower):
+            values <<= 8
+            values |= plane
+        lengths, states, numbers = (part.astype(np.int64) for part in np.split(values, [runs, runs + size]))
         return cls(np.repeat(np.frombuffer(content, np.uint64, runs), lengths), states, numbers)
 
 
@@ -56,11 +60,11 @@ def by_shard(symbols: Symbols, states: np.ndarray, numbers: np.ndarray, shards:
     """Sort the occurrences of a batch's symbols by shard, symbol and state, and cut them into shards."""
     shard_of = (symbols.vocabulary % np.uint64(shards)).astype(np.int64)
     ranks = np.empty(len(shard_of), np.int64)
-    ranks[np.lexsort((symbols.vocabulary, shard_of))] = np.arange(len(ranks))
-    order = _by_rank_and_state(ranks[symbols.places], states)
-    places, states, numbers = symbols.places[order], states[order], numbers[order]
-    for start, stop in pairwise([*run_starts(shard_of[places]), len(places)]):
-        entries = Entries(symbols.vocabulary[places[start:stop]], states[start:stop], numbers[start:stop])
+    ranks[sorting_order(shard_of)] = np.arange(len(ranks))
+    order = _by_rank_and_state(ranks.take(symbols.places), states)
+    places, states, numbers = symbols.places.take(order), states.take(order), numbers.take(order)
+    for start, stop in pairwise([*run_starts(shard_of.take(places)), len(places)]):
+        entries = Entries(symbols.vocabulary.take(places[start:stop]), states[start:stop], numbers[start:stop])
         yield int(shard_of[places[start]]), entries
 
 
@@ -76,10 +80,9 @@ def summed(parts: Iterable[Entries]) -> Entries:
     def merged(some: list[Entries]) -> Entries:
         symbols, states, counts = map(np.concatenate, zip(*some))
         starts = run_starts(symbols)
-        encoded = pa.array(symbols[starts]).dictionary_encode()
-        ranks = sorting_order(np.argsort(encoded.dictionary.to_numpy())).take(encoded.indices.to_numpy())
+        _, ranks = distinct_hashes(symbols.take(starts))
         order = _by_rank_and_state(np.repeat(ranks, np.diff(starts, append=len(symbols))), states)
-        return summed_runs(Entries(symbols[order], states[order], counts[order]))
+        return summed_runs(Entries(symbols, states, counts).only(order))
 
     held, waiting = [], 0
     for part in parts:
@@ -108,37 +111,68 @@ class Smoothing(NamedTuple):
     discount: float
 
 
+class Chances(NamedTuple):
+    """The probabilities of symbols after their `own` states and after `shorter` ones, and which are `known` at all."""
+
+    own: np.ndarray
+    shorter: np.ndarray
+    known: np.ndarray
+
+
 class Shard:
     """Sorted counts, ready for looking up."""
 
     def __init__(self, counts: Entries):
         starts = run_starts(counts.symbols)
-        ranks = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(counts.symbols)))
         # A last entry that matches nothing ends every search.
-        self._symbols = np.append(counts.symbols[starts], np.uint64(2**64 - 1))
-        self._codes = np.append(ranks << 32 | counts.states, 2**63 - 1)
+        self._symbols = np.append(counts.symbols.take(starts), np.uint64(2**64 - 1))
+        sizes = np.append(np.diff(starts, append=len(counts.symbols)), 1)
+        self._codes = np.repeat(np.arange(len(sizes)) << 32, sizes)
+        self._codes[:-1] |= counts.states
+        self._codes[-1] = 2**63 - 1
         self._counts = np.append(counts.numbers, 0)
+        self._at_root = np.append(counts.numbers.take(starts) * (counts.states.take(starts) == ROOT), 0)
 
-    def counts(self, symbols: np.ndarray, states: np.ndarray | int) -> np.ndarray:
-        """How often each symbol was seen after its state."""
-        ranks = np.searchsorted(self._symbols, symbols)
+    def _ranks(self, symbols: np.ndarray) -> np.ndarray:
+        starts = run_starts(symbols)
+        ranks = np.searchsorted(self._symbols, symbols.take(starts))
+        ranks[self._symbols.take(ranks) != symbols.take(starts)] = len(self._symbols) - 1
+        return np.repeat(ranks, np.diff(starts, append=len(symbols)))
+
+    def _found(self, ranks: np.ndarray, states: np.ndarray) -> np.ndarray:
         codes = ranks << 32 | states
         places = np.searchsorted(self._codes, codes)
-        return self._counts[places] * ((self._symbols[ranks] == symbols) & (self._codes[places] == codes))
+        return self._counts.take(places) * (self._codes.take(places) == codes)
+
+    def counts(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """How often each symbol was seen after its state."""
+        return self._found(self._ranks(symbols), states)
 
-    def probabilities(self, symbols: np.ndarray, states: np.ndarray, tree: Smoothing, left_out: int = 0) -> np.ndarray:
-        """The chance of each symbol after its state, by interpolated absolute discounting.
+    def probabilities(
+        self, symbols: np.ndarray, states: np.ndarray, suffixes: np.ndarray, tree: Smoothing, left_out: int = 0
+    ) -> Chances:
+        """The chance of each symbol after its state and after a suffix of that, by interpolated absolute discounting.
 
         What is discounted at a node is shared out as its parent predicts. The root adds one to every count,
         and to one class for all unseen symbols. With `left_out=1`, the event itself is taken out of the counts.
         """
-        chances, weights = np.zeros(len(symbols)), np.ones(len(symbols))
-        events, nodes = np.flatnonzero(states != ROOT), states[states != ROOT]
-        while len(events):
-            counts, totals = self.counts(symbols[events], nodes) - left_out, tree.totals[nodes] - left_out
-            chances[events] += weights[events] * np.maximum(counts - tree.discount, 0) / totals
-            weights[events] *= tree.discount * (tree.distinct[nodes] - left_out * (counts == 0)) / totals
-            nodes = tree.parents[nodes]
-            events, nodes = events[nodes != ROOT], nodes[nodes != ROOT]
-        counts = self.counts(symbols, ROOT) - left_out
-        return chances + weights * (counts + 1) / (tree.totals[ROOT] - left_out + tree.distinct[ROOT] + 1)
+
+        def refined(nodes: np.ndarray, ends: np.ndarray, at_ends: np.ndarray) -> np.ndarray:
+            chances, events = at_ends.copy(), np.flatnonzero(nodes != ends)
+            nodes, levels = nodes.take(events), []
+            while len(events):
+                levels.append((events, nodes))
+                nodes = tree.parents.take(nodes)
+                further = np.flatnonzero(nodes != ends.take(events))
+                events, nodes = events.take(further), nodes.take(further)
+            for events, nodes in reversed(levels):
+                counts = self._found(ranks.take(events), nodes) - left_out
+                spare = tree.discount * (tree.distinct.take(nodes) - left_out * (counts == 0)) * chances.take(events)
+                chances[events] = (np.maximum(counts - tree.discount, 0) + spare) / (tree.totals.take(nodes) - left_out)
+            return chances
+
+        ranks = self._ranks(symbols)
+        seen = self._at_root.take(ranks) - left_out
+        plain = (seen + 1) / (tree.totals[ROOT] - left_out + tree.distinct[ROOT] + 1)
+        shorter = refined(suffixes, np.full_like(suffixes, ROOT), plain)
+        return Chances(refined(states, suffixes, shorter), shorter, seen > 0)

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.llm.batches import as_lists, flattened, owners, run_starts, text_slices
+from holdfast.llm.batches import as_lists, flattened, owners, run_starts, sorting_order, text_slices
 from holdfast.llm.branches import Branches, Branching, grown, packed, unpacked
 from holdfast.llm.context_tree import END, ROOT, SLICE_BYTES, Contexts, frequent_contexts, longest_suffixes, symbols_of
 from holdfast.llm.corpus import texts
@@ -37,6 +37,8 @@ from holdfast.sources.storage import scratch, shuffles_released, staged
 COUNTS = "shard bigint, lane bigint, entries binary"
 SUMS = ("n_tokens", "n_known", "base_score", "score")
 SUMS_AT_ONCE = 1_000_000
+# Questions are answered so many events at a time, since look-ups that lie close together are faster.
+EVENTS_AT_ONCE = 250_000
 
 # The trunk and the words with short codes are sought among the contexts of this share. It changes no result.
 COMMON_SHARE = 1e-5
@@ -134,6 +136,19 @@ def _messages(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[t
     return ((key, map(itemgetter(1), group)) for key, group in groupby(rows, itemgetter(0)))
 
 
+def _in_bunches(messages: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray]]]:
+    """Messages with their unpacked events, about `EVENTS_AT_ONCE` of these at a time."""
+    bunch, size = [], 0
+    for message in messages:
+        bunch.append((message, events := unpacked(message["entries"][0].as_py())))
+        size += events.shape[1]
+        if size >= EVENTS_AT_ONCE:
+            yield bunch
+            bunch, size = [], 0
+    if bunch:
+        yield bunch
+
+
 def _entries(message: pa.RecordBatch) -> Entries:
     return Entries.unpacked(message["entries"][0].as_py())
 
@@ -220,7 +235,7 @@ def _wanted_counts(branches: DataFrame, counts: DataFrame, routing: Routing) ->
         for (origin,), (message,) in _messages(batches, "shard"):
             wanted = _entries(message)
             shards = wanted.symbols % np.uint64(routing.shards)
-            order = np.argsort(shards, kind="stable")
+            order = sorting_order(shards)
             for some in np.split(order, run_starts(shards[order])[1:]):
                 question = {"entries": [wanted.only(some).packed()], "origin": [origin]}
                 yield pa.record_batch(_own_lane(int(shards[some[0]])) | question)
@@ -281,10 +296,8 @@ def _retained(
 
     def log_likelihoods(entries: Entries) -> list[np.ndarray]:
         shard, own = Shard(entries), np.where(tested[entries.states], entries.states, ROOT)
-        return [
-            entries.numbers * np.log(shard.probabilities(entries.symbols, states, smoothing, left_out=1))
-            for states in (own, smoothing.parents[own])
-        ]
+        chances = shard.probabilities(entries.symbols, own, smoothing.parents[own], smoothing, left_out=1)
+        return [entries.numbers * np.log(chances.own), entries.numbers * np.log(chances.shorter)]
 
     own, inherited = _per_node(counts, len(tested), log_likelihoods, "double")
     retained = tested & (own - inherited >= growth.min_divergence * smoothing.totals)
@@ -371,20 +384,22 @@ def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
                 shard = Shard(_entries(message))
                 continue
             symbols, states, places = _entries(message)
-            plain, chances = (shard.probabilities(symbols, at, smoothing) for at in (np.zeros_like(states), states))
-            terms = None, shard.counts(symbols, ROOT) > 0, np.log10(plain), np.log10(chances)
-            yield answer(message, np.concatenate([np.bincount(places, term) for term in terms]))
-
-    def from_branches(messages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branches = None
-        for message in messages:
-            if message["origin"].null_count:
-                branches = Branches(branching.trunk, smoothing, _contexts(message), _entries(message))
-            elif branches:
-                rows = unpacked(message["entries"][0].as_py())
+            starts = run_starts(symbols, states)
+            chances = shard.probabilities(symbols.take(starts), states.take(starts), np.zeros_like(starts), smoothing)
+            runs = owners(np.append(starts, len(places)))
+            terms = (term.take(runs) for term in (chances.known, np.log10(chances.shorter), np.log10(chances.own)))
+            yield answer(message, np.concatenate([np.bincount(places, term) for term in (None, *terms)]))
+
+    def from_branches(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (table := next(messages))["origin"].null_count:
+            return
+        branches = Branches(branching.trunk, smoothing, _contexts(table), _entries(table))
+        for bunch in _in_bunches(messages):
+            gains, done = branches.gains(branching.decoded(np.hstack([rows[:-1] for _, rows in bunch]))), 0
+            for message, (*_, places) in bunch:
                 sums = np.zeros((len(SUMS), len(message["keys"][0])))
-                gains = branches.gains(branching.decoded(rows[:-1]))
-                sums[SUMS.index("score")] = np.bincount(rows[-1].view(np.int64), gains)
+                sums[SUMS.index("score")] = np.bincount(places.view(np.int64), gains[done : done + len(places)])
+                done += len(places)
                 yield answer(message, sums.ravel())
 
     def serve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,14 @@
-"""The words of a batch of texts as 64-bit hashes. Each distinct word of a batch is hashed once."""
+"""The words of a batch of texts as 64-bit hashes."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from holdfast.llm.batches import offsets_of
+from holdfast.llm.batches import offsets_of, raw_bytes
+
+# Longer words are few, and are hashed one by one.
+_SHORT_BYTES = 32
 
 
 def hashed(strings: pa.Array) -> np.ndarray:
@@ -30,6 +33,29 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """`split_words`, with a hash in the place of each word."""
+    """`split_words`, with a hash in the place of each word. Each distinct word is hashed once."""
     words, offsets = split_words(texts)
     return hashed(words.dictionary)[words.indices.to_numpy()], offsets
+
+
+def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes`, with other hashes that are taken from the texts eight bytes at a time, without strings."""
+    content, bounds = raw_bytes(pc.ascii_lower(texts))
+    inside, joined = (content != 32) & (content - 9 > 4), np.zeros(len(content) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[bounds] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    sizes, padded = np.flatnonzero(inside & ~joined[1:]) + 1 - starts, content.tobytes() + bytes(8)
+    eights = np.ndarray(len(content), "<u8", padded, strides=(1,))
+
+    def extended(state: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return chained(state, eights[at] << (64 - 8 * np.minimum(left, 8)).view(np.uint64))
+
+    hashes, longer = extended(sizes.view(np.uint64), starts, sizes), np.flatnonzero(sizes > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        left = sizes.take(longer) - done
+        hashes[longer] = extended(hashes.take(longer), starts.take(longer) + done, left)
+        longer = longer.compress(left > 8)
+    words = (padded[start : start + size] for start, size in zip(starts[longer].tolist(), sizes[longer].tolist()))
+    hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(longer))
+    return chained(hashes, np.uint64(0)), np.searchsorted(starts, bounds)
