@@ -29,9 +29,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit_bytes: int = SLICE_BYTE
 def sorting_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative integers. If a key leaves room for its place, a plain sort finds it faster."""
     bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
+    if (width := int(keys.max(initial=0)).bit_length() + bits) > 63:
         return np.argsort(keys, kind="stable")
-    return np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    kind = np.int32 if width < 32 else np.int64
+    tagged = np.left_shift(keys, bits, dtype=kind, casting="unsafe")
+    tagged |= np.arange(len(keys), dtype=kind)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    return tagged.astype(np.int64, copy=False)
 
 
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

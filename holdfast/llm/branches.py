@@ -8,42 +8,23 @@ Events are the columns of a matrix. Row 0 holds their symbols, and row d the d-t
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.batches import distinct_hashes, offsets_of, owners, run_starts, sorting_order
-from holdfast.llm.context_tree import END, Contexts, Symbols, places_among
-from holdfast.llm.successors import Entries, Shard, Smoothing
+from holdfast.llm.batches import distinct_hashes, offsets_of, run_starts, sorting_order
+from holdfast.llm.context_tree import END, HEADS, Contexts, Symbols, heads, places_among
+from holdfast.llm.successors import Entries, Shard, Smoothing, symbol_order
 from holdfast.llm.words import chained
-from holdfast.operators.arrays import reuse_freed_memory
-
-_ESCAPE = 2**24 - 1
-
-
-def packed(events: np.ndarray) -> bytes:
-    """Compress a matrix of mostly small numbers: those byte plane by byte plane, and then the large ones."""
-    planes = np.minimum(events, _ESCAPE).astype("<u4").ravel().view(np.uint8).reshape(-1, 4)
-    content = planes[:, :3].T.copy().tobytes() + np.extract(events >= _ESCAPE, events).astype("<u8").tobytes()
-    return np.array([*events.shape, len(content)], "<i8").tobytes() + pa.compress(content, "zstd", True)
-
-
-def unpacked(message: bytes) -> np.ndarray:
-    """The reverse of `packed`."""
-    rows, columns, size = np.frombuffer(message, "<i8", 3)
-    content = np.frombuffer(pa.decompress(message[24:], size, "zstd"), np.uint8)
-    low, middle, high = content[: 3 * rows * columns].reshape(3, rows, columns).astype(np.uint32)
-    events = (high << 16 | middle << 8 | low).astype(np.uint64)
-    events.ravel()[np.flatnonzero(events == _ESCAPE)] = content[3 * rows * columns :].view("<u8")
-    return events
+from holdfast.operators.arrays import cached_ranges, reuse_freed_memory
 
 
 class Branching(NamedTuple):
     """Which of some shards has each branch. The branches of a node of the trunk lie between two of the `bounds`.
 
-    In a message, a word of the `codebook` travels as its place there, and any other as its hash.
+    The `codebook` has a hash for every head, that of the commonest word with it. In a message, these words travel as
+    their heads, and all others as their whole hashes.
     """
 
     trunk: Contexts
@@ -54,43 +35,57 @@ class Branching(NamedTuple):
 
     @classmethod
     def even(cls, trunk: Contexts, sizes: np.ndarray, max_depth: int, shards: int, words: np.ndarray) -> "Branching":
-        """Give each node of the trunk as much room as it has events that reach none of its children there."""
+        """Give each node of the trunk as much room as it has events that reach none of its children there.
+
+        The `words` for the codebook come commonest first.
+        """
         loads = sizes - np.bincount(trunk.parents[1:], sizes[1:], len(sizes)).astype(np.int64)
-        return cls(trunk, max_depth, shards, offsets_of(loads) / max(loads.sum(), 1) * shards, np.append(END, words))
-
-    def by_shard(
-        self, symbols: Symbols, states: np.ndarray, wanted: range
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each wanted shard, the coded events that can go beyond their states in the trunk, and their texts."""
-        depths, texts = self.trunk.depths.take(states), owners(symbols.offsets)
-        before = np.arange(len(states)) - symbols.offsets.take(texts)
-        at = np.flatnonzero((depths < self.max_depth) & (depths <= before))
-        states, turns = states.take(at), symbols.places.take(at - depths.take(at) - 1)
-        mixed = chained(symbols.vocabulary.take(turns) + states.view(np.uint64), END) >> np.uint64(11)
-        spread = mixed.view(np.int64) * (np.diff(self.bounds) / 2.0**53).take(states)
-        shards = np.minimum((self.bounds.take(states) + spread).astype(np.int64), self.shards - 1)
-        sent = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
-        if not len(sent):
-            return
-        at, shards, states, turns = (column.take(sent) for column in (at, shards, states, turns))
-        # The events of a branch compress better side by side.
-        order = sorting_order((shards * len(self.bounds) + states) * len(symbols.vocabulary) + turns)
-        known = places_among(symbols.vocabulary, self.codebook)
-        codes = np.where(known < 0, symbols.vocabulary, known.astype(np.uint64)).take(symbols.places)
-        at, shards = at.take(order), shards.take(order)
-        for start, stop in pairwise([*run_starts(shards), len(at)]):
-            own = at[start:stop]
-            rows = texts.take(own)
-            # No context reaches past the end that stands before its text.
-            back = np.maximum(own - np.arange(self.max_depth + 1)[:, None], symbols.offsets.take(rows) - 1)
-            yield int(shards[start]), codes.take(back), rows
-
-    def decoded(self, events: np.ndarray) -> np.ndarray:
-        """Coded events, changed in place to have the hash of every word."""
-        changes = np.append(self.codebook ^ np.arange(len(self.codebook), dtype=np.uint64), np.uint64(0))
-        for line in events:
-            line ^= changes.take(np.minimum(line, len(self.codebook)).view(np.int64))
-        return events
+        words, codebook = np.append(END, words), np.arange(HEADS, dtype=np.uint64) << np.uint64(48)
+        taken, firsts = np.unique(heads(words), return_index=True)
+        codebook[taken] = words[firsts]
+        return cls(trunk, max_depth, shards, offsets_of(loads) / max(loads.sum(), 1) * shards, codebook)
+
+    def _shards_of(self, symbols: Symbols, states: np.ndarray) -> np.ndarray:
+        """The shard of each event's branch, or -1 if its context cannot go beyond its state in the trunk."""
+        shards, widths = np.empty(len(states), np.int32), np.diff(self.bounds) / 2.0**53
+        for some in cached_ranges(len(states)):
+            own = states[some].astype(np.intp)
+            depths = self.trunk.depths.take(own)
+            oldest = np.arange(some.start, some.start + len(own)) - depths
+            turns = (symbols.hashes.take(oldest - 1, mode="wrap") >> np.uint64(11)).view(np.int64)
+            shards[some] = np.minimum(self.bounds.take(own) + turns * widths.take(own), self.shards - 1)
+            shards[some][(depths == self.max_depth) | ((depths > 0) & (symbols.hashes.take(oldest) == END))] = -1
+        return shards
+
+    def by_shard(self, symbols: Symbols, states: np.ndarray, wanted: range) -> Iterator[tuple[int, bytes, np.ndarray]]:
+        """For each wanted shard, a message with its events in the order of the texts, and how many each text has."""
+        shards, steps = self._shards_of(symbols, states), np.arange(self.max_depth + 1)[:, None]
+        at = np.flatnonzero((shards >= wanted.start) & (shards < wanted.stop))
+        shards = shards.take(at)
+        order = sorting_order(shards)
+        starts = np.searchsorted(shards, np.array(wanted, shards.dtype), sorter=order)
+        for shard, own in zip(wanted, map(at.take, np.split(order, starts[1:]))):
+            if len(own):
+                # What stands before the end that precedes a text comes along, but is part of no context.
+                events = symbols.hashes.take(own - steps, mode="wrap")
+                yield shard, self.packed(events), np.diff(np.searchsorted(own, symbols.offsets))
+
+    def packed(self, events: np.ndarray) -> bytes:
+        """The head of every symbol, which symbols differ from the codebook, and by what their other six bytes do."""
+        codes = heads(events.ravel())
+        rests = events.ravel() ^ self.codebook.take(codes)
+        rests = rests.compress(differs := rests != 0)
+        parts = rests.astype("<u4"), (rests >> np.uint64(32)).astype("<u2"), codes.astype("<u2"), np.packbits(differs)
+        return b"".join([np.array([len(rests), len(codes)], "<i8"), *parts])
+
+    def unpacked(self, message: bytes) -> np.ndarray:
+        """The reverse of `packed`."""
+        rare, size = np.frombuffer(message, "<i8", 2)
+        ends = np.cumsum([4 * rare, 2 * rare, 2 * size])
+        low, middle, codes, differs = np.split(np.frombuffer(message, np.uint8, offset=16), ends)
+        events, at = self.codebook.take(codes.view("<u2")), np.flatnonzero(np.unpackbits(differs).view(bool))
+        events[at] ^= middle.view("<u2").astype(np.uint64) << np.uint64(32) | low.view("<u4")
+        return events.reshape(self.max_depth + 1, -1)
 
 
 def _longer(events: np.ndarray, at: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +123,8 @@ def _admitted(events: np.ndarray, trunk: Contexts, min_count: int) -> tuple[Cont
 def grown(messages: Iterable[bytes], branching: Branching, min_count: int) -> tuple[Contexts, Entries]:
     """A shard's own contexts that precede `min_count` symbols, and its events' counts after these and the trunk's."""
     reuse_freed_memory()
-    trunk, parts = branching.trunk, map(unpacked, messages)
-    contexts, symbols, pairs = _admitted(branching.decoded(np.hstack(list(parts))), trunk, min_count)
+    trunk, parts = branching.trunk, map(branching.unpacked, messages)
+    contexts, symbols, pairs = _admitted(np.hstack(list(parts)), trunk, min_count)
     pa.default_memory_pool().release_unused()
     pairs.sort()
     starts = run_starts(pairs)
@@ -189,8 +184,13 @@ class Branches:
             at, keys = at.take(kept), keys.take(kept)
             states[at] = level.take(places.take(kept))
         gains, at = np.zeros(len(states)), np.flatnonzero(states >= self._first)
-        # Counts are found faster in their own order.
-        at = at.take(sorting_order(events[0].take(at) >> np.uint64(32)))
-        states = states.take(at)
-        gains[at] = np.log10(self._ratios(events[0].take(at), states, self._stems.take(states)))
+        # Counts are found faster in their own order, and equal events then need only one look-up.
+        symbols, states = events[0].take(at), states.take(at)
+        order = symbol_order(symbols, states)
+        symbols, states = symbols.take(order), states.take(order)
+        starts = run_starts(symbols, states)
+        symbols, states, ratios = symbols.take(starts), states.take(starts), np.empty(len(starts))
+        for some in cached_ranges(len(starts)):
+            ratios[some] = self._ratios(symbols[some], states[some], self._stems.take(states[some]))
+        gains[at.take(order)] = np.log10(ratios).repeat(np.diff(starts, append=len(at)))
         return gains

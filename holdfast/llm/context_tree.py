@@ -5,6 +5,8 @@ context reaches past it. A node's parent is its context without the oldest symbo
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,21 +17,36 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import named
 from holdfast.llm.batches import distinct_hashes, text_slices
 from holdfast.llm.words import chained, word_fingerprints
-from holdfast.operators.arrays import reuse_freed_memory
+from holdfast.operators.arrays import cached_ranges, reuse_freed_memory
 from holdfast.sources.storage import scratch
 
 END = np.uint64(0)
 ROOT = 0
 SLICE_BYTES = 4 << 20
+HEADS = 1 << 16
 
 
-class Symbols(NamedTuple):
-    """Texts as places in a `vocabulary` of hashes, whose first entry is the end."""
+@dataclass(frozen=True)
+class Symbols:
+    """The `hashes` of the symbols of some texts, and where each text begins."""
 
-    vocabulary: np.ndarray
-    places: np.ndarray
+    hashes: np.ndarray
     offsets: np.ndarray
 
+    @cached_property
+    def _numbered(self) -> tuple[np.ndarray, np.ndarray]:
+        return distinct_hashes(self.hashes)
+
+    @property
+    def vocabulary(self) -> np.ndarray:
+        """The distinct hashes, of which the first is the end. Finding them takes a sort."""
+        return self._numbered[0]
+
+    @property
+    def places(self) -> np.ndarray:
+        """The place of each symbol in the `vocabulary`."""
+        return self._numbered[1]
+
 
 class Contexts(NamedTuple):
     """The nodes of a tree, the root first and every parent before its children. A key hashes a context."""
@@ -60,22 +77,27 @@ def symbols_of(texts: pa.Array) -> Symbols:
     """The symbols of a batch of texts."""
     reuse_freed_memory()
     words, offsets = word_fingerprints(texts)
-    return Symbols(*distinct_hashes(np.insert(words, offsets[1:], END)), offsets + np.arange(len(offsets)))
+    return Symbols(np.insert(words, offsets[1:], END), offsets + np.arange(len(offsets)))
 
 
 def _longer(symbols: Symbols, positions: np.ndarray, keys: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Those of some positions whose contexts can take a further, `depth`-th symbol, and the keys they then have."""
-    growing = np.flatnonzero(symbols.places.take(positions - (depth - 1)) != 0)
+    growing = np.flatnonzero(symbols.hashes.take(positions - (depth - 1)) != END)
     positions = positions.take(growing)
     # Before the first text, the index wraps round to the end of the last.
-    oldest = symbols.vocabulary.take(symbols.places.take(positions - depth))
+    oldest = symbols.hashes.take(positions - depth)
     return positions, chained(keys.take(growing) + np.uint64(depth - 1), oldest)
 
 
 def _after(symbols: Symbols, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions that follow the symbols of a mask, and those symbols. Each is the key of its own context."""
     positions = np.flatnonzero(np.roll(chosen.take(symbols.places), 1))
-    return positions, symbols.vocabulary.take(symbols.places.take(positions - 1))
+    return positions, symbols.hashes.take(positions - 1)
+
+
+def heads(hashes: np.ndarray) -> np.ndarray:
+    """The leading bits of some hashes, as places in a table of `HEADS` entries."""
+    return (hashes >> np.uint64(48)).view(np.int64)
 
 
 def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -85,13 +107,18 @@ def places_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 def longest_suffixes(symbols: Symbols, contexts: Contexts) -> np.ndarray:
     """For each symbol, the deepest node whose context precedes it."""
-    nodes = places_among(symbols.vocabulary, contexts.keys[1:]).astype(np.intp) + 1
-    states, (positions, keys) = np.roll(nodes.take(symbols.places), 1), _after(symbols, nodes > 0)
-    for depth in range(2, contexts.depth + 1):
-        positions, keys = _longer(symbols, positions, keys, depth)
+    hashes, possible = symbols.hashes, np.zeros(HEADS, bool)
+    possible[heads(contexts.keys[contexts.depths == 1])] = True
+    hits = np.concatenate([possible.take(heads(hashes[some])) for some in cached_ranges(len(hashes))])
+    states, positions = np.zeros(len(hashes), np.int32), np.flatnonzero(np.roll(hits, 1))
+    keys = hashes.take(positions - 1)
+    for depth in range(1, contexts.depth + 1):
+        if depth > 1:
+            positions, keys = _longer(symbols, positions, keys, depth)
         nodes = places_among(keys, contexts.keys[1:]) + 1
-        positions, keys = positions.compress(nodes > 0), keys.compress(nodes > 0)
-        states[positions] = nodes.compress(nodes > 0)
+        found = np.flatnonzero(nodes > 0)
+        positions, keys = positions.take(found), keys.take(found)
+        states[positions] = nodes.take(found)
     return states
 
 

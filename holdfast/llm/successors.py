@@ -5,7 +5,6 @@ after all of that context's suffixes, which is all that smoothing needs beside t
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,10 +14,12 @@ from holdfast.llm.batches import distinct_hashes, run_starts, sorting_order
 from holdfast.llm.context_tree import ROOT, Contexts, Symbols
 
 ENTRIES_AT_ONCE = 2_000_000
+# So many bits of a hash leave room for a state and a position in one number to sort.
+_LEADING_BITS = 25
 
 
 class Entries(NamedTuple):
-    """Triples of a symbol's hash, the state before it, and a number: a count, or the text that they occur in."""
+    """Triples of a symbol's hash, the state before it, and a number: a count, or where they occur."""
 
     symbols: np.ndarray
     states: np.ndarray
@@ -33,9 +34,10 @@ class Entries(NamedTuple):
         """Compress byte plane by byte plane, which takes a fraction of the space of arrays in a shuffle."""
         starts = run_starts(self.symbols)
         columns = np.diff(starts, append=len(self.symbols)), self.states, self.numbers
-        planes = np.concatenate(columns, dtype="<i8").view(np.uint8).reshape(-1, 8)
         used = int(max(column.max(initial=0) for column in columns)).bit_length() // 8 + 1
-        content = self.symbols[starts].tobytes() + planes[:, :used].T.copy().tobytes()
+        values = np.concatenate(columns, dtype=np.min_scalar_type(256**used - 1), casting="unsafe")
+        planes = ((values >> 8 * plane).astype(np.uint8) for plane in range(used))
+        content = b"".join([self.symbols.take(starts), *planes])
         return np.array([len(starts), len(self.symbols), used], "<i8").tobytes() + pa.compress(content, "zstd", True)
 
     @classmethod
@@ -44,7 +46,7 @@ class Entries(NamedTuple):
         runs, size, used = np.frombuffer(packed, "<i8", 3)
         content = pa.decompress(packed[24:], 8 * runs + used * (runs + 2 * size), "zstd")
         *lower, highest = np.frombuffer(content, np.uint8)[8 * runs :].reshape(used, -1)
-        values = highest.astype(np.uint32 if used <= 4 else np.int64)
+        values = highest.astype(np.min_scalar_type(256 ** int(used) - 1))
         for plane in reversed(lower):
             values <<= 8
             values |= plane
@@ -56,16 +58,24 @@ def _by_rank_and_state(ranks: np.ndarray, states: np.ndarray) -> np.ndarray:
     return sorting_order(ranks << int(states.max(initial=0)).bit_length() | states)
 
 
-def by_shard(symbols: Symbols, states: np.ndarray, numbers: np.ndarray, shards: int) -> Iterator[tuple[int, Entries]]:
-    """Sort the occurrences of a batch's symbols by shard, symbol and state, and cut them into shards."""
-    shard_of = (symbols.vocabulary % np.uint64(shards)).astype(np.int64)
-    ranks = np.empty(len(shard_of), np.int64)
-    ranks[sorting_order(shard_of)] = np.arange(len(ranks))
-    order = _by_rank_and_state(ranks.take(symbols.places), states)
-    places, states, numbers = symbols.places.take(order), states.take(order), numbers.take(order)
-    for start, stop in pairwise([*run_starts(shard_of.take(places)), len(places)]):
-        entries = Entries(symbols.vocabulary.take(places[start:stop]), states[start:stop], numbers[start:stop])
-        yield int(shard_of[places[start]]), entries
+def shards_of(symbols: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each symbol. It follows from the leading bits, so sorted symbols come shard by shard."""
+    return (symbols >> np.uint64(64 - _LEADING_BITS)).view(np.int64) * shards >> _LEADING_BITS
+
+
+def symbol_order(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
+    """An order with equal symbols and states side by side, unless a symbol with the same leading bits parts them."""
+    return _by_rank_and_state((symbols >> np.uint64(64 - _LEADING_BITS)).view(np.int64), states)
+
+
+def by_shard(symbols: Symbols, states: np.ndarray, shards: int) -> Iterator[tuple[int, Entries]]:
+    """For each shard, the occurrences of a batch's symbols in `symbol_order`, with their states and positions."""
+    hashes, order = symbols.hashes, symbol_order(symbols.hashes, states)
+    lowest = -((-np.arange(shards) << _LEADING_BITS) // shards)
+    starts = np.searchsorted(hashes, lowest.view(np.uint64) << np.uint64(64 - _LEADING_BITS), sorter=order)
+    for shard, own in enumerate(np.split(order, starts[1:])):
+        if len(own):
+            yield shard, Entries(hashes.take(own), states.take(own), own)
 
 
 def summed_runs(counts: Entries) -> Entries:
@@ -119,6 +129,12 @@ class Chances(NamedTuple):
     known: np.ndarray
 
 
+def _sought(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Like `searchsorted`, in fewer steps where the values lie close together."""
+    first, last = np.searchsorted(ascending, np.array([values.min(), values.max()])) if len(values) else (0, 0)
+    return np.searchsorted(ascending[first:last], values) + first
+
+
 class Shard:
     """Sorted counts, ready for looking up."""
 
@@ -135,13 +151,13 @@ class Shard:
 
     def _ranks(self, symbols: np.ndarray) -> np.ndarray:
         starts = run_starts(symbols)
-        ranks = np.searchsorted(self._symbols, symbols.take(starts))
+        ranks = _sought(self._symbols, symbols.take(starts))
         ranks[self._symbols.take(ranks) != symbols.take(starts)] = len(self._symbols) - 1
         return np.repeat(ranks, np.diff(starts, append=len(symbols)))
 
     def _found(self, ranks: np.ndarray, states: np.ndarray) -> np.ndarray:
         codes = ranks << 32 | states
-        places = np.searchsorted(self._codes, codes)
+        places = _sought(self._codes, codes)
         return self._counts.take(places) * (self._codes.take(places) == codes)
 
     def counts(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:

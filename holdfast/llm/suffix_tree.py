@@ -5,7 +5,7 @@ two sharded tables. Every task knows the trunk, the few contexts that are too bu
 sharded by the symbol that follows, and the shard of a very common word is served in several lanes. All other
 contexts are sharded by branch, with their counts. Where a context is kept changes no score.
 
-Batches of texts send one compressed message to each shard. The trunk's shards answer with the scores under the
+Batches of texts send one compact message to each shard. The trunk's shards answer with the scores under the
 trunk alone, and those of the branches with what the longer contexts add to them.
 
 All messages together take several times the room of the texts. So they are sent in waves, of some shards while fitting
@@ -27,11 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import named
-from holdfast.llm.batches import as_lists, flattened, owners, run_starts, sorting_order, text_slices
-from holdfast.llm.branches import Branches, Branching, grown, packed, unpacked
+from holdfast.llm.batches import as_lists, flattened, owners, run_starts, text_slices
+from holdfast.llm.branches import Branches, Branching, grown
 from holdfast.llm.context_tree import END, ROOT, SLICE_BYTES, Contexts, frequent_contexts, longest_suffixes, symbols_of
 from holdfast.llm.corpus import texts
-from holdfast.llm.successors import Entries, Shard, Smoothing, by_shard, summed, summed_runs, with_suffixes
+from holdfast.llm.successors import Entries, Shard, Smoothing, by_shard, shards_of, summed, summed_runs, with_suffixes
 from holdfast.sources.storage import scratch, shuffles_released, staged
 
 COUNTS = "shard bigint, lane bigint, entries binary"
@@ -118,9 +118,9 @@ def _own_lane(shard: int) -> dict[str, list[int]]:
 
 def _routing(contexts: Contexts, sizes: np.ndarray, shards: int) -> Routing:
     # The contexts of one symbol are the common words, under their own hashes.
-    loads = Counter()
-    for word, size in zip(contexts.keys[contexts.depths == 1].tolist(), sizes[contexts.depths == 1].tolist()):
-        loads[word % shards] += size * shards / sizes[ROOT]
+    loads, words = Counter(), contexts.depths == 1
+    for shard, size in zip(shards_of(contexts.keys[words], shards).tolist(), sizes[words].tolist()):
+        loads[shard] += size * shards / sizes[ROOT]
     needed = {shard: int(load) for shard, load in loads.items() if load >= 1}
     bounds = pairwise(accumulate(needed.values(), initial=shards))
     return Routing(shards, {shard: range(*lanes) for shard, lanes in zip(needed, bounds)})
@@ -136,11 +136,13 @@ def _messages(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[t
     return ((key, map(itemgetter(1), group)) for key, group in groupby(rows, itemgetter(0)))
 
 
-def _in_bunches(messages: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray]]]:
+def _in_bunches(
+    messages: Iterable[pa.RecordBatch], branching: Branching
+) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray]]]:
     """Messages with their unpacked events, about `EVENTS_AT_ONCE` of these at a time."""
     bunch, size = [], 0
     for message in messages:
-        bunch.append((message, events := unpacked(message["entries"][0].as_py())))
+        bunch.append((message, events := branching.unpacked(message["entries"][0].as_py())))
         size += events.shape[1]
         if size >= EVENTS_AT_ONCE:
             yield bunch
@@ -163,9 +165,9 @@ def _count_successors(corpus: DataFrame, contexts: Contexts, routing: Routing) -
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             symbols = symbols_of(batch["text"])
-            states = longest_suffixes(symbols, contexts)
-            for shard, entries in by_shard(symbols, states, np.ones_like(states), routing.shards):
-                yield pa.record_batch(routing.address(shard) | {"entries": [summed_runs(entries).packed()]})
+            for shard, found in by_shard(symbols, longest_suffixes(symbols, contexts), routing.shards):
+                counts = summed_runs(found._replace(numbers=np.ones_like(found.numbers)))
+                yield pa.record_batch(routing.address(shard) | {"entries": [counts.packed()]})
 
     def added_up(parts: DataFrame, finish: Callable[[Entries], Entries]) -> DataFrame:
         def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +217,7 @@ def _grow_branches(corpus: DataFrame, branching: Branching, wave: range, min_cou
         for batch in text_slices(batches, SLICE_BYTES):
             symbols = symbols_of(batch["text"])
             for shard, events, _ in branching.by_shard(symbols, longest_suffixes(symbols, branching.trunk), wave):
-                yield pa.record_batch(_own_lane(shard) | {"entries": [packed(events)]})
+                yield pa.record_batch(_own_lane(shard) | {"entries": [events]})
 
     def grow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (shard,), messages in _messages(batches, "shard"):
@@ -234,9 +236,8 @@ def _wanted_counts(branches: DataFrame, counts: DataFrame, routing: Routing) ->
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (origin,), (message,) in _messages(batches, "shard"):
             wanted = _entries(message)
-            shards = wanted.symbols % np.uint64(routing.shards)
-            order = sorting_order(shards)
-            for some in np.split(order, run_starts(shards[order])[1:]):
+            shards = shards_of(wanted.symbols, routing.shards)
+            for some in np.split(np.arange(len(shards)), run_starts(shards)[1:]):
                 question = {"entries": [wanted.only(some).packed()], "origin": [origin]}
                 yield pa.record_batch(_own_lane(int(shards[some[0]])) | question)
 
@@ -338,36 +339,38 @@ def fit_suffix_tree(documents: DataFrame, growth: Growth = Growth()) -> SuffixTr
 
 
 def _questions(keyed: DataFrame, tree: SuffixTree) -> DataFrame:
-    """For each batch and shard, the symbols to look up, each with its context and its text's place among `keys`.
+    """For each batch and shard, the symbols to look up with their contexts, and the `keys` of their texts.
 
-    Every text has an end, so the trunk's message with the ends names all texts of the batch, and it carries their
-    ids. The shards of branches are numbered after the lanes of the trunk.
+    For the trunk, each symbol has its text's place among the keys. Every text has an end, so the message to the first
+    shard, which has the ends, names all texts of the batch, and it carries their ids. The shards of branches are
+    numbered after the lanes of the trunk. Their symbols come text by text, in runs of the given `sizes`.
     """
-    branching, states, routing = tree.branching, tree.states, tree.routing
-
-    def about(batch: pa.RecordBatch, rows: np.ndarray, with_ids: bool) -> tuple[np.ndarray, dict]:
-        present = np.bincount(rows, minlength=len(batch)) > 0
-        ids = batch["doc_id"] if with_ids else batch["doc_id"][:0]
-        return np.cumsum(present)[rows] - 1, {
-            "origin": [TaskContext.get().partitionId()],
-            "keys": as_lists(batch["key"].filter(present), [0, present.sum()]),
-            "doc_ids": as_lists(ids, [0, len(ids)]),
+    branching, states, routing, width = tree.branching, tree.states.astype(np.int32), tree.routing, tree.routing.width
+
+    def about(batch: pa.RecordBatch, sizes: np.ndarray, shard: int) -> dict:
+        present = np.flatnonzero(sizes)
+        lists = {
+            "keys": batch["key"].take(present),
+            "doc_ids": batch["doc_id"] if shard == 0 else batch["doc_id"][:0],
+            "sizes": sizes.take(present) if shard >= width else sizes[:0],
         }
+        origin = {"origin": [TaskContext.get().partitionId()]}
+        return origin | {name: as_lists(values, [0, len(values)]) for name, values in lists.items()}
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES):
             symbols = symbols_of(batch["text"])
-            reached = longest_suffixes(symbols, branching.trunk)
-            for shard, entries in by_shard(symbols, states[reached], owners(symbols.offsets), routing.shards):
-                places, sender = about(batch, entries.numbers, entries.symbols[0] == END)
-                content = entries._replace(numbers=places).packed()
-                yield pa.record_batch(routing.address(shard) | {"entries": [content]} | sender)
-            for shard, events, rows in branching.by_shard(symbols, reached, range(branching.shards)):
-                places, sender = about(batch, rows, False)
-                content = packed(np.vstack([events, places.astype(np.uint64)]))
-                yield pa.record_batch(_own_lane(routing.width + shard) | {"entries": [content]} | sender)
+            reached, text_of = longest_suffixes(symbols, branching.trunk), owners(symbols.offsets).astype(np.int32)
+            for shard, entries in by_shard(symbols, states.take(reached), routing.shards):
+                sizes = np.bincount(rows := text_of.take(entries.numbers), minlength=len(batch))
+                content = entries._replace(numbers=(np.cumsum(sizes > 0) - 1).take(rows)).packed()
+                yield pa.record_batch(routing.address(shard) | {"entries": [content]} | about(batch, sizes, shard))
+            for number, events, sizes in branching.by_shard(symbols, reached, range(branching.shards)):
+                shard = width + number
+                yield pa.record_batch(_own_lane(shard) | {"entries": [events]} | about(batch, sizes, shard))
 
-    return keyed.mapInArrow(ask, f"{COUNTS}, origin bigint, keys array<bigint>, doc_ids array<bigint>")
+    lists = "keys array<bigint>, doc_ids array<bigint>, sizes array<bigint>"
+    return keyed.mapInArrow(ask, f"{COUNTS}, origin bigint, {lists}")
 
 
 def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -394,11 +397,12 @@ def _answers(questions: DataFrame, tree: SuffixTree) -> DataFrame:
         if not (table := next(messages))["origin"].null_count:
             return
         branches = Branches(branching.trunk, smoothing, _contexts(table), _entries(table))
-        for bunch in _in_bunches(messages):
-            gains, done = branches.gains(branching.decoded(np.hstack([rows[:-1] for _, rows in bunch]))), 0
-            for message, (*_, places) in bunch:
-                sums = np.zeros((len(SUMS), len(message["keys"][0])))
-                sums[SUMS.index("score")] = np.bincount(places.view(np.int64), gains[done : done + len(places)])
+        for bunch in _in_bunches(messages, branching):
+            gains, done = branches.gains(np.hstack([events for _, events in bunch])), 0
+            for message, _ in bunch:
+                sizes, _ = flattened(message["sizes"])
+                places, sums = np.arange(len(sizes)).repeat(sizes), np.zeros((len(SUMS), len(sizes)))
+                sums[SUMS.index("score")] = np.bincount(places, gains[done : done + len(places)])
                 done += len(places)
                 yield answer(message, sums.ravel())
 

@@ -5,10 +5,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from holdfast.llm.batches import offsets_of, raw_bytes
+from holdfast.llm.batches import offsets_of, raw_bytes, spans
 
 # Longer words are few, and are hashed one by one.
 _SHORT_BYTES = 32
+# The words of so much text stay in the processor's cache while they are hashed.
+_CACHED_BYTES = 96 << 10
 
 
 def hashed(strings: pa.Array) -> np.ndarray:
@@ -38,15 +40,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashed(words.dictionary)[words.indices.to_numpy()], offsets
 
 
-def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like `word_hashes`, with other hashes that are taken from the texts eight bytes at a time, without strings."""
-    content, bounds = raw_bytes(pc.ascii_lower(texts))
-    inside, joined = (content != 32) & (content - 9 > 4), np.zeros(len(content) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[bounds] = False
-    starts = np.flatnonzero(inside & ~joined[:-1])
-    sizes, padded = np.flatnonzero(inside & ~joined[1:]) + 1 - starts, content.tobytes() + bytes(8)
-    eights = np.ndarray(len(content), "<u8", padded, strides=(1,))
+def _fingerprints(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words of texts that each end in a space, and the number of words of each text."""
+    edges = np.diff((content != 32) & (content - 9 > 4), prepend=False).nonzero()[0]
+    starts, padded = edges[::2].copy(), content.tobytes() + bytes(8)
+    sizes, eights = edges[1::2] - starts, np.ndarray(len(content), "<u8", padded, strides=(1,))
 
     def extended(state: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
         return chained(state, eights[at] << (64 - 8 * np.minimum(left, 8)).view(np.uint64))
@@ -58,4 +56,15 @@ def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = longer.compress(left > 8)
     words = (padded[start : start + size] for start, size in zip(starts[longer].tolist(), sizes[longer].tolist()))
     hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(longer))
-    return chained(hashes, np.uint64(0)), np.searchsorted(starts, bounds)
+    return chained(hashes, np.uint64(0)), np.diff(np.searchsorted(starts, bounds))
+
+
+def word_fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like `word_hashes`, with other hashes that are taken from the texts eight bytes at a time, without strings."""
+    nothing, space = pa.scalar("", texts.type), pa.scalar(" ", texts.type)
+    content, bounds = raw_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts), nothing, space))
+    parts = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for start, stop in spans(np.diff(bounds), _CACHED_BYTES):
+        parts.append(_fingerprints(content[bounds[start] : bounds[stop]], bounds[start : stop + 1] - bounds[start]))
+    hashes, counts = map(np.concatenate, zip(*parts))
+    return hashes, offsets_of(counts)
